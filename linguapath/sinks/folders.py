@@ -1,0 +1,85 @@
+"""Folders on the cluster's shared storage, reached through Hadoop so any file system works."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives any of them."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="linguapath-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, target: str | None) -> str:
+    """``target``, or a new folder under the shared one for a caller who names none."""
+    return str(target).rstrip("/") if target else _unused_folder(spark, "output")
+
+
+def table_path(spark: SparkSession, target: str | None, name: str) -> str:
+    """Where the table ``name`` lies. Jobs write below ``target`` and never replace it whole."""
+    return f"{output_folder(spark, target)}/{name}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared one, removed again when the ``with`` block ends."""
+    folder = _unused_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Names of the visible files and folders in ``folder``; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return
+    for status in file_system.listStatus(path):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
+
+
+def same_location(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same place, however each is spelt."""
+    located = [_locate(spark, location) for location in (first, second)]
+    one, other = (file_system.makeQualified(path).toString() for file_system, path in located)
+    return one == other
+
+
+def _unused_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/linguapath-{purpose}-{uuid.uuid4().hex}"
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
