@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linguapath import codes
 from linguapath.columns import COMPLETED, DISCHARGED_ON, PREFERRED_CODE, RECOVERED
+from linguapath.folders import table_path
 from linguapath.functions.classifiers import language_cohort
 from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import month_number, month_start
@@ -23,8 +24,7 @@ from linguapath.operators.populations import (
 from linguapath.operators.ranking import first_rows, group_total, running_total, share_of_group
 from linguapath.operators.rows import having_values
 from linguapath.operators.sequences import fill_months
-from linguapath.sinks.folders import table_path
-from linguapath.sinks.tables import materialize_table
+from linguapath.sinks.tables import checkpointed, materialize_table
 from linguapath.sources.reader import Sources
 
 # A sketch keeps at most 2 ** 14 hashes (128 KiB). It is exact up to that many people and has a
@@ -73,7 +73,7 @@ def top_languages_by_provider(spark: SparkSession, source: str, k: int = 5) -> D
 
     ``concentration`` is the language's share at the provider over its national share.
     """
-    counts = (
+    counts = checkpointed(
         _referrals_in_listed_languages(Sources(spark, source))
         .where(F.col("language_code") != codes.ENGLISH)
         .groupBy("provider_id", "language_code")
@@ -138,7 +138,8 @@ def approx_people_by_language(
         .groupBy("language_code", "month")
         .agg(F.theta_sketch_agg("person_id", SKETCH_LOG_SIZE).alias("sketch"))
     )
-    return estimate_people(materialize_table(sketches, table_path(spark, target, "people_sketches")))
+    path = table_path(spark, target, "people_sketches")
+    return estimate_people(materialize_table(sketches, path))
 
 
 def estimate_people(sketches: DataFrame) -> DataFrame:

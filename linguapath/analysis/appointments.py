@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linguapath import codes
 from linguapath.columns import ATTENDANCE_CODE, CONTACT_DATE, CONTACT_ID
+from linguapath.folders import table_path
 from linguapath.functions.dates import quarter_start, wait_days
 from linguapath.operators.populations import (
     current_contacts,
@@ -16,7 +17,6 @@ from linguapath.operators.populations import (
 )
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.sequences import number_events
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 

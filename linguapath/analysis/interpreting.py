@@ -1,6 +1,6 @@
 """The need for interpreters and how it is met."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linguapath import codes
@@ -11,9 +11,17 @@ from linguapath.columns import (
     PREFERRED_CODE,
     TREATMENT_CODE,
 )
-from linguapath.functions.dates import month_start
+from linguapath.functions.classifiers import decode_interpreter
+from linguapath.functions.conditions import attended, indicator, missed, needed_interpreter
+from linguapath.functions.dates import month_start, wait_days
 from linguapath.operators.joins import join_patient, join_region, replace_unlisted
-from linguapath.operators.populations import interpreter_contacts, treatment_contacts, with_language
+from linguapath.operators.periods import history_span
+from linguapath.operators.populations import (
+    current_contacts,
+    interpreter_contacts,
+    treatment_contacts,
+    with_language,
+)
 from linguapath.operators.ranking import share_of_group
 from linguapath.operators.rows import having_values
 from linguapath.operators.sequences import number_runs
@@ -39,7 +47,7 @@ def interpreter_demand(spark: SparkSession, source: str) -> DataFrame:
             F.count_if(professional).alias("professional"),
             F.count_if(interpreter.isin(*codes.INFORMAL_INTERPRETERS)).alias("informal"),
             F.count_if(interpreter == codes.INTERPRETER_ABSENT).alias("unmet"),
-            F.sum(F.when(professional, F.col("minutes")).otherwise(0)).alias("professional_minutes"),
+            F.sum(indicator(professional) * F.col("minutes")).alias("professional_minutes"),
         )
     )
 
@@ -68,6 +76,39 @@ def unmet_interpreter_streaks(spark: SparkSession, source: str, min_dates: int =
     )
 
 
+def attendance_after_interpreting(
+    spark: SparkSession, source: str, within_days: int = 90
+) -> DataFrame:
+    """Show whether people keep their next appointment, by who interpreted at the one before.
+
+    A visit is a day on which a pathway attended and needed an interpreter, under the best cover it
+    had that day. Its next appointment is the first later day within ``within_days`` that was not
+    cancelled. Visits too recent to be followed for that long are left out.
+    """
+    src = Sources(spark, source)
+    booked = having_values(current_contacts(src), "pathway_id", CONTACT_DATE)
+    cover = F.when(attended() & needed_interpreter(), F.col(INTERPRETER_CODE))
+    in_order = Window.partitionBy("pathway_id").orderBy(CONTACT_DATE)
+    soon = wait_days(CONTACT_DATE, F.lead(CONTACT_DATE).over(in_order)) <= within_days
+    followed_up = wait_days(CONTACT_DATE, history_span(src.submissions).last_end) >= within_days
+    came_next = F.col("came_next")
+    return (
+        booked.where(attended() | missed())
+        .groupBy("pathway_id", CONTACT_DATE)
+        .agg(F.bool_or(attended()).alias("came"), F.min(cover).alias("best_cover"))
+        .withColumn("came_next", F.when(soon, F.lead("came").over(in_order)))
+        .where(F.isnotnull("best_cover") & followed_up)
+        .groupBy(decode_interpreter("best_cover").alias("interpreter"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.count_if(came_next).alias("attended_next"),
+            F.count_if(~came_next).alias("missed_next"),
+            F.count_if(came_next.isNull()).alias("not_seen_again"),
+            F.avg((~came_next).cast("int")).alias("missed_rate"),
+        )
+    )
+
+
 def language_pair_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Cross the preferred language with the one that treatment was actually held in."""
     src = Sources(spark, source)

@@ -122,7 +122,7 @@ def recovery_by_language_match(spark: SparkSession, source: str) -> DataFrame:
         .agg(any_row(RECOVERED).alias(RECOVERED))
     )
     contacts = having_values(treatment_contacts(src), "pathway_id", CONTACT_ID, TREATMENT_CODE)
-    match = F.when(F.bool_and("matched"), "all").when(F.bool_or("matched"), "some").otherwise("none")
+    match = F.when(F.bool_and("matched"), "all").when(F.bool_or("matched"), "some")
     courses = (
         join_patient(contacts, src.patients.where(F.col(PREFERRED_CODE) != codes.ENGLISH))
         .groupBy("pathway_id", CONTACT_ID)
@@ -130,7 +130,7 @@ def recovery_by_language_match(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("pathway_id")
         .agg(
             F.least(F.count("*"), F.lit(LONGEST_COURSE)).cast("int").alias("sessions"),
-            match.alias("language_match"),
+            match.otherwise("none").alias("language_match"),
         )
     )
     return (
@@ -167,7 +167,8 @@ def re_referral_rates(spark: SparkSession, source: str, within_days: int = 180)
         own_starts.alias("own_starts"),
         F.posexplode(days).alias("event", "day"),
     )
-    follow_up = Window.partitionBy("person_id").orderBy(F.unix_date("day")).rangeBetween(1, within_days)
+    by_day = Window.partitionBy("person_id").orderBy(F.unix_date("day"))
+    follow_up = by_day.rangeBetween(1, within_days)
     came_back = holds(F.col("later_starts") > F.col("own_starts"))
     return (
         having_values(events, "day")

@@ -27,6 +27,8 @@ from linguapath.sources.reader import Sources
 # An estimated quantile is off by at most one part in this many of its group's rows.
 QUANTILE_ACCURACY = 1_000
 
+GAP_INTERVALS = "quarter date, gap_days int, low_days int, high_days int, cohorts int"
+
 
 def wait_distribution_by_language(spark: SparkSession, source: str) -> DataFrame:
     """Give each language's exact median and tail wait, and the shares seen in 6 and 18 weeks."""
@@ -100,7 +102,7 @@ def bootstrap_median_wait_gap(
         waits.groupBy("quarter", "sign", "wait")
         .count()
         .groupBy("quarter")
-        .applyInPandas(interval, "quarter date, gap_days int, low_days int, high_days int, cohorts int")
+        .applyInPandas(interval, GAP_INTERVALS)
         .where(F.col("cohorts") == 2)
         .drop("cohorts")
     )
@@ -131,6 +133,7 @@ def time_to_treatment_curve(spark: SparkSession, source: str) -> DataFrame:
     src = Sources(spark, source)
     fully_seen = F.col("received_on") >= history_span(src.submissions).first_start
     duration = wait_days("received_on", F.coalesce("first_treated_on", "last_day"))
+    hazard = F.col("treated") / F.col("at_risk")
     so_far = Window.partitionBy("cohort").orderBy("wait_days")
     return (
         pathway_summaries(src)
@@ -139,6 +142,6 @@ def time_to_treatment_curve(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("leaving"), F.count("first_treated_on").alias("treated"))
         .withColumn("at_risk", running_total("leaving", ["cohort"], [F.desc("wait_days")]))
         .where(F.col("treated") > 0)
-        .withColumn("still_waiting", F.product(1 - F.col("treated") / F.col("at_risk")).over(so_far))
+        .withColumn("still_waiting", F.product(1 - hazard).over(so_far))
         .select("cohort", "wait_days", "at_risk", "treated", "still_waiting")
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from linguapath import codes
 from linguapath.columns import FIRST_THERAPY_ON, PREFERRED_CODE, RECEIVED_ON
 from linguapath.disclosure import cycles
+from linguapath.folders import table_path
 from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import in_period, quarter_start
 from linguapath.operators.joins import join_patient, join_region, replace_unlisted
 from linguapath.operators.populations import pathway_rows
-from linguapath.sinks.folders import table_path
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
 

@@ -63,6 +63,24 @@ def entries(spark: SparkSession, folder: str) -> Iterator[str]:
             yield name
 
 
+def parquet_columns(spark: SparkSession, location: str) -> dict[str, str]:
+    """The columns of a Parquet table with their physical types; none if it has no data file.
+
+    Reads one footer, where inferring the schema would list every file and run a job.
+    """
+    file_system, path = _locate(spark, location)
+    if file_system.isFile(path):
+        reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(file_system.getConf(), path).getFileMetaData().getSchema()
+        # A field prints like "optional int32 age_at_referral".
+        words = [field.toString().split() for field in schema.getFields().toArray()]
+        return {name: kind for _, kind, name, *_ in words}
+    for name in entries(spark, location):
+        if columns := parquet_columns(spark, f"{location}/{name}"):
+            return {**columns, name.partition("=")[0]: "partition"} if "=" in name else columns
+    return {}
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, path = _locate(spark, location)

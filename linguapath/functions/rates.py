@@ -42,7 +42,7 @@ def reliable_recovery_rate() -> Column:
 
 
 def wilson_limits(successes: ColumnOrName, trials: ColumnOrName) -> tuple[Column, Column]:
-    """95% Wilson score limits of a proportion, which hold up in small groups; null for no trials."""
+    """95% Wilson score limits of a proportion, sound in small groups too; null for no trials."""
     successes, trials = as_column(successes), as_column(trials)
     centre = successes + Z_95**2 / 2
     margin = Z_95 * F.sqrt(successes * (1 - F.try_divide(successes, trials)) + Z_95**2 / 4)

@@ -13,11 +13,11 @@ from linguapath.columns import (
     SUBMISSION_KEY,
     TREATMENT_CODE,
 )
+from linguapath.folders import output_folder
 from linguapath.operators.populations import rows_of_versions
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_dimension
 from linguapath.operators.versions import arrival_batches, newest_versions, with_neighbours
-from linguapath.sinks.folders import output_folder
 from linguapath.sinks.tables import clustered, read_table, replace_partitions
 from linguapath.sources.reader import Sources, scan_source
 from linguapath.sources.schemas import BIGINT, SOURCE_SCHEMAS, TIMESTAMP, schema_of
@@ -95,7 +95,7 @@ def resubmission_changes(spark: SparkSession, source: str) -> DataFrame:
     tagged = join_dimension(having_values(src.contacts, CONTACT_ID), sides, SUBMISSION_KEY)
     contact = ("new_audit_id", CONTACT_ID, "previous_audit_id")
     is_new = F.col("audit_id") == F.col("new_audit_id")
-    change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").otherwise("changed")
+    change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed")
     return (
         tagged.groupBy(*contact, *CONTACT_CONTENT)
         .agg(F.bool_or(~is_new).alias("old"), F.bool_or(is_new).alias("new"))
@@ -106,6 +106,6 @@ def resubmission_changes(spark: SparkSession, source: str) -> DataFrame:
             F.bool_or(F.col("old") != F.col("new")).alias("differs"),
         )
         .where("differs")
-        .select(*contact, change.alias("change"))
+        .select(*contact, change.otherwise("changed").alias("change"))
         .withColumnRenamed("new_audit_id", "audit_id")
     )

@@ -1,16 +1,18 @@
 WITH RECURSIVE seen AS (
     SELECT DISTINCT person_id, pathway_id FROM referral WHERE is_latest AND person_id IS NOT NULL
 ),
-reachable (person_id, reached) AS (
-    SELECT person_id, person_id FROM seen
+link AS (
+    SELECT DISTINCT one.person_id, other.person_id AS neighbour FROM seen one JOIN seen other USING (pathway_id)
+),
+reachable (origin, person_id) AS (
+    SELECT person_id, person_id
+    FROM seen
+    WHERE person_id NOT IN (SELECT person_id FROM link WHERE neighbour < person_id)
     UNION
-    SELECT r.person_id, other.person_id
-    FROM reachable r
-    JOIN seen own ON own.person_id = r.reached
-    JOIN seen other ON other.pathway_id = own.pathway_id
+    SELECT origin, neighbour FROM reachable JOIN link USING (person_id) WHERE neighbour > origin
 ),
 members AS (
-    SELECT person_id, min(reached) AS group_id FROM reachable GROUP BY person_id
+    SELECT person_id, min(origin) AS group_id FROM reachable GROUP BY person_id
 ),
 sizes AS (
     SELECT group_id, count(DISTINCT person_id) AS group_size, count(DISTINCT pathway_id) AS group_pathways

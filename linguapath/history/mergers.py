@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import RECEIVED_ON
+from linguapath.folders import table_path
 from linguapath.functions.dates import in_period
 from linguapath.operators.graphs import chain_ends
 from linguapath.operators.populations import pathway_rows, with_cohort
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_dimension
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 

@@ -12,12 +12,12 @@ from linguapath.columns import (
     RECEIVED_ON,
     STATED_SESSIONS,
 )
+from linguapath.folders import table_path
 from linguapath.functions.dates import month_start
 from linguapath.operators.filters import latest_submissions, usable_pathways
 from linguapath.operators.populations import rows_of_versions
 from linguapath.operators.rows import having_values
 from linguapath.operators.versions import arrival_batches
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import read_table, replace_partitions
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
@@ -49,8 +49,8 @@ def newest_states(states: DataFrame) -> DataFrame:
     """One state per pathway. Batching, order and repeats of the input make no difference."""
     return (
         states.groupBy("pathway_id")
-        .agg(F.min("first_month").alias("first_month"), F.max(F.struct(*PRECEDENCE)).alias("newest"))
-        .select("pathway_id", "first_month", "newest.*")
+        .agg(F.min("first_month").alias("first_month"), F.max(F.struct(*PRECEDENCE)).alias("last"))
+        .select("pathway_id", "first_month", "last.*")
         .withColumn("last_month", month_start(PERIOD_START))
         .select(*PATHWAY_STATE.names)
     )

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linguapath.folders import table_path
 from linguapath.operators.graphs import connected_components
 from linguapath.operators.joins import join_patient
 from linguapath.operators.populations import current_referrals, usable_referrals, with_language
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.sequences import number_runs
 from linguapath.operators.skew import join_salted
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 

@@ -8,8 +8,10 @@ from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import in_period, month_start, utc_date
 from linguapath.operators.filters import usable_pathways
 from linguapath.operators.joins import join_submission
-from linguapath.operators.rows import having_values
-from linguapath.operators.versions import arrival_order, with_neighbours
+from linguapath.operators.rows import having_values, union_all
+from linguapath.operators.versions import arrival_order, first_versions, with_neighbours
+from linguapath.plans.refresh import REPORTS
+from linguapath.plans.report import ReportInputs
 from linguapath.plans.restatement import referrals_in_versions
 from linguapath.sources.reader import Sources
 
@@ -21,7 +23,8 @@ def referral_revisions(spark: SparkSession, source: str) -> DataFrame:
     the totals still show.
     """
     src = Sources(spark, source)
-    versions = with_neighbours(src.submissions).withColumn("is_first", F.isnull("previous_audit_id"))
+    versions = with_neighbours(src.submissions)
+    versions = versions.withColumn("is_first", F.isnull("previous_audit_id"))
     first, current = F.col("is_first"), F.col("is_latest")
     return (
         referrals_in_versions(src, versions.where(first | current))
@@ -37,6 +40,30 @@ def referral_revisions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def report_revisions(spark: SparkSession, source: str) -> DataFrame:
+    """List every published number that resubmissions have changed, for a revisions note.
+
+    All five reports are computed for all months, from each provider's month as it was first sent
+    and from the current versions. A value is null on the side that lacks it.
+    """
+    current = Sources(spark, source)
+    first_sent = first_versions(current.submissions).withColumn("is_latest", F.lit(True))
+    editions = {"first_value": current.replace(submissions=first_sent), "current_value": current}
+    measures = union_all(
+        report.as_measures(report.compute(ReportInputs(src))).withColumn("edition", F.lit(edition))
+        for edition, src in editions.items()
+        for report in REPORTS
+    )
+    first, now = map(F.col, editions)
+    return (
+        measures.groupBy("report", "month", "label", "measure")
+        .pivot("edition", list(editions))
+        .max("value")
+        .where(~first.eqNullSafe(now))
+        .withColumn("revision", now - first)
+    )
+
+
 def activity_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Reproduce every month's national activity as it stood at the end of each month of arrivals.
 

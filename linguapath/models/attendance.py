@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linguapath import codes
 from linguapath.columns import AGE, CONTACT_DATE, CONTACT_ID, PREFERRED_CODE
+from linguapath.folders import output_folder
 from linguapath.functions.classifiers import known_age
 from linguapath.functions.conditions import attended, missed
 from linguapath.models.training import (
@@ -20,7 +21,6 @@ from linguapath.operators.joins import join_patient
 from linguapath.operators.populations import current_contacts, current_referrals
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_salted
-from linguapath.sinks.folders import output_folder
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 
@@ -52,14 +52,15 @@ def missed_appointment_risk(
     with staging(spark) as stage:
         appointments = stage(kept_or_missed_appointments(src))
         described = stage(appointment_features(appointments, src))
-        save_model(spark, fit_chance(described.where(past), FEATURES, F.col("missed")), model_folder)
+        model = fit_chance(described.where(past), FEATURES, F.col("missed"))
+        save_model(spark, model, model_folder)
         scored = load_model(spark, model_folder).transform(described.where(~past))
         risks = scored.select(*APPOINTMENT, "missed", predicted_chance().alias("risk"))
         return materialize_table(risks, f"{target}/missed_appointment_risk")
 
 
 def kept_or_missed_appointments(src: Sources) -> DataFrame:
-    """Each appointment that was not cancelled, once. It is ``missed`` if any of its rows says so."""
+    """Each appointment that was not cancelled, once. It is ``missed`` if any row says so."""
     rows = having_values(current_contacts(src), *APPOINTMENT).where(attended() | missed())
     return (
         join_patient(rows, src.patients, "left")

@@ -22,7 +22,8 @@ def caseload_outcome_projection(spark: SparkSession, source: str, months: int =
     There is one row per cohort and number of sessions so far; ``moves`` is the number of observed
     months behind it. A state from which no move was ever seen stays put.
     """
-    counts = monthly_moves(Sources(spark, source)).groupBy("cohort", "origin", "destination").count()
+    moves = monthly_moves(Sources(spark, source))
+    counts = moves.groupBy("cohort", "origin", "destination").count()
     move = F.struct("origin", "destination", "count", "chance")
     # A cohort has at most one entry for each pair of the eleven states.
     chains = (
@@ -60,22 +61,21 @@ def monthly_moves(src: Sources) -> DataFrame:
         .withColumns(
             {
                 "destination": F.lead("origin").over(in_order),
-                "next_month": F.lead("month").over(in_order),
+                "seen_next_month": F.lead("month").over(in_order) == shift_months("month", 1),
             }
         )
-        .where((F.col("origin") <= MOST_SESSIONS) & (F.col("next_month") == shift_months("month", 1)))
+        .where((F.col("origin") <= MOST_SESSIONS) & F.col("seen_next_month"))
     )
 
 
 def _chances_of_reaching(goal: int, chain: Column, months: int) -> Column:
-    """For each state, the chance of being in ``goal`` after ``months``, worked back from the end."""
+    """Each state's chance of being in ``goal`` after ``months``, worked back from the end."""
 
     def one_month_more(chances: Column, _: Column) -> Column:
         def from_state(unchanged: Column, state: Column) -> Column:
             moves = F.filter(chain, lambda move: move["origin"] == state)
-            expected = F.aggregate(
-                moves, F.lit(0.0), lambda sum_, move: sum_ + move["chance"] * chances[move["destination"]]
-            )
+            routes = F.transform(moves, lambda move: move["chance"] * chances[move["destination"]])
+            expected = F.aggregate(routes, F.lit(0.0), lambda total, route: total + route)
             return F.when(F.size(moves) > 0, expected).otherwise(unchanged)
 
         return F.transform(chances, from_state)

@@ -33,7 +33,8 @@ def interpreter_demand_forecast(
     span = history_span(src.submissions)
     origin = shift_months(month_start(span.last_start), -test_months)
     step = month_number("month") - month_number(origin)
-    trend_months = F.least(month_number(origin) - month_number(span.first_start), F.lit(TREND_MONTHS))
+    months_known = month_number(origin) - month_number(span.first_start)
+    trend_months = F.least(months_known, F.lit(TREND_MONTHS))
 
     def demand_at(wanted: Column | int) -> Column:
         return F.sum(F.when(step == wanted, F.col("demand")).otherwise(0))
@@ -51,6 +52,7 @@ def interpreter_demand_forecast(
     ahead = F.col("ahead")
     damped_steps = TREND_DAMPING * (1 - F.pow(TREND_DAMPING, ahead)) / (1 - TREND_DAMPING)
     national = group_total(F.col("level") + F.zeroifnull("trend") * damped_steps, "ahead")
+    share = share_of_group("smoothed", "ahead")
     return (
         having_values(languages, "smoothed")
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(test_months + months_ahead))))
@@ -58,7 +60,7 @@ def interpreter_demand_forecast(
             "language_code",
             shift_months(origin, ahead).alias("month"),
             F.get("actuals", ahead - 1).cast("bigint").alias("actual"),
-            F.greatest(national * share_of_group("smoothed", "ahead"), F.lit(0.0)).alias("forecast"),
+            F.greatest(national * share, F.lit(0.0)).alias("forecast"),
         )
     )
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import CONTACT_ID
+from linguapath.folders import table_path
 from linguapath.functions.conditions import indicator, missed, needed_interpreter
 from linguapath.operators.populations import current_contacts
 from linguapath.operators.rows import having_values
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 
@@ -30,14 +30,10 @@ def engagement_clusters(
     """
     with staging(spark) as stage:
         profiles = stage(engagement_profiles(Sources(spark, source)))
-        if profiles.isEmpty():
-            grouped = profiles.withColumn("cluster", F.lit(0))
-        else:
-            point = _standardised(profiles)
-            points = stage(profiles.groupBy(*PROFILE).count().withColumn("features", point))
-            model = _best_fit(points, clusters)
-            assigned = model.transform(profiles.withColumn("features", point))
-            grouped = assigned.select(*profiles.columns, _cluster_number(model).alias("cluster"))
+        axes = _standardised_axes(profiles)
+        features = array_to_vector(F.array(*axes))
+        points = stage(profiles.groupBy(*PROFILE).count().withColumn("features", features))
+        grouped = profiles.withColumn("cluster", _nearest(axes, _centres(points, clusters)))
         return materialize_table(grouped, table_path(spark, target, "engagement_clusters"))
 
 
@@ -59,22 +55,27 @@ def engagement_profiles(src: Sources) -> DataFrame:
     )
 
 
-def _standardised(profiles: DataFrame) -> Column:
-    """A profile as a point whose axes have mean 0 and variance 1; a constant axis is 0."""
+def _standardised_axes(profiles: DataFrame) -> list[Column]:
+    """The coordinates of a profile, each with mean 0 and variance 1; a constant one is 0."""
     axes = [F.log("booked"), F.col("missed_share"), F.col("interpreter_share")]
     moments = profiles.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    scaled = [
+    return [
         (axis - mean) / spread if spread else F.lit(0.0)
         for axis, (mean, spread) in zip(axes, moments)
     ]
-    return array_to_vector(F.array(*scaled))
 
 
-def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
-    fits = [KMeans(k=clusters, weightCol="count", seed=seed).fit(points) for seed in range(RESTARTS)]
-    return min(fits, key=lambda model: model.summary.trainingCost)
+def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    """The sorted centres of the weighted points; the points themselves if there are so few."""
+    centres = [point.features for point in points.take(clusters + 1)]
+    if len(centres) > clusters:
+        k_means = KMeans(k=clusters, weightCol="count")
+        fits = [k_means.setSeed(seed).fit(points) for seed in range(RESTARTS)]
+        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+    return sorted(list(map(float, centre)) for centre in centres)
 
 
-def _cluster_number(model: KMeansModel) -> Column:
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    return F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
+def _nearest(axes: list[Column], centres: list[list[float]]) -> Column:
+    squared = [sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres]
+    distances = F.array(*squared).cast("array<double>")
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -16,6 +16,7 @@ from linguapath.columns import (
     RECEIVED_ON,
     RECOVERED,
 )
+from linguapath.folders import table_path
 from linguapath.functions.classifiers import age_band
 from linguapath.functions.conditions import at_caseness, holds, needed_interpreter
 from linguapath.functions.dates import wait_days
@@ -25,7 +26,6 @@ from linguapath.operators.populations import completed_courses, treatment_contac
 from linguapath.operators.ranking import group_total
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_salted
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 
@@ -55,7 +55,7 @@ def interpreter_effect_estimate(
 
 
 def interpreted_courses(src: Sources) -> DataFrame:
-    """Each course that needed an interpreter: its ``COVARIATES``, ``professional`` and ``recovered``.
+    """The ``COVARIATES``, ``professional`` and ``recovered`` of courses needing an interpreter.
 
     A pathway is described by its last completion, and only sessions up to that day count.
     """

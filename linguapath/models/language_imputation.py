@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from linguapath import codes
 from linguapath.columns import PREFERRED_CODE, TREATMENT_CODE
+from linguapath.folders import table_path
 from linguapath.functions.conditions import needed_interpreter
 from linguapath.operators.joins import join_patient, only_listed, replace_unlisted
 from linguapath.operators.populations import current_contacts, pathway_rows
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_dimension
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 

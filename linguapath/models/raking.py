@@ -34,7 +34,8 @@ def raked_cohort_weights(spark: SparkSession, source: str, sweeps: int = 20) ->
         return cells.drop(columns="everyone")
 
     src = Sources(spark, source)
-    courses = having_values(completed_courses(src).withColumn("age_band", age_band(AGE)), "age_band")
+    banded = completed_courses(src).withColumn("age_band", age_band(AGE))
+    courses = having_values(banded, "age_band")
     cells = (
         distinct_rows(with_cohort(courses, src.patients), "pathway_id", "cohort", *margins)
         .groupBy(*margins)

@@ -12,9 +12,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linguapath.folders import entries
 from linguapath.functions.dates import shift_months
 from linguapath.operators.periods import history_span
-from linguapath.sinks.folders import entries
+from linguapath.sinks.tables import staging
 
 # Hashing bounds a model's size however much free text the codes hold, and gives unseen and missing
 # values a prediction.
@@ -53,8 +54,8 @@ def _fit(
     prior: DataFrame,
     features: Sequence[str],
 ) -> PipelineModel:
-    patterns = patterns.unionByName(prior, allowMissingColumns=True).hint("rebalance").persist()
-    try:
+    with staging(patterns.sparkSession) as stage:
+        patterns = stage(patterns.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
         rows = patterns.agg(F.sum("count")).first()[0]
         hasher = FeatureHasher(
             inputCols=list(features),
@@ -66,8 +67,6 @@ def _fit(
             weightCol="count", regParam=SHRINKAGE_ROWS / rows, standardization=False, tol=1e-5
         )
         return Pipeline(stages=[hasher, regression]).fit(patterns)
-    finally:
-        patterns.unpersist()
 
 
 def predicted_chance() -> Column:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from linguapath import codes
 from linguapath.columns import AGE, FIRST_THERAPY_ON, PERIOD_START, PREFERRED_CODE, RECEIVED_ON
+from linguapath.folders import output_folder
 from linguapath.functions.classifiers import age_band
 from linguapath.functions.dates import wait_days
 from linguapath.models.training import fit_mean, load_model, save_model, training_cut
 from linguapath.operators.joins import join_patient
 from linguapath.operators.populations import pathway_rows
-from linguapath.sinks.folders import output_folder
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 
@@ -31,7 +31,8 @@ def wait_prediction(spark: SparkSession, source: str, target: str | None = None)
     past = F.col("first_treated_on") < training_cut(src.submissions)
     with staging(spark) as stage:
         pathways = stage(treated_pathways(src))
-        save_model(spark, fit_mean(pathways.where(past), FEATURES, F.log1p("wait_days")), model_folder)
+        model = fit_mean(pathways.where(past), FEATURES, F.log1p("wait_days"))
+        save_model(spark, model, model_folder)
         scored = load_model(spark, model_folder).transform(pathways.where(~past))
         days = F.greatest(F.expm1("prediction"), F.lit(0.0))
         predictions = scored.select("pathway_id", "wait_days", days.alias("predicted_days"))

@@ -50,8 +50,9 @@ def _least_neighbour(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("label"))
         for end in ("one", "other")
     ]
+    node = F.explode(F.array("one", "other")).alias("node")
     return (
-        edges.select(F.explode(F.array("one", "other")).alias("node"), F.least(*ranked).alias("best"))
+        edges.select(node, F.least(*ranked).alias("best"))
         .groupBy("node")
         .agg(F.min("best")["label"].alias("label"))
     )

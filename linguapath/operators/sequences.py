@@ -1,7 +1,5 @@
 """Steps on rows in time order: numbering, runs and gap-free series."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

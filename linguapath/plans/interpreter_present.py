@@ -10,76 +10,82 @@ from linguapath.columns import (
     CONTACT_DATE,
     CONTACT_ID,
     INTERPRETER_CODE,
+    PERIOD_START,
     PREFERRED_CODE,
     REFERRAL_KEY,
     TREATMENT_CODE,
 )
+from linguapath.folders import table_path
 from linguapath.functions.classifiers import decode_interpreter
-from linguapath.functions.dates import in_period
+from linguapath.functions.dates import in_period, month_start
 from linguapath.operators.filters import (
     attended_treatment_contacts,
     language_mismatch,
     reportable_codes,
 )
-from linguapath.operators.joins import lookup_language
+from linguapath.operators.joins import join_contacts, lookup_language
 from linguapath.operators.populations import referral_contacts
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_salted
 from linguapath.plans.report import Report, ReportInputs
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
 
 
-def mismatched_contacts(inputs: ReportInputs, contacts: DataFrame) -> DataFrame:
-    """Those of ``contacts`` at which treatment was given in another language than the preferred.
+def held_treatments(inputs: ReportInputs) -> DataFrame:
+    """Attended treatment contacts dated within their period, under each name of their language."""
+    attended = attended_treatment_contacts(referral_contacts(inputs.src, inputs.window))
+    held = having_values(attended, TREATMENT_CODE).where(in_period(CONTACT_DATE))
+    named = lookup_language(held, inputs.src.languages, TREATMENT_CODE, "treatment_lang")
+    return named.withColumn("month", month_start(PERIOD_START))
 
-    Only contacts dated within their period count. Each is one row per pair of listed names, with
-    a null name for an unlisted code.
-    """
-    held = attended_treatment_contacts(contacts).where(in_period(CONTACT_DATE))
-    paired = join_salted(having_values(held, TREATMENT_CODE), _preferences(inputs), REFERRAL_KEY)
-    languages = inputs.src.languages
-    return distinct_rows(
-        lookup_language(language_mismatch(paired), languages, TREATMENT_CODE, "treatment_lang"),
-        "month",
-        "pathway_id",
-        CONTACT_ID,
-        CONTACT_DATE,
-        "preferred_lang",
-        "treatment_lang",
-        decode_interpreter(INTERPRETER_CODE).alias("interpreter"),
-    )
 
-
-def _preferences(inputs: ReportInputs) -> DataFrame:
+def preferred_languages(inputs: ReportInputs) -> DataFrame:
     """The preferred languages of each pathway in each version, at most two codes to a name.
 
     A treatment code differs from some code of a name exactly if it differs from the least or the
-    greatest. Keeping only those bounds a contact's partners by the size of the language lookup.
+    greatest. Keeping only those bounds a pathway's rows by the size of the language lookup.
     """
     coded = having_values(inputs.referrals(), "pathway_id", PREFERRED_CODE)
     extremes = F.array_distinct(F.array(F.min(PREFERRED_CODE), F.max(PREFERRED_CODE)))
     return (
         lookup_language(coded, inputs.src.languages, PREFERRED_CODE, "preferred_lang")
-        .groupBy(*REFERRAL_KEY, "month", "preferred_lang")
+        .groupBy(*REFERRAL_KEY, "preferred_lang")
         .agg(extremes.alias(PREFERRED_CODE))
         .withColumn(PREFERRED_CODE, F.explode(PREFERRED_CODE))
     )
 
 
-def contacts_by_interpreter(mismatched: DataFrame) -> DataFrame:
-    """Count the contacts that have an id, by month and by who interpreted."""
-    by_interpreter = mismatched.groupBy("month", F.col("interpreter").alias("variable"))
-    return by_interpreter.agg(F.count(CONTACT_ID).alias("count"))
+def contacts_by_interpreter(held: DataFrame, preferred: DataFrame) -> DataFrame:
+    """Count the mismatched contacts that have an id, by month and by who interpreted.
+
+    A contact counts once for each preferred name that it mismatches, and a catch-all pathway can
+    have every name. Contacts that were sent in the same versions with the same codes mismatch the
+    same names, so they are counted first and only those counts are paired with the names.
+    """
+    sent_as = F.sort_array(F.collect_set(F.struct("audit_id", TREATMENT_CODE)))
+    kind = ("month", "pathway_id", INTERPRETER_CODE)
+    alike = (
+        held.groupBy(*kind, CONTACT_ID, CONTACT_DATE, "treatment_lang")
+        .agg(sent_as.alias("sent_as"))
+        .groupBy(*kind, "sent_as")
+        .agg(F.count(CONTACT_ID).alias("contacts"))
+    )
+    paired = join_contacts(preferred, alike.select("*", F.inline("sent_as")), "inner")
+    return (
+        distinct_rows(language_mismatch(paired), *alike.columns, "preferred_lang")
+        .groupBy("month", decode_interpreter(INTERPRETER_CODE).alias("variable"))
+        .agg(F.sum("contacts").alias("count"))
+    )
 
 
 def interpreter_present(inputs: ReportInputs) -> DataFrame:
     """The window's mismatched contacts, counted by their known interpreter code."""
-    contacts = referral_contacts(inputs.src, inputs.window)
-    known = reportable_codes(contacts, INTERPRETER_CODE, codes.REPORTED_INTERPRETER_CODES)
-    return contacts_by_interpreter(mismatched_contacts(inputs, known))
+    known = reportable_codes(
+        held_treatments(inputs), INTERPRETER_CODE, codes.REPORTED_INTERPRETER_CODES
+    )
+    return contacts_by_interpreter(known, preferred_languages(inputs))
 
 
 INTERPRETER_PRESENT = Report(
@@ -109,8 +115,19 @@ def language_mismatch_contacts(
 ) -> DataFrame:
     """Store every treatment contact held outside the preferred language, over all months.
 
-    Includes those whose interpreter is unknown, which the published report leaves out.
+    Each is one row per pair of listed names, with a null name for an unlisted code. Contacts whose
+    interpreter is unknown, which the published report leaves out, are included.
     """
-    src = Sources(spark, source)
-    contacts = mismatched_contacts(ReportInputs(src), referral_contacts(src))
+    inputs = ReportInputs(Sources(spark, source))
+    paired = join_salted(held_treatments(inputs), preferred_languages(inputs), REFERRAL_KEY)
+    contacts = distinct_rows(
+        language_mismatch(paired),
+        "month",
+        "pathway_id",
+        CONTACT_ID,
+        CONTACT_DATE,
+        "preferred_lang",
+        "treatment_lang",
+        decode_interpreter(INTERPRETER_CODE).alias("interpreter"),
+    )
     return materialize_table(contacts, table_path(spark, target, "language_mismatch_contacts"))

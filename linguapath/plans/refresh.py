@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import PERIOD_START
+from linguapath.folders import create_marker, entries, output_folder
 from linguapath.functions.dates import month_start, months_from_to
 from linguapath.operators.filters import latest_submissions
 from linguapath.operators.periods import reporting_anchor, reporting_window
@@ -27,7 +28,6 @@ from linguapath.plans.interpreter_present import INTERPRETER_PRESENT
 from linguapath.plans.outcomes import OUTCOMES
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.plans.top_languages import TOP_LANGUAGES
-from linguapath.sinks.folders import create_marker, entries, output_folder
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 

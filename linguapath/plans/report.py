@@ -11,11 +11,11 @@ from pyspark.sql.types import NumericType, StructType
 
 from linguapath import codes
 from linguapath.columns import PREFERRED_CODE
+from linguapath.folders import output_folder
 from linguapath.operators.joins import join_patient
 from linguapath.operators.periods import ReportingWindow, reporting_window, rolling_months
 from linguapath.operators.populations import usable_referrals
 from linguapath.operators.skew import within_key_range
-from linguapath.sinks.folders import output_folder
 from linguapath.sinks.tables import Stage, read_table, refresh_months
 from linguapath.sources.reader import Sources
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import PERIOD_START, RECEIVED_ON
+from linguapath.folders import exists, table_path
 from linguapath.functions.dates import in_period, month_start
 from linguapath.operators.filters import latest_submissions, usable_pathways
 from linguapath.operators.periods import reporting_window
@@ -16,7 +17,6 @@ from linguapath.operators.populations import rows_of_versions, with_language
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import within_key_range
 from linguapath.operators.versions import first_versions
-from linguapath.sinks.folders import exists, table_path
 from linguapath.sinks.tables import (
     append_report,
     delete_latest_month,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linguapath.columns import PREFERRED_CODE
+from linguapath.folders import table_path
 from linguapath.functions.dates import shift_months
 from linguapath.operators.filters import known_languages
 from linguapath.operators.flags import ACTIVITY_FLAGS, activity_flags
@@ -17,7 +18,6 @@ from linguapath.operators.populations import new_referrals
 from linguapath.operators.ranking import group_total, running_total, share_of_group
 from linguapath.operators.rows import distinct_rows
 from linguapath.plans.report import Report, ReportInputs
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of

@@ -26,10 +26,10 @@ from linguapath.columns import (
     REFERRAL_KEY,
     SUBMISSION_KEY,
 )
+from linguapath.folders import table_path
 from linguapath.operators.joins import join_patient, join_submission
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_salted
-from linguapath.sinks.folders import table_path
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.cleaning import cleaned, flag_text
 from linguapath.sources.reader import Sources

@@ -90,7 +90,10 @@ def treatment_count_reconciliation(spark: SparkSession, source: str) -> DataFram
         join_salted(sessions, stated, ["pathway_id"])
         .where(F.col(CONTACT_DATE) <= F.col("discharged_on"))
         .groupBy("pathway_id")
-        .agg(F.count_distinct(CONTACT_ID).alias("counted"), F.min(CONTACT_DATE).alias("counted_first"))
+        .agg(
+            F.count_distinct(CONTACT_ID).alias("counted"),
+            F.min(CONTACT_DATE).alias("counted_first"),
+        )
     )
     same_count = F.col("stated_count").eqNullSafe(F.col("counted"))
     same_first = F.col("stated_first").eqNullSafe(F.col("counted_first"))

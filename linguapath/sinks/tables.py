@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linguapath.sinks.folders import entries, exists, scratch_folder
+from linguapath.folders import entries, exists, scratch_folder, shared_folder
+from linguapath.operators.skew import is_small
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +37,9 @@ def materialize_table(rows: DataFrame, path: str, partition_by: Sequence[str] =
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather each partition's rows into few, full files; a large partition still gets many."""
+    if is_small(rows):
+        # Rebalancing would leave one task to open all the files, one after another.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
     return rows.hint("rebalance", *columns)
 
 
@@ -50,6 +54,15 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: materialize_table(rows, f"{folder}/stage_{next(numbers)}")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, for a lazy result that reads them twice."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def append_report(rows: DataFrame, path: str) -> None:
     """Append to a monthly table with no check for duplicates."""
     rows.write.mode("append").partitionBy("month").parquet(path)

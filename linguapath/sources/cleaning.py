@@ -23,16 +23,7 @@ CLEANED_COLUMNS = LANGUAGE_COLUMNS + CODE_COLUMNS + FLAG_COLUMNS
 
 def cleaned(name: str) -> Column:
     """The comparable form of the source column ``name``. Null stays null."""
-    column = F.col(name)
-    if name in LANGUAGE_COLUMNS:
-        return F.lower(F.rtrim(column))
-    if name in CODE_COLUMNS:
-        return F.upper(F.rtrim(column))
-    if name in REFERRAL_FLAGS:
-        return flag_text(name) == "true"
-    if name == "is_latest":
-        return column.cast("int") == 1
-    return column
+    return F.expr(_cleaning_rule(name))
 
 
 def flag_text(name: str) -> Column:
@@ -42,5 +33,16 @@ def flag_text(name: str) -> Column:
 
 def normalize_codes(rows: DataFrame) -> DataFrame:
     """Clean every code and flag column that ``rows`` has. Cleaning twice changes nothing."""
-    present = [name for name in rows.columns if name in CLEANED_COLUMNS]
-    return rows.withColumns({name: cleaned(name) for name in present})
+    return rows.selectExpr(*(f"{_cleaning_rule(name)} AS `{name}`" for name in rows.columns))
+
+
+def _cleaning_rule(name: str) -> str:
+    if name in LANGUAGE_COLUMNS:
+        return f"lower(rtrim({name}))"
+    if name in CODE_COLUMNS:
+        return f"upper(rtrim({name}))"
+    if name in REFERRAL_FLAGS:
+        return f"lower(rtrim(CAST({name} AS STRING))) = 'true'"
+    if name == "is_latest":
+        return "CAST(is_latest AS INT) = 1"
+    return f"`{name}`"

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linguapath.folders import output_folder, same_location
 from linguapath.operators.rows import union_all
-from linguapath.sinks.folders import output_folder, same_location
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.cleaning import CLEANED_COLUMNS, FLAG_COLUMNS
 from linguapath.sources.reader import Sources, source_path

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
+from linguapath.folders import parquet_columns
 from linguapath.sources.cleaning import FLAG_COLUMNS, normalize_codes
-from linguapath.sources.schemas import SOURCE_SCHEMAS
+from linguapath.sources.schemas import BOOLEAN, SOURCE_SCHEMAS, schema_of
 
 
 class SourceError(ValueError):
@@ -23,21 +22,23 @@ def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Read one table, uncleaned, with its declared schema.
 
     Spark would fill a declared column that the files lack with nulls, and every report would come
-    out empty, so the stored columns are checked first. Flags are read in their stored type, which
+    out empty, so the stored columns are checked first. Flags may also be stored as booleans, which
     lets cleaned copies of the tables serve as sources too.
     """
     if name not in SOURCE_SCHEMAS:
         raise SourceError(f"unknown source table {name!r}; choose from {sorted(SOURCE_SCHEMAS)}")
     declared, path = SOURCE_SCHEMAS[name], source_path(location, name)
-    try:
-        stored = spark.read.parquet(path).schema
-    except AnalysisException as error:
-        raise SourceError(f"source table {name!r} cannot be read at {path}") from error
-    missing = [column for column in declared.names if column not in stored.names]
+    stored = parquet_columns(spark, path)
+    if not stored:
+        raise SourceError(f"source table {name!r} is missing: no Parquet data at {path}")
+    missing = [column for column in declared.names if column not in stored]
     if missing:
         raise SourceError(f"source table {name!r} at {path} lacks {', '.join(missing)}")
-    fields = [stored[field.name] if field.name in FLAG_COLUMNS else field for field in declared]
-    return spark.read.schema(StructType(fields)).parquet(path).select(*declared.names)
+    types = {field.name: field.dataType for field in declared}
+    types |= {flag: BOOLEAN for flag in types if flag in FLAG_COLUMNS and stored[flag] == "boolean"}
+    rows = spark.read.schema(schema_of(**types)).parquet(path)
+    # Spark moves partition columns to the end.
+    return rows.select(*types) if "partition" in stored.values() else rows
 
 
 class Sources:
@@ -51,6 +52,7 @@ class Sources:
         self.spark = spark
         self.location = location
         self._tables = tables
+        self._cleaned: dict[str, DataFrame] = {}
 
     def replace(self, **tables: DataFrame) -> Sources:
         """These sources with some tables exchanged."""
@@ -64,7 +66,9 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         """The cleaned table ``name``."""
-        return normalize_codes(self.as_sent(name))
+        if name not in self._cleaned:
+            self._cleaned[name] = normalize_codes(self.as_sent(name))
+        return self._cleaned[name]
 
     @property
     def submissions(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from linguapath.sinks.tables import overwrite_partitions, read_table
+from linguapath.sinks.tables import clustered, overwrite_partitions, read_table
 from linguapath.sources.schemas import BIGINT
 
 BATCH_ID = "batch_id"
@@ -32,6 +32,8 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch."""
         stamped = rows.select(*self.schema.names, F.lit(batch_id).alias(BATCH_ID))
+        if self.partition_by:
+            stamped = clustered(stamped, *self.partition_by)
         overwrite_partitions(stamped, self.path, *self.partition_by, BATCH_ID)
 
     def latest(self, key: str) -> DataFrame:

@@ -111,12 +111,15 @@ class TreatmentSpells(StreamJob):
     @property
     def spells(self) -> BatchTable:
         """Every version of every pathway's spells."""
-        schema = schema_of(pathway_id=STRING, first_date=DATE, last_date=DATE, treatment_days=BIGINT)
+        schema = schema_of(
+            pathway_id=STRING, first_date=DATE, last_date=DATE, treatment_days=BIGINT
+        )
         return BatchTable(self.spark, f"{self.folder}/spells", schema)
 
     def transform(self, arriving: Sources) -> DataFrame:
         dated = having_values(treatment_contacts(arriving), "pathway_id", CONTACT_DATE)
-        return dated.groupBy("pathway_id").agg(F.sort_array(F.collect_set(CONTACT_DATE)).alias("days"))
+        days = F.sort_array(F.collect_set(CONTACT_DATE))
+        return dated.groupBy("pathway_id").agg(days.alias("days"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.spells.write(split_into_spells(batch), batch_id)
@@ -140,7 +143,8 @@ def split_into_spells(pathways: DataFrame) -> DataFrame:
             (end - start).cast("bigint").alias("treatment_days"),
         )
 
-    cut = pathways.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(days) - 1), starts_spell))
+    indexes = F.sequence(F.lit(0), F.size(days) - 1)
+    cut = pathways.withColumn("starts", F.filter(indexes, starts_spell))
     return cut.select("pathway_id", F.inline(F.transform(starts, spell)))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from linguapath.folders import scratch_folder, table_path
 from linguapath.session import session_settings
-from linguapath.sinks.folders import scratch_folder, table_path
 from linguapath.sources.reader import Sources, scan_source
 from linguapath.sources.schemas import SOURCE_SCHEMAS
 
@@ -54,7 +54,7 @@ class StreamJob(ABC):
         """The outcome of all batches so far, read from the job's tables."""
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Process the Parquet files in ``inbox/TABLE`` and stop, or look for more ``every`` so often.
+        """Process the Parquet files in ``inbox/TABLE``, then stop or look again ``every`` so often.
 
         The static tables are listed afresh at each start.
         """
@@ -72,9 +72,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, STATE_SETTINGS):
-            return writer.start()
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, inbox: str) -> None:
         """Process everything that has arrived in ``inbox`` since the last run, then stop."""

@@ -75,7 +75,9 @@ class LongWaitAlerts(StreamJob):
     @property
     def alerts(self) -> BatchTable:
         """Every version of every alert."""
-        schema = schema_of(pathway_id=STRING, first_breach=DATE, longest_wait_days=INT, status=STRING)
+        schema = schema_of(
+            pathway_id=STRING, first_breach=DATE, longest_wait_days=INT, status=STRING
+        )
         return BatchTable(self.spark, f"{self.folder}/alerts", schema)
 
     def transform(self, arriving: Sources) -> DataFrame:
@@ -162,5 +164,5 @@ def stream_long_wait_alerts(
 def stream_first_treatment(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
-    """Match streams of the referrals and contacts to give each pathway's wait to first treatment."""
+    """Match streams of the referrals and contacts for each pathway's wait to first treatment."""
     return FirstTreatment(spark, source, target).replay()
