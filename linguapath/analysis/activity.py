@@ -12,7 +12,7 @@ from linguapath.functions.classifiers import language_cohort
 from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import month_number, month_start
 from linguapath.operators.flags import activity_flags
-from linguapath.operators.joins import join_patient, join_region, only_listed
+from linguapath.operators.joins import join_region
 from linguapath.operators.periods import history_span
 from linguapath.operators.populations import (
     new_referrals,
@@ -20,6 +20,8 @@ from linguapath.operators.populations import (
     pathway_summaries,
     usable_referrals,
     with_language,
+    with_listed_language,
+    with_patient,
 )
 from linguapath.operators.ranking import first_rows, group_total, running_total, share_of_group
 from linguapath.operators.rows import having_values
@@ -45,7 +47,7 @@ def activity_by_level(spark: SparkSession, source: str) -> DataFrame:
     # A row without any mark only shows that its cell exists, which needs no pathway id.
     pathway = F.when(F.greatest(*flags) == 1, F.col("pathway_id"))
     finest = (
-        activity_flags(join_patient(pathway_rows(src), src.patients, "left"))
+        activity_flags(with_patient(pathway_rows(src), src, "left"))
         .groupBy("month", pathway.alias("pathway_id"), "provider_id", cohort.alias("cohort"))
         .agg(*any_flag)
     )
@@ -73,8 +75,9 @@ def top_languages_by_provider(spark: SparkSession, source: str, k: int = 5) -> D
 
     ``concentration`` is the language's share at the provider over its national share.
     """
+    src = Sources(spark, source)
     counts = checkpointed(
-        _referrals_in_listed_languages(Sources(spark, source))
+        with_listed_language(new_referrals(src), src)
         .where(F.col("language_code") != codes.ENGLISH)
         .groupBy("provider_id", "language_code")
         .agg(F.count_distinct("pathway_id").alias("referred"))
@@ -102,7 +105,7 @@ def language_trends(spark: SparkSession, source: str) -> DataFrame:
     src = Sources(spark, source)
     span = history_span(src.submissions)
     counts = (
-        _referrals_in_listed_languages(src)
+        with_listed_language(new_referrals(src), src)
         .groupBy("language_code", "month")
         .agg(F.count_distinct("pathway_id").alias("referred"))
     )
@@ -119,11 +122,6 @@ def language_trends(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _referrals_in_listed_languages(src: Sources) -> DataFrame:
-    listed = only_listed(src.patients, src.languages, PREFERRED_CODE)
-    return with_language(new_referrals(src), listed)
-
-
 def approx_people_by_language(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -134,7 +132,7 @@ def approx_people_by_language(
     """
     src = Sources(spark, source)
     sketches = (
-        with_language(usable_referrals(src), having_values(src.patients, "person_id"))
+        having_values(with_language(usable_referrals(src), src), "person_id")
         .groupBy("language_code", "month")
         .agg(F.theta_sketch_agg("person_id", SKETCH_LOG_SIZE).alias("sketch"))
     )

@@ -55,7 +55,7 @@ def session_gaps(spark: SparkSession, source: str) -> DataFrame:
     """
     src = Sources(spark, source)
     dated = having_values(treatment_contacts(src), "pathway_id", CONTACT_DATE)
-    sessions = distinct_rows(with_cohort(dated, src.patients), "pathway_id", "cohort", CONTACT_DATE)
+    sessions = distinct_rows(with_cohort(dated, src), "pathway_id", "cohort", CONTACT_DATE)
     in_order = Window.partitionBy("pathway_id", "cohort").orderBy(CONTACT_DATE)
     number = F.least(F.row_number().over(in_order), F.lit(LAST_NUMBERED_SESSION))
     gaps = sessions.select(
@@ -93,7 +93,7 @@ def attendance_by_language(spark: SparkSession, source: str) -> DataFrame:
         "patient_cancelled": codes.PATIENT_CANCELLED,
         "provider_cancelled": codes.PROVIDER_CANCELLED,
     }
-    with_code = with_language(booked, src.patients)
+    with_code = with_language(booked, src)
     return (
         distinct_rows(with_code, CONTACT_ID, CONTACT_DATE, "language_code", digit)
         .groupBy("language_code", quarter_start(CONTACT_DATE).alias("quarter"))

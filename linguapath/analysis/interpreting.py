@@ -14,13 +14,14 @@ from linguapath.columns import (
 from linguapath.functions.classifiers import decode_interpreter
 from linguapath.functions.conditions import attended, indicator, missed, needed_interpreter
 from linguapath.functions.dates import month_start, wait_days
-from linguapath.operators.joins import join_patient, join_region, replace_unlisted
+from linguapath.operators.joins import join_region, replace_unlisted
 from linguapath.operators.periods import history_span
 from linguapath.operators.populations import (
     current_contacts,
     interpreter_contacts,
     treatment_contacts,
     with_language,
+    with_patient,
 )
 from linguapath.operators.ranking import share_of_group
 from linguapath.operators.rows import having_values
@@ -39,7 +40,7 @@ def interpreter_demand(spark: SparkSession, source: str) -> DataFrame:
     minutes = F.when(duration.between(*PLAUSIBLE_MINUTES), duration).otherwise(0)
     professional = interpreter == codes.PROFESSIONAL_INTERPRETER
     return (
-        join_region(with_language(needed, src.patients), src.providers)
+        join_region(with_language(needed, src), src.providers)
         .groupBy(CONTACT_ID, CONTACT_DATE, "region_name", "language_code", INTERPRETER_CODE)
         .agg(F.max(minutes).alias("minutes"))
         .groupBy(month_start(CONTACT_DATE).alias("month"), "region_name", "language_code")
@@ -113,7 +114,7 @@ def language_pair_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Cross the preferred language with the one that treatment was actually held in."""
     src = Sources(spark, source)
     identified = having_values(treatment_contacts(src), CONTACT_ID, "pathway_id")
-    contacts = join_patient(identified, src.patients, "left")
+    contacts = with_patient(identified, src, "left")
     for code in (PREFERRED_CODE, TREATMENT_CODE):
         contacts = replace_unlisted(contacts, src.languages, code)
     return (

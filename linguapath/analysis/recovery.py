@@ -18,7 +18,6 @@ from linguapath.functions.classifiers import age_band
 from linguapath.functions.conditions import any_row, at_caseness, holds, indicator
 from linguapath.functions.dates import wait_days
 from linguapath.functions.rates import wilson_limits
-from linguapath.operators.joins import join_patient
 from linguapath.operators.periods import history_span
 from linguapath.operators.populations import (
     completed_courses,
@@ -26,6 +25,7 @@ from linguapath.operators.populations import (
     treatment_contacts,
     with_cohort,
     with_language,
+    with_patient,
 )
 from linguapath.operators.ranking import group_total
 from linguapath.operators.rows import having_values
@@ -44,7 +44,7 @@ def outcomes_by_language(spark: SparkSession, source: str) -> DataFrame:
     is_case = ~F.col(NOT_CASENESS)
     low, high = wilson_limits("recovered", "cases")
     return (
-        with_language(completed_courses(src), src.patients)
+        with_language(completed_courses(src), src)
         .groupBy("language_code", "pathway_id")
         .agg(*(any_row(flag).alias(flag) for flag in (NOT_CASENESS, RECOVERED, IMPROVED)))
         .groupBy("language_code")
@@ -70,7 +70,7 @@ def age_standardised_recovery(spark: SparkSession, source: str) -> DataFrame:
     courses = completed_courses(src).where(at_caseness() & age_band(AGE).isNotNull())
     national_rate = group_total("recovered", "age_band") / group_total("cases", "age_band")
     return (
-        with_language(courses, src.patients)
+        with_language(courses, src)
         .groupBy("language_code", "pathway_id")
         .agg(age_band(F.max(AGE)).alias("age_band"), any_row(RECOVERED).alias(RECOVERED))
         .groupBy("language_code", "age_band")
@@ -92,7 +92,7 @@ def provider_recovery_gap(spark: SparkSession, source: str) -> DataFrame:
     pooled = F.col("pooled")
     both_sizes = F.try_divide(F.lit(1), "cases_eng") + F.try_divide(F.lit(1), "cases_not_eng")
     return (
-        with_cohort(completed_courses(src).where(at_caseness()), src.patients)
+        with_cohort(completed_courses(src).where(at_caseness()), src)
         .groupBy("provider_id", "cohort", "pathway_id")
         .agg(any_row(RECOVERED).alias(RECOVERED))
         .groupBy("provider_id")
@@ -124,7 +124,8 @@ def recovery_by_language_match(spark: SparkSession, source: str) -> DataFrame:
     contacts = having_values(treatment_contacts(src), "pathway_id", CONTACT_ID, TREATMENT_CODE)
     match = F.when(F.bool_and("matched"), "all").when(F.bool_or("matched"), "some")
     courses = (
-        join_patient(contacts, src.patients.where(F.col(PREFERRED_CODE) != codes.ENGLISH))
+        with_patient(contacts, src)
+        .where(F.col(PREFERRED_CODE) != codes.ENGLISH)
         .groupBy("pathway_id", CONTACT_ID)
         .agg(F.bool_or(F.col(PREFERRED_CODE) == F.col(TREATMENT_CODE)).alias("matched"))
         .groupBy("pathway_id")

@@ -33,7 +33,7 @@ GAP_INTERVALS = "quarter date, gap_days int, low_days int, high_days int, cohort
 def wait_distribution_by_language(spark: SparkSession, source: str) -> DataFrame:
     """Give each language's exact median and tail wait, and the shares seen in 6 and 18 weeks."""
     src = Sources(spark, source)
-    treated = with_language(first_treatments(src), src.patients)
+    treated = with_language(first_treatments(src), src)
     waits = distinct_rows(treated, "language_code", "pathway_id", "wait")
     wait = F.col("wait")
     return (
@@ -53,7 +53,7 @@ def wait_distribution_by_language(spark: SparkSession, source: str) -> DataFrame
 def approx_wait_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median and tail waits of every provider and cohort from mergeable summaries."""
     src = Sources(spark, source)
-    treated = with_cohort(first_treatments(src), src.patients)
+    treated = with_cohort(first_treatments(src), src)
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("wait", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
@@ -92,7 +92,7 @@ def bootstrap_median_wait_gap(
 
     src = Sources(spark, source)
     waits = distinct_rows(
-        with_cohort(first_treatments(src), src.patients),
+        with_cohort(first_treatments(src), src),
         quarter_start("month").alias("quarter"),
         F.when(F.col("cohort") == codes.ENG, -1).otherwise(1).alias("sign"),
         "pathway_id",
@@ -111,7 +111,7 @@ def bootstrap_median_wait_gap(
 def month_end_waiting_list(spark: SparkSession, source: str) -> DataFrame:
     """Count the people still waiting at each period's end, whom the mean waits leave out."""
     src = Sources(spark, source)
-    waiting = with_cohort(pathway_rows(src).where(waiting_at_period_end()), src.patients)
+    waiting = with_cohort(pathway_rows(src).where(waiting_at_period_end()), src)
     return (
         waiting.groupBy("month", "provider_id", "cohort", "pathway_id")
         .agg(F.max(wait_days(RECEIVED_ON, PERIOD_END)).alias("wait"))

@@ -40,11 +40,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=JSON")
     run.set_defaults(action=_run)
 
-    stream = commands.add_parser("stream", parents=[common], help="process files as they arrive")
+    stream = commands.add_parser("stream", parents=[common], help="process newly arrived files")
     stream.add_argument("job", choices=stream_jobs())
     stream.add_argument("--inbox", required=True, help="folder with a subfolder per streamed table")
     stream.add_argument("--target", required=True, help="folder of the tables and the checkpoint")
-    stream.add_argument("--every", help="keep running and look this often, e.g. '10 minutes'")
     stream.set_defaults(action=_stream)
     return parser
 
@@ -75,7 +74,7 @@ def _run(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     job = stream_jobs()[options.job](build_session(options.master), options.source, options.target)
-    job.start(options.inbox, options.every).awaitTermination()
+    job.catch_up(options.inbox)
 
 
 def _lookback(text: str) -> int | None:

@@ -12,8 +12,8 @@ from linguapath.disclosure import cycles
 from linguapath.folders import table_path
 from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import in_period, quarter_start
-from linguapath.operators.joins import join_patient, join_region, replace_unlisted
-from linguapath.operators.populations import pathway_rows
+from linguapath.operators.joins import join_region, replace_unlisted
+from linguapath.operators.populations import pathway_rows, with_patient
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
 
@@ -42,7 +42,7 @@ def quarterly_activity(src: Sources) -> DataFrame:
     Missing and unlisted codes are pooled as ``unknown``, so no free text reaches a release.
     """
     referred, accessed = in_period(RECEIVED_ON), in_period(FIRST_THERAPY_ON)
-    rows = join_patient(pathway_rows(src).where(referred | accessed), src.patients, "left")
+    rows = with_patient(pathway_rows(src).where(referred | accessed), src, "left")
     cell = ("quarter", "provider_id", "language_code")
     return (
         replace_unlisted(rows, src.languages, PREFERRED_CODE)

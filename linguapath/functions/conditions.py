@@ -65,6 +65,11 @@ def missed() -> Column:
     return F.col(ATTENDANCE_CODE).isin(*codes.MISSED)
 
 
+def includes_treatment() -> Column:
+    """The appointment was of a type that includes treatment."""
+    return F.col("app_type").isin(*codes.TREATMENT_APPOINTMENTS)
+
+
 def needed_interpreter() -> Column:
     """An interpreter was needed, whether or not one came."""
     return F.col(INTERPRETER_CODE).isin(*codes.INTERPRETER_NEEDED)

@@ -46,12 +46,13 @@ def load_contact_versions(contacts: DataFrame, submissions: DataFrame, target: s
     ledger = f"{target}/loaded_versions"
     loaded = read_table(contacts.sparkSession, ledger, LOADED_VERSIONS)
     in_force = newest_versions(submissions.select(*loaded.columns).unionByName(loaded))
-    winners = in_force.join(loaded, "audit_id", "left_anti")
-    replaced = winners.agg(F.collect_set("unique_submission_id")).first()[0]
+    newer = in_force.join(loaded, "audit_id", "left_anti")
+    replaced, audit_ids = newer.agg(*map(F.collect_set, SUBMISSION_KEY)).first()
     if not replaced:
         return
-    rows = rows_of_versions(contacts, submissions.join(winners, "audit_id", "left_semi"))
-    by_month = clustered(rows.select(*contacts.columns), "unique_submission_id")
+    winners = submissions.where(F.col("audit_id").isin(audit_ids))
+    rows = rows_of_versions(contacts, winners).select(*contacts.columns)
+    by_month = clustered(rows, "unique_submission_id")
     replace_partitions(by_month, f"{target}/care_contacts", "unique_submission_id", replaced)
     winners.select(*loaded.columns).write.mode("append").parquet(ledger)
 

@@ -34,7 +34,7 @@ def successor_provider_activity(
     """
     src = Sources(spark, source)
     successors = store_successors(src.providers, table_path(spark, target, "provider_successors"))
-    rows = with_cohort(pathway_rows(src), src.patients).withColumn("is_new", in_period(RECEIVED_ON))
+    rows = with_cohort(pathway_rows(src), src).withColumn("is_new", in_period(RECEIVED_ON))
     return (
         join_dimension(rows, successors, ["provider_id"], "left")
         .groupBy(F.coalesce("successor_id", "provider_id").alias("successor_id"), "month", "cohort")

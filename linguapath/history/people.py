@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from linguapath.folders import table_path
 from linguapath.operators.graphs import connected_components
-from linguapath.operators.joins import join_patient
-from linguapath.operators.populations import current_referrals, usable_referrals, with_language
+from linguapath.operators.populations import (
+    current_referrals,
+    usable_referrals,
+    with_language,
+    with_patient,
+)
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.sequences import number_runs
 from linguapath.operators.skew import join_salted
@@ -26,7 +30,7 @@ def preferred_language_history(
     """
     src = Sources(spark, source)
     monthly = (
-        with_language(usable_referrals(src), having_values(src.patients, "person_id"))
+        having_values(with_language(usable_referrals(src), src), "person_id")
         .groupBy("person_id", "month")
         .agg(F.max_by("language_code", "record_number").alias("language_code"))
     )
@@ -49,7 +53,7 @@ def linked_person_groups(spark: SparkSession, source: str, target: str | None =
     A group of more than one id is a person who is counted twice, or people who have been mixed up.
     """
     src = Sources(spark, source)
-    identified = join_patient(current_referrals(src), having_values(src.patients, "person_id"))
+    identified = having_values(with_patient(current_referrals(src), src), "person_id")
     with staging(spark) as stage:
         seen = stage(distinct_rows(identified, "person_id", "pathway_id"))
         labels = connected_components(_links(seen), stage).toDF("person_id", "label")

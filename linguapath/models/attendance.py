@@ -17,8 +17,7 @@ from linguapath.models.training import (
     save_model,
     training_cut,
 )
-from linguapath.operators.joins import join_patient
-from linguapath.operators.populations import current_contacts, current_referrals
+from linguapath.operators.populations import current_contacts, current_referrals, with_patient
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_salted
 from linguapath.sinks.tables import materialize_table, staging
@@ -63,7 +62,7 @@ def kept_or_missed_appointments(src: Sources) -> DataFrame:
     """Each appointment that was not cancelled, once. It is ``missed`` if any row says so."""
     rows = having_values(current_contacts(src), *APPOINTMENT).where(attended() | missed())
     return (
-        join_patient(rows, src.patients, "left")
+        with_patient(rows, src, "left")
         .groupBy(*APPOINTMENT)
         .agg(
             F.bool_or(missed()).alias("missed"),

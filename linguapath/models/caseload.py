@@ -55,7 +55,7 @@ def monthly_moves(src: Sources) -> DataFrame:
     state = F.when(discharged & F.col(RECOVERED), RECOVERED_STATE).when(discharged, LEFT)
     in_order = Window.partitionBy("pathway_id", "cohort").orderBy("month")
     return (
-        with_cohort(pathway_rows(src), src.patients)
+        with_cohort(pathway_rows(src), src)
         .groupBy("pathway_id", "cohort", "month")
         .agg(F.max(state.otherwise(sessions)).alias("origin"))
         .withColumns(

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linguapath.columns import CONTACT_DATE, CONTACT_ID, PREFERRED_CODE
+from linguapath.columns import CONTACT_DATE, CONTACT_ID
 from linguapath.functions.conditions import needed_interpreter
 from linguapath.functions.dates import in_period, month_number, month_start, shift_months
-from linguapath.operators.joins import only_listed
 from linguapath.operators.periods import history_span
-from linguapath.operators.populations import current_contacts, with_language
+from linguapath.operators.populations import current_contacts, with_listed_language
 from linguapath.operators.ranking import group_total, share_of_group
 from linguapath.operators.rows import having_values
 from linguapath.sources.reader import Sources
@@ -68,9 +67,8 @@ def interpreter_demand_forecast(
 def monthly_demand(src: Sources) -> DataFrame:
     """Appointments that needed an interpreter, kept or not, by listed language and month."""
     needed = current_contacts(src).where(in_period(CONTACT_DATE) & needed_interpreter())
-    listed = only_listed(src.patients, src.languages, PREFERRED_CODE)
     return (
-        with_language(having_values(needed, CONTACT_ID), listed)
+        with_listed_language(having_values(needed, CONTACT_ID), src)
         .groupBy("language_code", "month")
         .agg(F.count_distinct(CONTACT_ID).alias("demand"))
     )

@@ -32,7 +32,9 @@ def engagement_clusters(
         profiles = stage(engagement_profiles(Sources(spark, source)))
         axes = _standardised_axes(profiles)
         features = array_to_vector(F.array(*axes))
-        points = stage(profiles.groupBy(*PROFILE).count().withColumn("features", features))
+        # The random starts pick points by position, so a fixed order makes reruns agree.
+        counted = profiles.groupBy(*PROFILE).count().orderBy(*PROFILE)
+        points = stage(counted.withColumn("features", features))
         grouped = profiles.withColumn("cluster", _nearest(axes, _centres(points, clusters)))
         return materialize_table(grouped, table_path(spark, target, "engagement_clusters"))
 

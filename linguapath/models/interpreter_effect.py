@@ -76,7 +76,7 @@ def interpreted_courses(src: Sources) -> DataFrame:
         F.coalesce(wait_band, F.lit("unknown")).alias("wait_band"),
     )
     courses = (
-        with_language(completed_courses(src).where(at_caseness()), src.patients)
+        with_language(completed_courses(src).where(at_caseness()), src)
         .where(F.col("language_code") != codes.ENGLISH)
         .groupBy("pathway_id")
         .agg(F.max(completion).alias("last"))
@@ -84,8 +84,9 @@ def interpreted_courses(src: Sources) -> DataFrame:
     )
     sessions = having_values(treatment_contacts(src), CONTACT_ID).where(needed_interpreter())
     professional = F.col(INTERPRETER_CODE) == codes.PROFESSIONAL_INTERPRETER
+    discharges = courses.select("pathway_id", DISCHARGED_ON)
     cover = (
-        join_salted(sessions, courses.select("pathway_id", DISCHARGED_ON), ["pathway_id"])
+        join_salted(sessions, discharges, ["pathway_id"], probe=src.contacts)
         .where(F.col(CONTACT_DATE) <= F.col(DISCHARGED_ON))
         .groupBy("pathway_id", CONTACT_ID)
         .agg(F.bool_or(professional).alias("professional"))

@@ -15,8 +15,8 @@ from linguapath import codes
 from linguapath.columns import PREFERRED_CODE, TREATMENT_CODE
 from linguapath.folders import table_path
 from linguapath.functions.conditions import needed_interpreter
-from linguapath.operators.joins import join_patient, only_listed, replace_unlisted
-from linguapath.operators.populations import current_contacts, pathway_rows
+from linguapath.operators.joins import replace_unlisted
+from linguapath.operators.populations import current_contacts, pathway_rows, with_patient
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_dimension
 from linguapath.sinks.tables import materialize_table, staging
@@ -61,10 +61,10 @@ def impute_preferred_language(
 
 
 def _recorded_languages(src: Sources) -> DataFrame:
-    listed = only_listed(src.patients, src.languages, PREFERRED_CODE)
     coded_record = F.when(F.isnotnull(PREFERRED_CODE), F.col("record_number"))
+    rows = with_patient(pathway_rows(src), src, "left")
     return (
-        join_patient(pathway_rows(src), listed, "left")
+        replace_unlisted(rows, src.languages, PREFERRED_CODE, by=None)
         .groupBy("pathway_id")
         .agg(
             F.max_by(PREFERRED_CODE, coded_record).alias("recorded_code"),

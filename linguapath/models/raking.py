@@ -37,7 +37,7 @@ def raked_cohort_weights(spark: SparkSession, source: str, sweeps: int = 20) ->
     banded = completed_courses(src).withColumn("age_band", age_band(AGE))
     courses = having_values(banded, "age_band")
     cells = (
-        distinct_rows(with_cohort(courses, src.patients), "pathway_id", "cohort", *margins)
+        distinct_rows(with_cohort(courses, src), "pathway_id", "cohort", *margins)
         .groupBy(*margins)
         .agg(
             F.count_if(F.col("cohort") == codes.NOT_ENG).alias("cases"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,13 @@ def recovery_odds_model(spark: SparkSession, source: str) -> DataFrame:
         patterns = stage(cases.groupBy(*PREDICTORS, "recovered").count())
         total = patterns.agg(F.sum("count")).first()[0] or 0
         estimates = _fit(patterns) or [(None, None)] * len(TERMS)
-    rows = [(term, total, *estimate) for term, estimate in zip(TERMS, estimates)]
-    return spark.createDataFrame(rows, ESTIMATES)
+    columns = [TERMS, [total] * len(TERMS), *zip(*estimates)]
+    return spark.createDataFrame(pa.table(columns, names=ESTIMATES.names), ESTIMATES)
 
 
 def recovery_cases(src: Sources) -> DataFrame:
     """The distinct completed courses that could recover and have every predictor."""
-    cases = with_language(completed_courses(src).where(at_caseness()), src.patients).select(
+    cases = with_language(completed_courses(src).where(at_caseness()), src).select(
         "pathway_id",
         indicator(F.col("language_code") != codes.ENGLISH).alias("not_english"),
         (known_age(AGE) / 10).alias("age_decades"),
@@ -63,7 +64,7 @@ def _fit(patterns: DataFrame) -> list[tuple[float, float]] | None:
     if not _has_full_rank(patterns):
         return None
     regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="recovered", weightCol="count", maxIter=MAX_STEPS, tol=1e-10
+        family="binomial", labelCol="recovered", weightCol="count", maxIter=MAX_STEPS, tol=1e-8
     )
     assembler = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
     model = regression.fit(assembler.transform(patterns))

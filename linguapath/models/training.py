@@ -55,7 +55,9 @@ def _fit(
     features: Sequence[str],
 ) -> PipelineModel:
     with staging(patterns.sparkSession) as stage:
-        patterns = stage(patterns.unionByName(prior, allowMissingColumns=True).hint("rebalance"))
+        # In a fixed order the patterns are summed the same way each time, so refits agree.
+        with_prior = patterns.unionByName(prior, allowMissingColumns=True)
+        patterns = stage(with_prior.orderBy(*with_prior.columns))
         rows = patterns.agg(F.sum("count")).first()[0]
         hasher = FeatureHasher(
             inputCols=list(features),

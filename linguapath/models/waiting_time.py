@@ -11,8 +11,7 @@ from linguapath.folders import output_folder
 from linguapath.functions.classifiers import age_band
 from linguapath.functions.dates import wait_days
 from linguapath.models.training import fit_mean, load_model, save_model, training_cut
-from linguapath.operators.joins import join_patient
-from linguapath.operators.populations import pathway_rows
+from linguapath.operators.populations import pathway_rows, with_patient
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 
@@ -49,7 +48,7 @@ def treated_pathways(src: Sources) -> DataFrame:
         age_band(AGE).alias("age_band"),
     )
     return (
-        join_patient(pathway_rows(src), src.patients, "left")
+        with_patient(pathway_rows(src), src, "left")
         .groupBy("pathway_id")
         .agg(
             F.min(FIRST_THERAPY_ON).alias("first_treated_on"),

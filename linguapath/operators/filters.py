@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linguapath import codes
 from linguapath.columns import PREFERRED_CODE, TREATMENT_CODE, USABLE
-from linguapath.functions.conditions import attended, completed_course
+from linguapath.functions.conditions import attended, completed_course, includes_treatment
 from linguapath.operators.rows import having_values
 
 
@@ -28,7 +27,7 @@ def completed_in_period(referrals: DataFrame) -> DataFrame:
 
 def attended_treatment_contacts(contacts: DataFrame) -> DataFrame:
     """Appointments that took place and included treatment."""
-    return contacts.where(attended() & F.col("app_type").isin(*codes.TREATMENT_APPOINTMENTS))
+    return contacts.where(attended() & includes_treatment())
 
 
 def language_mismatch(contacts: DataFrame) -> DataFrame:

@@ -57,10 +57,9 @@ def lookup_language_pair(contacts: DataFrame, languages: DataFrame, how: str = "
     return lookup_language(preferred, languages, TREATMENT_CODE, "treatment_lang", how)
 
 
-def only_listed(rows: DataFrame, languages: DataFrame, code: str = "language_code") -> DataFrame:
-    """Rows whose ``code`` is in the language lookup, however often it is listed."""
-    listed = languages.select(F.col("language_code").alias(code))
-    return join_dimension(rows, listed, [code], "left_semi")
+def only_listed(rows: DataFrame, languages: DataFrame) -> DataFrame:
+    """Rows whose ``language_code`` is in the language lookup, however often it is listed."""
+    return join_dimension(rows, languages, ["language_code"], "left_semi")
 
 
 def mark_listed(rows: DataFrame, languages: DataFrame, code: str) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from linguapath import codes
 from linguapath.columns import (
+    CONTACT_ID,
     DISCHARGED_ON,
     FIRST_THERAPY_ON,
     PERIOD_END,
     PERIOD_START,
     PREFERRED_CODE,
     RECEIVED_ON,
+    SUBMISSION_KEY,
 )
 from linguapath.functions.classifiers import cohort_name, language_cohort
 from linguapath.functions.conditions import attended, needed_interpreter
@@ -23,19 +25,22 @@ from linguapath.operators.filters import (
     latest_submissions,
     usable_pathways,
 )
-from linguapath.operators.joins import join_patient, join_submission
+from linguapath.operators.joins import join_patient, join_submission, only_listed
 from linguapath.operators.periods import ReportingWindow, rolling_months
-from linguapath.operators.rows import having_values
-from linguapath.operators.skew import join_dimension, within_key_range
+from linguapath.operators.rows import distinct_rows, having_values
+from linguapath.operators.skew import join_dimension, join_salted, within_key_range
 from linguapath.sources.reader import Sources
 
 
-def current_referrals(src: Sources, window: ReportingWindow | None = None) -> DataFrame:
-    """Referral rows of current submissions, with their period, month and provider."""
-    submissions = rolling_months(latest_submissions(src.submissions), window)
-    if window is None:
-        return join_submission(src.referrals, submissions)
-    return rows_of_versions(src.referrals, submissions)
+def only_versions(src: Sources, submissions: DataFrame) -> Sources:
+    """The sources cut down to a few submissions, their referrals and those referrals' patients.
+
+    On large tables this spares the scans the files of all other loads.
+    """
+    referrals = within_key_range(src.as_sent("referrals"), submissions, "audit_id")
+    sent = join_dimension(referrals, submissions, SUBMISSION_KEY, "left_semi")
+    patients = within_key_range(src.as_sent("patients"), sent, "record_number")
+    return src.replace(submissions=submissions, referrals=referrals, patients=patients)
 
 
 def rows_of_versions(facts: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -43,9 +48,14 @@ def rows_of_versions(facts: DataFrame, submissions: DataFrame) -> DataFrame:
     return join_submission(within_key_range(facts, submissions, "audit_id"), submissions)
 
 
-def usable_referrals(src: Sources, window: ReportingWindow | None = None) -> DataFrame:
+def current_referrals(src: Sources) -> DataFrame:
+    """Referral rows of current submissions, with their period, month and provider."""
+    return join_submission(src.referrals, latest_submissions(src.submissions))
+
+
+def usable_referrals(src: Sources) -> DataFrame:
     """Current referral rows that are fit for reporting."""
-    return usable_pathways(current_referrals(src, window))
+    return usable_pathways(current_referrals(src))
 
 
 def pathway_rows(src: Sources) -> DataFrame:
@@ -98,15 +108,38 @@ def referral_contacts(src: Sources, window: ReportingWindow | None = None) -> Da
     return join_dimension(contacts, periods, ["audit_id"])
 
 
-def with_language(rows: DataFrame, patients: DataFrame) -> DataFrame:
+def of_pathways(rows: DataFrame, src: Sources, pathways: DataFrame | None) -> DataFrame:
+    """Those referral or contact ``rows`` whose pathway is among ``pathways``; all for ``None``."""
+    if pathways is None:
+        return rows
+    wanted = distinct_rows(pathways, "pathway_id")
+    return join_salted(rows, wanted, ["pathway_id"], "left_semi", _source_of(rows, src))
+
+
+def with_patient(rows: DataFrame, src: Sources, how: str = "inner") -> DataFrame:
+    """Add the preferred code and ``person_id`` of each referral or contact row's patient."""
+    return join_patient(rows, src.patients, how, _source_of(rows, src))
+
+
+def with_language(rows: DataFrame, src: Sources) -> DataFrame:
     """Add the patient's preferred ``language_code``, listed or not; drop rows without one."""
-    coded = having_values(patients, PREFERRED_CODE)
-    return join_patient(rows, coded.withColumnRenamed(PREFERRED_CODE, "language_code"))
+    coded = having_values(with_patient(rows, src), PREFERRED_CODE)
+    return coded.withColumnRenamed(PREFERRED_CODE, "language_code")
+
 
+def with_listed_language(rows: DataFrame, src: Sources) -> DataFrame:
+    """Add the patient's preferred ``language_code``; drop rows without a listed one."""
+    return only_listed(with_language(rows, src), src.languages)
 
-def with_cohort(rows: DataFrame, patients: DataFrame) -> DataFrame:
+
+def with_cohort(rows: DataFrame, src: Sources) -> DataFrame:
     """Add the patient's language ``cohort``; drop rows without one."""
-    return with_language(rows, patients).withColumn("cohort", language_cohort("language_code"))
+    return with_language(rows, src).withColumn("cohort", language_cohort("language_code"))
+
+
+def _source_of(rows: DataFrame, src: Sources) -> DataFrame:
+    """The table that ``rows`` come from. Its hot keys can be found by reading a single column."""
+    return src.as_sent("care_contacts" if CONTACT_ID in rows.columns else "referrals")
 
 
 def pathway_summaries(src: Sources, *more: Column) -> DataFrame:
@@ -116,7 +149,7 @@ def pathway_summaries(src: Sources, *more: Column) -> DataFrame:
     one are dropped. ``last_day`` is the discharge or, failing that, the end of the last period in
     which the pathway was sent.
     """
-    rows = join_patient(pathway_rows(src), src.patients, "left")
+    rows = with_patient(pathway_rows(src), src, "left")
     coded_record = F.when(F.isnotnull(PREFERRED_CODE), F.col("record_number"))
     prefers_english = F.max_by(F.col(PREFERRED_CODE) == codes.ENGLISH, coded_record)
     summaries = rows.groupBy("pathway_id").agg(

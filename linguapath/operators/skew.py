@@ -61,8 +61,8 @@ def join_salted(
     A hot key's facts are dealt into slices and its lookup rows are copied to each slice. A row's
     slice depends only on the partition it comes from, so a retried task deals it the same way.
 
-    Hot keys are looked for in ``probe``, by default ``facts``. Pass an earlier form of the same
-    rows when ``facts`` is costly to compute.
+    Hot keys are looked for in ``probe``, by default ``facts``, when this function is called. Pass
+    the table that ``facts`` come from if they are costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
@@ -72,9 +72,14 @@ def join_salted(
     if facts.isStreaming:
         return facts.join(lookup, on, how)
 
+    probe = facts if probe is None else probe
     if how in ("inner", "left_semi"):
-        facts = having_values(facts, *on)
-    hot = F.broadcast(hot_keys(facts if probe is None else probe, on))
+        facts, probe = having_values(facts, *on), having_values(probe, *on)
+    # The short list of hot keys is fixed here, because both sides must see the very same one.
+    found = hot_keys(probe, on).toArrow()
+    if found.num_rows == 0:
+        return facts.join(lookup, on, how)
+    hot = F.broadcast(facts.sparkSession.createDataFrame(found))
     slices = F.coalesce(_SLICES, F.lit(1))
     origin = F.spark_partition_id()
     # Null keys match nothing, so they can be spread freely instead of meeting in one task.
@@ -100,7 +105,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     fraction = min(1.0, PROBED_ROWS_PER_SLICE / rows_per_slice)
     needed = F.ceil(F.col("count") / (fraction * rows_per_slice))
     return (
-        having_values(rows.select(*on), *on)
+        rows.select(*on)
         .sample(fraction, seed=0)
         .groupBy(*on)
         .count()
@@ -117,7 +122,7 @@ def within_key_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame
     Ids grow with each load, so the bounds let the scan skip the files of other loads. Only rows
     that could not match are left out.
     """
-    if table.isStreaming or is_small(table):
+    if is_small(table):
         return table
     low, high = wanted.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(F.lit(low), F.lit(high)))

@@ -10,16 +10,17 @@ from linguapath.columns import CONTACT_DATE, CONTACT_ID, DISCHARGED_ON
 from linguapath.functions.classifiers import decode_end_code, end_code_group, language_match_label
 from linguapath.functions.dates import in_period
 from linguapath.operators.filters import completed_in_period, reportable_codes
-from linguapath.operators.joins import join_patient, lookup_language_pair
+from linguapath.operators.joins import lookup_language_pair
 from linguapath.operators.populations import (
+    of_pathways,
     pathway_rows,
     treatment_contacts,
     usable_referrals,
     with_cohort,
+    with_patient,
 )
 from linguapath.operators.ranking import share_of_group
 from linguapath.operators.rows import distinct_rows, having_values
-from linguapath.operators.skew import join_salted
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
@@ -37,10 +38,8 @@ def contact_context(src: Sources, pathways: DataFrame | None = None) -> DataFram
 
     Referrals are not consulted, so contacts of any date count, even those after the discharge.
     """
-    every_contact = contacts = having_values(treatment_contacts(src), "pathway_id")
-    if pathways is not None:
-        contacts = join_salted(contacts, pathways.select("pathway_id"), ["pathway_id"], "left_semi")
-    return join_patient(contacts, src.patients, probe=every_contact)
+    contacts = having_values(treatment_contacts(src), "pathway_id")
+    return with_patient(of_pathways(contacts, src, pathways), src)
 
 
 def contacts_by_language_match(contacts: DataFrame, languages: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def majority_language(votes: DataFrame) -> DataFrame:
 
 def reported_discharges(inputs: ReportInputs) -> DataFrame:
     """The window's completed courses, once per month and published discharge reason."""
-    completed = completed_in_period(usable_referrals(inputs.src, inputs.window))
+    completed = completed_in_period(usable_referrals(inputs.in_window))
     reported = reportable_codes(completed, "end_code", codes.REPORTED_END_CODES)
     return distinct_rows(having_values(reported, "pathway_id"), "month", "pathway_id", "end_code")
 
@@ -147,7 +146,7 @@ def discharge_reason_mix(spark: SparkSession, source: str) -> DataFrame:
     that was sent. A missing code is shown as an empty one.
     """
     src = Sources(spark, source)
-    discharges = with_cohort(pathway_rows(src).where(in_period(DISCHARGED_ON)), src.patients)
+    discharges = with_cohort(pathway_rows(src).where(in_period(DISCHARGED_ON)), src)
     end_code = F.coalesce(F.lower("end_code"), F.lit("")).alias("end_code")
     return (
         discharges.groupBy("month", "cohort", end_code)

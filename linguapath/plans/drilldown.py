@@ -27,7 +27,7 @@ def mean_waits_by_cohort(spark: SparkSession, source: str) -> DataFrame:
     These are the means before the waits report subtracts one from the other, and they include the
     months that it drops for lack of an English first contact.
     """
-    return mean_wait(opening_contacts(ReportInputs(Sources(spark, source))))
+    return mean_wait(opening_contacts(Sources(spark, source)))
 
 
 def reported_discharge_list(spark: SparkSession, source: str) -> DataFrame:

@@ -119,7 +119,8 @@ def language_mismatch_contacts(
     interpreter is unknown, which the published report leaves out, are included.
     """
     inputs = ReportInputs(Sources(spark, source))
-    paired = join_salted(held_treatments(inputs), preferred_languages(inputs), REFERRAL_KEY)
+    held, preferred = held_treatments(inputs), preferred_languages(inputs)
+    paired = join_salted(held, preferred, REFERRAL_KEY, probe=inputs.src.contacts)
     contacts = distinct_rows(
         language_mismatch(paired),
         "month",

@@ -17,10 +17,10 @@ from linguapath.functions.classifiers import language_cohort, language_treated
 from linguapath.functions.rates import improvement_rate, recovery_rate, reliable_recovery_rate
 from linguapath.operators.filters import completed_in_period
 from linguapath.operators.flags import OUTCOME_FLAGS, outcome_flags
-from linguapath.operators.joins import join_contacts, join_patient
-from linguapath.operators.populations import referral_contacts, usable_referrals
+from linguapath.operators.joins import join_contacts
+from linguapath.operators.populations import referral_contacts, usable_referrals, with_patient
 from linguapath.operators.rows import having_values
-from linguapath.operators.skew import join_salted, within_key_range
+from linguapath.operators.skew import join_salted
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
@@ -28,12 +28,10 @@ from linguapath.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 
 def non_english_courses(inputs: ReportInputs) -> DataFrame:
     """Completed courses of the ``NotEng`` cohort, each outcome mark summed over repeated rows."""
-    completed = completed_in_period(usable_referrals(inputs.src, inputs.window))
-    patients = inputs.src.patients.where(language_cohort(PREFERRED_CODE) == codes.NOT_ENG)
-    if inputs.window is not None:
-        patients = within_key_range(patients, completed, "record_number")
+    src = inputs.in_window
     return (
-        outcome_flags(join_patient(completed, patients))
+        outcome_flags(with_patient(completed_in_period(usable_referrals(src)), src))
+        .where(language_cohort(PREFERRED_CODE) == codes.NOT_ENG)
         .groupBy("month", *REFERRAL_KEY, PREFERRED_CODE)
         .agg(*(F.sum(flag).alias(flag) for flag in OUTCOME_FLAGS))
     )
@@ -122,7 +120,7 @@ def outcomes_per_pathway(spark: SparkSession, source: str) -> DataFrame:
     src = Sources(spark, source)
     courses = having_values(non_english_courses(ReportInputs(src)), "pathway_id")
     commonest = (
-        _classed_contacts(courses, having_values(referral_contacts(src), CONTACT_ID))
+        _classed_contacts(courses, src)
         .groupBy("month", "pathway_id", "language_treated")
         .agg((-F.count_distinct(CONTACT_ID)).alias("rarity"))
         .groupBy("month", "pathway_id")
@@ -139,7 +137,7 @@ def outcomes_per_pathway(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _classed_contacts(courses: DataFrame, contacts: DataFrame) -> DataFrame:
+def _classed_contacts(courses: DataFrame, src: Sources) -> DataFrame:
     """The courses' contacts, in every class that one of the course's preferred codes gives them.
 
     Rows of one course can disagree on the code. Three codes settle a contact's classes however
@@ -150,8 +148,9 @@ def _classed_contacts(courses: DataFrame, contacts: DataFrame) -> DataFrame:
     )
     code = F.col(PREFERRED_CODE)
     equal = courses.select(*REFERRAL_KEY, code.alias(TREATMENT_CODE), code.alias("equal_code"))
-    paired = join_salted(contacts, extremes, REFERRAL_KEY)
-    paired = join_salted(paired, equal, [*REFERRAL_KEY, TREATMENT_CODE], "left", probe=contacts)
+    contacts = having_values(referral_contacts(src), CONTACT_ID)
+    paired = join_salted(contacts, extremes, REFERRAL_KEY, probe=src.contacts)
+    paired = join_salted(paired, equal, [*REFERRAL_KEY, TREATMENT_CODE], "left", probe=src.contacts)
     deciding = F.array("least_code", "greatest_code", F.coalesce("equal_code", "least_code"))
     return paired.withColumn(PREFERRED_CODE, F.explode(F.array_distinct(deciding))).withColumn(
         "language_treated", language_treated(PREFERRED_CODE, TREATMENT_CODE, INTERPRETER_CODE)

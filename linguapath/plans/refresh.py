@@ -20,7 +20,6 @@ from linguapath.functions.dates import month_start, months_from_to
 from linguapath.operators.filters import latest_submissions
 from linguapath.operators.periods import reporting_anchor, reporting_window
 from linguapath.operators.rows import union_all
-from linguapath.operators.skew import is_small
 from linguapath.operators.versions import with_row_counts
 from linguapath.plans.avg_waits import AVG_WAITS
 from linguapath.plans.discharge_codes import DISCHARGE_CODES
@@ -28,14 +27,11 @@ from linguapath.plans.interpreter_present import INTERPRETER_PRESENT
 from linguapath.plans.outcomes import OUTCOMES
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.plans.top_languages import TOP_LANGUAGES
-from linguapath.sinks.tables import materialize_table, staging
+from linguapath.sinks.tables import materialize_table
 from linguapath.sources.reader import Sources
 
 REPORTS = (TOP_LANGUAGES, AVG_WAITS, INTERPRETER_PRESENT, DISCHARGE_CODES, OUTCOMES)
 
-# With more months than this, joining referrals to patients once beats doing so for each report.
-MONTHS_WORTH_SHARING = 6
-
 
 class RunRecord:
     """Which reports a run has stored, kept as empty files under ``target/_runs``.
@@ -79,8 +75,8 @@ def refresh_reports(
     """Restate the window's months in the report tables under ``target``.
 
     The window ends ``offset`` months from the newest period and begins ``lookback`` months before
-    that, or at the earliest period for ``None``. ``stop_after`` ends the run once so many reports
-    are stored, to spread it over several sittings. Returns the names of the reports stored.
+    that, or at the earliest period for ``None``. ``stop_after`` ends the run once the first so
+    many reports are stored, to spread it over several sittings. Returns the names of those stored.
     """
     src, target = Sources(spark, source), output_folder(spark, target)
     inputs = ReportInputs(src, reporting_window(src.submissions, offset, lookback))
@@ -88,19 +84,15 @@ def refresh_reports(
     owed = [report for report in reports if report.name not in run.done]
     due = owed[:stop_after]
 
-    with staging(spark) as stage:
-        if len(inputs.window.months) > MONTHS_WORTH_SHARING and not is_small(src.patients):
-            inputs = inputs.sharing_referrals(stage)
-
-        def store(report: Report) -> None:
-            report.store(inputs, target)
-            run.mark(report.name)
+    def store(report: Report) -> None:
+        report.store(inputs, target)
+        run.mark(report.name)
 
-        # No report reads another, and side by side one's last stages overlap another's first.
-        with ThreadPoolExecutor(len(REPORTS)) as pool:
-            jobs = [pool.submit(inheritable_thread_target(spark)(store), report) for report in due]
-        for job in jobs:
-            job.result()
+    # No report reads another, and side by side one's last stages overlap another's first.
+    with ThreadPoolExecutor(len(REPORTS)) as pool:
+        jobs = [pool.submit(inheritable_thread_target(spark)(store), report) for report in due]
+    for job in jobs:
+        job.result()
 
     if due == owed:
         run.mark(RunRecord.FINISHED)

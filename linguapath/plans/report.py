@@ -3,48 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from linguapath import codes
-from linguapath.columns import PREFERRED_CODE
 from linguapath.folders import output_folder
-from linguapath.operators.joins import join_patient
+from linguapath.operators.filters import latest_submissions
 from linguapath.operators.periods import ReportingWindow, reporting_window, rolling_months
-from linguapath.operators.populations import usable_referrals
-from linguapath.operators.skew import within_key_range
-from linguapath.sinks.tables import Stage, read_table, refresh_months
+from linguapath.operators.populations import only_versions, usable_referrals, with_patient
+from linguapath.sinks.tables import read_table, refresh_months
 from linguapath.sources.reader import Sources
 
 
-@dataclass(frozen=True)
 class ReportInputs:
-    """The sources and window of a run. Without a window, a report covers all months."""
+    """The sources and window of a run. Without a window, a report covers all months.
+
+    ``in_window`` holds the sources cut down to the window's current submissions.
+    """
 
-    src: Sources
-    window: ReportingWindow | None = None
-    shared_referrals: DataFrame | None = None
+    def __init__(self, src: Sources, window: ReportingWindow | None = None):
+        self.src = src
+        self.window = window
+        versions = rolling_months(latest_submissions(src.submissions), window)
+        self.in_window = src if window is None else only_versions(src, versions)
 
     def referrals(self) -> DataFrame:
         """Usable current referral rows in the window, with their patient's preferred code."""
-        if self.shared_referrals is not None:
-            return rolling_months(self.shared_referrals, self.window)
-        referrals = usable_referrals(self.src, self.window)
-        patients = self.src.patients.select("record_number", PREFERRED_CODE)
-        if self.window is not None:
-            patients = within_key_range(patients, referrals, "record_number")
-        return join_patient(referrals, patients)
-
-    def over_all_history(self) -> ReportInputs:
-        """The same inputs without the window."""
-        return replace(self, window=None)
-
-    def sharing_referrals(self, stage: Stage) -> ReportInputs:
-        """The same inputs with referrals joined to patients once, for several reports to read."""
-        return replace(self, shared_referrals=stage(self.over_all_history().referrals()))
+        return with_patient(usable_referrals(self.in_window), self.in_window)
 
 
 def project_report(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -12,10 +12,10 @@ from linguapath.columns import PERIOD_START, RECEIVED_ON
 from linguapath.folders import exists, table_path
 from linguapath.functions.dates import in_period, month_start
 from linguapath.operators.filters import latest_submissions, usable_pathways
+from linguapath.operators.joins import join_submission
 from linguapath.operators.periods import reporting_window
-from linguapath.operators.populations import rows_of_versions, with_language
+from linguapath.operators.populations import only_versions, with_language
 from linguapath.operators.rows import having_values
-from linguapath.operators.skew import within_key_range
 from linguapath.operators.versions import first_versions
 from linguapath.sinks.tables import (
     append_report,
@@ -32,9 +32,9 @@ REFERRAL_COUNTS = schema_of(month=DATE, language_code=STRING, referred=BIGINT)
 
 def referrals_in_versions(src: Sources, submissions: DataFrame) -> DataFrame:
     """The usable referrals that these versions report as received, with ``language_code``."""
-    rows = usable_pathways(rows_of_versions(src.referrals, submissions))
-    received = having_values(rows, "pathway_id").where(in_period(RECEIVED_ON))
-    return with_language(received, within_key_range(src.patients, received, "record_number"))
+    src = only_versions(src, submissions)
+    rows = usable_pathways(join_submission(src.referrals, submissions))
+    return with_language(having_values(rows, "pathway_id").where(in_period(RECEIVED_ON)), src)
 
 
 def referral_counts(src: Sources, submissions: DataFrame) -> DataFrame:

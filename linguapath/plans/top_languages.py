@@ -13,8 +13,8 @@ from linguapath.folders import table_path
 from linguapath.functions.dates import shift_months
 from linguapath.operators.filters import known_languages
 from linguapath.operators.flags import ACTIVITY_FLAGS, activity_flags
-from linguapath.operators.joins import join_patient, lookup_language
-from linguapath.operators.populations import new_referrals
+from linguapath.operators.joins import lookup_language
+from linguapath.operators.populations import new_referrals, with_patient
 from linguapath.operators.ranking import group_total, running_total, share_of_group
 from linguapath.operators.rows import distinct_rows
 from linguapath.plans.report import Report, ReportInputs
@@ -112,12 +112,9 @@ def stage_pathway_activity(
     return materialize_table(activity, table_path(spark, target, "pathway_activity"))
 
 
-def referred_pathways_by_name(
-    referrals: DataFrame, patients: DataFrame, languages: DataFrame
-) -> DataFrame:
-    """Each pathway of ``referrals`` once per month and name of its preferred language."""
-    with_patient = join_patient(referrals, patients)
-    named = lookup_language(with_patient, languages, PREFERRED_CODE, "preferred_lang")
+def referred_pathways_by_name(referrals: DataFrame, languages: DataFrame) -> DataFrame:
+    """Each pathway of ``referrals`` once per month and name of its preferred code."""
+    named = lookup_language(referrals, languages, PREFERRED_CODE, "preferred_lang")
     known = known_languages(named, "preferred_lang")
     return distinct_rows(known, "month", "preferred_lang", "pathway_id")
 
@@ -126,7 +123,7 @@ def language_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank every language by monthly referrals, with its share and its rank the month before."""
     src = Sources(spark, source)
     counts = (
-        referred_pathways_by_name(new_referrals(src), src.patients, src.languages)
+        referred_pathways_by_name(with_patient(new_referrals(src), src), src.languages)
         .groupBy("month", "preferred_lang")
         .agg(F.count("*").alias("count_referrals"))
     )

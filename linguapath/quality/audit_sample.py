@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linguapath.columns import PREFERRED_CODE
-from linguapath.operators.joins import only_listed
-from linguapath.operators.populations import completed_courses, with_language
+from linguapath.operators.populations import completed_courses, with_listed_language
 from linguapath.operators.ranking import first_rows
 from linguapath.operators.rows import distinct_rows
 from linguapath.sources.reader import Sources
@@ -20,9 +18,8 @@ def stratified_audit_sample(
     ``weight`` scales a language's sample back up to all of its pathways.
     """
     src = Sources(spark, source)
-    listed = only_listed(src.patients, src.languages, PREFERRED_CODE)
     strata = distinct_rows(
-        with_language(completed_courses(src), listed), "language_code", "pathway_id"
+        with_listed_language(completed_courses(src), src), "language_code", "pathway_id"
     )
     sizes = strata.groupBy("language_code").agg(F.count("*").alias("stratum_size"))
     digest = F.sha2(F.concat(F.lit(salt), "pathway_id"), 256)

@@ -7,6 +7,7 @@ from linguapath.columns import PREFERRED_CODE, TREATMENT_CODE
 from linguapath.operators.filters import known_languages
 from linguapath.operators.joins import mark_listed
 from linguapath.operators.populations import current_contacts, current_referrals
+from linguapath.operators.ranking import group_total
 from linguapath.operators.rows import distinct_rows
 from linguapath.operators.skew import join_dimension
 from linguapath.sources.reader import Sources
@@ -35,6 +36,31 @@ def language_recording_completeness(spark: SparkSession, source: str) -> DataFra
     )
 
 
+def language_lookup_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Find listed codes whose names distort the reports, and count the rows that hold them.
+
+    The reports count a code with ``several_names`` once per name, leave one with ``no_name`` out
+    of the language report, and merge codes with a ``shared_name``. The first that applies is given.
+    """
+    src = Sources(spark, source)
+    names = F.count("language_name")
+    problem = (
+        F.when(F.count("*") > 1, "several_names")
+        .when(names == 0, "no_name")
+        .when(F.max("codes_of_name") > 1, "shared_name")
+    )
+    faulty = (
+        src.languages.distinct()
+        .withColumn("codes_of_name", group_total(F.lit(1), "language_name"))
+        .groupBy(F.col("language_code").alias("entry"))
+        .agg(problem.alias("problem"))
+        .where(F.isnotnull("problem"))
+    )
+    entries = _language_entries(src.patients, src.contacts)
+    held = _rows_holding(join_dimension(entries, faulty, ["entry"], "left_semi"))
+    return faulty.join(held, "entry", "left").fillna(0).withColumnRenamed("entry", "language_code")
+
+
 def unknown_language_suggestions(
     spark: SparkSession, source: str, max_distance: int = 2
 ) -> DataFrame:
@@ -46,14 +72,7 @@ def unknown_language_suggestions(
     src = Sources(spark, source)
     entries = _language_entries(src.patients, src.contacts).where(F.col("entry") != "")
     listed = src.languages.select(F.col("language_code").alias("entry"))
-    unknown = (
-        join_dimension(entries, listed, ["entry"], "left_anti")
-        .groupBy("entry")
-        .agg(
-            F.count_if(F.col("field") == "preferred").alias("patient_rows"),
-            F.count_if(F.col("field") == "treatment").alias("contact_rows"),
-        )
-    )
+    unknown = _rows_holding(join_dimension(entries, listed, ["entry"], "left_anti"))
     # Texts are at least as far apart as their lengths, so a join on length misses no near name.
     name = F.lower("language_name")
     near_lengths = F.sequence(F.length(name) - max_distance, F.length(name) + max_distance)
@@ -72,6 +91,13 @@ def unknown_language_suggestions(
     )
 
 
+def _rows_holding(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("entry").agg(
+        F.count_if(F.col("field") == "preferred").alias("patient_rows"),
+        F.count_if(F.col("field") == "treatment").alias("contact_rows"),
+    )
+
+
 def _language_entries(patients: DataFrame, contacts: DataFrame, *keep: str) -> DataFrame:
     """Both language columns as one, ``entry``, with the ``field`` that each came from."""
     preferred, treatment = (

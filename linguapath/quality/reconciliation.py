@@ -1,25 +1,30 @@
 """Account for the rows that the reports leave out, and test the figures that they trust."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linguapath import codes
 from linguapath.columns import (
     CONTACT_DATE,
     CONTACT_ID,
     DISCHARGED_ON,
     FIRST_THERAPY_ON,
+    INTERPRETER_CODE,
+    PERIOD_END,
     PERIOD_START,
     PREFERRED_CODE,
     RECEIVED_ON,
+    REFERRAL_KEY,
     STATED_SESSIONS,
+    TREATMENT_CODE,
     USABLE,
 )
-from linguapath.functions.conditions import holds
+from linguapath.functions.conditions import attended, holds, includes_treatment
 from linguapath.functions.dates import in_period
 from linguapath.operators.filters import known_languages
 from linguapath.operators.joins import join_patient, join_submission, mark_listed
 from linguapath.operators.periods import history_span, reporting_window
-from linguapath.operators.populations import pathway_rows, treatment_contacts
+from linguapath.operators.populations import pathway_rows, treatment_contacts, with_patient
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_salted
 from linguapath.sources.reader import Sources
@@ -28,10 +33,7 @@ from linguapath.sources.reader import Sources
 def exclusion_funnel(
     spark: SparkSession, source: str, offset: int = 0, lookback: int | None = 1
 ) -> DataFrame:
-    """Count the referral rows and pathways left after each filter of the language report.
-
-    Every row is marked with the last step that it passes, so all steps are counted in one scan.
-    """
+    """Count the referral rows and pathways left after each filter of the language report."""
     src = Sources(spark, source)
     named = known_languages(src.languages, "language_name")
     patients = mark_listed(src.patients, named, PREFERRED_CODE).select(
@@ -48,6 +50,39 @@ def exclusion_funnel(
         "has_name": F.col("is_listed"),
         "in_window": reporting_window(src.submissions, offset, lookback).covers(PERIOD_START),
     }
+    return count_funnel(rows, tests)
+
+
+def contact_exclusion_funnel(
+    spark: SparkSession, source: str, offset: int = 0, lookback: int | None = 1
+) -> DataFrame:
+    """Count the contact rows and pathways left after each filter of the interpreter report."""
+    src = Sources(spark, source)
+    referred = (
+        with_patient(pathway_rows(src), src, "left")
+        .groupBy(*REFERRAL_KEY, PERIOD_START, PERIOD_END)
+        .agg(F.min(PREFERRED_CODE).alias("least"), F.max(PREFERRED_CODE).alias("greatest"))
+    )
+    held_in = F.col(TREATMENT_CODE)
+    tests = {
+        "all": F.lit(True),
+        "has_usable_referral": F.isnotnull(PERIOD_START),
+        "attended": attended(),
+        "treatment": includes_treatment(),
+        "in_period": in_period(CONTACT_DATE),
+        "has_codes": held_in.isNotNull() & F.isnotnull("least"),
+        "other_language": (held_in != F.col("least")) | (held_in != F.col("greatest")),
+        "known_interpreter": F.col(INTERPRETER_CODE).isin(*codes.REPORTED_INTERPRETER_CODES),
+        "in_window": reporting_window(src.submissions, offset, lookback).covers(PERIOD_START),
+    }
+    return count_funnel(join_salted(src.contacts, referred, REFERRAL_KEY, "left"), tests)
+
+
+def count_funnel(rows: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """One row per test: the rows and pathways that pass it and all tests before it.
+
+    Every row is marked with the number of steps that it passes, so one scan counts them all.
+    """
     failures = [F.when(~holds(test), passed) for passed, test in enumerate(tests.values())]
     steps = range(1, len(tests) + 1)
     by_pathway = (
@@ -87,7 +122,7 @@ def treatment_count_reconciliation(spark: SparkSession, source: str) -> DataFram
     )
     sessions = having_values(treatment_contacts(src), CONTACT_ID, CONTACT_DATE)
     counted = (
-        join_salted(sessions, stated, ["pathway_id"])
+        join_salted(sessions, stated, ["pathway_id"], probe=src.contacts)
         .where(F.col(CONTACT_DATE) <= F.col("discharged_on"))
         .groupBy("pathway_id")
         .agg(

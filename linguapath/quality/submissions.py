@@ -82,6 +82,33 @@ def submission_volume_alerts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def stale_report_months(spark: SparkSession, source: str, lookback: int = 1) -> DataFrame:
+    """Find months whose current data arrived after the monthly run had stopped restating them.
+
+    A month leaves the run's window when the first submission arrives for a month more than
+    ``lookback`` later. A run with the month's ``month_offset`` brings its figures up to date.
+    """
+    src = Sources(spark, source)
+    dated = src.submissions.withColumn("month", month_start(PERIOD_START))
+    beyond = Window.orderBy(month_number("month")).rangeBetween(
+        lookback + 1, Window.unboundedFollowing
+    )
+    months = dated.groupBy("month").agg(
+        F.min(F.min("submitted_at")).over(beyond).alias("left_window_at"),
+        (month_number("month") - month_number(F.max("month").over(beyond))).alias("month_offset"),
+    )
+    versions = join_dimension(latest_submissions(dated), months, ["month"])
+    return (
+        with_row_counts(versions.where(F.col("submitted_at") >= F.col("left_window_at")), src)
+        .groupBy("month", "month_offset")
+        .agg(
+            F.count("*").alias("late_versions"),
+            F.sum("referral_rows").alias("referral_rows"),
+            F.sum("contact_rows").alias("contact_rows"),
+        )
+    )
+
+
 def vanished_pathways(spark: SparkSession, source: str) -> DataFrame:
     """Find open pathways that their provider stopped sending, although it sent later months."""
     src = Sources(spark, source)

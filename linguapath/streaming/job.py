@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from linguapath.folders import scratch_folder, table_path
 from linguapath.session import session_settings
@@ -21,7 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MAX_BYTES_PER_BATCH = 256 * 1024**3
+# A backlog is worked off in batches of bounded size, and no file is ever too old to be read.
+INBOX_OPTIONS = {"maxBytesPerTrigger": 256 * 1024**3, "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -53,16 +53,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outcome of all batches so far, read from the job's tables."""
 
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
-        """Process the Parquet files in ``inbox/TABLE``, then stop or look again ``every`` so often.
+    def catch_up(self, inbox: str) -> None:
+        """Process the Parquet files that have arrived in ``inbox/TABLE`` since the last run.
 
-        The static tables are listed afresh at each start.
+        The static tables are listed afresh for each run, so a submission must be in ``source`` by
+        the time its rows are processed.
         """
         self.src = Sources(self.spark, self.source)
         streams = {
             table: self.spark.readStream.schema(SOURCE_SCHEMAS[table])
-            .option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-            .option("maxFileAge", "36500d")
+            .options(**INBOX_OPTIONS)
             .parquet(f"{inbox}/{table}")
             for table in self.streamed_tables
         }
@@ -71,14 +71,10 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)
+            .trigger(availableNow=True)
         )
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, STATE_SETTINGS):
-            return writer.trigger(**trigger).start()
-
-    def catch_up(self, inbox: str) -> None:
-        """Process everything that has arrived in ``inbox`` since the last run, then stop."""
-        query = self.start(inbox)
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:

@@ -17,6 +17,7 @@ from linguapath.columns import (
 from linguapath.functions.conditions import any_row, waiting_at_period_end
 from linguapath.functions.dates import wait_days
 from linguapath.operators.filters import attended_treatment_contacts
+from linguapath.operators.joins import join_patient
 from linguapath.operators.populations import new_referrals, pathway_rows, referral_contacts
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import within_key_range
@@ -53,7 +54,8 @@ class TopLanguages(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Joining patients here, not in the streaming plan, lets the join be pruned and salted.
         patients = within_key_range(self.src.patients, batch, "record_number")
-        self.tally.add(referred_pathways_by_name(batch, patients, self.src.languages), batch_id)
+        referred = referred_pathways_by_name(join_patient(batch, patients), self.src.languages)
+        self.tally.add(referred, batch_id)
         counts = self.tally.totals().withColumnRenamed("count", "count_referrals")
         ranking = top_k_per_month(rank_languages(counts)).select(*self.ranking_schema.names)
         materialize_table(ranking, f"{self.folder}/ranking")

@@ -9,9 +9,9 @@ from linguapath.columns import DISCHARGED_ON, RECEIVED_ON
 from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import in_period
 from linguapath.operators.filters import usable_pathways
-from linguapath.operators.populations import rows_of_versions, with_cohort
+from linguapath.operators.joins import join_submission
+from linguapath.operators.populations import only_versions, with_cohort
 from linguapath.operators.rows import having_values
-from linguapath.operators.skew import within_key_range
 from linguapath.operators.versions import newest_versions
 from linguapath.sinks.tables import materialize_table, read_table
 from linguapath.sources.reader import Sources
@@ -59,10 +59,10 @@ class RefreshOnArrival(StreamJob):
         return read_table(self.spark, f"{self.folder}/monthly_activity", schema)
 
     def _count_referrals(self, versions: DataFrame) -> DataFrame:
-        usable = usable_pathways(rows_of_versions(self.src.referrals, versions))
-        rows = having_values(usable, "pathway_id")
+        src = only_versions(self.src, versions)
+        usable = usable_pathways(join_submission(src.referrals, versions))
         return (
-            with_cohort(rows, within_key_range(self.src.patients, rows, "record_number"))
+            with_cohort(having_values(usable, "pathway_id"), src)
             .groupBy("audit_id", "month", "cohort", "pathway_id")
             .agg(
                 any_row(in_period(RECEIVED_ON)).alias("referred"),

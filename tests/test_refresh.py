@@ -142,7 +142,7 @@ def test_a_backfill_leaves_only_the_report_tables(spark, as_if_large, tmp_path,
     source, target = service_of(*months).write(tmp_path / "in"), tmp_path / "out"
     monkeypatch.setattr("linguapath.folders.shared_folder", lambda _: tmp_path / "shared")
     refresh_reports(spark, source, target, lookback=None)
-    assert list((tmp_path / "shared").iterdir()) == []
+    assert list(tmp_path.glob("shared/*")) == []
     assert {path.name for path in target.iterdir()} == {"_runs", *(r.name for r in REPORTS)}
     assert not [path for path in Path(target).rglob(".*") if path.is_dir()]
     assert_rows(REPORTS[0].read(spark, target).select("month"), [(month,) for month in months])

@@ -13,6 +13,7 @@ JOBS = {name: job for name, job in jobs().items() if has_sql_definition(name)}
 SIZE_DEPENDENT = (
     "backfill_all_reports",
     "report_top_languages",
+    "report_avg_waits",
     "report_outcomes",
     "language_mismatch_contacts",
     "outcomes_per_pathway",
