@@ -10,12 +10,16 @@ from collections.abc import Sequence
 from linguapath.catalog import jobs, stream_jobs
 from linguapath.plans.refresh import refresh_reports
 from linguapath.session import build_session
+from linguapath.sources.reader import SourceError
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """The ``linguapath`` command."""
     options = _parser().parse_args(arguments)
-    options.action(options)
+    try:
+        options.action(options)
+    except SourceError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -24,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="name every job").set_defaults(action=_list)
 
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--source", required=True, help="folder of the source tables")
+    common.add_argument("--source", required=True, help="folder of the tables, or catalog:DATABASE")
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     refresh = commands.add_parser("refresh", parents=[common], help="update the five reports")

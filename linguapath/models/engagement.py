@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from linguapath.folders import table_path
 from linguapath.functions.conditions import indicator, missed, needed_interpreter
 from linguapath.operators.populations import current_contacts
 from linguapath.operators.rows import having_values
+from linguapath.session import side_by_side
 from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 
@@ -69,11 +70,14 @@ def _standardised_axes(profiles: DataFrame) -> list[Column]:
 
 def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
     """The sorted centres of the weighted points; the points themselves if there are so few."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, weightCol="count", seed=seed).fit(points)
+
     centres = [point.features for point in points.take(clusters + 1)]
     if len(centres) > clusters:
-        k_means = KMeans(k=clusters, weightCol="count")
-        fits = [k_means.setSeed(seed).fit(points) for seed in range(RESTARTS)]
-        centres = min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()
+        models = side_by_side(points.sparkSession, fit, range(RESTARTS))
+        centres = min(models, key=lambda model: model.summary.trainingCost).clusterCenters()
     return sorted(list(map(float, centre)) for centre in centres)
 
 

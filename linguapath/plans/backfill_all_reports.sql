@@ -1,4 +1,4 @@
 WITH report_window AS (
-    SELECT first_start AS window_start FROM span
+    SELECT period_start FROM submission
 )
 $report_measures

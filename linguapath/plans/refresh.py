@@ -8,9 +8,7 @@ the same submissions and window takes up the reports that are still owed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,7 @@ from linguapath.plans.interpreter_present import INTERPRETER_PRESENT
 from linguapath.plans.outcomes import OUTCOMES
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.plans.top_languages import TOP_LANGUAGES
+from linguapath.session import side_by_side
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.reader import Sources
 
@@ -88,12 +87,7 @@ def refresh_reports(
         report.store(inputs, target)
         run.mark(report.name)
 
-    # No report reads another, and side by side one's last stages overlap another's first.
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(store), report) for report in due]
-    for job in jobs:
-        job.result()
-
+    side_by_side(spark, store, due)
     if due == owed:
         run.mark(RunRecord.FINISHED)
     return [report.name for report in due]

@@ -1,4 +1,3 @@
-WITH report_window AS (
-    SELECT last_start - INTERVAL 2 MONTH AS window_start FROM span
-)
-$report_measures
+SELECT * FROM ($last_months_measures) WHERE month < (SELECT last_month - INTERVAL 1 MONTH FROM span)
+UNION ALL
+SELECT * FROM ($report_measures)

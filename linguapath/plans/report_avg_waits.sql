@@ -9,6 +9,6 @@ SELECT
         - avg_wait_to_first_eng AS avg_wait_to_second_eng
 FROM ($numbered_contacts)
 WHERE contact_date BETWEEN period_start AND period_end
-    AND period_start >= (SELECT window_start FROM report_window)
+    AND period_start IN (FROM report_window)
 GROUP BY month
 HAVING bool_or(cohort = 'Eng' AND number = 1)

@@ -8,5 +8,5 @@ SELECT
 FROM completed_course r
 JOIN ($pathway_majority_language) m USING (pathway_id)
 JOIN end_code_label e ON e.code = r.end_code AND e.code <> '95'
-WHERE r.period_start >= (SELECT window_start FROM report_window)
+WHERE r.period_start IN (FROM report_window)
 GROUP BY ALL

@@ -1,7 +1,7 @@
 WITH mismatches AS (
     SELECT DISTINCT * EXCLUDE (period_start)
     FROM ($mismatched_pairs)
-    WHERE period_start >= (SELECT window_start FROM report_window)
+    WHERE period_start IN (FROM report_window)
 )
 SELECT month, 'National' AS level, interpreter AS variable, count(unique_care_contact_id) AS count
 FROM mismatches

@@ -9,5 +9,5 @@ SELECT
     nullif(count_improvement, 0) / count(pathway_id) AS percentage_improvement,
     nullif(count_reliable_recovery, 0) / count(pathway_id) AS percentage_reliable_recovery
 FROM ($classed_courses)
-WHERE period_start >= (SELECT window_start FROM report_window)
+WHERE period_start IN (FROM report_window)
 GROUP BY month, language_treated

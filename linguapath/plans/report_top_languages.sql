@@ -1,7 +1,7 @@
 WITH marks AS (
     SELECT DISTINCT * EXCLUDE (period_start)
     FROM ($activity_marks)
-    WHERE preferred_lang IS NOT NULL AND period_start >= (SELECT window_start FROM report_window)
+    WHERE preferred_lang IS NOT NULL AND period_start IN (FROM report_window)
 )
 SELECT
     month,

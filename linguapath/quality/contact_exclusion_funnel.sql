@@ -17,7 +17,7 @@ tested AS (
             WHEN c.treatment IS NULL OR r.preferred IS NULL THEN 5
             WHEN c.treatment = r.preferred THEN 6
             WHEN regexp_full_match(c.interpreter, '[1-5]') IS NOT TRUE THEN 7
-            WHEN r.period_start < (SELECT window_start FROM report_window) THEN 8
+            WHEN r.period_start NOT IN (FROM report_window) THEN 8
             ELSE 9
         END) AS reached
     FROM (SELECT *, row_number() OVER () AS line FROM contact) c

@@ -14,7 +14,7 @@ tested AS (
             WHEN NOT has_patient THEN 4
             WHEN preferred IS NULL THEN 5
             WHEN preferred NOT IN (SELECT code FROM language WHERE name IS NOT NULL) THEN 6
-            WHEN period_start < (SELECT window_start FROM report_window) THEN 7
+            WHEN period_start NOT IN (FROM report_window) THEN 7
             ELSE 8
         END AS reached
     FROM referral

@@ -10,7 +10,7 @@ WITH late AS (
 )
 SELECT
     month,
-    CAST(date_diff('month', (SELECT last_month FROM span), month) AS INT) AS month_offset,
+    CAST(date_diff('month', month, (SELECT last_month FROM span)) AS INT) AS lookback_needed,
     count(*) AS late_versions,
     CAST(sum(referral_rows) AS BIGINT) AS referral_rows,
     CAST(sum(contact_rows) AS BIGINT) AS contact_rows

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linguapath.columns import DISCHARGED_ON, FIRST_THERAPY_ON, PERIOD_START
-from linguapath.functions.dates import month_number, month_start, months_from_to
+from linguapath.functions.dates import month_number, month_start, months_from_to, shift_months
 from linguapath.operators.filters import latest_submissions
 from linguapath.operators.periods import history_span
 from linguapath.operators.populations import current_referrals
@@ -86,21 +86,22 @@ def stale_report_months(spark: SparkSession, source: str, lookback: int = 1) ->
     """Find months whose current data arrived after the monthly run had stopped restating them.
 
     A month leaves the run's window when the first submission arrives for a month more than
-    ``lookback`` later. A run with the month's ``month_offset`` brings its figures up to date.
+    ``lookback`` later. A run with the month's ``lookback_needed`` brings its figures up to date.
     """
     src = Sources(spark, source)
-    dated = src.submissions.withColumn("month", month_start(PERIOD_START))
-    beyond = Window.orderBy(month_number("month")).rangeBetween(
-        lookback + 1, Window.unboundedFollowing
+    span = history_span(src.submissions)
+    pushed_out = months_from_to(span.first_start, shift_months(PERIOD_START, -lookback - 1))
+    left_window = (
+        src.submissions.withColumn("month", F.explode(pushed_out))
+        .groupBy("month")
+        .agg(F.min("submitted_at").alias("left_window_at"))
     )
-    months = dated.groupBy("month").agg(
-        F.min(F.min("submitted_at")).over(beyond).alias("left_window_at"),
-        (month_number("month") - month_number(F.max("month").over(beyond))).alias("month_offset"),
-    )
-    versions = join_dimension(latest_submissions(dated), months, ["month"])
+    current = latest_submissions(src.submissions).withColumn("month", month_start(PERIOD_START))
+    versions = join_dimension(current, left_window, ["month"])
+    months_back = month_number(span.last_start) - month_number("month")
     return (
         with_row_counts(versions.where(F.col("submitted_at") >= F.col("left_window_at")), src)
-        .groupBy("month", "month_offset")
+        .groupBy("month", months_back.alias("lookback_needed"))
         .agg(
             F.count("*").alias("late_versions"),
             F.sum("referral_rows").alias("referral_rows"),

@@ -22,7 +22,7 @@ span AS (
     FROM submission
 ),
 report_window AS (
-    SELECT last_start - INTERVAL 1 MONTH AS window_start FROM span
+    SELECT DISTINCT period_start FROM submission WHERE period_start >= (SELECT last_start - INTERVAL 1 MONTH FROM span)
 ),
 language AS (
     SELECT DISTINCT lower(rtrim(language_code, ' ')) AS code, language_name AS name

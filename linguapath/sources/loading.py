@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from linguapath.folders import output_folder, same_location
 from linguapath.operators.rows import union_all
+from linguapath.session import side_by_side
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.cleaning import CLEANED_COLUMNS, FLAG_COLUMNS
-from linguapath.sources.reader import Sources, source_path
+from linguapath.sources.reader import Sources, in_catalog, source_path
 
 REPORT_SOURCES = ("submissions", "referrals", "patients", "care_contacts", "language_codes")
 
@@ -21,14 +22,16 @@ def load_source_tables(spark: SparkSession, source: str, target: str | None = No
     five tables are checked before the first is written, so a bad delivery replaces nothing.
     """
     target = output_folder(spark, target)
-    if same_location(spark, source, target):
+    if not in_catalog(source) and same_location(spark, source, target):
         raise ValueError("the cleaned tables would replace their own sources; use another target")
     src = Sources(spark, source)
     tables = {name: src.table(name) for name in REPORT_SOURCES}
-    return union_all(
-        profile_cleaned_columns(name, materialize_table(rows, source_path(target, name)))
-        for name, rows in tables.items()
-    )
+
+    def store(name: str) -> DataFrame:
+        stored = materialize_table(tables[name], source_path(target, name))
+        return profile_cleaned_columns(name, stored)
+
+    return union_all(side_by_side(spark, store, REPORT_SOURCES))
 
 
 def profile_cleaned_columns(table_name: str, rows: DataFrame) -> DataFrame:

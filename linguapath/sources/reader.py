@@ -1,13 +1,20 @@
-"""Read the submitted tables from a folder that holds one ``NAME.parquet`` for each."""
+"""Read the submitted tables from a location.
+
+A location is a folder that holds one ``NAME.parquet`` for each table, or ``catalog:DATABASE``
+for tables of those names in the session's catalog.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from linguapath.folders import parquet_columns
 from linguapath.sources.cleaning import FLAG_COLUMNS, normalize_codes
 from linguapath.sources.schemas import BOOLEAN, SOURCE_SCHEMAS, schema_of
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SourceError(ValueError):
     """A source table is missing or lacks a declared column."""
@@ -18,34 +25,50 @@ def source_path(location: str, name: str) -> str:
     return f"{str(location).rstrip('/')}/{name}.parquet"
 
 
-def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table, uncleaned, with its declared schema.
+def in_catalog(location: str) -> bool:
+    """Whether the location names a database of the catalog, not a folder."""
+    return str(location).startswith(CATALOG_PREFIX)
 
-    Spark would fill a declared column that the files lack with nulls, and every report would come
-    out empty, so the stored columns are checked first. Flags may also be stored as booleans, which
-    lets cleaned copies of the tables serve as sources too.
-    """
+
+def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Read one table, uncleaned, with its declared schema."""
     if name not in SOURCE_SCHEMAS:
         raise SourceError(f"unknown source table {name!r}; choose from {sorted(SOURCE_SCHEMAS)}")
-    declared, path = SOURCE_SCHEMAS[name], source_path(location, name)
+    if in_catalog(location):
+        table = f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
+        stored = dict(spark.table(table).dtypes) if spark.catalog.tableExists(table) else {}
+        schema = _checked_schema(name, table, stored)
+        return spark.table(table).to(schema)
+
+    path = source_path(location, name)
     stored = parquet_columns(spark, path)
+    schema = _checked_schema(name, path, stored)
+    rows = spark.read.schema(schema).parquet(path)
+    # Spark moves partition columns to the end.
+    return rows.select(*schema.names) if "partition" in stored.values() else rows
+
+
+def _checked_schema(name: str, place: str, stored: dict[str, str]) -> StructType:
+    """The declared schema of a table, provided that the ``stored`` columns cover it.
+
+    Spark would fill a declared column that the files lack with nulls, and every report would come
+    out empty. Flags may be stored as booleans, which lets cleaned tables serve as sources too.
+    """
+    declared = SOURCE_SCHEMAS[name]
     if not stored:
-        raise SourceError(f"source table {name!r} is missing: no Parquet data at {path}")
-    missing = [column for column in declared.names if column not in stored]
-    if missing:
-        raise SourceError(f"source table {name!r} at {path} lacks {', '.join(missing)}")
+        raise SourceError(f"source table {name!r} is missing: no data at {place}")
+    if missing := [column for column in declared.names if column not in stored]:
+        raise SourceError(f"source table {name!r} at {place} lacks {', '.join(missing)}")
     types = {field.name: field.dataType for field in declared}
     types |= {flag: BOOLEAN for flag in types if flag in FLAG_COLUMNS and stored[flag] == "boolean"}
-    rows = spark.read.schema(schema_of(**types)).parquet(path)
-    # Spark moves partition columns to the end.
-    return rows.select(*types) if "partition" in stored.values() else rows
+    return schema_of(**types)
 
 
 class Sources:
     """The cleaned source tables of one location. Each is opened when it is first used.
 
-    Tables passed by name stand in for the stored ones, so a job can run on a catalog table, a
-    filtered extract or the micro-batch of a stream.
+    Tables passed by name stand in for the stored ones, so a job can run on a filtered extract or
+    on a stream.
     """
 
     def __init__(self, spark: SparkSession, location: str, **tables: DataFrame):

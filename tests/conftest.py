@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from linguapath.operators.skew import ROWS_PER_SLICE_SETTING
 from linguapath.session import build_session, session_settings
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,5 @@ def medium_tables():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make jobs take the route for large tables: range pruning, shuffled joins and salting."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SLICE_SETTING: "20"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -1,9 +1,10 @@
-"""A much dirtier and more skewed copy of the sample tables.
+"""Source tables that are much harder than the samples.
 
-All the damage is made up for the tests: nulls, repeated and conflicting rows, and hot keys.
+All of it is made up for the tests: the nulls, the repeated and conflicting rows, and the hot keys.
 """
 
 import random
+from datetime import UTC, date, datetime, timedelta
 
 import pyarrow.parquet as pq
 
@@ -13,6 +14,7 @@ from tests.support import write_tables
 
 
 def roughen(source, folder, seed=7):
+    """Write a dirtier copy of ``source`` in which one pathway holds a third of the rows."""
     chance = random.Random(seed)
     tables = {name: pq.read_table(source_path(source, name)).to_pylist() for name in SOURCE_SCHEMAS}
 
@@ -58,3 +60,63 @@ def _blank(rows, columns, chance):
         for column in columns:
             if chance.random() < 0.02:
                 row[column] = None
+
+
+def tangle(folder, seed):
+    """Write random tables with so few different values that ties and collisions abound."""
+    chance = random.Random(seed)
+    pick = chance.choice
+
+    def maybe(value, missing=0.08):
+        return None if chance.random() < missing else value
+
+    def flag():
+        return maybe(pick(["True", "true ", "TRUE", "True", "false", " true"]))
+
+    def near(start):
+        return maybe(start + timedelta(pick([-200, -127, -29, -1, 0, 0, 1, 1, 19, 19, 28, 40])))
+
+    submissions = []
+    for submission_id in range(24):
+        provider, month = pick("ABCDEF"), pick([1, 2, 3, 7, 8, 9, 10, 11, 11, 12, 12])
+        for _ in range(pick([1, 2, 3])):
+            start = date(2023, month, 1 if month == 12 else pick([1, 1, 2]))
+            arrived = datetime(2023, month, 28, 23, tzinfo=UTC) + timedelta(pick([3, 3, 33, 95]))
+            period, latest = (start, start.replace(day=pick([20, 28]))), maybe(pick([0, 1, 1]))
+            audit_id = 500 - len(submissions)
+            submissions.append((audit_id, submission_id, *period, latest, provider, arrived))
+
+    codes = ["en", "EN ", "en", "pl", "PL", "ur", "nb", "nn", "two", "none", "Polsh", "", " en"]
+    patients = [(n, maybe(pick(codes)), maybe(chance.randrange(40))) for n in range(80)]
+
+    def link():
+        audit_id, submission_id, start, *_ = pick(submissions)
+        pathway = pick(["p", "P", "P ", "é", f"{submission_id}-{pick('abcd')}", f"{audit_id}"])
+        return (maybe(pathway), maybe(chance.randrange(84)), maybe(submission_id), audit_id), start
+
+    referrals, contacts = [], []
+    for _ in range(700):
+        ids, start = link()
+        days = (near(start), maybe(near(start), 0.3), maybe(near(start), 0.4))
+        details = (maybe(pick(["46", "46 ", "42", "95", "x", ""])), maybe(pick([-1, 0, 2, 3, 9])))
+        age = maybe(pick([-1, 16, 25, 26, 70, 999]))
+        referrals.append((*ids, *days, *details, *(flag() for _ in range(5)), age))
+    for _ in range(1800):
+        ids, start = link()
+        kind = (maybe(pick(["5", "05", "6 ", "5", "3", "2", " 5"])), maybe(pick(["2", " 3", "1"])))
+        language = (maybe(pick(codes)), maybe(pick(["1", "2", "3", "4", "5", "5 ", "x", "01"])))
+        contact_id = maybe(pick(["a", "A", "b", str(chance.randrange(300))]))
+        contacts.append((contact_id, *ids, near(start), *kind, *language, pick([0, 60, 999])))
+
+    names = {"en": "English", "pl": "Polish", "PL ": "Polish", "ur": "Urdu", "none": None}
+    names |= {"nb": "Norwegian", "nn": "Norwegian", "two": "One name", "TWO": "Another name"}
+    mergers = {"A": None, "B": "A", "C": "D", "D": "C", "E": "unlisted"}
+    return write_tables(
+        folder,
+        submissions=submissions,
+        providers=[(p, p, maybe(pick("NS"), 0.3), into) for p, into in mergers.items()],
+        language_codes=list(names.items()),
+        patients=patients,
+        referrals=referrals + referrals[::9],
+        care_contacts=contacts + contacts[::9],
+    )

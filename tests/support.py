@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from linguapath.operators.skew import ROWS_PER_SLICE_SETTING
 from linguapath.sources.reader import source_path
 from linguapath.sources.schemas import SOURCE_SCHEMAS
 from linguapath.sql_definitions import over_cleaned_tables, sql_definition
@@ -17,6 +18,9 @@ from linguapath.sql_definitions import over_cleaned_tables, sql_definition
 JAN, FEB, MAR, APR, MAY = (date(2023, month, 1) for month in range(1, 6))
 LANGUAGES = [("en", "English"), ("pl", "Polish"), ("ur", "Urdu")]
 
+# These make jobs take their route for large tables: range pruning, shuffled joins and salting.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SLICE_SETTING: "20"}
+
 
 def day(month, number):
     return month.replace(day=number)
@@ -117,16 +121,18 @@ def rows_of(result):
 def assert_rows(result, expected):
     """The same rows as often, in any order. Only fractions may differ, by rounding error."""
     actual, expected = rows_of(result), in_order(expected)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         if got != wanted:
             close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
-            assert list(got) == close
+            assert list(got) == close, f"{got} instead of {wanted}"
 
 
 def assert_matches_sql(result, name, source):
+    """Compare with the SQL definition of the job ``name``, and return the rows agreed on."""
     cursor = connect(source).execute(sql_definition(name))
-    assert result.columns == [column[0] for column in cursor.description]
+    columns = [column[0] for column in cursor.description]
+    assert result.columns == columns, f"{result.columns} instead of {columns}"
     expected = cursor.fetchall()
     assert_rows(result, expected)
     return expected

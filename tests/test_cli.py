@@ -38,6 +38,11 @@ def test_run_passes_parameters_and_writes_the_result(spark, small_tables, tmp_pa
         main([*job, "--set", "depth=1"])
 
 
+def test_a_missing_source_ends_the_command_with_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="'care_contacts' is missing"):
+        main(["run", "session_gaps", "--source", str(tmp_path)])
+
+
 def test_stream_catches_up_with_an_inbox(spark, small_tables, tmp_path):
     inbox, target = str(tmp_path / "inbox"), str(tmp_path / "target")
     scan_source(spark, small_tables, "referrals").write.parquet(f"{inbox}/referrals")

@@ -1,14 +1,19 @@
 """Following links, against plain searches in Python."""
 
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
+import random
 
 from linguapath.operators.graphs import chain_ends, connected_components
 from linguapath.sinks.tables import staging
 from tests.support import assert_rows, frame
 
-NODES = st.integers(0, 25)
-FEW_EXAMPLES = settings(max_examples=4, deadline=None, derandomize=True, database=None)
+
+def random_graphs(count):
+    """The edges of many small graphs, each on nodes of its own, with loops and repeats."""
+    chance = random.Random(5)
+    for graph in range(1, count + 1):
+        nodes = range(1000 * graph, 1000 * graph + 25)
+        for _ in range(chance.randrange(30)):
+            yield chance.choice(nodes), chance.choice(nodes)
 
 
 def components_by_merging(edges):
@@ -28,10 +33,8 @@ def components_by_spark(spark, edges):
     return sorted(map(sorted, groups.values()))
 
 
-@FEW_EXAMPLES
-@given(st.lists(st.tuples(NODES, NODES), min_size=12, max_size=25))
-@example([(node, node + 1) for node in range(300)])
-def test_components_of_any_graph(spark, edges):
+def test_components_of_a_long_chain_and_of_random_graphs(spark):
+    edges = [*((node, node + 1) for node in range(300)), *random_graphs(50)]
     assert components_by_spark(spark, edges) == components_by_merging(edges)
 
 
@@ -40,18 +43,16 @@ def test_components_around_a_hub_that_is_too_large_to_broadcast(spark, as_if_lar
     assert components_by_spark(spark, edges) == components_by_merging(edges)
 
 
-@FEW_EXAMPLES
-@given(st.dictionaries(NODES, NODES, min_size=8, max_size=20))
-@example({node: node + 1 for node in range(17)})
-@example({0: 0, 1: 2, 2: 1, 3: 1, 4: 5})
-def test_chains_end_at_a_node_without_a_link_or_not_at_all(spark, links):
-    expected = []
-    for node in links:
-        end = node
-        for _ in links:
-            end = links.get(end, end)
-        if end not in links:
-            expected.append((node, end))
-    with staging(spark) as stage:
-        rows = frame(spark, list(links.items()), "node long, target long")
-        assert_rows(chain_ends(rows, stage), expected)
+def test_chains_end_at_a_node_without_a_link_or_not_at_all(spark):
+    cycles = {100: 100, 101: 102, 102: 101, 103: 101}
+    for links in ({node: node + 1 for node in range(17)}, {**cycles, **dict(random_graphs(20))}):
+        expected = []
+        for node in links:
+            end = node
+            for _ in links:
+                end = links.get(end, end)
+            if end not in links:
+                expected.append((node, end))
+        with staging(spark) as stage:
+            rows = frame(spark, list(links.items()), "node long, target long")
+            assert_rows(chain_ends(rows, stage), expected)

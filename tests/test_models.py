@@ -26,7 +26,7 @@ from linguapath.models.waiting_time import wait_prediction
 from linguapath.sources.reader import Sources
 from tests.support import JAN, MAR, Service, assert_rows, day, query, rows_of
 
-CUT = "(SELECT window_start FROM report_window)"
+CUT = "(SELECT last_start - INTERVAL 1 MONTH FROM span)"
 
 
 def test_missed_appointments_are_ranked_better_than_by_chance(spark, medium_tables, tmp_path):

@@ -16,11 +16,11 @@ from linguapath.operators.sequences import number_events
 from linguapath.plans.avg_waits import AVG_WAITS
 from linguapath.plans.refresh import REPORTS
 from linguapath.plans.report import ReportInputs
-from linguapath.plans.top_languages import TOP_LANGUAGES
+from linguapath.plans.top_languages import TOP_LANGUAGES, language_ranking
 from linguapath.session import session_settings
 from linguapath.sinks.tables import staging
-from linguapath.sources.reader import Sources
-from tests.support import assert_rows, frame, rows_of
+from linguapath.sources.reader import Sources, scan_source
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 
 def plan_of(rows):
@@ -114,6 +114,20 @@ def test_a_monthly_run_pushes_its_id_ranges_to_the_scans(spark, as_if_large, sma
     assert "GreaterThanOrEqual(record_number," in plan
 
 
+def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, as_if_large, small_tables):
+    spark.sql("CREATE DATABASE bucketed")
+    for name in ("submissions", "language_codes", "referrals", "patients"):
+        rows = scan_source(spark, small_tables, name)
+        writer = rows.write
+        if "record_number" in rows.columns:
+            writer = writer.bucketBy(4, "record_number")
+        writer.saveAsTable(f"bucketed.{name}")
+    plan = plan_of(ReportInputs(Sources(spark, "catalog:bucketed")).referrals())
+    assert "SortMergeJoin" in plan and "hashpartitioning" not in plan
+    ranking = language_ranking(spark, "catalog:bucketed")
+    assert_matches_sql(ranking, "language_ranking", small_tables)
+
+
 def test_contacts_are_cut_to_the_first_two_before_each_shuffle(spark, as_if_large, small_tables):
     assert report_plan(spark, AVG_WAITS, small_tables).count(", 2, Partial") == 2
 

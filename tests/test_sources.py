@@ -42,8 +42,9 @@ def test_a_table_may_be_a_partitioned_folder(spark, small_tables, tmp_path):
 
 
 def test_a_missing_or_unknown_table_is_named(spark, tmp_path):
-    with pytest.raises(SourceError, match="'patients' is missing"):
-        scan_source(spark, tmp_path, "patients")
+    for location in (tmp_path, "catalog:default"):
+        with pytest.raises(SourceError, match="'patients' is missing"):
+            scan_source(spark, location, "patients")
     with pytest.raises(SourceError, match="unknown source table 'people'"):
         scan_source(spark, tmp_path, "people")
 

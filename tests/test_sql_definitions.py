@@ -1,19 +1,35 @@
 """Every job that has a SQL definition returns exactly what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linguapath.catalog import jobs
+from linguapath.session import session_settings
 from linguapath.sql_definitions import has_sql_definition
-from tests.rough_tables import roughen
-from tests.support import assert_matches_sql
+from tests.rough_tables import roughen, tangle
+from tests.support import AS_IF_LARGE, assert_matches_sql
 
 JOBS = {name: job for name, job in jobs().items() if has_sql_definition(name)}
 
-# Between them these use every join and every pruning that changes its plan for large tables.
-SIZE_DEPENDENT = (
+# These take shortcuts whose exactness depends on how ties and conflicting rows fall.
+TIE_DEPENDENT = (
     "backfill_all_reports",
+    "report_avg_waits",
+    "first_and_second_waits",
+    "language_mismatch_contacts",
+    "outcomes_per_pathway",
+    "re_referral_rates",
+    "successor_provider_activity",
+    "vanished_pathways",
+)
+
+# Between them these use every kind of join and pruning that changes its plan for large tables.
+SIZE_DEPENDENT = (
     "report_top_languages",
     "report_avg_waits",
+    "report_interpreter_present",
+    "report_discharge_codes",
     "report_outcomes",
     "language_mismatch_contacts",
     "outcomes_per_pathway",
@@ -22,18 +38,31 @@ SIZE_DEPENDENT = (
     "stream_refresh_on_arrival",
 )
 
+CASES = [
+    *((name, "rough") for name in JOBS),
+    *((name, "tangled") for name in TIE_DEPENDENT),
+    *((name, "large") for name in SIZE_DEPENDENT),
+]
+
 
 @pytest.fixture(scope="module")
-def rough_tables(medium_tables, tmp_path_factory):
-    return roughen(medium_tables, tmp_path_factory.mktemp("rough"))
+def comparisons(request, spark, medium_tables, tmp_path_factory):
+    """The selected cases, running a few at a time: one job this small leaves most cores idle."""
+    rough = roughen(medium_tables, tmp_path_factory.mktemp("rough"))
+    tangled = tangle(tmp_path_factory.mktemp("tangled"), seed=1)
 
+    def compare(name, tables):
+        session, source = spark.newSession(), tangled if tables == "tangled" else rough
+        with session_settings(session, AS_IF_LARGE if tables == "large" else {}):
+            return assert_matches_sql(JOBS[name](session, source), name, source)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_agrees_with_its_sql_on_dirty_and_skewed_tables(spark, rough_tables, name):
-    expected = assert_matches_sql(JOBS[name](spark, rough_tables), name, rough_tables)
-    assert expected, "agreeing on no rows would prove nothing"
+    users = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in users]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_the_plan_for_large_tables_gives_the_same_rows(spark, as_if_large, rough_tables, name):
-    assert_matches_sql(JOBS[name](spark, rough_tables), name, rough_tables)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_job_agrees_with_its_sql(comparisons, name, tables):
+    assert comparisons[name, tables].result(), "agreeing on no rows would prove nothing"
