@@ -14,6 +14,7 @@ from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import in_period, quarter_start
 from linguapath.operators.joins import join_region, replace_unlisted
 from linguapath.operators.populations import pathway_rows, with_patient
+from linguapath.sinks.tables import replacing_writer
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
 
@@ -71,8 +72,7 @@ def suppressed_activity_release(
     release = quarterly_activity(Sources(spark, source)).withColumns(
         {count: publishable(count) for count in ("referred", "accessed")}
     )
-    writer = release.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.options(**CSV_OPTIONS).partitionBy("quarter").csv(path)
+    replacing_writer(release, path).options(**CSV_OPTIONS).partitionBy("quarter").csv(path)
     stored = spark.read.schema(RELEASE_SCHEMA).options(**CSV_OPTIONS).csv(path)
     # CSV cannot tell an empty id or code from a null one, and these are never null.
     return stored.select(*RELEASE_SCHEMA.names).fillna("")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,17 +30,27 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def materialize_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Create or replace the table at ``path`` and return its rows as read back."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``. Anything else found there is left alone."""
+    for name in entries(rows.sparkSession, path):
+        if not (name.startswith("part-") or "=" in name):
+            raise FileExistsError(f"{path} is not a table that Spark wrote: it holds {name!r}")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Gather each partition's rows into few, full files; a large partition still gets many."""
+    """Lay out rows for a write partitioned by ``columns``.
+
+    A small result is gathered into one file per partition. A large one is written from where it
+    lies, which saves a shuffle and never sends a large partition to one task.
+    """
     if is_small(rows):
-        # Rebalancing would leave one task to open all the files, one after another.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows.hint("rebalance", *columns)
+    return rows
 
 
 @contextmanager

@@ -111,6 +111,7 @@ contact AS (
 current_contact AS (
     SELECT * FROM contact WHERE is_latest
 ),
+-- Published label of each interpreter code.
 interpreter_label (code, label) AS (
     VALUES
         ('1', 'Yes - Professional interpreter'),
@@ -120,6 +121,7 @@ interpreter_label (code, label) AS (
         ('5', 'No - Interpreter was required but did not attend'),
         ('x', 'Not Known (Not Recorded)')
 ),
+-- Published label of each discharge reason.
 end_code_label (code, label) AS (
     VALUES
         ('10', 'Not suitable for IAPT service - no action taken or directed back to referrer'),

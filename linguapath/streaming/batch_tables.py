@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from linguapath.folders import entries
 from linguapath.sinks.tables import clustered, overwrite_partitions, read_table
 from linguapath.sources.schemas import BIGINT
 
 BATCH_ID = "batch_id"
+BATCHES_PER_SNAPSHOT = 20
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,6 @@ class BatchTable:
             stamped = clustered(stamped, *self.partition_by)
         overwrite_partitions(stamped, self.path, *self.partition_by, BATCH_ID)
 
-    def latest(self, key: str) -> DataFrame:
-        """Each key's rows from the last batch that wrote any for it."""
-        newest_first = Window.partitionBy(key).orderBy(F.desc(BATCH_ID))
-        ranked = self.read().withColumn("age", F.rank().over(newest_first))
-        return ranked.where(F.col("age") == 1).select(*self.schema.names)
-
     def append_unseen(self, rows: DataFrame, batch_id: int, scope: Sequence[str]) -> DataFrame:
         """Store each of ``rows`` that no earlier batch stored, once, and return those.
 
@@ -62,6 +58,47 @@ class BatchTable:
         return self.read().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
 
+class UpdatedTable:
+    """A table that batches update by storing only their changes.
+
+    ``merge`` turns stored rows, each with its ``batch_id``, into the current rows. Every so often a
+    batch stores the whole merged table, so reading never goes back further than that snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self._batches = BatchTable(spark, path, schema)
+        self._merge = merge
+
+    def update(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the changes of one batch. Every batch must do so, even one without changes."""
+        if batch_id > 0 and batch_id % BATCHES_PER_SNAPSHOT == 0:
+            stamped = changes.withColumn(BATCH_ID, F.lit(batch_id))
+            changes = self._merge(self._since_snapshot(batch_id - 1).unionByName(stamped))
+        self._batches.write(changes, batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        partitions = entries(self._batches.spark, self._batches.path)
+        newest = max((int(name.partition("=")[2]) for name in partitions), default=0)
+        return self._merge(self._since_snapshot(newest)).select(*self._batches.schema.names)
+
+    def _since_snapshot(self, up_to: int) -> DataFrame:
+        snapshot = up_to - up_to % BATCHES_PER_SNAPSHOT
+        return self._batches.read().where(F.col(BATCH_ID).between(snapshot, up_to))
+
+
+def newest_per_pathway(stored: DataFrame) -> DataFrame:
+    """A ``merge`` that keeps each pathway's rows from the last batch that wrote any for it."""
+    newest_first = Window.partitionBy("pathway_id").orderBy(F.desc(BATCH_ID))
+    return stored.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
+
+
 class DistinctTally:
     """Running counts of distinct rows, which must have a ``month``, by ``group``.
 

@@ -15,7 +15,12 @@ from linguapath.operators.populations import interpreter_contacts, treatment_con
 from linguapath.operators.rows import having_values
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, SOURCE_SCHEMAS, STRING, schema_of
-from linguapath.streaming.batch_tables import BatchTable, DistinctTally
+from linguapath.streaming.batch_tables import (
+    BatchTable,
+    DistinctTally,
+    UpdatedTable,
+    newest_per_pathway,
+)
 from linguapath.streaming.job import StreamJob
 
 # A longer break between two treatment days, in days, ends a spell.
@@ -109,12 +114,12 @@ class TreatmentSpells(StreamJob):
     output_mode = "update"
 
     @property
-    def spells(self) -> BatchTable:
-        """Every version of every pathway's spells."""
+    def spells(self) -> UpdatedTable:
+        """Every pathway's spells."""
         schema = schema_of(
             pathway_id=STRING, first_date=DATE, last_date=DATE, treatment_days=BIGINT
         )
-        return BatchTable(self.spark, f"{self.folder}/spells", schema)
+        return UpdatedTable(self.spark, f"{self.folder}/spells", schema, newest_per_pathway)
 
     def transform(self, arriving: Sources) -> DataFrame:
         dated = having_values(treatment_contacts(arriving), "pathway_id", CONTACT_DATE)
@@ -122,10 +127,10 @@ class TreatmentSpells(StreamJob):
         return dated.groupBy("pathway_id").agg(days.alias("days"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.spells.write(split_into_spells(batch), batch_id)
+        self.spells.update(split_into_spells(batch), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spells.latest("pathway_id")
+        return self.spells.read()
 
 
 def split_into_spells(pathways: DataFrame) -> DataFrame:

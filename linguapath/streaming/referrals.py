@@ -29,7 +29,7 @@ from linguapath.plans.top_languages import (
 from linguapath.sinks.tables import materialize_table, read_table
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
-from linguapath.streaming.batch_tables import BatchTable, DistinctTally
+from linguapath.streaming.batch_tables import DistinctTally, UpdatedTable, newest_per_pathway
 from linguapath.streaming.job import StreamJob
 
 
@@ -75,12 +75,12 @@ class LongWaitAlerts(StreamJob):
     output_mode = "update"
 
     @property
-    def alerts(self) -> BatchTable:
-        """Every version of every alert."""
+    def alerts(self) -> UpdatedTable:
+        """The alerts, open and closed."""
         schema = schema_of(
             pathway_id=STRING, first_breach=DATE, longest_wait_days=INT, status=STRING
         )
-        return BatchTable(self.spark, f"{self.folder}/alerts", schema)
+        return UpdatedTable(self.spark, f"{self.folder}/alerts", schema, newest_per_pathway)
 
     def transform(self, arriving: Sources) -> DataFrame:
         wait = wait_days(RECEIVED_ON, PERIOD_END)
@@ -101,10 +101,10 @@ class LongWaitAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.write(having_values(batch, "first_breach"), batch_id)
+        self.alerts.update(having_values(batch, "first_breach"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.latest("pathway_id")
+        return self.alerts.read()
 
 
 class FirstTreatment(StreamJob):
@@ -119,10 +119,10 @@ class FirstTreatment(StreamJob):
     output_mode = "update"
 
     @property
-    def pairs(self) -> BatchTable:
-        """The best pair of dates that each batch found for a pathway."""
+    def pairs(self) -> UpdatedTable:
+        """Each pathway's earliest pair of dates."""
         schema = schema_of(pathway_id=STRING, received_on=DATE, first_treated_on=DATE)
-        return BatchTable(self.spark, f"{self.folder}/pairs", schema)
+        return UpdatedTable(self.spark, f"{self.folder}/pairs", schema, _earliest_pairs)
 
     def transform(self, arriving: Sources) -> DataFrame:
         referrals = pathway_rows(arriving).select(*REFERRAL_KEY, RECEIVED_ON)
@@ -136,10 +136,10 @@ class FirstTreatment(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         complete = having_values(batch, "received_on", "first_treated_on")
-        self.pairs.write(_earliest_pairs(complete), batch_id)
+        self.pairs.update(_earliest_pairs(complete), batch_id)
 
     def result(self) -> DataFrame:
-        earliest = _earliest_pairs(self.pairs.read())
+        earliest = self.pairs.read()
         return earliest.withColumn("wait_days", wait_days("received_on", "first_treated_on"))
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from linguapath.session import build_session, session_settings
+from tests.rough_tables import tangle
 from tests.support import AS_IF_LARGE
 
 
@@ -36,6 +37,17 @@ def medium_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def tangled_tables(tmp_path_factory):
+    return tangle(tmp_path_factory.mktemp("tangled"), seed=1)
+
+
+@pytest.fixture(params=["medium_tables", "tangled_tables"])
+def any_tables(request):
+    """The sample tables, and then small made-up ones that are full of odd rows."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with session_settings(spark, AS_IF_LARGE):

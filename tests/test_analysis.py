@@ -26,13 +26,13 @@ def sorted_waits(source, group):
     return {key: sorted(values) for key, values in waits.items()}
 
 
-def test_people_estimates_are_within_five_percent(spark, medium_tables):
+def test_people_estimates_are_within_five_percent(spark, any_tables):
     people = defaultdict(set)
     seen = "SELECT preferred, month, person_id FROM usable_referral"
-    for code, month, person in query(medium_tables, seen):
+    for code, month, person in query(any_tables, seen):
         if code is not None and person is not None:
             people[code, month.year * 12 + month.month].add(person)
-    estimates = approx_people_by_language(spark, medium_tables).collect()
+    estimates = approx_people_by_language(spark, any_tables).collect()
     assert len(estimates) == len(people)
     for code, month, monthly, yearly in estimates:
         number = month.year * 12 + month.month
@@ -55,9 +55,9 @@ def test_sketches_stay_small_and_close_for_many_people(spark):
     assert yearly == pytest.approx([200_000, 310_000, 210_000], rel=0.05)
 
 
-def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, medium_tables):
-    waits = sorted_waits(medium_tables, "provider_id")
-    estimates = approx_wait_quantiles(spark, medium_tables).collect()
+def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, any_tables):
+    waits = sorted_waits(any_tables, "provider_id")
+    estimates = approx_wait_quantiles(spark, any_tables).collect()
     assert len(estimates) == len(waits)
     for provider, cohort, count, *quantiles in estimates:
         ordered = waits[provider, cohort]
@@ -67,8 +67,8 @@ def test_estimated_quantiles_are_within_one_percent_of_their_rank(spark, medium_
             assert estimate in ordered[max(first, 1) - 1 : last]
 
 
-def test_the_interval_agrees_with_redrawing_the_rows(spark, medium_tables):
-    waits = sorted_waits(medium_tables, "CAST(date_trunc('quarter', month) AS DATE)")
+def test_the_interval_agrees_with_redrawing_the_rows(spark, any_tables):
+    waits = sorted_waits(any_tables, "CAST(date_trunc('quarter', month) AS DATE)")
     random = np.random.default_rng(1)
 
     def median(values):
@@ -77,14 +77,14 @@ def test_the_interval_agrees_with_redrawing_the_rows(spark, medium_tables):
     def redrawn(values):
         return median(random.choice(values, (5_000, len(values))))
 
-    intervals = bootstrap_median_wait_gap(spark, medium_tables).collect()
+    intervals = bootstrap_median_wait_gap(spark, any_tables).collect()
     assert {row.quarter for row in intervals} == {quarter for quarter, _ in waits}
     for quarter, gap, low, high in intervals:
         english, other = waits[quarter, "Eng"], waits[quarter, "NotEng"]
         bounds = np.quantile(redrawn(other) - redrawn(english), [0.005, 0.06, 0.94, 0.995])
         assert gap == median(other) - median(english)
         assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3]
-    assert_rows(bootstrap_median_wait_gap(spark, medium_tables), intervals)
+    assert_rows(bootstrap_median_wait_gap(spark, any_tables), intervals)
 
 
 def test_a_gap_needs_both_cohorts_and_single_waits_have_no_spread(spark, tmp_path):

@@ -68,6 +68,10 @@ def test_no_small_count_can_be_derived_and_few_others_are_lost(spark, medium_tab
     assert 0 < sum(count >= 5 for _, count in hidden) < large / 3
 
 
+def test_odd_rows_and_unlisted_providers_are_protected_too(spark, tangled_tables):
+    assert assert_protected(spark, tangled_tables)
+
+
 def test_two_hidden_cells_in_every_line_are_not_taken_for_protection(spark, tmp_path):
     # Two blocks of small counts are joined by the single small count of C in "pl". Every row and
     # column has two or more of them, yet that one follows from the totals of a block.

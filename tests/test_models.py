@@ -29,19 +29,28 @@ from tests.support import JAN, MAR, Service, assert_rows, day, query, rows_of
 CUT = "(SELECT last_start - INTERVAL 1 MONTH FROM span)"
 
 
-def test_missed_appointments_are_ranked_better_than_by_chance(spark, medium_tables, tmp_path):
-    scored = missed_appointment_risk(spark, medium_tables, tmp_path)
-    expected = f"""
+def checked_risks(spark, source, target):
+    """The scores, once it is clear that they cover exactly the newest appointments."""
+    scored = missed_appointment_risk(spark, source, target)
+    newest = f"""
         SELECT pathway_id, contact_id, contact_date, NOT bool_and(is_attended) FROM current_contact
         WHERE regexp_full_match(attendance, '0?[3567]') AND contact_date >= {CUT}
             AND pathway_id IS NOT NULL AND contact_id IS NOT NULL
         GROUP BY ALL
     """
-    assert_rows(scored.drop("risk"), query(medium_tables, expected))
-    risks = scored.toPandas()
+    assert_rows(scored.where("risk BETWEEN 0 AND 1").drop("risk"), query(source, newest))
+    return scored.toPandas()
+
+
+def test_odd_appointments_are_all_given_a_risk(spark, tangled_tables, tmp_path):
+    assert len(checked_risks(spark, tangled_tables, tmp_path))
+
+
+def test_missed_appointments_are_ranked_better_than_by_chance(spark, medium_tables, tmp_path):
+    risks = checked_risks(spark, medium_tables, tmp_path)
     missed, kept = risks.missed.sum(), (~risks.missed).sum()
     area_under_curve = (risks.risk.rank()[risks.missed].mean() - (missed + 1) / 2) / kept
-    assert risks.risk.between(0, 1).all() and area_under_curve >= 0.6
+    assert area_under_curve >= 0.6
     assert risks.risk.mean() == pytest.approx(risks.missed.mean(), abs=0.03)
     assert (tmp_path / "missed_appointment_model" / "1").is_dir()
 
@@ -152,15 +161,15 @@ def test_the_forecast_does_not_see_its_test_months(spark, tmp_path):
     assert [row[2:] for row in forecast] == [(40, 4.0), (0, 4.0), (40, 4.0), *[(None, 4.0)] * 3]
 
 
-def test_clusters_explain_most_of_the_variance(spark, medium_tables):
-    clustered = engagement_clusters(spark, medium_tables)
+def test_clusters_explain_most_of_the_variance(spark, any_tables):
+    clustered = engagement_clusters(spark, any_tables)
     profiles = """
         SELECT pathway_id, count(DISTINCT contact_id) AS booked,
             count(DISTINCT contact_id) FILTER (WHERE attendance IN ('3', '03', '7', '07')) / booked,
             count(DISTINCT contact_id) FILTER (WHERE needs_interpreter) / booked
         FROM current_contact WHERE pathway_id IS NOT NULL AND contact_id IS NOT NULL GROUP BY 1
     """
-    assert_rows(clustered.drop("cluster"), query(medium_tables, profiles))
+    assert_rows(clustered.drop("cluster"), query(any_tables, profiles))
     rows = clustered.toPandas()
     points = pd.concat([np.log(rows.booked), rows.missed_share, rows.interpreter_share], axis=1)
     points = (points - points.mean()) / points.std(ddof=0)
@@ -179,9 +188,28 @@ def test_identical_pathways_form_one_cluster(spark, tmp_path):
     assert_rows(clustered, [(pathway, 1, 0.0, 0.0, 0) for pathway in "ABC"])
 
 
-def test_odds_ratios_agree_with_newtons_method_on_the_cases(spark, medium_tables):
+@pytest.fixture
+def odd_courses(tmp_path):
+    """Completed courses with repeats, negative waits and missing values in every term."""
+    service, pick = Service(), random.Random(4).choice
+    march = service.submission(MAR)
+    days = [None, *(day(JAN, number) for number in range(1, 30, 3))]
+    for number in range(300):
+        pathway = pick([None, "shared", str(number), str(number)])
+        code = pick(["en", "EN ", "", "pl", None])
+        dates = (pick(days), pick(days), MAR)
+        flags = pick([["completed"], ["completed", "recovered"], ["completed", "not_case"]])
+        details = ("46", pick([None, 0, 2, 5, 9]), flags, pick([None, -1, 16, 40, 55, 120, 999]))
+        for _ in range(pick([1, 2])):
+            service.referral(march, pathway, code, *dates, *details)
+    return service.write(tmp_path)
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "odd_courses"])
+def test_odds_ratios_agree_with_newtons_method_on_the_cases(spark, request, tables):
+    source = request.getfixturevalue(tables)
     cases = query(
-        medium_tables,
+        source,
         """FROM (
             SELECT DISTINCT pathway_id, 1, preferred <> 'en', age / 10, stated_sessions,
                 (first_therapy_on - received_on) / 7, is_recovered
@@ -195,7 +223,7 @@ def test_odds_ratios_agree_with_newtons_method_on_the_cases(spark, medium_tables
         covariance = np.linalg.inv(terms.T * chance * (1 - chance) @ terms)
         coefficients += covariance @ terms.T @ (recovered - chance)
 
-    fitted = {row.term: row[1:] for row in recovery_odds_model(spark, medium_tables).collect()}
+    fitted = {row.term: row[1:] for row in recovery_odds_model(spark, source).collect()}
     names = ("intercept", "not_english", "age_decades", "sessions", "wait_weeks")
     for name, coefficient, variance in zip(names, coefficients, np.diag(covariance)):
         expected = (len(cases), np.exp(coefficient), np.sqrt(variance))
@@ -217,9 +245,9 @@ def test_odds_are_null_without_a_unique_finite_fit(spark, tmp_path, flaw):
     assert_rows(fitted.drop("term"), [(40, None, None)] * 5)
 
 
-def test_the_projection_agrees_with_powers_of_the_transition_matrix(spark, small_tables):
+def test_the_projection_agrees_with_powers_of_the_transition_matrix(spark, any_tables):
     states = query(
-        small_tables,
+        any_tables,
         """SELECT cohort, pathway_id, year(month) * 12 + month(month),
             CASE WHEN bool_or(discharged_on IS NOT NULL AND is_recovered) THEN 9
                 WHEN count(discharged_on) > 0 THEN 10
@@ -237,12 +265,12 @@ def test_the_projection_agrees_with_powers_of_the_transition_matrix(spark, small
         steps = (counts + np.diag(totals == 0)) / np.maximum(totals, 1)[:, None]
         after = np.linalg.matrix_power(steps, 24)
         expected += [(cohort, s, int(totals[s]), *after[s, 9:]) for s in range(9) if totals[s]]
-    assert_rows(caseload_outcome_projection(spark, small_tables), expected)
+    assert_rows(caseload_outcome_projection(spark, any_tables), expected)
 
 
-def test_raking_agrees_with_weighting_case_by_case(spark, small_tables):
+def test_raking_agrees_with_weighting_case_by_case(spark, any_tables):
     cases = query(
-        small_tables,
+        any_tables,
         """SELECT DISTINCT provider_id,
             CASE WHEN age < 26 THEN '16-25' WHEN age < 45 THEN '26-44'
                 WHEN age < 65 THEN '45-64' ELSE '65-120' END,
@@ -258,7 +286,7 @@ def test_raking_agrees_with_weighting_case_by_case(spark, small_tables):
             weights[case] *= target[case[margin]] / reached[case[margin]]
     cells = Counter((*case[:2], weight) for case, weight in weights.items())
     expected = [(provider, band, n, weight) for (provider, band, weight), n in cells.items()]
-    assert_rows(raked_cohort_weights(spark, small_tables), expected)
+    assert_rows(raked_cohort_weights(spark, any_tables), expected)
 
 
 def test_a_planted_interpreter_effect_is_found_despite_confounding(spark, tmp_path):

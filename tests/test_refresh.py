@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from linguapath.plans.refresh import REPORTS, refresh_reports
 from linguapath.plans.report import Report
 from linguapath.plans.restatement import restate_past_window
-from linguapath.sinks.tables import append_report, delete_latest_month, read_table, refresh_months
+from linguapath.sinks.tables import (
+    append_report,
+    delete_latest_month,
+    materialize_table,
+    read_table,
+    refresh_months,
+)
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
 from tests.support import APR, FEB, JAN, MAR, MAY, Service, assert_rows, data_files, frame
 
@@ -67,6 +73,13 @@ def test_deleting_goes_on_to_earlier_months_and_stops_at_an_empty_table(spark, t
     assert [delete_latest_month(spark, table, EDITIONS) for _ in range(4)] == [MAR, FEB, JAN, None]
 
 
+def test_a_table_is_replaced_but_other_files_never_are(spark, table, tmp_path):
+    assert_rows(materialize_table(frame(spark, new(MAY), EDITIONS), table, ["month"]), new(MAY))
+    with pytest.raises(FileExistsError, match="holds 'table'"):
+        materialize_table(spark.range(1), str(tmp_path))
+    assert_rows(read_table(spark, table, EDITIONS), new(MAY))
+
+
 def test_restating_clears_withdrawn_months_and_touches_no_others(spark, tmp_path):
     service = Service()
     for month in (JAN, FEB, MAR):

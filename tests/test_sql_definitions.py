@@ -7,7 +7,7 @@ import pytest
 from linguapath.catalog import jobs
 from linguapath.session import session_settings
 from linguapath.sql_definitions import has_sql_definition
-from tests.rough_tables import roughen, tangle
+from tests.rough_tables import roughen
 from tests.support import AS_IF_LARGE, assert_matches_sql
 
 JOBS = {name: job for name, job in jobs().items() if has_sql_definition(name)}
@@ -46,13 +46,12 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, medium_tables, tmp_path_factory):
+def comparisons(request, spark, medium_tables, tangled_tables, tmp_path_factory):
     """The selected cases, running a few at a time: one job this small leaves most cores idle."""
     rough = roughen(medium_tables, tmp_path_factory.mktemp("rough"))
-    tangled = tangle(tmp_path_factory.mktemp("tangled"), seed=1)
 
     def compare(name, tables):
-        session, source = spark.newSession(), tangled if tables == "tangled" else rough
+        session, source = spark.newSession(), tangled_tables if tables == "tangled" else rough
         with session_settings(session, AS_IF_LARGE if tables == "large" else {}):
             return assert_matches_sql(JOBS[name](session, source), name, source)
 

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from linguapath.sources.reader import source_path
+from linguapath.sources.schemas import INT, STRING, schema_of
+from linguapath.streaming.batch_tables import UpdatedTable, newest_per_pathway
 from linguapath.streaming.contacts import ContactLanding, TreatmentSpells, WeeklyInterpreterUse
 from linguapath.streaming.referrals import FirstTreatment, LongWaitAlerts, TopLanguages
 from linguapath.streaming.submissions import RefreshOnArrival
-from tests.support import FEB, JAN, MAR, Service, assert_rows, day
+from tests.support import FEB, JAN, MAR, Service, assert_rows, data_files, day, frame
 
 
 class Feed:
@@ -134,3 +136,18 @@ def test_nothing_remains_of_a_replaced_version_in_any_order_of_arrival(spark, tm
     assert_rows(feed.deliver(submissions=[1]), [(MAR, "NotEng", 1, 0, 1)])
     assert_rows(feed.deliver(submissions=[0, 1], crash=True), [(MAR, "NotEng", 1, 0, 1)])
     assert_rows(feed.deliver(submissions=[2]), [])
+
+
+def test_an_updated_table_is_read_from_its_last_snapshot_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("linguapath.streaming.batch_tables.BATCHES_PER_SNAPSHOT", 2)
+    schema = schema_of(pathway_id=STRING, version=INT)
+    table, current = UpdatedTable(spark, str(tmp_path), schema, newest_per_pathway), {}
+    batches = [(0, "ab"), (1, "bc"), (2, "c"), (2, "c"), (3, "d"), (4, ""), (5, "b")]
+    for batch_id, changed in batches:
+        table.update(frame(spark, [(pathway, batch_id) for pathway in changed], schema), batch_id)
+        current |= dict.fromkeys(changed, batch_id)
+        assert_rows(table.read(), current.items())
+    # Deliberately corrupted for the test: a batch before the snapshot is no longer opened.
+    for path in data_files(tmp_path / "batch_id=3"):
+        path.write_bytes(b"not parquet")
+    assert_rows(table.read(), current.items())
