@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linguapath.folders import entries, exists, scratch_folder, shared_folder
-from linguapath.operators.skew import is_small
+from linguapath.operators.skew import input_bytes, is_small
 
 Stage = Callable[[DataFrame], DataFrame]
 
+MAX_REDEALT_BYTES = 1024**3
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows stored at ``path`` now; none if the table has not been written yet."""
@@ -45,12 +47,14 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay out rows for a write partitioned by ``columns``.
 
-    A small result is gathered into one file per partition. A large one is written from where it
-    lies, which saves a shuffle and never sends a large partition to one task.
+    A large result is written from where it lies, with no shuffle. A smaller one lies in too few
+    tasks for that and is dealt out to all cores. Only a really small one is gathered into one file
+    per partition, so a hot partition never weighs on one task.
     """
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
-    return rows
+    if input_bytes(rows) > MAX_REDEALT_BYTES:
+        return rows
+    keys = columns if is_small(rows) else (*columns, F.spark_partition_id())
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linguapath import folders
 from linguapath.operators import skew
 from linguapath.operators.periods import reporting_window
+from linguapath.operators.populations import current_contacts, with_language
 from linguapath.operators.sequences import number_events
 from linguapath.plans.avg_waits import AVG_WAITS
 from linguapath.plans.refresh import REPORTS
@@ -114,6 +115,12 @@ def test_a_monthly_run_pushes_its_id_ranges_to_the_scans(spark, as_if_large, sma
     assert "GreaterThanOrEqual(record_number," in plan
 
 
+def test_patients_are_filtered_before_a_salted_join(spark, as_if_large, medium_tables):
+    src = Sources(spark, medium_tables)
+    plan = plan_of(with_language(current_contacts(src), src).where("person_id = 5"))
+    assert "SPARK_PARTITION_ID" in plan and "EqualTo(person_id,5)" in plan
+
+
 def test_bucketed_catalog_tables_are_joined_without_a_shuffle(spark, as_if_large, small_tables):
     spark.sql("CREATE DATABASE bucketed")
     for name in ("submissions", "language_codes", "referrals", "patients"):
