@@ -1,5 +1,7 @@
 """How resubmissions moved the monthly figures."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from linguapath.operators.joins import join_submission
 from linguapath.operators.rows import having_values, union_all
 from linguapath.operators.versions import arrival_order, first_versions, with_neighbours
 from linguapath.plans.refresh import REPORTS
-from linguapath.plans.report import ReportInputs
+from linguapath.plans.report import Report, ReportInputs
 from linguapath.plans.restatement import referrals_in_versions
+from linguapath.session import side_by_side
+from linguapath.sinks.tables import checkpointed
 from linguapath.sources.reader import Sources
 
 
@@ -49,11 +53,13 @@ def report_revisions(spark: SparkSession, source: str) -> DataFrame:
     current = Sources(spark, source)
     first_sent = first_versions(current.submissions).withColumn("is_latest", F.lit(True))
     editions = {"first_value": current.replace(submissions=first_sent), "current_value": current}
-    measures = union_all(
-        report.as_measures(report.compute(ReportInputs(src))).withColumn("edition", F.lit(edition))
-        for edition, src in editions.items()
-        for report in REPORTS
-    )
+
+    def measures_of(task: tuple[str, Report]) -> DataFrame:
+        edition, report = task
+        rows = checkpointed(report.compute(ReportInputs(editions[edition])))
+        return report.as_measures(rows).withColumn("edition", F.lit(edition))
+
+    measures = union_all(side_by_side(spark, measures_of, list(product(editions, REPORTS))))
     first, now = map(F.col, editions)
     return (
         measures.groupBy("report", "month", "label", "measure")

@@ -78,4 +78,7 @@ def _has_full_rank(patterns: DataFrame) -> bool:
     """Whether no term is constant or a combination of the others."""
     terms = [*(F.col(name).cast("double") for name in PREDICTORS), F.lit(1.0)]
     products = [F.array(*(F.zeroifnull(F.sum(a * b)) for b in terms)) for a in terms]
-    return np.linalg.matrix_rank(np.array(patterns.agg(*products).first())) == len(TERMS)
+    gram = np.array(patterns.agg(*products).first())
+    # At unit length, a term with large values cannot make the others look like zero.
+    lengths = np.sqrt(np.diag(gram))
+    return lengths.all() and np.linalg.matrix_rank(gram / np.outer(lengths, lengths)) == len(TERMS)

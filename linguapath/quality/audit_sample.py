@@ -12,7 +12,7 @@ from linguapath.sources.reader import Sources
 def stratified_audit_sample(
     spark: SparkSession, source: str, per_language: int = 25, salt: str = "audit:"
 ) -> DataFrame:
-    """Draw as many completed pathways from each rare language as from each common one.
+    """Draw up to ``per_language`` completed pathways of each language, rare or common.
 
     Pathways are drawn in the order of a salted digest of their id, so anyone can repeat the draw.
     ``weight`` scales a language's sample back up to all of its pathways.

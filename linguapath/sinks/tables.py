@@ -69,7 +69,7 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, for a lazy result that reads them twice."""
+    """Compute ``rows`` now, into the shared folder, for a lazy result that outlives the job."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if not context.getCheckpointDir():
@@ -124,7 +124,8 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 def _clear_partition(
     spark: SparkSession, path: str, schema: StructType, column: str, value: date | int
 ) -> None:
-    _no_rows(spark, schema).drop(column).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+    folder = f"{path}/{column}={value}"
+    replacing_writer(_no_rows(spark, schema).drop(column), folder).parquet(folder)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 from collections import Counter
 from datetime import date, timedelta
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,7 +146,8 @@ def test_scratch_space_is_under_the_shared_folder_and_only_it_is_removed(spark):
         with pytest.raises(ZeroDivisionError), staging(spark) as stage:
             removed = stage(spark.range(3)).inputFiles()
             raise ZeroDivisionError
-        assert all(folders.shared_folder(spark) in path for path in kept + removed)
+        shared = urlparse(folders.shared_folder(spark)).path
+        assert all(urlparse(path).path.startswith(f"{shared}/") for path in kept + removed)
         assert all(folders.exists(spark, path) for path in kept)
         assert removed and not any(folders.exists(spark, path) for path in removed)
 
