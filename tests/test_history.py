@@ -1,7 +1,9 @@
 """Incremental loads and the order of versions."""
 
 from datetime import UTC, datetime
+from unittest.mock import patch
 
+import pytest
 from pyspark.sql import functions as F
 
 from linguapath.history.contact_versions import load_contact_versions, resubmission_changes
@@ -67,6 +69,40 @@ def test_a_version_replaces_its_month_even_when_empty_and_older_ones_never_retur
     assert files_of_other < data_files(f"{target}/care_contacts")
 
 
+def interrupt_and_repeat(load):
+    """Cut a load off between storing its new rows and clearing old ones, then run it again."""
+    cut_off = patch("linguapath.sinks.tables._clear_partition", side_effect=InterruptedError)
+    with cut_off, pytest.raises(InterruptedError):
+        load()
+    load()
+
+
+def test_an_interrupted_merge_is_repaired_by_repeating_it(spark, tmp_path):
+    service = Service()
+    january, february = service.submission(JAN), service.submission(FEB)
+    for version in (january, february):
+        service.referral(version, "P")
+    src, path = Sources(spark, service.write(tmp_path / "in")), str(tmp_path / "state")
+    merge_submissions(src, only(src, january), path)
+    interrupt_and_repeat(lambda: merge_submissions(src, only(src, february), path))
+    state = read_table(spark, path, PATHWAY_STATE)
+    assert_rows(state.select("pathway_id", "first_month", "last_month"), [("P", JAN, FEB)])
+
+
+def test_an_interrupted_replacement_is_repaired_by_repeating_it(spark, tmp_path):
+    service = Service()
+    first = service.submission(JAN)
+    service.submission(JAN, replaces=first)
+    for version in (first, service.submission(FEB)):
+        service.contact(("P", 1, *version), "a", JAN)
+    src, target = Sources(spark, service.write(tmp_path / "in")), str(tmp_path / "out")
+    contacts = src.as_sent("care_contacts")
+    load_contact_versions(contacts, only(src, first), target)
+    interrupt_and_repeat(lambda: load_contact_versions(contacts, src.submissions, target))
+    stored = read_table(spark, f"{target}/care_contacts", SOURCE_SCHEMAS["care_contacts"])
+    assert_rows(stored, service.tables["care_contacts"][1:])
+
+
 def test_what_counts_as_a_change_between_versions(spark, tmp_path):
     service = Service()
     first = service.submission(JAN)
