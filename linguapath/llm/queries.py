@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linguapath.folders import scratch_folder
 from linguapath.llm.frames import read_corpus_table
+from linguapath.llm.language_id import identify_languages, train_language_model
 from linguapath.llm.line_dedup import remove_boilerplate
 from linguapath.llm.mixing import cycling_weights, plan_mixture
+from linguapath.llm.toxicity import score_toxicity, train_toxicity_model
+from linguapath.llm.warc import read_archives, resolve_revisits, write_archives
+from linguapath.sinks.tables import checkpointed
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -24,3 +29,37 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     planned = plan_mixture(documents, cycling_weights(documents, SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predict every document's language, having learnt from three quarters of them."""
+    documents = read_corpus_table(spark, source, "documents").select(
+        "doc_id", _in_fold(2, of=4).alias("held_out"), "text", "lang"
+    )
+    model = train_language_model(documents.where(~F.col("held_out")))
+    identified = identify_languages(documents, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def archived_pages(spark: SparkSession, source: str) -> DataFrame:
+    """Write all pages to WARC archives in a scratch folder and list the records as read back."""
+    with scratch_folder(spark) as folder:
+        write_archives(read_corpus_table(spark, source, "pages"), folder)
+        records = read_archives(spark, folder, payloads=False)
+        records = checkpointed(records.drop("archive", "url", "captured_at"))
+    return resolve_revisits(records).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Grade every document's toxicity, having learnt from the column ``toxic`` of ``labels``."""
+    documents = read_corpus_table(spark, source, "documents")
+    model = train_toxicity_model(documents, read_corpus_table(spark, source, "labels"))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", "severity", "grade", F.col("rejected").alias("toxic"))
+
+
+def _in_fold(remainder: int, of: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
