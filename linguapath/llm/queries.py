@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.folders import scratch_folder
-from linguapath.llm.frames import read_corpus_table
+from linguapath.llm.context_mixing import score_texts, train_context_mixer
+from linguapath.llm.frames import read_corpus_table, row_key
 from linguapath.llm.language_id import identify_languages, train_language_model
 from linguapath.llm.line_dedup import remove_boilerplate
 from linguapath.llm.mixing import cycling_weights, plan_mixture
+from linguapath.llm.piece_model import PieceModel, load_piece_model
+from linguapath.llm.pieces import decode_pieces, encode_pieces
 from linguapath.llm.toxicity import score_toxicity, train_toxicity_model
+from linguapath.llm.unigram import SCORE_COLUMNS, score_unigrams
 from linguapath.llm.warc import read_archives, resolve_revisits, write_archives
 from linguapath.sinks.tables import checkpointed
 
 SOURCE_WEIGHTS = (5, 2, 1)
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def boilerplate_free_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -60,6 +68,34 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("doc_id", "severity", "grade", F.col("rejected").alias("toxic"))
 
 
+def document_pieces(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document to SentencePiece ids, and say whether they decode to its text."""
+    model = piece_model(model_path)
+    documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    return encode_pieces(documents, model).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_pieces"),
+        decode_pieces("ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document by context mixing and by unigrams, having learnt from four fifths."""
+    documents = read_corpus_table(spark, source, "documents").select(
+        "doc_id", _in_fold(1, of=5).alias("held_out"), "text", row_key()
+    )
+    training = documents.where(~F.col("held_out"))
+    baseline = score_unigrams(documents, training)
+    scored = score_texts(documents, train_context_mixer(training)).join(baseline, "row_key")
+    return scored.select("doc_id", "held_out", *SCORE_COLUMNS, "score", "n_bytes", "bits_per_byte")
+
+
+def piece_model(path: str | None = None) -> PieceModel:
+    """The model at ``path``, by default ``PIECE_MODEL_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    return load_piece_model(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
 def _in_fold(remainder: int, of: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder; false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(remainder)
