@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from linguapath.operators.skew import join_salted
 from linguapath.sinks.tables import Stage
 
+# Under one order of the nodes, a star collapses in two passes however many leaves it has.
+PASSES_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
     """Give the ends of the undirected edges ``(one, other)`` a ``label`` shared by their component.
@@ -20,7 +23,7 @@ def connected_components(edges: DataFrame, stage: Stage) -> DataFrame:
     edges = stage(_simple_edges(edges))
     passes = []
     while not edges.isEmpty():
-        labels = stage(_least_neighbour(edges, seed=len(passes)))
+        labels = stage(_least_neighbour(edges, seed=len(passes) // PASSES_PER_ORDER))
         passes.append(labels)
         contracted = edges
         for end in ("one", "other"):
