@@ -40,12 +40,18 @@ class Words(NamedTuple):
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes of ``text``. No row is split."""
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 1)
-        start = 0
-        while start < batch.num_rows:
-            stop = max(start + 1, np.searchsorted(ends, ends[start] + size, "right") - 1)
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from slices(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), size)
+
+
+def slices(
+    batch: pa.RecordBatch, row_bytes: np.ndarray, size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into slices of at least one row whose ``row_bytes`` add up to about ``size``."""
+    ends, start = offsets_of(row_bytes + 1), 0
+    while start < batch.num_rows:
+        stop = max(start + 1, np.searchsorted(ends, ends[start] + size, "right") - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

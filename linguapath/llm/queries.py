@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from linguapath.folders import scratch_folder
 from linguapath.llm.context_mixing import score_texts, train_context_mixer
+from linguapath.llm.embedding_dedup import link_near_duplicates
 from linguapath.llm.frames import read_corpus_table, row_key
+from linguapath.llm.jaccard_join import Similarity, jaccard_components
 from linguapath.llm.language_id import identify_languages, train_language_model
 from linguapath.llm.line_dedup import remove_boilerplate
 from linguapath.llm.mixing import cycling_weights, plan_mixture
+from linguapath.llm.neighbours import fit_index, nearest_neighbours
 from linguapath.llm.piece_model import PieceModel, load_piece_model
 from linguapath.llm.pieces import decode_pieces, encode_pieces
 from linguapath.llm.toxicity import score_toxicity, train_toxicity_model
@@ -91,6 +94,27 @@ def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
     return scored.select("doc_id", "held_out", *SCORE_COLUMNS, "score", "n_bytes", "bits_per_byte")
 
 
+def similar_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents linked by a Jaccard similarity of 0.9 between their 3-word shingles."""
+    documents = read_corpus_table(spark, source, "documents")
+    grouped = jaccard_components(documents, Similarity(width=3, threshold=0.9))
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Find the five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    return nearest_neighbours(embeddings, queries, fit_index(embeddings, k=5), k=5)
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Link embeddings of one label from a cosine of 0.93 on, and keep the first of each group."""
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    linked = link_near_duplicates(embeddings, threshold=0.93, within="label")
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def piece_model(path: str | None = None) -> PieceModel:
     """The model at ``path``, by default ``PIECE_MODEL_FILE`` in the folder ``$TOKENIZER_DIR``."""
     return load_piece_model(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
