@@ -56,7 +56,7 @@ def train_toxicity_model(
     grade: str = "toxic",
     max_examples: int = 30_000,
     max_features: int = 2048,
-    penalty: float = 0.5,
+    penalty: float = 0.1,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn the ordered numeric ``grade`` of ``labels`` from the texts of the same ``doc_id``.
