@@ -28,6 +28,7 @@ WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 STEM_BYTES = (4, 5, 6, 7, 8, 10)
 PASSAGE_WORDS = 300
 MIN_TEXTS_PER_FEATURE = 2
+MAX_GRADES = 32
 _FEATURE_BITS = 44
 _SIEVE_BITS = 20
 
@@ -190,26 +191,34 @@ def fit_cumulative_logit(
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted features with the greatest score statistic against the grade."""
-    mean_grade = examples.agg(F.avg("grade")).first()[0]
+    """The sorted features with the greatest score statistic for exceeding any one grade."""
+    by_grade = examples.groupBy("grade").count().orderBy("grade").take(MAX_GRADES + 1)
+    if len(by_grade) > MAX_GRADES:
+        raise ValueError(f"labels may have {MAX_GRADES} grades; round finer ones first")
+    if len(by_grade) < 2:
+        return np.zeros(0, np.int64)
+    grades, sizes = np.array(by_grade).T
+    share_above = 1 - np.cumsum(sizes)[:-1] / sizes.sum()
+    excesses = [f"excess_{k}" for k in range(len(share_above))]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in buffers.chunks(batches):
             cells = text_features(chunk["text"])
-            excess = cells.value * (chunk["grade"].to_numpy()[cells.text] - mean_grade)
+            above = chunk["grade"].to_numpy()[:, None] > grades[:-1]
+            surprise = (above - share_above) / np.sqrt(share_above * (1 - share_above))
+            terms = [cells.value**2, *(cells.value * own[cells.text] for own in surprise.T)]
             features, position = np.unique(cells.feature, return_inverse=True)
-            sums = [np.bincount(position, term).astype(float) for term in (excess, cells.value**2)]
+            sums = [np.bincount(position, term).astype(float) for term in terms]
             columns = [features, np.bincount(position), *sums]
-            yield pa.record_batch(columns, ["feature", "texts", "excess", "energy"])
+            yield pa.record_batch(columns, ["feature", "texts", "energy", *excesses])
 
+    sums = ", ".join(f"{name} double" for name in ("energy", *excesses))
+    strength = F.greatest(F.lit(0.0), *map(F.sum, excesses)) / F.sqrt(F.sum("energy"))
     strongest = (
-        examples.mapInArrow(tally, "feature long, texts long, excess double, energy double")
+        examples.mapInArrow(tally, f"feature long, texts long, {sums}")
         .groupBy("feature")
-        .agg(
-            F.sum("texts").alias("texts"),
-            # Rounded, so that the order of summing cannot decide a tie.
-            F.round(F.sum("excess") / F.sqrt(F.sum("energy")), 8).alias("strength"),
-        )
+        # Rounded, so that the order of summing cannot decide a tie.
+        .agg(F.sum("texts").alias("texts"), F.round(strength, 8).alias("strength"))
         .where((F.col("texts") >= MIN_TEXTS_PER_FEATURE) & (F.col("strength") > 0))
         .orderBy(F.desc("strength"), "feature")
         .limit(max_features)
