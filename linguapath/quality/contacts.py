@@ -9,13 +9,9 @@ from linguapath.operators.filters import latest_submissions
 from linguapath.operators.joins import join_submission
 from linguapath.operators.populations import current_contacts
 from linguapath.operators.ranking import group_total, running_total, share_of_group
-from linguapath.operators.rows import having_values
+from linguapath.operators.rows import having_values, union_all
 from linguapath.sources.reader import Sources
 
-# How often a key at the threshold is expected to be sighted while candidates are looked for. It
-# must be sighted half as often, and the chance that it is not is below exp(-sightings / 8).
-EXPECTED_SIGHTINGS = 1_000
-
 
 def repeated_contacts(spark: SparkSession, source: str) -> DataFrame:
     """Find contact ids that occur more than once in current data, and say why.
@@ -70,23 +66,18 @@ def late_contact_lag(spark: SparkSession, source: str) -> DataFrame:
 def heavy_contact_keys(spark: SparkSession, source: str, one_in: int = 500) -> DataFrame:
     """Find pathways and patient records that hold at least one in ``one_in`` of all contact rows.
 
-    Such catch-all keys distort contact-weighted figures. Counting every key would shuffle the whole
-    table, so a large table is first probed for candidates. Only those are counted, over all rows,
-    which makes ``estimated_rows`` exact and keeps the shuffle the same size at any scale.
+    Such catch-all keys distort contact-weighted figures. Every key is counted, so
+    ``estimated_rows`` is exact. Tasks count their own rows first, which absorbs the heavy keys.
     """
     contacts = Sources(spark, source).contacts
     total = contacts.count()
-    keys = contacts.select("pathway_id", F.col("record_number").cast("string")).unpivot(
-        [], ["pathway_id", "record_number"], "key_column", "key_value"
-    )
-    keys = having_values(keys, "key_value")
-    if total > EXPECTED_SIGHTINGS * one_in:
-        sighted = keys.sample(EXPECTED_SIGHTINGS * one_in / total, seed=0)
-        # Each column is sighted about EXPECTED_SIGHTINGS * one_in times in all, which leaves room
-        # for about 2 * one_in candidates.
-        candidates = (
-            sighted.groupBy(*keys.columns).count().where(F.col("count") >= EXPECTED_SIGHTINGS / 2)
+
+    def heavy(column: str) -> DataFrame:
+        counts = having_values(contacts, column).groupBy(column).count()
+        return counts.where(F.col("count") * one_in >= total).select(
+            F.lit(column).alias("key_column"),
+            F.col(column).cast("string").alias("key_value"),
+            F.col("count").alias("estimated_rows"),
         )
-        keys = keys.join(F.broadcast(candidates), keys.columns, "left_semi")
-    counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("estimated_rows"))
-    return counts.where(F.col("estimated_rows") * one_in >= total)
+
+    return union_all(map(heavy, ("pathway_id", "record_number")))

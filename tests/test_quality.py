@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from linguapath.quality import contacts
+from linguapath.quality.contacts import heavy_contact_keys
 from linguapath.quality.languages import unknown_language_suggestions
 from linguapath.quality.quarantine import quarantine_contacts, quarantine_referrals
 from linguapath.sources.reader import scan_source
@@ -13,7 +13,6 @@ from tests.support import (
     JAN,
     MAR,
     Service,
-    assert_matches_sql,
     assert_rows,
     query,
     rows_of,
@@ -49,11 +48,13 @@ def test_a_referral_is_given_all_of_its_faults_in_order(spark, tmp_path):
     ]
 
 
-def test_probing_for_candidates_finds_the_same_heavy_keys(spark, medium_tables, monkeypatch):
-    # The table is too small to be probed unless fewer sightings are asked for.
-    monkeypatch.setattr(contacts, "EXPECTED_SIGHTINGS", 60)
-    heavy = contacts.heavy_contact_keys(spark, medium_tables)
-    assert assert_matches_sql(heavy, "heavy_contact_keys", medium_tables)
+def test_a_key_in_one_of_500_rows_is_heavy_and_one_in_fewer_is_not(spark, tmp_path):
+    planted = [("on the limit", 1)] * 20 + [("light", 2)] * 9 + [(None, None)] * 971
+    service = Service()
+    for key in planted + [(f"P{n}", 3 + n) for n in range(9000)]:
+        service.contact((*key, 1, 1), "a", JAN)
+    heavy = heavy_contact_keys(spark, service.write(tmp_path))
+    assert_rows(heavy, [("pathway_id", "on the limit", 20), ("record_number", "1", 20)])
 
 
 def edit_distance(one, other):
