@@ -11,32 +11,36 @@ from collections import defaultdict
 
 import pandas as pd
 
+NO_PATH = (float("inf"), ())
+
 
 def hide_cycles(cells: pd.DataFrame) -> pd.DataFrame:
     """Set ``suppressed`` along the cheapest such cycle through each cell that already has it.
 
-    ``cells`` has the arcs' ``tail``, ``head`` and count, ``referred``. Hiding a cell costs its
-    count, so small cells go before totals.
+    ``cells`` has the arcs' ``tail``, ``head`` and count, ``referred``, and says whether a reader
+    would believe that count to be one more (``can_rise``) or one less (``can_fall``). Hiding a cell
+    costs its count, so small cells go before totals. Raises if a cell lies on no such cycle.
     """
     cells = cells.sort_values(["referred", "tail", "head"], ignore_index=True)
-    arcs = list(zip(cells["tail"], cells["head"]))
     costs = cells["referred"].where(~cells["suppressed"], 0).tolist()
+    directions = [
+        [(arc.tail, arc.head)] * arc.can_rise + [(arc.head, arc.tail)] * arc.can_fall
+        for arc in cells.itertuples()
+    ]
     moves = defaultdict(list)
-    for cell, ((tail, head), count) in enumerate(zip(arcs, cells["referred"])):
-        moves[tail].append((head, cell))
-        # Empty cells are not listed, so a reader knows that a count of 1 cannot be any less.
-        if count > 1:
-            moves[head].append((tail, cell))
+    for cell, own in enumerate(directions):
+        for start, end in own:
+            moves[start].append((end, cell))
 
     protected = set()
     for cell in cells.index[cells["suppressed"]]:
         if cell in protected:
             continue
-        tail, head = arcs[cell]
-        ways = [_cheapest_path(moves, costs, head, tail, cell)]
-        if cells.at[cell, "referred"] > 1:
-            ways.append(_cheapest_path(moves, costs, tail, head, cell))
-        for member in (cell, *min(ways)[1]):
+        ways = (_cheapest_path(moves, costs, end, start, cell) for start, end in directions[cell])
+        _, way_back = min(ways, default=NO_PATH)
+        if not way_back:
+            raise ValueError(f"the cell {cells.at[cell, 'head']} cannot be protected")
+        for member in (cell, *way_back):
             protected.add(member)
             costs[member] = 0
     return cells.assign(suppressed=cells.index.isin(protected))
@@ -55,4 +59,4 @@ def _cheapest_path(moves, costs, start, goal, closing_cell):
         for onward, cell in moves[node]:
             if cell != closing_cell and onward not in settled:
                 heapq.heappush(frontier, (cost + costs[cell], length + 1, onward, (*path, cell)))
-    return float("inf"), ()
+    return NO_PATH

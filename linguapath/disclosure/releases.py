@@ -55,10 +55,10 @@ def quarterly_activity(src: Sources) -> DataFrame:
     )
 
 
-def publishable(count: str) -> Column:
+def publishable(count: Column) -> Column:
     """Null for a small count, zero included; otherwise the nearest multiple of five."""
-    rounded = F.round(F.col(count) / ROUNDING_BASE).cast("bigint") * ROUNDING_BASE
-    return F.when(F.col(count) >= SMALLEST_PUBLISHED_COUNT, rounded)
+    rounded = F.round(count / ROUNDING_BASE).cast("bigint") * ROUNDING_BASE
+    return F.when(count >= SMALLEST_PUBLISHED_COUNT, rounded)
 
 
 def suppressed_activity_release(
@@ -70,7 +70,7 @@ def suppressed_activity_release(
     """
     path = table_path(spark, target, "activity_release")
     release = quarterly_activity(Sources(spark, source)).withColumns(
-        {count: publishable(count) for count in ("referred", "accessed")}
+        {count: publishable(F.col(count)) for count in ("referred", "accessed")}
     )
     replacing_writer(release, path).options(**CSV_OPTIONS).partitionBy("quarter").csv(path)
     stored = spark.read.schema(RELEASE_SCHEMA).options(**CSV_OPTIONS).csv(path)
@@ -83,8 +83,9 @@ def secondary_suppression(spark: SparkSession, source: str) -> DataFrame:
 
     Rows cover each provider, each region and the nation, for each language and for ``All``, and
     the totals add up. Counts below five are ``suppressed``, and so are as many others as it takes
-    to keep them from being worked out from the totals. The two kinds look alike, as telling them
-    apart would give more away. A combination with no referrals has no row.
+    to keep them from being worked out from the totals, even by a reader who also has the rounded
+    ``suppressed_activity_release``. The two kinds look alike. A combination with no referrals has
+    no row.
     """
     src = Sources(spark, source)
     counts = quarterly_activity(src).where(F.col("referred") > 0)
@@ -131,13 +132,23 @@ def protect_tables(cells: DataFrame) -> DataFrame:
     depth = F.array_position(F.lit([codes.NATIONAL, "Region", "Provider"]), F.col("level"))
     upper, lower = chain[depth - 1], chain[depth]
     is_total = F.col("language_code") == TOTAL
+    count = F.col("referred")
+
+    def believable(other: Column) -> Column:
+        """Empty cells have no row, and the rounded release shows each provider's languages."""
+        in_rounded_release = (F.col("level") == "Provider") & ~is_total
+        looks_alike = publishable(other).eqNullSafe(publishable(count))
+        return (other > 0) & (~in_rounded_release | looks_alike)
+
     arcs = cells.withColumns(
         {
-            "suppressed": F.col("referred") < SMALLEST_PUBLISHED_COUNT,
+            "suppressed": count < SMALLEST_PUBLISHED_COUNT,
+            "can_rise": believable(count + 1),
+            "can_fall": believable(count - 1),
             "tail": F.when(is_total, lower).otherwise(upper),
             "head": F.when(is_total, upper).otherwise(lower),
         }
     )
     protected = arcs.groupBy("quarter").applyInPandas(cycles.hide_cycles, arcs.schema)
     published = F.when(~F.col("suppressed"), F.col("referred"))
-    return protected.withColumn("referred", published).drop("tail", "head")
+    return protected.withColumn("referred", published).select(*cells.columns, "suppressed")

@@ -46,6 +46,35 @@ def derivable(parts, published):
     return {cell for cell, rest in zip(sums, left_over) if np.abs(rest).max() < 1e-8}
 
 
+def pinned_by_bounds(counts, parts, published):
+    """The cells that come out exactly for a reader who also has the rounded release."""
+    bounds = {}
+    for cell, count in counts.items():
+        rounded = (count + 2) // 5 * 5
+        bounds[cell] = [count, count] if cell in published else [1, 10**9]
+        if cell not in published and cell[0] == "Provider" and cell[2] != "All":
+            bounds[cell] = [1, 4] if count < 5 else [max(5, rounded - 2), rounded + 2]
+
+    sums = []
+    for total, members in parts.items():
+        within = defaultdict(list)
+        for cell in parts:
+            if cell != total and set(parts[cell]).issubset(members):
+                within[cell[0], cell[2] == "All"].append(cell)
+        whole = (cells for cells in within.values() if sum(map(counts.get, cells)) == counts[total])
+        sums += [(bounds[total], [bounds[cell] for cell in cells]) for cells in whole]
+
+    before = None
+    while before != (before := repr(bounds)):
+        for total, terms in sums:
+            low, high = map(sum, zip(*terms))
+            total[:] = max(total[0], low), min(total[1], high)
+            for term in terms:
+                least, most = term
+                term[:] = max(least, total[0] - high + most), min(most, total[1] - low + least)
+    return {cell for cell, (low, high) in bounds.items() if low == high}
+
+
 def assert_protected(spark, source):
     """Check a release against the true counts, and return the cells that it hides."""
     release, hidden = secondary_suppression(spark, source).collect(), []
@@ -57,6 +86,7 @@ def assert_protected(spark, source):
         published = {cell for cell, count in shown.items() if count is not None}
         assert all(shown[cell] == counts[cell] for cell in published)
         assert all(counts[cell] >= 5 for cell in derivable(parts, published))
+        assert all(counts[cell] >= 5 for cell in pinned_by_bounds(counts, parts, published))
         hidden += [(cell, counts[cell]) for cell in shown.keys() - published]
     return hidden
 
