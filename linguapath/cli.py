@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     refresh = commands.add_parser("refresh", parents=[common], help="update the five reports")
-    refresh.add_argument("--target", required=True, help="folder of the report tables")
+    refresh.add_argument("--target", required=True, help="report folder, or catalog:DATABASE")
     refresh.add_argument("--offset", type=int, default=0, help="months from the newest period")
     refresh.add_argument("--lookback", type=_lookback, default=1, help="earlier months, or 'all'")
     refresh.set_defaults(action=_refresh)

@@ -19,6 +19,7 @@ from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_dimension
 from linguapath.operators.versions import arrival_batches, newest_versions, with_neighbours
 from linguapath.sinks.tables import clustered, read_table, replace_partitions
+from linguapath.sources.cleaning import normalize_codes
 from linguapath.sources.reader import Sources, scan_source
 from linguapath.sources.schemas import BIGINT, SOURCE_SCHEMAS, TIMESTAMP, schema_of
 
@@ -93,7 +94,8 @@ def resubmission_changes(spark: SparkSession, source: str) -> DataFrame:
         F.col("audit_id").alias("new_audit_id"),
         F.explode(F.array("previous_audit_id", "audit_id")).alias("audit_id"),
     )
-    tagged = join_dimension(having_values(src.contacts, CONTACT_ID), sides, SUBMISSION_KEY)
+    contacts = normalize_codes(src.as_sent("care_contacts"), all_lower=True)
+    tagged = join_dimension(having_values(contacts, CONTACT_ID), sides, SUBMISSION_KEY)
     contact = ("new_audit_id", CONTACT_ID, "previous_audit_id")
     is_new = F.col("audit_id") == F.col("new_audit_id")
     change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed")

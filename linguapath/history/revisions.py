@@ -16,7 +16,7 @@ from linguapath.plans.refresh import REPORTS
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.plans.restatement import referrals_in_versions
 from linguapath.session import side_by_side
-from linguapath.sinks.tables import checkpointed
+from linguapath.sinks.tables import checkpointed, staging
 from linguapath.sources.reader import Sources
 
 
@@ -56,10 +56,13 @@ def report_revisions(spark: SparkSession, source: str) -> DataFrame:
 
     def measures_of(task: tuple[str, Report]) -> DataFrame:
         edition, report = task
-        rows = checkpointed(report.compute(ReportInputs(editions[edition])))
+        rows = stage(report.compute(inputs[edition]))
         return report.as_measures(rows).withColumn("edition", F.lit(edition))
 
-    measures = union_all(side_by_side(spark, measures_of, list(product(editions, REPORTS))))
+    with staging(spark) as stage:
+        inputs = {edition: ReportInputs(src).shared(stage) for edition, src in editions.items()}
+        tasks = list(product(editions, REPORTS))
+        measures = checkpointed(union_all(side_by_side(spark, measures_of, tasks)))
     first, now = map(F.col, editions)
     return (
         measures.groupBy("report", "month", "label", "measure")

@@ -31,13 +31,15 @@ def join_patient(
     return join_salted(rows, patients, ["record_number"], how, probe)
 
 
-def join_contacts(referrals: DataFrame, contacts: DataFrame, how: str = "left") -> DataFrame:
+def join_contacts(
+    referrals: DataFrame, contacts: DataFrame, how: str = "left", *also_on: str
+) -> DataFrame:
     """Pair referral rows with the contacts of their pathway in the same submission version.
 
     Both tables repeat this key, so joining them as they are would multiply a catch-all pathway's
-    rows. Reduce each side first, to counts or to the few rows that are needed.
+    rows. Reduce each side first, to a bounded number of rows for each key and ``also_on``.
     """
-    return referrals.join(contacts, list(REFERRAL_KEY), how)
+    return referrals.join(contacts, [*REFERRAL_KEY, *also_on], how)
 
 
 def lookup_language(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -21,6 +22,31 @@ class ReportingWindow:
     first_start: date | None
     last_start: date | None
 
+    def __str__(self) -> str:
+        return f"{self.first_start}_{self.last_start}"
+
+    @classmethod
+    def parse(cls, text: str) -> ReportingWindow:
+        """The window that prints as ``text``."""
+        return cls(*map(date.fromisoformat, text.split("_")))
+
+    @classmethod
+    def whole_month(cls, month: date) -> ReportingWindow:
+        """All days of the month that begins on this one."""
+        return cls(month, month.replace(day=calendar.monthrange(month.year, month.month)[1]))
+
+    def widened(self, others: Iterable[ReportingWindow]) -> ReportingWindow:
+        """This window extended to the days that ``others`` cover in its first and last month."""
+        if not self.months:
+            return self
+        first, last = self.first_start, self.last_start
+        earliest, latest = self.months[0], self.whole_month(self.months[-1]).last_start
+        for other in others:
+            if other.months and other.first_start <= latest and other.last_start >= earliest:
+                first = min(first, max(other.first_start, earliest))
+                last = max(last, min(other.last_start, latest))
+        return ReportingWindow(first, last)
+
     @property
     def months(self) -> list[date]:
         """The calendar months that the window touches."""

@@ -8,7 +8,10 @@ shuffle partitions Spark keeps only average block sizes, and a hot key can go un
 from __future__ import annotations
 
 from collections.abc import Sequence
+from threading import Lock
+from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ MAX_DIMENSION_BYTES = 16 * 1024 * 1024
 
 _SLICE = "_slice"
 _SLICES = "_slices"
+_PROBES: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -62,7 +66,8 @@ def join_salted(
     slice depends only on the partition it comes from, so a retried task deals it the same way.
 
     Hot keys are looked for in ``probe``, by default ``facts``, when this function is called. Pass
-    the table that ``facts`` come from if they are costly to compute.
+    the table that ``facts`` come from if they are costly to compute; each key of one DataFrame is
+    probed only once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copies of unmatched lookup rows")
@@ -73,10 +78,11 @@ def join_salted(
         return facts.join(lookup, on, how)
 
     probe = facts if probe is None else probe
-    if how in ("inner", "left_semi"):
-        facts, probe = having_values(facts, *on), having_values(probe, *on)
+    keeps_keyless = how in ("left", "left_anti")
+    if not keeps_keyless:
+        facts = having_values(facts, *on)
     # The short list of hot keys is fixed here, because both sides must see the very same one.
-    found = hot_keys(probe, on).toArrow()
+    found = _probed(probe, on) if keeps_keyless else _probed(probe, on).drop_null()
     if found.num_rows == 0:
         return facts.join(lookup, on, how)
     hot = F.broadcast(facts.sparkSession.createDataFrame(found))
@@ -93,6 +99,14 @@ def join_salted(
     return dealt.drop(_SLICES).join(copied.drop(_SLICES), [*on, _SLICE], how).drop(_SLICE)
 
 
+def _probed(rows: DataFrame, on: Sequence[str]) -> pa.Table:
+    known = _PROBES.setdefault(rows, {}).setdefault(tuple(on), {"lock": Lock()})
+    with known["lock"]:
+        if "keys" not in known:
+            known["keys"] = hot_keys(rows, on).toArrow()
+    return known["keys"]
+
+
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """The heaviest keys, at most ``MAX_SALTED_KEYS``, each with the number of slices it needs.
 
@@ -117,12 +131,10 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
 
 
 def within_key_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Cut a large table to the range of ``key`` in ``wanted``, ahead of a join on that key.
+    """Cut a table to the range of ``key`` in ``wanted``, ahead of a join on that key.
 
     Ids grow with each load, so the bounds let the scan skip the files of other loads. Only rows
     that could not match are left out.
     """
-    if is_small(table):
-        return table
     low, high = wanted.agg(F.min(key), F.max(key)).first()
     return table.where(F.col(key).between(F.lit(low), F.lit(high)))

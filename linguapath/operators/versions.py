@@ -39,6 +39,12 @@ def newest_versions(submissions: DataFrame) -> DataFrame:
     return newest.select(*submissions.columns)
 
 
+def last_flag_changes(changes: DataFrame) -> DataFrame:
+    """Each version's latest setting of ``is_latest``. ``change_id`` orders those of one instant."""
+    last = F.max(F.struct("changed_at", "change_id", "is_latest"))
+    return changes.groupBy("audit_id").agg(last.alias("last")).select("audit_id", "last.*")
+
+
 def arrival_batches(submissions: DataFrame) -> list[DataFrame]:
     """The submissions split by the calendar quarter (UTC) in which they arrived, oldest first."""
     quarter = quarter_start(utc_date("submitted_at"))

@@ -21,12 +21,7 @@ from linguapath.functions.rates import round_days, wait_gap
 from linguapath.operators.filters import attended_treatment_contacts
 from linguapath.operators.joins import join_contacts, lookup_language
 from linguapath.operators.periods import rolling_months
-from linguapath.operators.populations import (
-    of_pathways,
-    pathway_rows,
-    referral_contacts,
-    with_patient,
-)
+from linguapath.operators.populations import of_pathways, referral_contacts
 from linguapath.operators.ranking import first_rows
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.plans.report import Report, ReportInputs
@@ -36,19 +31,16 @@ from linguapath.sources.schemas import DATE, DOUBLE, STRING, schema_of
 # What makes a pathway's contacts distinct, in the order that numbers them. Nulls come first.
 CONTACT_ORDER = (CONTACT_DATE, PERIOD_START, CONTACT_ID, RECEIVED_ON, PERIOD_END, "preferred_lang")
 
-# A longer window holds so many of all pathways that picking them out costs more than it saves.
-SHORT_WINDOW_MONTHS = 6
-
 
-def opening_contacts(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
-    """The first two treatments of ``pathways`` or of all, with ``contact_number`` and ``wait``.
+def opening_contacts(inputs: ReportInputs) -> DataFrame:
+    """The first two treatments of the inputs' pathways, with ``contact_number`` and ``wait``.
 
     Contacts are numbered over all history and separately in each cohort, so a pathway that changes
     cohort has a first contact in both. A contact that was sent in two periods, or whose referral
     rows disagree, is more than one row and can be both the first and the second.
     """
-    rows = with_patient(of_pathways(pathway_rows(src), src, pathways), src)
-    coded = having_values(rows, PREFERRED_CODE)
+    src, pathways = inputs.src, inputs.pathways
+    coded = having_values(inputs.histories(), PREFERRED_CODE)
     referrals = distinct_rows(
         lookup_language(coded, src.languages, PREFERRED_CODE, "preferred_lang"),
         *REFERRAL_KEY,
@@ -122,12 +114,9 @@ def align_wait_series(means: DataFrame) -> DataFrame:
 def avg_waits(inputs: ReportInputs) -> DataFrame:
     """The mean waits of the contacts that took place in the window.
 
-    Numbering spans all history, so it is done only for the pathways treated in a short window.
+    Numbering spans all history, so it is done only for the pathways sent in a short window.
     """
-    src, window, treated = inputs.src, inputs.window, None
-    if window is not None and len(window.months) <= SHORT_WINDOW_MONTHS:
-        treated = attended_treatment_contacts(referral_contacts(src, window))
-    return align_wait_series(mean_wait(rolling_months(opening_contacts(src, treated), window)))
+    return align_wait_series(mean_wait(rolling_months(opening_contacts(inputs), inputs.window)))
 
 
 AVG_WAITS = Report(
@@ -163,7 +152,7 @@ def report_avg_waits(
 def first_and_second_waits(spark: SparkSession, source: str) -> DataFrame:
     """List each pathway's first two treatment contacts: the rows behind the published means."""
     return (
-        opening_contacts(Sources(spark, source))
+        opening_contacts(ReportInputs(Sources(spark, source)))
         .groupBy("pathway_id", "cohort")
         .agg(
             F.max(first_contact(CONTACT_ID)).alias("first_contact_id"),

@@ -9,19 +9,23 @@ from linguapath import codes
 from linguapath.columns import CONTACT_DATE, CONTACT_ID, DISCHARGED_ON
 from linguapath.functions.classifiers import decode_end_code, end_code_group, language_match_label
 from linguapath.functions.dates import in_period
-from linguapath.operators.filters import completed_in_period, reportable_codes
-from linguapath.operators.joins import lookup_language_pair
+from linguapath.operators.filters import (
+    completed_in_period,
+    latest_submissions,
+    reportable_codes,
+    usable_pathways,
+)
+from linguapath.operators.joins import join_submission, lookup_language_pair
 from linguapath.operators.populations import (
     of_pathways,
-    pathway_rows,
     treatment_contacts,
-    usable_referrals,
     with_cohort,
     with_patient,
 )
 from linguapath.operators.ranking import share_of_group
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.plans.report import Report, ReportInputs
+from linguapath.sources.cleaning import normalize_codes
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
 
@@ -73,7 +77,7 @@ def majority_language(votes: DataFrame) -> DataFrame:
 
 def reported_discharges(inputs: ReportInputs) -> DataFrame:
     """The window's completed courses, once per month and published discharge reason."""
-    completed = completed_in_period(usable_referrals(inputs.in_window))
+    completed = completed_in_period(inputs.usable)
     reported = reportable_codes(completed, "end_code", codes.REPORTED_END_CODES)
     return distinct_rows(having_values(reported, "pathway_id"), "month", "pathway_id", "end_code")
 
@@ -146,10 +150,13 @@ def discharge_reason_mix(spark: SparkSession, source: str) -> DataFrame:
     that was sent. A missing code is shown as an empty one.
     """
     src = Sources(spark, source)
-    discharges = with_cohort(pathway_rows(src).where(in_period(DISCHARGED_ON)), src)
-    end_code = F.coalesce(F.lower("end_code"), F.lit("")).alias("end_code")
+    referrals = usable_pathways(normalize_codes(src.as_sent("referrals"), all_lower=True))
+    current = join_submission(referrals, latest_submissions(src.submissions))
+    discharged = having_values(current, "pathway_id").where(in_period(DISCHARGED_ON))
+    end_code = F.coalesce("end_code", F.lit("")).alias("end_code")
     return (
-        discharges.groupBy("month", "cohort", end_code)
+        with_cohort(discharged, src)
+        .groupBy("month", "cohort", end_code)
         .agg(F.count_distinct("pathway_id").alias("pathways"))
         .select(
             "month",

@@ -1,7 +1,6 @@
 """The figures and rows behind the published reports, for explaining a number that is queried."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linguapath.functions.classifiers import decode_end_code
 from linguapath.operators.filters import known_languages
@@ -9,7 +8,7 @@ from linguapath.operators.flags import OUTCOME_FLAGS
 from linguapath.operators.rows import having_values
 from linguapath.plans.avg_waits import mean_wait, opening_contacts
 from linguapath.plans.discharge_codes import join_majority, reported_discharges
-from linguapath.plans.outcomes import courses_by_contact
+from linguapath.plans.outcomes import courses_by_contact, weighted_sums
 from linguapath.plans.report import ReportInputs
 from linguapath.plans.top_languages import activity_by_language, marked_referrals, rank_languages
 from linguapath.sources.reader import Sources
@@ -27,7 +26,7 @@ def mean_waits_by_cohort(spark: SparkSession, source: str) -> DataFrame:
     These are the means before the waits report subtracts one from the other, and they include the
     months that it drops for lack of an English first contact.
     """
-    return mean_wait(opening_contacts(Sources(spark, source)))
+    return mean_wait(opening_contacts(ReportInputs(Sources(spark, source))))
 
 
 def reported_discharge_list(spark: SparkSession, source: str) -> DataFrame:
@@ -44,8 +43,5 @@ def outcome_contributions(spark: SparkSession, source: str) -> DataFrame:
     A large ``finished`` marks a single pathway that sways the published rates of its class.
     """
     courses = courses_by_contact(ReportInputs(Sources(spark, source)))
-    return (
-        having_values(courses, "pathway_id")
-        .groupBy("month", "language_treated", "pathway_id")
-        .agg(*(F.sum(F.col(flag) * F.col("weight")).alias(flag) for flag in OUTCOME_FLAGS))
-    )
+    marks = {flag: flag for flag in OUTCOME_FLAGS}
+    return weighted_sums(having_values(courses, "pathway_id"), "pathway_id", **marks)

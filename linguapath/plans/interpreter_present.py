@@ -23,7 +23,7 @@ from linguapath.operators.filters import (
     language_mismatch,
     reportable_codes,
 )
-from linguapath.operators.joins import join_contacts, lookup_language
+from linguapath.operators.joins import lookup_language
 from linguapath.operators.populations import referral_contacts
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_salted
@@ -57,7 +57,7 @@ def preferred_languages(inputs: ReportInputs) -> DataFrame:
     )
 
 
-def contacts_by_interpreter(held: DataFrame, preferred: DataFrame) -> DataFrame:
+def contacts_by_interpreter(held: DataFrame, preferred: DataFrame, src: Sources) -> DataFrame:
     """Count the mismatched contacts that have an id, by month and by who interpreted.
 
     A contact counts once for each preferred name that it mismatches, and a catch-all pathway can
@@ -66,13 +66,16 @@ def contacts_by_interpreter(held: DataFrame, preferred: DataFrame) -> DataFrame:
     """
     sent_as = F.sort_array(F.collect_set(F.struct("audit_id", TREATMENT_CODE)))
     kind = ("month", "pathway_id", INTERPRETER_CODE)
+    # Rows without an id count for nothing, so they need not be gathered into one contact.
+    apart = F.when(F.isnull(CONTACT_ID), F.col(TREATMENT_CODE))
     alike = (
-        held.groupBy(*kind, CONTACT_ID, CONTACT_DATE, "treatment_lang")
+        held.groupBy(*kind, CONTACT_ID, CONTACT_DATE, "treatment_lang", apart)
         .agg(sent_as.alias("sent_as"))
         .groupBy(*kind, "sent_as")
         .agg(F.count(CONTACT_ID).alias("contacts"))
     )
-    paired = join_contacts(preferred, alike.select("*", F.inline("sent_as")), "inner")
+    sent = alike.select("*", F.inline("sent_as"))
+    paired = join_salted(sent, preferred, REFERRAL_KEY, probe=src.contacts)
     return (
         distinct_rows(language_mismatch(paired), *alike.columns, "preferred_lang")
         .groupBy("month", decode_interpreter(INTERPRETER_CODE).alias("variable"))
@@ -85,7 +88,7 @@ def interpreter_present(inputs: ReportInputs) -> DataFrame:
     known = reportable_codes(
         held_treatments(inputs), INTERPRETER_CODE, codes.REPORTED_INTERPRETER_CODES
     )
-    return contacts_by_interpreter(known, preferred_languages(inputs))
+    return contacts_by_interpreter(known, preferred_languages(inputs), inputs.src)
 
 
 INTERPRETER_PRESENT = Report(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath import codes
@@ -18,7 +18,7 @@ from linguapath.functions.rates import improvement_rate, recovery_rate, reliable
 from linguapath.operators.filters import completed_in_period
 from linguapath.operators.flags import OUTCOME_FLAGS, outcome_flags
 from linguapath.operators.joins import join_contacts
-from linguapath.operators.populations import referral_contacts, usable_referrals, with_patient
+from linguapath.operators.populations import referral_contacts
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_salted
 from linguapath.plans.report import Report, ReportInputs
@@ -28,10 +28,8 @@ from linguapath.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 
 def non_english_courses(inputs: ReportInputs) -> DataFrame:
     """Completed courses of the ``NotEng`` cohort, each outcome mark summed over repeated rows."""
-    src = inputs.in_window
     return (
-        outcome_flags(with_patient(completed_in_period(usable_referrals(src)), src))
-        .where(language_cohort(PREFERRED_CODE) == codes.NOT_ENG)
+        _non_english_rows(inputs)
         .groupBy("month", *REFERRAL_KEY, PREFERRED_CODE)
         .agg(*(F.sum(flag).alias(flag) for flag in OUTCOME_FLAGS))
     )
@@ -41,16 +39,50 @@ def courses_by_contact(inputs: ReportInputs) -> DataFrame:
     """Each course with a ``language_treated`` class and the ``weight`` that it has there.
 
     A course weighs 1 for every contact in its discharge submission, attended or not, and 1 as
-    ``Other`` if it has none. Contacts are counted before the join, so rows never multiply.
+    ``Other`` if it has none. Only sums of the weights have a meaning: every contact with a language
+    first counts as held outside the preferred one, and is moved to its true class where the codes
+    are equal. Codes are thus never paired with each other, however many a catch-all pathway has.
     """
+    any_code = F.array().cast("array<string>")
+    outside = F.lit(codes.TREATED_IN_OTHER_LANGUAGE)
+    held_in = F.col(TREATMENT_CODE)
+
+    def term(match: Column, label: Column, weight: int) -> Column:
+        named = {"match": match, "language_treated": label, "weight": F.lit(weight)}
+        return F.struct(*(value.alias(name) for name, value in named.items()))
+
+    presumed = term(any_code, F.when(held_in.isNotNull(), outside), 1)
+    matched = term(F.array(held_in), language_treated(held_in, held_in, INTERPRETER_CODE), 1)
+    moved = F.array(presumed, term(F.array(held_in), outside, -1), matched)
+    terms = F.when(held_in != codes.ENGLISH, moved).otherwise(F.array(presumed))
     contacts = (
         referral_contacts(inputs.src, inputs.window)
-        .groupBy(*REFERRAL_KEY, TREATMENT_CODE, INTERPRETER_CODE)
-        .agg(F.count("*").alias("weight"))
+        .select(*REFERRAL_KEY, F.inline(terms))
+        .groupBy(*REFERRAL_KEY, "match", "language_treated")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    courses = (
+        _non_english_rows(inputs)
+        .withColumn("match", F.explode(F.array(any_code, F.array(PREFERRED_CODE))))
+        .groupBy("month", *REFERRAL_KEY, "match")
+        .agg(F.count("*").alias("courses"), *(F.sum(flag).alias(flag) for flag in OUTCOME_FLAGS))
+    )
+    return (
+        join_contacts(courses, contacts, "left", "match")
+        .where(F.isnotnull("weight") | (F.col("match") == any_code))
+        .fillna({"weight": 1, "language_treated": codes.TREATED_OTHERWISE})
+    )
+
+
+def weighted_sums(weighted: DataFrame, *group: str, **marks: str) -> DataFrame:
+    """Sum each of ``marks`` in ``courses_by_contact`` as its keyword, by class and ``group``."""
+    sums = {**marks, "courses": "courses"}
+    return (
+        weighted.groupBy("month", "language_treated", *group)
+        .agg(*(F.sum(F.col(mark) * F.col("weight")).alias(name) for name, mark in sums.items()))
+        .where(F.col("courses") > 0)
+        .drop("courses")
     )
-    treated = language_treated(PREFERRED_CODE, TREATMENT_CODE, INTERPRETER_CODE)
-    paired = join_contacts(non_english_courses(inputs), contacts, "left")
-    return paired.fillna(1, "weight").withColumn("language_treated", treated)
 
 
 def outcome_counts(weighted: DataFrame) -> DataFrame:
@@ -62,9 +94,7 @@ def outcome_counts(weighted: DataFrame) -> DataFrame:
         "count_reliable_recovery": "reliably_recovered",
         "count_not_caseness": "not_caseness",
     }
-    return weighted.groupBy("month", "language_treated").agg(
-        *(F.sum(F.col(flag) * F.col("weight")).alias(count) for count, flag in counts.items())
-    )
+    return weighted_sums(weighted, **counts)
 
 
 def outcomes(inputs: ReportInputs) -> DataFrame:
@@ -137,6 +167,11 @@ def outcomes_per_pathway(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _non_english_rows(inputs: ReportInputs) -> DataFrame:
+    completed = outcome_flags(completed_in_period(inputs.referrals()))
+    return completed.where(language_cohort(PREFERRED_CODE) == codes.NOT_ENG)
+
+
 def _classed_contacts(courses: DataFrame, src: Sources) -> DataFrame:
     """The courses' contacts, in every class that one of the course's preferred codes gives them.
 

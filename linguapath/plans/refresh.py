@@ -1,8 +1,8 @@
 """The monthly run, which restates the newest months of all five report tables.
 
-A run replaces exactly its window's months, so running it twice changes nothing. Each table is
-published on its own. A run that stops part-way leaves every table readable, and the next run on
-the same submissions and window takes up the reports that are still owed.
+A run replaces exactly its window's months, so running it twice changes nothing. The reports are
+computed side by side but published in order. A run that stops part-way leaves every table readable
+and the later ones untouched, and the next run on the same files and window takes those up.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from linguapath.columns import PERIOD_START
 from linguapath.folders import create_marker, entries, output_folder
 from linguapath.functions.dates import month_start, months_from_to
 from linguapath.operators.filters import latest_submissions
-from linguapath.operators.periods import reporting_anchor, reporting_window
+from linguapath.operators.periods import ReportingWindow, reporting_anchor, reporting_window
 from linguapath.operators.rows import union_all
 from linguapath.operators.versions import with_row_counts
 from linguapath.plans.avg_waits import AVG_WAITS
@@ -25,9 +25,11 @@ from linguapath.plans.interpreter_present import INTERPRETER_PRESENT
 from linguapath.plans.outcomes import OUTCOMES
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.plans.top_languages import TOP_LANGUAGES
-from linguapath.session import side_by_side
-from linguapath.sinks.tables import materialize_table
+from linguapath.session import started
+from linguapath.sinks.monthly import target_folder
+from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
+from linguapath.sources.schemas import REPORT_SOURCES
 
 REPORTS = (TOP_LANGUAGES, AVG_WAITS, INTERPRETER_PRESENT, DISCHARGE_CODES, OUTCOMES)
 
@@ -35,17 +37,16 @@ REPORTS = (TOP_LANGUAGES, AVG_WAITS, INTERPRETER_PRESENT, DISCHARGE_CODES, OUTCO
 class RunRecord:
     """Which reports a run has stored, kept as empty files under ``target/_runs``.
 
-    The newest run is taken up again if it is unfinished and neither its window nor the submissions
-    have changed. Otherwise a new run starts, so reports from different data are never mixed.
+    The newest run is taken up again if it is unfinished and neither its window nor any source file
+    has changed. Otherwise a new run starts, so reports from different data are never mixed.
     """
 
     FINISHED = "finished"
 
-    def __init__(self, inputs: ReportInputs, target: str):
-        self._spark = inputs.src.spark
-        window, runs_folder = inputs.window, f"{target}/_runs"
-        checksum = inputs.src.submissions.agg(F.hex(F.bit_xor(F.xxhash64("*")))).first()[0]
-        scope = f"{window.first_start}_{window.last_start}_{checksum}"
+    def __init__(self, src: Sources, window: ReportingWindow, target: str):
+        self._spark = src.spark
+        runs_folder = f"{target_folder(src.spark, target)}/_runs"
+        scope = f"{window}_{src.fingerprint(REPORT_SOURCES)}"
         runs = entries(self._spark, runs_folder)
         newest = max((int(run.partition("_")[0]) for run in runs), default=0)
 
@@ -71,23 +72,30 @@ def refresh_reports(
     reports: Sequence[Report] = REPORTS,
     stop_after: int | None = None,
 ) -> list[str]:
-    """Restate the window's months in the report tables under ``target``.
+    """Restate the window's months in the report tables of a folder or of ``catalog:DATABASE``.
 
     The window ends ``offset`` months from the newest period and begins ``lookback`` months before
     that, or at the earliest period for ``None``. ``stop_after`` ends the run once the first so
     many reports are stored, to spread it over several sittings. Returns the names of those stored.
     """
     src, target = Sources(spark, source), output_folder(spark, target)
-    inputs = ReportInputs(src, reporting_window(src.submissions, offset, lookback))
-    run = RunRecord(inputs, target)
+    window = reporting_window(src.submissions, offset, lookback)
+    tables = {report.name: report.table(spark, target) for report in reports}
+    windows = {name: table.widen(window) for name, table in tables.items()}
+    run = RunRecord(src, window, target)
     owed = [report for report in reports if report.name not in run.done]
     due = owed[:stop_after]
 
-    def store(report: Report) -> None:
-        report.store(inputs, target)
-        run.mark(report.name)
+    with staging(spark) as stage:
+        inputs = ReportInputs(src, window.widened(windows.values())).shared(stage)
 
-    side_by_side(spark, store, due)
+        def compute(report: Report) -> DataFrame:
+            return stage(report.compute(inputs.narrowed(windows[report.name])))
+
+        with started(spark, compute, due) as computing:
+            for report, rows in zip(due, computing):
+                tables[report.name].replace(rows.result(), windows[report.name])
+                run.mark(report.name)
     if due == owed:
         run.mark(RunRecord.FINISHED)
     return [report.name for report in due]

@@ -4,36 +4,106 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from linguapath import codes
+from linguapath import codes, columns
 from linguapath.folders import output_folder
-from linguapath.operators.filters import latest_submissions
+from linguapath.operators.filters import latest_submissions, usable_pathways
 from linguapath.operators.periods import ReportingWindow, reporting_window, rolling_months
-from linguapath.operators.populations import only_versions, usable_referrals, with_patient
-from linguapath.sinks.tables import read_table, refresh_months
+from linguapath.operators.populations import (
+    of_pathways,
+    only_versions,
+    pathway_rows,
+    rows_of_versions,
+    usable_referrals,
+    with_patient,
+)
+from linguapath.operators.rows import having_values
+from linguapath.sinks.monthly import MonthlyTable, monthly_table
+from linguapath.sinks.tables import Stage
 from linguapath.sources.reader import Sources
 
+# A longer window holds so many of all pathways that picking them out costs more than it saves.
+SHORT_WINDOW_MONTHS = 6
+
+# What the five reports need of a referral row, its submission and its patient.
+BASE_COLUMNS = (
+    *columns.REFERRAL_KEY,
+    "month",
+    columns.PERIOD_START,
+    columns.PERIOD_END,
+    columns.RECEIVED_ON,
+    columns.FIRST_THERAPY_ON,
+    columns.DISCHARGED_ON,
+    columns.STATED_SESSIONS,
+    *columns.REFERRAL_FLAGS,
+    columns.PREFERRED_CODE,
+)
+
 
 class ReportInputs:
     """The sources and window of a run. Without a window, a report covers all months.
 
-    ``in_window`` holds the sources cut down to the window's current submissions.
+    With a ``base`` from ``shared``, referrals and patients are taken from that one stored join.
     """
 
-    def __init__(self, src: Sources, window: ReportingWindow | None = None):
+    def __init__(
+        self, src: Sources, window: ReportingWindow | None = None, base: DataFrame | None = None
+    ):
         self.src = src
         self.window = window
-        versions = rolling_months(latest_submissions(src.submissions), window)
-        self.in_window = src if window is None else only_versions(src, versions)
+        self.base = base
+        self._versions = rolling_months(latest_submissions(src.submissions), window)
+
+    @cached_property
+    def in_window(self) -> Sources:
+        """The sources cut down to the window's current submissions."""
+        return self.src if self.window is None else only_versions(self.src, self._versions)
+
+    @cached_property
+    def usable(self) -> DataFrame:
+        """Usable current referral rows in the window, whether or not they have a patient."""
+        if self.window is None:
+            return usable_referrals(self.src)
+        return usable_pathways(rows_of_versions(self.src.referrals, self._versions))
+
+    @property
+    def pathways(self) -> DataFrame | None:
+        """Rows of the pathways whose history bears on a short window; ``None`` stands for all."""
+        is_short = self.window is not None and len(self.window.months) <= SHORT_WINDOW_MONTHS
+        return self.usable if is_short else None
 
     def referrals(self) -> DataFrame:
         """Usable current referral rows in the window, with their patient's preferred code."""
+        if self.base is not None:
+            return rolling_months(self.base, self.window)
         return with_patient(usable_referrals(self.in_window), self.in_window)
 
+    def histories(self) -> DataFrame:
+        """The same over all months, for at least the ``pathways``."""
+        if self.base is not None:
+            return having_values(self.base, "pathway_id")
+        return with_patient(of_pathways(pathway_rows(self.src), self.src, self.pathways), self.src)
+
+    def shared(self, stage: Stage) -> ReportInputs:
+        """These inputs for several reports, with referrals joined to patients once and stored."""
+        rows = usable_referrals(self.src)
+        if self.pathways is not None:
+            unnamed = self.usable.where(F.isnull("pathway_id"))
+            rows = of_pathways(rows, self.src, self.pathways).unionByName(unnamed)
+        base = stage(with_patient(rows, self.src).select(*BASE_COLUMNS))
+        sharing = ReportInputs(self.src, self.window, base)
+        sharing.usable = self.usable
+        return sharing
+
+    def narrowed(self, window: ReportingWindow) -> ReportInputs:
+        """These inputs for a window within their own."""
+        return self if window == self.window else ReportInputs(self.src, window, self.base)
+
 
 def project_report(rows: DataFrame, schema: StructType) -> DataFrame:
     """The published columns, in their order and types. Every report is at national level."""
@@ -54,13 +124,13 @@ class Report:
         """The report's rows for the inputs' window."""
         return project_report(self.plan(inputs), self.schema)
 
-    def store(self, inputs: ReportInputs, target: str) -> None:
-        """Replace exactly the window's months of the report's table under ``target``."""
-        refresh_months(self.compute(inputs), f"{target}/{self.name}", inputs.window.months)
+    def table(self, spark: SparkSession, target: str) -> MonthlyTable:
+        """The report's table in ``target``, which is a folder or ``catalog:DATABASE``."""
+        return monthly_table(spark, target, self.name, self.schema)
 
     def read(self, spark: SparkSession, target: str) -> DataFrame:
-        """All stored months of the report's table under ``target``."""
-        return read_table(spark, f"{target}/{self.name}", self.schema)
+        """All stored months of the report's table in ``target``."""
+        return self.table(spark, target).read()
 
     def publish(
         self,
@@ -71,17 +141,19 @@ class Report:
         lookback: int | None,
     ) -> DataFrame:
         """Refresh this report alone and return its table as read back."""
-        src, target = Sources(spark, source), output_folder(spark, target)
-        self.store(ReportInputs(src, reporting_window(src.submissions, offset, lookback)), target)
-        return self.read(spark, target)
+        src, table = Sources(spark, source), self.table(spark, output_folder(spark, target))
+        window = table.widen(reporting_window(src.submissions, offset, lookback))
+        table.replace(self.compute(ReportInputs(src, window)), window)
+        return table.read()
 
-    def as_measures(self, rows: DataFrame) -> DataFrame:
-        """One row per number in ``rows``, in a shape that all reports share."""
+    def as_measures(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """One row per number in ``rows``, in a shape that all reports share after ``kept``."""
         labels = [F.coalesce(label, F.lit("")) for label in self.labels]
         numbers = [field.name for field in self.schema if isinstance(field.dataType, NumericType)]
         return rows.select(
+            *kept,
             F.lit(self.name).alias("report"),
             "month",
             F.concat_ws("|", *labels).alias("label"),
             *(F.col(number).cast("double") for number in numbers),
-        ).unpivot(["report", "month", "label"], numbers, "measure", "value")
+        ).unpivot([*kept, "report", "month", "label"], numbers, "measure", "value")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import PERIOD_START, RECEIVED_ON
-from linguapath.folders import exists, table_path
+from linguapath.folders import create_marker, exists, table_path
 from linguapath.functions.dates import in_period, month_start
 from linguapath.operators.filters import latest_submissions, usable_pathways
 from linguapath.operators.joins import join_submission
@@ -61,9 +61,11 @@ def restate_past_window(
     months are then replaced by the current figures, in edition ``restated``.
     """
     src, path = Sources(spark, source), table_path(spark, target, "referral_editions")
-    if not exists(spark, f"{path}/_SUCCESS"):
+    founded = f"{path}/_first_edition_stored"
+    if not exists(spark, founded):
         first = referral_counts(src, first_versions(src.submissions))
         materialize_table(first.withColumn("edition", F.lit("first")), path, ["month"])
+        create_marker(spark, founded)
     months = reporting_window(src.submissions, offset, lookback).months
     restated = _current_counts(src, months).withColumn("edition", F.lit("restated"))
     refresh_months(restated, path, months)

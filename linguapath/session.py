@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -13,13 +13,14 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Jobs give the same results on any session; these settings only add speed.
+# Jobs give the same results on any session; these settings only save time and space.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The five reports together generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan.
@@ -53,13 +54,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run an independent Spark action for each item, so that one's idle cores serve another.
+@contextmanager
+def started(
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Sequence[Item],
+    at_once: int | None = None,
+) -> Iterator[list[Future[Result]]]:
+    """Start an independent Spark action for each item, so that one's idle cores serve another.
 
-    Every action runs to its end even if another fails; the first failure is raised after that.
+    Gives their futures in the order of ``items``. The ``with`` block ends only when all have.
     """
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in running]
+    with ThreadPoolExecutor(at_once or max(len(items), 1)) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+
+
+def side_by_side(
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Sequence[Item],
+    at_once: int | None = None,
+) -> list[Result]:
+    """The results of actions ``started`` together. A failure is raised once all have ended."""
+    with started(spark, action, items, at_once) as running:
+        return [future.result() for future in running]

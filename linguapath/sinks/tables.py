@@ -26,7 +26,7 @@ MAX_REDEALT_BYTES = 1024**3
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows stored at ``path`` now; none if the table has not been written yet."""
     if not exists(spark, path):
-        return _no_rows(spark, schema)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -96,7 +96,7 @@ def refresh_months(rows: DataFrame, path: str, months: Sequence[date]) -> None:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, column: str, values: Iterable[date | int]
+    rows: DataFrame, path: str, column: str, values: Iterable[date | int | str]
 ) -> None:
     """Replace the partitions ``values`` by ``rows``, which must all belong to them.
 
@@ -122,12 +122,13 @@ def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 
 
 def _clear_partition(
-    spark: SparkSession, path: str, schema: StructType, column: str, value: date | int
+    spark: SparkSession, path: str, schema: StructType, column: str, value: date | int | str
 ) -> None:
     folder = f"{path}/{column}={value}"
-    replacing_writer(_no_rows(spark, schema).drop(column), folder).parquet(folder)
+    replacing_writer(no_rows(spark, schema).drop(column), folder).parquet(folder)
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table of this schema."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
     return spark.range(0).select(*columns).limit(0)

@@ -31,13 +31,18 @@ def flag_text(name: str) -> Column:
     return F.lower(F.rtrim(F.col(name).cast("string")))
 
 
-def normalize_codes(rows: DataFrame) -> DataFrame:
-    """Clean every code and flag column that ``rows`` has. Cleaning twice changes nothing."""
-    return rows.selectExpr(*(f"{_cleaning_rule(name)} AS `{name}`" for name in rows.columns))
+def normalize_codes(rows: DataFrame, all_lower: bool = False) -> DataFrame:
+    """Clean every code and flag column that ``rows`` has. Cleaning twice changes nothing.
 
+    Language codes are put in lower case and the others in upper case, unless ``all_lower``. That
+    matters to jobs that tell unlisted codes apart: upper case merges "ß" with "ss".
+    """
+    rules = (f"{_cleaning_rule(name, all_lower)} AS `{name}`" for name in rows.columns)
+    return rows.selectExpr(*rules)
 
-def _cleaning_rule(name: str) -> str:
-    if name in LANGUAGE_COLUMNS:
+
+def _cleaning_rule(name: str, all_lower: bool = False) -> str:
+    if name in LANGUAGE_COLUMNS or (all_lower and name in CODE_COLUMNS):
         return f"lower(rtrim({name}))"
     if name in CODE_COLUMNS:
         return f"upper(rtrim({name}))"

@@ -9,10 +9,9 @@ from linguapath.folders import output_folder, same_location
 from linguapath.operators.rows import union_all
 from linguapath.session import side_by_side
 from linguapath.sinks.tables import materialize_table
-from linguapath.sources.cleaning import CLEANED_COLUMNS, FLAG_COLUMNS
-from linguapath.sources.reader import Sources, in_catalog, source_path
-
-REPORT_SOURCES = ("submissions", "referrals", "patients", "care_contacts", "language_codes")
+from linguapath.sources.cleaning import CLEANED_COLUMNS, FLAG_COLUMNS, normalize_codes
+from linguapath.sources.reader import in_catalog, scan_source, source_path
+from linguapath.sources.schemas import REPORT_SOURCES
 
 
 def load_source_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -24,11 +23,10 @@ def load_source_tables(spark: SparkSession, source: str, target: str | None = No
     target = output_folder(spark, target)
     if not in_catalog(source) and same_location(spark, source, target):
         raise ValueError("the cleaned tables would replace their own sources; use another target")
-    src = Sources(spark, source)
-    tables = {name: src.table(name) for name in REPORT_SOURCES}
+    tables = {name: scan_source(spark, source, name, strict=True) for name in REPORT_SOURCES}
 
     def store(name: str) -> DataFrame:
-        stored = materialize_table(tables[name], source_path(target, name))
+        stored = materialize_table(normalize_codes(tables[name]), source_path(target, name))
         return profile_cleaned_columns(name, stored)
 
     return union_all(side_by_side(spark, store, REPORT_SOURCES))

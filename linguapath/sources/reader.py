@@ -6,12 +6,17 @@ for tables of those names in the session's catalog.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linguapath.folders import parquet_columns
 from linguapath.sources.cleaning import FLAG_COLUMNS, normalize_codes
-from linguapath.sources.schemas import BOOLEAN, SOURCE_SCHEMAS, schema_of
+from linguapath.sources.schemas import BOOLEAN, OPTIONAL_COLUMNS, SOURCE_SCHEMAS, schema_of
 
 CATALOG_PREFIX = "catalog:"
 
@@ -30,25 +35,39 @@ def in_catalog(location: str) -> bool:
     return str(location).startswith(CATALOG_PREFIX)
 
 
-def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read one table, uncleaned, with its declared schema."""
+def scan_source(spark: SparkSession, location: str, name: str, strict: bool = False) -> DataFrame:
+    """Read one table, uncleaned, with its declared schema.
+
+    Unless ``strict``, those of the ``OPTIONAL_COLUMNS`` that it lacks are left out.
+    """
     if name not in SOURCE_SCHEMAS:
         raise SourceError(f"unknown source table {name!r}; choose from {sorted(SOURCE_SCHEMAS)}")
     if in_catalog(location):
         table = f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
         stored = dict(spark.table(table).dtypes) if spark.catalog.tableExists(table) else {}
-        schema = _checked_schema(name, table, stored)
+        schema = checked_schema(name, table, stored, strict)
         return spark.table(table).to(schema)
 
     path = source_path(location, name)
     stored = parquet_columns(spark, path)
-    schema = _checked_schema(name, path, stored)
+    schema = checked_schema(name, path, stored, strict)
     rows = spark.read.schema(schema).parquet(path)
     # Spark moves partition columns to the end.
     return rows.select(*schema.names) if "partition" in stored.values() else rows
 
 
-def _checked_schema(name: str, place: str, stored: dict[str, str]) -> StructType:
+def as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Rows of the table ``name`` with flags of the declared types, and null for absent columns."""
+    stored = dict(zip(rows.columns, map(F.col, rows.columns)))
+    return rows.select(
+        *(
+            stored.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
+            for field in SOURCE_SCHEMAS[name]
+        )
+    )
+
+
+def checked_schema(name: str, place: str, stored: dict[str, str], strict: bool) -> StructType:
     """The declared schema of a table, provided that the ``stored`` columns cover it.
 
     Spark would fill a declared column that the files lack with nulls, and every report would come
@@ -57,9 +76,10 @@ def _checked_schema(name: str, place: str, stored: dict[str, str]) -> StructType
     declared = SOURCE_SCHEMAS[name]
     if not stored:
         raise SourceError(f"source table {name!r} is missing: no data at {place}")
-    if missing := [column for column in declared.names if column not in stored]:
+    excused = () if strict else OPTIONAL_COLUMNS.get(name, ())
+    if missing := [column for column in declared.names if column not in (*stored, *excused)]:
         raise SourceError(f"source table {name!r} at {place} lacks {', '.join(missing)}")
-    types = {field.name: field.dataType for field in declared}
+    types = {field.name: field.dataType for field in declared if field.name in stored}
     types |= {flag: BOOLEAN for flag in types if flag in FLAG_COLUMNS and stored[flag] == "boolean"}
     return schema_of(**types)
 
@@ -93,11 +113,24 @@ class Sources:
             self._cleaned[name] = normalize_codes(self.as_sent(name))
         return self._cleaned[name]
 
+    def fingerprint(self, names: Sequence[str]) -> str:
+        """A checksum of the places, sizes and times of these tables' files. No row is read."""
+        files = [unquote(file) for name in names for file in self.as_sent(name).inputFiles()]
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        listing = self.spark.read.format("binaryFile").load(literal)
+        described = F.xxhash64("path", "length", "modificationTime")
+        return listing.agg(F.hex(F.bit_xor(described))).first()[0]
+
     @property
     def submissions(self) -> DataFrame:
         """One row per version of one provider's month."""
         return self.table("submissions")
 
+    @property
+    def flag_changes(self) -> DataFrame:
+        """One row per setting of a version's ``is_latest``."""
+        return self.table("submission_flag_changes")
+
     @property
     def providers(self) -> DataFrame:
         """One row per organisation."""

@@ -82,4 +82,28 @@ SOURCE_SCHEMAS = {
         interpreter_present_ind=STRING,
         duration_minutes=INT,
     ),
+    "submission_flag_changes": schema_of(
+        change_id=BIGINT,
+        audit_id=BIGINT,
+        changed_at=TIMESTAMP,
+        is_latest=INT,
+    ),
+    "follow_ups": schema_of(
+        follow_up_id=BIGINT,
+        pathway_id=STRING,
+        reviewed_on=DATE,
+        intake_score=INT,
+        english_level=INT,
+        recovered=BOOLEAN,
+    ),
+}
+
+REPORT_SOURCES = ("submissions", "referrals", "patients", "care_contacts", "language_codes")
+
+# The five reports read none of these, so only the jobs that use one need it.
+OPTIONAL_COLUMNS = {
+    "submissions": ("provider_id", "submitted_at"),
+    "patients": ("person_id",),
+    "referrals": ("age_at_referral",),
+    "care_contacts": ("duration_minutes",),
 }

@@ -28,13 +28,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def small_tables(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -80,7 +80,7 @@ def tangle(folder, seed):
     for submission_id in range(24):
         provider, month = pick("ABCDEF"), pick([1, 2, 3, 7, 8, 9, 10, 11, 11, 12, 12])
         for _ in range(pick([1, 2, 3])):
-            start = date(2023, month, 1 if month == 12 else pick([1, 1, 2]))
+            start = date(2023, month, pick([1, 1, 2]))
             arrived = datetime(2023, month, 28, 23, tzinfo=UTC) + timedelta(pick([3, 3, 33, 95]))
             period, latest = (start, start.replace(day=pick([20, 28]))), maybe(pick([0, 1, 1]))
             audit_id = 500 - len(submissions)

@@ -27,7 +27,7 @@ def day(month, number):
 
 
 def write_tables(folder, **tables):
-    """Write all six source tables from rows given as tuples; those not named are empty."""
+    """Write all source tables from rows given as tuples; those not named are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, schema in SOURCE_SCHEMAS.items():
         rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]

@@ -3,12 +3,16 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from linguapath.operators.periods import ReportingWindow
 from linguapath.plans.refresh import REPORTS, refresh_reports
 from linguapath.plans.report import Report
 from linguapath.plans.restatement import restate_past_window
+from linguapath.session import session_settings
+from linguapath.sinks.monthly import MonthlyTable
 from linguapath.sinks.tables import (
     append_report,
     delete_latest_month,
@@ -16,8 +20,9 @@ from linguapath.sinks.tables import (
     read_table,
     refresh_months,
 )
+from linguapath.sources.reader import source_path
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
-from tests.support import APR, FEB, JAN, MAR, MAY, Service, assert_rows, data_files, frame
+from tests.support import APR, FEB, JAN, MAR, MAY, Service, assert_rows, data_files, day, frame
 
 EDITIONS = schema_of(month=DATE, edition=STRING)
 
@@ -97,6 +102,16 @@ def test_restating_clears_withdrawn_months_and_touches_no_others(spark, tmp_path
     assert march and march == data_files(target / "referral_editions" / f"month={MAR}")
 
 
+def test_restating_does_not_depend_on_success_files(spark, tmp_path):
+    source, target = service_of(JAN, FEB, MAR).write(tmp_path / "in"), tmp_path / "out"
+    with session_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        restate_past_window(spark, source, target, offset=-2, lookback=0)
+        stored = restate_past_window(spark, source, target, offset=0, lookback=0)
+    assert not list(target.rglob("_SUCCESS"))
+    editions = [(JAN, "restated"), (FEB, "first"), (MAR, "restated")]
+    assert_rows(stored.select("month", "edition"), editions)
+
+
 def rows_per_month(inputs):
     return inputs.referrals().groupBy("month").count()
 
@@ -136,18 +151,61 @@ def test_a_stopped_run_starts_over_once_the_submissions_have_changed(spark, tmp_
     assert_rows(COUNTING[0].read(spark, target), [(FEB, 1), (MAR, 2)])
 
 
-def test_a_failing_report_keeps_its_table_and_is_the_only_one_owed(spark, tmp_path):
-    source, target = service_of(FEB, MAR).write(tmp_path / "in"), str(tmp_path / "out")
+def test_a_stopped_run_starts_over_once_a_fact_table_has_changed(spark, tmp_path):
+    service, target = service_of(FEB, MAR), str(tmp_path / "out")
+    source = service.write(tmp_path / "in")
+    refresh_reports(spark, source, target, reports=COUNTING, stop_after=1)
+    patients = source_path(source, "patients")
+    pq.write_table(pq.read_table(patients).slice(1), patients)
+    assert refresh_reports(spark, source, target, reports=COUNTING) == ["a", "b", "c"]
+    assert_rows(COUNTING[0].read(spark, target), [(MAR, 1)])
+
+
+def test_a_failing_report_leaves_its_table_and_all_later_ones_untouched(spark, tmp_path):
+    source, target = service_of(FEB, MAR).write(tmp_path / "in"), tmp_path / "out"
 
     def breaking(inputs):
         return rows_per_month(inputs).withColumn("count", F.raise_error(F.lit("task lost")))
 
-    refresh_reports(spark, source, target, reports=COUNTING[:2])
+    refresh_reports(spark, source, target, reports=COUNTING)
+    before = {name: data_files(target / name) for name in "abc"}
     with pytest.raises(Exception, match="task lost"):
-        reports = [COUNTING[0], replace(COUNTING[1], plan=breaking)]
+        reports = [COUNTING[0], replace(COUNTING[1], plan=breaking), COUNTING[2]]
         refresh_reports(spark, source, target, reports=reports)
-    assert_rows(COUNTING[1].read(spark, target), [(FEB, 1), (MAR, 1)])
-    assert refresh_reports(spark, source, target, reports=COUNTING[:2]) == ["b"]
+    assert [name for name in "abc" if data_files(target / name) == before[name]] == ["b", "c"]
+    assert refresh_reports(spark, source, target, reports=COUNTING) == ["b", "c"]
+
+
+def test_a_run_never_puts_part_of_a_month_in_place_of_all_of_it(spark, tmp_path):
+    source = service_of(JAN, FEB, day(FEB, 20), MAR, day(MAR, 5)).write(tmp_path / "in")
+    for offset, lookback in ((0, None), (0, 1), (-1, 1), (-1, 0)):
+        stored = COUNTING[0].publish(spark, source, tmp_path / "out", offset, lookback)
+        assert_rows(stored, [(JAN, 1), (FEB, 2), (MAR, 2)])
+
+
+def test_runs_from_mid_month_add_up_to_one_long_run_and_reruns_change_nothing(spark, tmp_path):
+    starts = (JAN, day(JAN, 5), FEB, day(FEB, 20), MAR, day(MAR, 5))
+    source, target = service_of(*starts).write(tmp_path / "in"), str(tmp_path / "out")
+    refresh_reports(spark, source, target, offset=-1, reports=COUNTING[:1])
+    for _ in range(2):
+        refresh_reports(spark, source, target, reports=COUNTING[:2])
+        assert_rows(COUNTING[0].read(spark, target), [(JAN, 1), (FEB, 2), (MAR, 2)])
+        assert_rows(COUNTING[1].read(spark, target), [(FEB, 1), (MAR, 2)])
+
+
+def test_a_month_stored_by_other_means_counts_as_whole(spark, table):
+    window = MonthlyTable(spark, table, EDITIONS).widen(ReportingWindow(day(MAR, 5), day(APR, 5)))
+    assert window == ReportingWindow(MAR, day(APR, 5))
+
+
+def test_named_tables_keep_older_months_and_lose_an_emptied_one(spark, tmp_path):
+    target, report = "catalog:published", COUNTING[0]
+    before, after = service_of(JAN, FEB, MAR), service_of(JAN, JAN, FEB, FEB)
+    after.submission(day(MAR, 5), latest=0)
+    refresh_reports(spark, before.write(tmp_path / "before"), target, 0, None, [report])
+    refresh_reports(spark, after.write(tmp_path / "after"), target, reports=[report])
+    spark.catalog.recoverPartitions("published.a")
+    assert_rows(spark.sql("SELECT month, count FROM published.a"), [(JAN, 1), (FEB, 2)])
 
 
 def test_a_backfill_leaves_only_the_report_tables(spark, as_if_large, tmp_path, monkeypatch):

@@ -5,24 +5,27 @@ import io
 from collections import Counter
 from datetime import date, timedelta
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from linguapath import folders
-from linguapath.operators import skew
+from linguapath.operators import populations, skew
 from linguapath.operators.periods import reporting_window
 from linguapath.operators.populations import current_contacts, with_language
 from linguapath.operators.sequences import number_events
 from linguapath.plans.avg_waits import AVG_WAITS
-from linguapath.plans.refresh import REPORTS
+from linguapath.plans.interpreter_present import report_interpreter_present
+from linguapath.plans.outcomes import courses_by_contact, report_outcomes
+from linguapath.plans.refresh import REPORTS, backfill_all_reports
 from linguapath.plans.report import ReportInputs
 from linguapath.plans.top_languages import TOP_LANGUAGES, language_ranking
 from linguapath.session import session_settings
 from linguapath.sinks.tables import staging
 from linguapath.sources.reader import Sources, scan_source
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of
+from tests.support import MAR, Service, assert_matches_sql, assert_rows, frame, rows_of
 
 
 def plan_of(rows):
@@ -116,6 +119,35 @@ def test_a_monthly_run_pushes_its_id_ranges_to_the_scans(spark, as_if_large, sma
     assert "GreaterThanOrEqual(record_number," in plan
 
 
+def test_a_backfill_joins_referrals_to_patients_once_and_probes_each_key_once(
+    spark, as_if_large, small_tables
+):
+    probing = patch.object(skew, "hot_keys", wraps=skew.hot_keys)
+    joining = patch.object(populations, "join_patient", wraps=populations.join_patient)
+    with probing as probes, joining as joins:
+        stored = backfill_all_reports(spark, small_tables)
+    assert_matches_sql(stored, "backfill_all_reports", small_tables)
+    assert sum("serv_disch_date" in call.args[0].columns for call in joins.call_args_list) == 1
+    probed = [(*call.args[0].inputFiles(), *call.args[1]) for call in probes.call_args_list]
+    assert probed and len(probed) == len(set(probed))
+
+
+def test_free_text_codes_of_a_catch_all_pathway_are_never_paired(spark, as_if_large, tmp_path):
+    service = Service()
+    march = service.submission(MAR)
+    for n in range(200):
+        flags = ["completed", "recovered"]
+        link = service.referral(march, "all", f"note {n}", discharged=MAR, flags=flags)
+        service.contact(link, str(n) if n % 2 else None, MAR, f"note {n + 100}", "1")
+    source = service.write(tmp_path)
+    assert courses_by_contact(ReportInputs(Sources(spark, source))).count() < 400
+    assert_rows(
+        report_outcomes(spark, source).select("language_treated", "count_recovery"),
+        [("Interpreter - Professional Interpreter", 100), ("Non-Preferred Language", 39_900)],
+    )
+    assert_rows(report_interpreter_present(spark, source).select("count"), [(100,)])
+
+
 def test_patients_are_filtered_before_a_salted_join(spark, as_if_large, medium_tables):
     src = Sources(spark, medium_tables)
     plan = plan_of(with_language(current_contacts(src), src).where("person_id = 5"))

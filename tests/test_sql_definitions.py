@@ -24,25 +24,9 @@ TIE_DEPENDENT = (
     "vanished_pathways",
 )
 
-# Between them these use every kind of join and pruning that changes its plan for large tables.
-SIZE_DEPENDENT = (
-    "report_top_languages",
-    "report_avg_waits",
-    "report_interpreter_present",
-    "report_discharge_codes",
-    "report_outcomes",
-    "language_mismatch_contacts",
-    "outcomes_per_pathway",
-    "quarantine_contacts",
-    "treatment_count_reconciliation",
-    "stream_refresh_on_arrival",
-)
-
-CASES = [
-    *((name, "rough") for name in JOBS),
-    *((name, "tangled") for name in TIE_DEPENDENT),
-    *((name, "large") for name in SIZE_DEPENDENT),
-]
+# The rough tables take the route for large ones, with shuffled and salted joins. The tangled ones,
+# like the tables of most other tests, take the route with broadcasts.
+CASES = [*((name, "rough") for name in JOBS), *((name, "tangled") for name in TIE_DEPENDENT)]
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +36,7 @@ def comparisons(request, spark, medium_tables, tangled_tables, tmp_path_factory)
 
     def compare(name, tables):
         session, source = spark.newSession(), tangled_tables if tables == "tangled" else rough
-        with session_settings(session, AS_IF_LARGE if tables == "large" else {}):
+        with session_settings(session, AS_IF_LARGE if tables == "rough" else {}):
             return assert_matches_sql(JOBS[name](session, source), name, source)
 
     users = (item for item in request.session.items if "comparisons" in item.fixturenames)
