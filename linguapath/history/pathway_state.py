@@ -18,7 +18,8 @@ from linguapath.operators.filters import latest_submissions, usable_pathways
 from linguapath.operators.populations import rows_of_versions
 from linguapath.operators.rows import having_values
 from linguapath.operators.versions import arrival_batches
-from linguapath.sinks.tables import read_table, replace_partitions
+from linguapath.sinks.journal import JournaledTable
+from linguapath.sinks.tables import read_table, staging
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
 
@@ -60,20 +61,24 @@ def merge_submissions(src: Sources, submissions: DataFrame, path: str) -> None:
     """Insert the new pathways of these submissions into the table at ``path``; update known ones.
 
     The table is partitioned by ``last_month``. Only the months that hold or gain one of the
-    batch's pathways are rewritten, so pathways that ended long ago are left where they are.
+    batch's pathways are rewritten, so pathways that ended long ago are left where they are. A
+    merge that was cut off while it swapped months is finished by the next one.
     """
     referrals = usable_pathways(rows_of_versions(src.referrals, latest_submissions(submissions)))
-    arrived = (
+    rows = (
         having_values(referrals, "pathway_id")
         .withColumns({"first_month": F.col("month"), "last_month": F.col("month")})
         .select(*PATHWAY_STATE.names)
     )
-    stored = read_table(src.spark, path, PATHWAY_STATE)
-    known = stored.join(arrived.select("pathway_id").distinct(), "pathway_id", "left_semi")
-    months = known.unionByName(arrived).agg(F.collect_set("last_month")).first()[0]
-    if months:
-        merged = newest_states(stored.where(F.col("last_month").isin(months)).unionByName(arrived))
-        replace_partitions(merged, path, "last_month", months)
+    table = JournaledTable(src.spark, path, PATHWAY_STATE, "last_month")
+    stored = table.read()
+    with staging(src.spark) as stage:
+        arrived = stage(newest_states(rows))
+        known = stored.join(arrived, "pathway_id", "left_semi")
+        months = known.unionByName(arrived).agg(F.collect_set("last_month")).first()[0]
+        if months:
+            touched = stored.where(F.col("last_month").isin(months))
+            table.rewrite(newest_states(touched.unionByName(arrived)), months)
 
 
 def merge_pathway_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

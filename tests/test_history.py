@@ -1,12 +1,13 @@
 """Incremental loads and the order of versions."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from linguapath.history.contact_versions import load_contact_versions, resubmission_changes
+from linguapath.history.editions import replay_monthly_runs
 from linguapath.history.pathway_state import PATHWAY_STATE, merge_submissions
 from linguapath.history.people import preferred_language_history
 from linguapath.history.revisions import activity_as_of
@@ -38,12 +39,12 @@ def test_merging_keeps_the_newest_period_and_leaves_other_months_alone(spark, tm
 
     ended = ("ended", JAN, JAN, 1)
     assert_rows(state_after(january), [ended])
-    files_of_ended = data_files(path)
+    files_of_ended = data_files(f"{path}/last_month={JAN}")
     assert_rows(state_after(march), [ended, ("open", MAR, MAR, 2)])
     assert_rows(state_after(february), [ended, ("open", FEB, MAR, 2)])
     assert_rows(state_after(april), [ended, ("open", FEB, APR, 3)])
     assert_rows(state_after(march), [ended, ("open", FEB, APR, 3)])
-    assert files_of_ended < data_files(path)
+    assert files_of_ended and files_of_ended < data_files(path)
 
 
 def test_a_version_replaces_its_month_even_when_empty_and_older_ones_never_return(spark, tmp_path):
@@ -89,6 +90,46 @@ def test_an_interrupted_merge_is_repaired_by_repeating_it(spark, tmp_path):
     assert_rows(state.select("pathway_id", "first_month", "last_month"), [("P", JAN, FEB)])
 
 
+def test_a_merge_cut_off_in_mid_swap_is_finished_by_the_next(spark, tmp_path):
+    service = Service()
+    versions = [service.submission(JAN), service.submission(JAN, "B"), service.submission(FEB)]
+    for version, pathway in zip(versions, "PQR"):
+        service.referral(version, pathway)
+    src, path = Sources(spark, service.write(tmp_path / "in")), str(tmp_path / "state")
+    merge_submissions(src, only(src, versions[0]), path)
+
+    def die_after_deleting(*_):
+        for file in data_files(f"{path}/last_month={JAN}"):
+            file.unlink()
+        raise InterruptedError
+
+    cut_off = patch("linguapath.sinks.tables.overwrite_partitions", die_after_deleting)
+    with cut_off, pytest.raises(InterruptedError):
+        merge_submissions(src, only(src, versions[1]), path)
+    merge_submissions(src, only(src, versions[2]), path)
+    assert_rows(read_table(spark, path, PATHWAY_STATE).select("pathway_id"), zip("PQR"))
+
+
+def test_a_past_run_knows_only_what_came_strictly_before_it(spark, tmp_path):
+    midnight, service = datetime(2023, 3, 1, tzinfo=UTC), Service()
+    just_before = midnight - timedelta(microseconds=1)
+    first = service.submission(JAN, latest=0)
+    second = service.submission(JAN, replaces=first, arrived=just_before)
+    too_late = service.submission(FEB, arrived=midnight)
+    never_accepted = service.submission(JAN, "B")
+    for version, code in zip((first, second, too_late, never_accepted), ("pl", "ur", "en", "en")):
+        service.referral(version, "P", code)
+    changes = [(1, just_before, 0), (1, just_before, 1), (3, just_before, 1)]
+    changes += [(1, midnight, None), (2, midnight, 1)]
+    service.tables["submission_flag_changes"] = [(n, *row) for n, row in enumerate(changes)]
+    source, target = service.write(tmp_path / "in"), tmp_path / "out"
+
+    for run_dates in (None, ["2023-03-01"]):
+        archive = replay_monthly_runs(spark, source, target, run_dates)
+        listed = archive.where("measure = 'count_referrals'").select("run_date", "month", "label")
+        assert_rows(listed, [(MAR, JAN, "Polish"), (APR, JAN, "Urdu"), (APR, FEB, "English")])
+
+
 def test_an_interrupted_replacement_is_repaired_by_repeating_it(spark, tmp_path):
     service = Service()
     first = service.submission(JAN)
@@ -113,6 +154,7 @@ def test_what_counts_as_a_change_between_versions(spark, tmp_path):
         "null both times": ([None], [None]),
         "zero added": (["5"], ["05"]),
         "variant dropped": (["5", "3"], ["5"]),
+        "equal only in upper case": (["ß"], ["ss"]),
         "new": ([], ["5"]),
         "gone": (["5"], []),
         None: (["5"], []),
@@ -126,6 +168,7 @@ def test_what_counts_as_a_change_between_versions(spark, tmp_path):
         [
             (2, "zero added", 1, "changed"),
             (2, "variant dropped", 1, "changed"),
+            (2, "equal only in upper case", 1, "changed"),
             (2, "new", 1, "added"),
             (2, "gone", 1, "removed"),
         ],
