@@ -6,11 +6,16 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from linguapath.folders import scratch_folder, table_path
+from linguapath.folders import parquet_columns, scratch_folder, table_path
+from linguapath.operators.filters import latest_submissions
 from linguapath.session import session_settings
-from linguapath.sources.reader import Sources, scan_source
+from linguapath.sources.reader import Sources, as_declared, checked_schema, scan_source
 from linguapath.sources.schemas import SOURCE_SCHEMAS
+from linguapath.streaming.admission import Gate
+
+GATED_TABLES = {"referrals", "care_contacts"}
 
 # State grows with the pathways, so it is kept off the heap and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -53,32 +58,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The outcome of all batches so far, read from the job's tables."""
 
+    def ready_versions(self) -> DataFrame:
+        """The submissions whose rows can be processed now."""
+        return latest_submissions(self.src.submissions)
+
     def catch_up(self, inbox: str) -> None:
         """Process the Parquet files that have arrived in ``inbox/TABLE`` since the last run.
 
-        The static tables are listed afresh for each run, so a submission must be in ``source`` by
-        the time its rows are processed.
+        The static tables are listed afresh for each run. Referrals and contacts whose submission is
+        not yet among the ``ready_versions`` are parked, and processed by the first run after it is.
         """
         self.src = Sources(self.spark, self.source)
-        streams = {
-            table: self.spark.readStream.schema(SOURCE_SCHEMAS[table])
-            .options(**INBOX_OPTIONS)
-            .parquet(f"{inbox}/{table}")
-            for table in self.streamed_tables
-        }
-        writer = (
-            self.transform(self.src.replace(**streams))
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store)
-            .trigger(availableNow=True)
-        )
-        with session_settings(self.spark, STATE_SETTINGS):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        folders = {table: f"{inbox}/{table}" for table in self.streamed_tables}
+        for table in folders.keys() & GATED_TABLES:
+            gate = Gate(self.spark, self.folder, table, self.ready_versions())
+            gate.release()
+            arriving = self._arriving(table, folders[table])
+            self._drain(arriving.writeStream.foreachBatch(gate.sort), f"gate_checkpoints/{table}")
+            folders[table] = f"{self.folder}/admitted/{table}"
+        self._process(folders)
 
     def replay(self, deliveries: int = 3) -> DataFrame:
         """Feed the job the stored history of its streamed tables, and return its result.
@@ -92,7 +90,27 @@ class StreamJob(ABC):
         with scratch_folder(self.spark) as inbox:
             for delivery in range(deliveries):
                 for name, rows in tables.items():
-                    dealt = rows.where(F.pmod(place, deliveries) == delivery)
+                    dealt = as_declared(rows.where(F.pmod(place, deliveries) == delivery), name)
                     dealt.write.mode("append").parquet(f"{inbox}/{name}")
-                self.catch_up(inbox)
+                self._process({name: f"{inbox}/{name}" for name in tables})
         return self.result()
+
+    def _process(self, folders: dict[str, str]) -> None:
+        streams = {table: self._arriving(table, folder) for table, folder in folders.items()}
+        writer = self.transform(self.src.replace(**streams)).writeStream
+        self._drain(writer.outputMode(self.output_mode).foreachBatch(self.store), "checkpoint")
+
+    def _arriving(self, table: str, folder: str) -> DataFrame:
+        schema = SOURCE_SCHEMAS[table]
+        if stored := parquet_columns(self.spark, folder):
+            schema = checked_schema(table, folder, stored, strict=False)
+        return self.spark.readStream.schema(schema).options(**INBOX_OPTIONS).parquet(folder)
+
+    def _drain(self, writer: DataStreamWriter, checkpoint: str) -> None:
+        writer = writer.option("checkpointLocation", f"{self.folder}/{checkpoint}")
+        with session_settings(self.spark, STATE_SETTINGS):
+            query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

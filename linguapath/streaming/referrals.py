@@ -14,7 +14,7 @@ from linguapath.columns import (
     RECEIVED_ON,
     REFERRAL_KEY,
 )
-from linguapath.functions.conditions import any_row, waiting_at_period_end
+from linguapath.functions.conditions import waiting_at_period_end
 from linguapath.functions.dates import wait_days
 from linguapath.operators.filters import attended_treatment_contacts
 from linguapath.operators.joins import join_patient
@@ -32,6 +32,8 @@ from linguapath.sources.schemas import BIGINT, DATE, INT, STRING, schema_of
 from linguapath.streaming.batch_tables import DistinctTally, UpdatedTable, newest_per_pathway
 from linguapath.streaming.job import StreamJob
 
+ALERTS = schema_of(pathway_id=STRING, first_breach=DATE, longest_wait_days=INT, status=STRING)
+
 
 class TopLanguages(StreamJob):
     """Keeps the table ``ranking`` of each month's most referred languages up to date."""
@@ -77,28 +79,10 @@ class LongWaitAlerts(StreamJob):
     @property
     def alerts(self) -> UpdatedTable:
         """The alerts, open and closed."""
-        schema = schema_of(
-            pathway_id=STRING, first_breach=DATE, longest_wait_days=INT, status=STRING
-        )
-        return UpdatedTable(self.spark, f"{self.folder}/alerts", schema, newest_per_pathway)
+        return UpdatedTable(self.spark, f"{self.folder}/alerts", ALERTS, newest_per_pathway)
 
     def transform(self, arriving: Sources) -> DataFrame:
-        wait = wait_days(RECEIVED_ON, PERIOD_END)
-        breach = waiting_at_period_end() & (wait > codes.EIGHTEEN_WEEKS)
-        status = (
-            F.when(any_row(F.isnotnull(FIRST_THERAPY_ON)), "treated")
-            .when(any_row(F.isnotnull(DISCHARGED_ON)), "discharged")
-            .otherwise("waiting")
-        )
-        return (
-            pathway_rows(arriving)
-            .groupBy("pathway_id")
-            .agg(
-                F.min(F.when(breach, F.col(PERIOD_END))).alias("first_breach"),
-                F.max(F.when(breach, wait)).alias("longest_wait_days"),
-                status.alias("status"),
-            )
-        )
+        return alerts_of(wait_marks(pathway_rows(arriving)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.alerts.update(having_values(batch, "first_breach"), batch_id)
@@ -107,6 +91,34 @@ class LongWaitAlerts(StreamJob):
         return self.alerts.read()
 
 
+def wait_marks(referrals: DataFrame) -> DataFrame:
+    """What each referral row shows of a wait over 18 weeks, and of its end."""
+    wait = wait_days(RECEIVED_ON, PERIOD_END)
+    breach = waiting_at_period_end() & (wait > codes.EIGHTEEN_WEEKS)
+    return referrals.select(
+        *REFERRAL_KEY,
+        F.when(breach, F.col(PERIOD_END)).alias("first_breach"),
+        F.when(breach, wait).alias("longest_wait_days"),
+        F.isnotnull(FIRST_THERAPY_ON).alias("treated"),
+        F.isnotnull(DISCHARGED_ON).alias("discharged"),
+    )
+
+
+def merge_wait_marks(marks: DataFrame, *group: str) -> DataFrame:
+    """One row of ``wait_marks`` for each group. The result can be merged again."""
+    return marks.groupBy(*group).agg(
+        F.min("first_breach").alias("first_breach"),
+        *(F.max(mark).alias(mark) for mark in ("longest_wait_days", "treated", "discharged")),
+    )
+
+
+def alerts_of(marks: DataFrame) -> DataFrame:
+    """Each pathway's row of ``ALERTS``, with no ``first_breach`` if there is nothing to report."""
+    ended = F.when(F.col("treated"), "treated").when(F.col("discharged"), "discharged")
+    merged = merge_wait_marks(marks, "pathway_id")
+    return merged.withColumn("status", ended.otherwise("waiting")).select(*ALERTS.names)
+
+
 class FirstTreatment(StreamJob):
     """Keeps each pathway's wait to first treatment up to date from two streams.
 

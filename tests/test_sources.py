@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from linguapath.plans.outcomes import report_outcomes
+from linguapath.plans.refresh import backfill_all_reports
 from linguapath.sources.cleaning import normalize_codes
-from linguapath.sources.loading import REPORT_SOURCES, load_source_tables
+from linguapath.sources.loading import load_source_tables
 from linguapath.sources.reader import SourceError, Sources, scan_source, source_path
-from linguapath.sources.schemas import SOURCE_SCHEMAS
+from linguapath.sources.schemas import OPTIONAL_COLUMNS, REPORT_SOURCES, SOURCE_SCHEMAS
+from linguapath.streaming.referrals import stream_long_wait_alerts
+from linguapath.streaming.submissions import stream_refresh_on_arrival
 from tests.support import Service, assert_matches_sql, assert_rows, frame, rows_of
 
 
@@ -49,11 +52,12 @@ def test_a_missing_or_unknown_table_is_named(spark, tmp_path):
         scan_source(spark, tmp_path, "people")
 
 
-def test_a_missing_column_stops_the_load_before_anything_is_written(spark, tmp_path):
+@pytest.mark.parametrize("column", ["app_type", "duration_minutes"])
+def test_a_missing_column_stops_the_load_before_anything_is_written(spark, tmp_path, column):
     source = Service().write(tmp_path / "in")
     contacts = source_path(source, "care_contacts")
-    pq.write_table(pq.read_table(contacts).drop_columns("app_type"), contacts)
-    with pytest.raises(SourceError, match="'care_contacts' .* lacks app_type"):
+    pq.write_table(pq.read_table(contacts).drop_columns(column), contacts)
+    with pytest.raises(SourceError, match=f"'care_contacts' .* lacks {column}"):
         load_source_tables(spark, source, tmp_path / "out")
     assert not (tmp_path / "out").exists()
 
@@ -70,4 +74,15 @@ def test_cleaned_tables_keep_every_row_and_serve_as_sources(spark, small_tables,
     original, copy = Sources(spark, small_tables), Sources(spark, tmp_path)
     for name in REPORT_SOURCES:
         assert_rows(copy.as_sent(name), rows_of(original.table(name)))
-    assert_matches_sql(report_outcomes(spark, tmp_path), "report_outcomes", small_tables)
+    for job in (report_outcomes, stream_long_wait_alerts, stream_refresh_on_arrival):
+        assert_matches_sql(job(spark, tmp_path), job.__name__, small_tables)
+
+
+def test_the_reports_need_none_of_the_optional_columns(spark, small_tables, tmp_path):
+    folder = tmp_path / "sent in"
+    folder.mkdir()
+    for name in REPORT_SOURCES:
+        table = pq.read_table(source_path(small_tables, name))
+        needed = table.drop_columns(OPTIONAL_COLUMNS.get(name, []))
+        pq.write_table(needed, source_path(folder, name))
+    assert_matches_sql(backfill_all_reports(spark, folder), "backfill_all_reports", small_tables)

@@ -1,6 +1,6 @@
 """Streaming jobs on hand-made deliveries: late rows, copies, restarts and replayed batches."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from linguapath.streaming.batch_tables import UpdatedTable, newest_per_pathway
 from linguapath.streaming.contacts import ContactLanding, TreatmentSpells, WeeklyInterpreterUse
 from linguapath.streaming.referrals import FirstTreatment, LongWaitAlerts, TopLanguages
 from linguapath.streaming.submissions import RefreshOnArrival
+from linguapath.streaming.withdrawals import WithdrawnSubmissions
 from tests.support import FEB, JAN, MAR, Service, assert_rows, data_files, day, frame
 
 
@@ -66,6 +67,40 @@ def test_each_distinct_contact_lands_once_as_it_was_sent(spark, tmp_path):
     assert Path(landed.path, f"month={MAR}").is_dir()
 
 
+def test_a_contact_that_arrives_before_its_submission_lands_once_afterwards(spark, tmp_path):
+    service = Service()
+    service.contact(service.referral(service.submission(MAR), "P"), "early", MAR)
+    submission = service.tables["submissions"].pop()
+    feed = Feed(spark, ContactLanding, service, tmp_path)
+    assert_rows(feed.deliver(care_contacts=[0]), [])
+    service.tables["submissions"].append(submission)
+    service.write(feed.source)
+    for _ in range(2):
+        assert_rows(feed.deliver(), [(MAR, "A", 1, 0, 0)])
+
+
+def test_withdrawing_and_reinstating_a_version(spark, tmp_path):
+    service = Service()
+    waiting = service.referral(service.submission(FEB), "P", received=MAR - timedelta(128))
+    treated = service.referral(service.submission(MAR), "P", treated=MAR)
+    service.contact(treated, "a", MAR)
+    service.contact((None, *waiting[1:]), None, None)
+    settings = [(1, 1, 1), (2, 1, 1), (2, 1, 0), (2, 3, 1), (2, 2, 0), (1, 4, None)]
+    service.tables["submission_flag_changes"] = [
+        (number, audit_id, datetime(2023, 5, on, tzinfo=UTC), flag)
+        for number, (audit_id, on, flag) in enumerate(settings)
+    ]
+    feed = Feed(spark, WithdrawnSubmissions, service, tmp_path)
+    breach, unnamed = (day(FEB, 28), 127), (None, 1, 1, None, None, None)
+
+    assert_rows(feed.deliver(care_contacts=[0, 0, 1], referrals=[0, 1]), [])
+    both = [("P", 1, 2, *breach, "treated"), unnamed]
+    assert_rows(feed.deliver(submission_flag_changes=[0, 1]), both)
+    reopened = [("P", 0, None, *breach, "waiting"), unnamed]
+    assert_rows(feed.deliver(submission_flag_changes=[2], care_contacts=[0], crash=True), reopened)
+    assert_rows(feed.deliver(submission_flag_changes=[3, 4, 5]), [("P", 1, 2, None, None, None)])
+
+
 def test_an_appointment_counts_once_across_batches_and_periods(spark, tmp_path):
     service = Service()
     sunday, monday_before = date(2023, 1, 1), date(2022, 12, 26)
