@@ -23,10 +23,11 @@ DISTANCE_FLOOR = 0.05
 
 
 class CentroidGraph(NamedTuple):
-    """One centroid for each posting list, with the lists that a search goes on to from it."""
+    """Each posting list's centroid, the lists that a search goes on to, and its least size."""
 
     centroids: np.ndarray
     neighbours: np.ndarray
+    sizes: np.ndarray
 
     def distances(self, vectors: np.ndarray, lists: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The distances from one or more vectors to the centroids of ``lists``."""
@@ -49,19 +50,21 @@ class CentroidGraph(NamedTuple):
             taken[:, n] &= ~(taken[:, :n] & (apart[:, n, :n] < away[:, n, None])).any(axis=1)
         return np.nonzero(taken)[0], nearest[taken]
 
-    def select(self, query: np.ndarray, ratio: float) -> np.ndarray:
-        """The lists within ``ratio`` times the distance of the nearest, and at least a few.
+    def select(self, query: np.ndarray, ratio: float, k: int) -> np.ndarray:
+        """The lists within ``ratio`` times the distance of the nearest.
 
-        The walk expands every centroid seen so far that is within that distance or among the
-        ``BEAM`` nearest, until none of those is new.
+        A few are selected in any case, and enough to hold more than ``k`` rows. The walk expands
+        each centroid that is selected so far or among the ``BEAM`` nearest, until none is new.
         """
         seen = np.arange(0, len(self.centroids), max(1, len(self.centroids) // ENTRY_POINTS))
         away, expanded = self.distances(query, seen), np.zeros(len(seen), bool)
         while True:
-            closest = np.sort(away)[:BEAM]
-            due = ~expanded & (away <= max(ratio * closest[0], closest[-1]))
+            order = away.argsort()
+            needed = max(MIN_LISTS, 1 + self.sizes[seen[order]].cumsum().searchsorted(k + 1))
+            reach = max(ratio * away.min(), np.append(away[order], np.inf)[:needed][-1])
+            due = ~expanded & (away <= max(reach, away[order[:BEAM][-1]]))
             if not due.any():
-                return seen[away <= max(ratio * closest[0], closest[:MIN_LISTS][-1])]
+                return seen[away <= reach]
             fresh = np.setdiff1d(self.neighbours[seen[due]], seen)
             seen, away = np.append(seen, fresh), np.append(away, self.distances(query, fresh))
             expanded = np.append(expanded | due, np.zeros(len(fresh), bool))
@@ -75,13 +78,19 @@ def build_centroid_graph(sample: np.ndarray, n_lists: int, seed: int) -> Centroi
     points = np.unique(sample.astype(np.float32), axis=0)
     parts = _balanced_parts(points, min(n_lists, len(points)), np.random.default_rng(seed))
     centroids = units(np.array([part.mean(axis=0) for part in parts]))
-    blocks = np.split(centroids, range(MATRIX_ROWS, len(centroids), MATRIX_ROWS))
-    nearest = np.concatenate([_least(-block @ centroids.T, DEGREE + 1) for block in blocks])
+
+    def nearest(rows: np.ndarray, count: int) -> np.ndarray:
+        blocks = np.split(rows, range(MATRIX_ROWS, len(rows), MATRIX_ROWS))
+        return np.concatenate([_least(-block @ centroids.T, count) for block in blocks])
+
     ring = np.roll(np.arange(len(centroids)), -1)
-    return CentroidGraph(centroids, np.column_stack([nearest, ring]))
+    sizes = np.bincount(nearest(points, 1).ravel(), minlength=len(centroids))
+    return CentroidGraph(centroids, np.column_stack([nearest(centroids, DEGREE + 1), ring]), sizes)
 
 
-def _balanced_parts(points: np.ndarray, parts: int, random: np.random.Generator) -> list[np.ndarray]:
+def _balanced_parts(
+    points: np.ndarray, parts: int, random: np.random.Generator
+) -> list[np.ndarray]:
     """Split in two again and again by 2-means, each side held to its share of the points."""
     if parts <= 1:
         return [points]

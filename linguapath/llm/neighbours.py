@@ -62,7 +62,8 @@ def fit_index(
     if not truth.num_rows:
         return VectorIndex(graph, 1, 1)
     trial = ids.searchsorted(truth["query_id"])
-    row, held_in = graph.assign(vectors.units(vectors.as_matrix(truth["embedding"], trials.shape[1])))
+    wanted = vectors.as_matrix(truth["embedding"], trials.shape[1])
+    row, held_in = graph.assign(vectors.units(wanted))
     away = graph.distances(trials)
     needed = np.full(truth.num_rows, np.inf)
     np.minimum.at(needed, row, away[trial[row], held_in] / away.min(axis=1)[trial[row]])
@@ -70,21 +71,25 @@ def fit_index(
 
     selected = np.zeros(away.shape, bool)
     for own, query in zip(selected, trials):
-        own[graph.select(query, ratio)] = True
+        own[graph.select(query, ratio, k)] = True
     found = np.unique(row[selected[trial[row], held_in]])
     return VectorIndex(graph, ratio, len(found) / truth.num_rows)
 
 
 def nearest_neighbours(
-    embeddings: DataFrame, queries: DataFrame, index: VectorIndex, k: int = 5, block_rows: int = 2048
+    embeddings: DataFrame,
+    queries: DataFrame,
+    index: VectorIndex,
+    k: int = 5,
+    block_rows: int = 2048,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: ``(query_id, rank, vec_id, score)``.
 
     Both tables need ``vec_id`` and ``embedding``, and other columns are ignored. Every row is
     indexed, and none matches a query of its own id. ``score`` is the cosine in double precision,
     and ties go to the smaller id. Rows take no part if their id is null or their vector is null,
-    zero or not finite. Vectors shorter than the longest fitted on count as ending in zeros. Rows
-    that share an id are one item, with their best score.
+    zero or not finite. A vector shorter than others counts as ending in zeros. Rows that
+    share an id are one item, with their best score.
     """
     width, ratio = index.graph.centroids.shape[1], index.ratio
     shipped = embeddings.sparkSession.sparkContext.broadcast(tuple(index.graph))
@@ -93,9 +98,9 @@ def nearest_neighbours(
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             graph = CentroidGraph(*shipped.value)
             for batch in vectors.short_batches(batches):
-                units = vectors.units(vectors.as_matrix(batch["embedding"], width))
+                units = vectors.units(vectors.as_matrix(batch["embedding"], width))[:, :width]
                 if visitor:
-                    lists = pa.array([graph.select(query, ratio) for query in units])
+                    lists = pa.array([graph.select(query, ratio, k) for query in units])
                 else:
                     row, held_in = graph.assign(units)
                     lists = buffers.as_lists(held_in, np.bincount(row))
@@ -141,6 +146,7 @@ def _best_matches(ids: np.ndarray, queries: np.ndarray, listed: pa.Table, k: int
     listed = listed.sort_by("vec_id")
     listed_ids = np.asarray(listed["vec_id"])
     matrix = vectors.as_matrix(listed["embedding"], queries.shape[1])
+    queries = np.pad(queries, [(0, 0), (0, matrix.shape[1] - queries.shape[1])])
     rough = vectors.units(queries) @ vectors.units(matrix).T
     rough[ids[:, None] == listed_ids] = -np.inf
     floor = np.full((len(ids), 1), -2.0)

@@ -46,11 +46,12 @@ def sample_vectors(rows: DataFrame, key: str, at_most: int, seed: int) -> Sample
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of doubles. Shorter ones are filled up with zeros.
+    """The vectors as rows of at least ``width`` doubles. Shorter ones are filled up with zeros.
 
     Each row is scaled by a power of two, which changes no cosine and keeps squares in range.
     """
     values, sizes = buffers.from_lists(vectors)
+    width = sizes.max(initial=width)
     matrix = np.zeros((len(sizes), width))
     matrix[np.arange(width) < sizes[:, None]] = values
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

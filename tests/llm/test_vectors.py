@@ -47,7 +47,7 @@ def test_search_reaches_its_recall_without_reading_every_list(spark, centres, no
     assert len(best & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(best)
     assert index.recall >= 0.95
     assert all(abs(row.score - exact[row.query_id, row.vec_id]) < 1e-12 for row in found)
-    read = [len(index.graph.select(query, index.ratio)) for query in units(matrix[::20])]
+    read = [len(index.graph.select(query, index.ratio, 5)) for query in units(matrix[::20])]
     assert np.mean(read) < most_lists * len(index.graph.centroids)
 
 
