@@ -294,7 +294,9 @@ def _summed(
             shards = np.split(vector, range(SHARD_CELLS, size, SHARD_CELLS))
             yield from (shard_row(n, values) for n, values in enumerate(shards) if values.any())
 
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SHARD_CELLS)
         for batch in batches:
             for sums in batch["sums"]:

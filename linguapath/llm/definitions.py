@@ -52,8 +52,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, {_WORDS} AS words FROM documents
 ),
 shingle AS (
-    SELECT DISTINCT doc_id, unnest([words[n : n + 2] FOR n IN range(1, greatest(len(words) - 1, 2))])
-        AS run
+    SELECT DISTINCT
+        doc_id, unnest([words[n : n + 2] FOR n IN range(1, greatest(len(words) - 1, 2))]) AS run
     FROM worded
     WHERE len(words) > 0
 ),

@@ -73,7 +73,8 @@ def link_near_duplicates(
     ``component_id`` is the smallest id that links reach, and ``kept`` says that it is the row's
     own. A vector that is null, zero or not finite links with nothing, and one shorter than others
     counts as ending in zeros. Repeated rows link with each other. A row with a null id links as any
-    other but is never kept. Each input row is returned once; columns of the three names are replaced.
+    other but is never kept. Each input row is returned once; input columns of the three names are
+    replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -81,8 +82,8 @@ def link_near_duplicates(
     takes_part = vectors.is_usable("embedding") & group.isNotNull()
     # Equal vectors of a group are compared once. All other rows get keys of their own.
     identity = F.when(takes_part, F.struct(group, "embedding"))
-    halves = [F.xxhash64(F.lit(half), identity, F.when(~takes_part, F.col("vec_id"))) for half in (0, 1)]
-    key = F.array(*halves).alias("key")
+    own = F.when(~takes_part, F.col("vec_id"))
+    key = F.array(*(F.xxhash64(F.lit(half), identity, own) for half in (0, 1))).alias("key")
 
     with workspace(embeddings.sparkSession) as stage:
         classes = stage(
@@ -100,12 +101,12 @@ def link_near_duplicates(
         found = stage(_verified(classes, index, n_cells, threshold, block_rows, stage))
         components = least_in_component(classes.drop("group", "embedding"), found, stage)
         links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        outcome = components.join(links, "node", "left").select(
-            "key", "n_facts", "first", (F.zeroifnull("n_links") + F.col("n_facts") - 1).alias("n_links")
-        )
+        n_links = (F.zeroifnull("n_links") + F.col("n_facts") - 1).alias("n_links")
+        outcome = components.join(links, "node", "left").select("key", "n_facts", "first", n_links)
         outcome = checkpointed(stage(outcome))
 
-    joined = join_counted(packed(embeddings, key, F.col("vec_id")), outcome, ["key"], "vec_id", "left")
+    rows = packed(embeddings, key, F.col("vec_id"))
+    joined = join_counted(rows, outcome, ["key"], spread="vec_id", how="left")
     component = F.coalesce("first", "vec_id")
     return unpacked(
         joined,
@@ -125,7 +126,11 @@ def fit_multi_index(sample: np.ndarray, n_codes: int, random: np.random.Generato
 
 
 def cells_for_recall(
-    index: MultiIndex, sample: np.ndarray, threshold: float, recall: float, random: np.random.Generator
+    index: MultiIndex,
+    sample: np.ndarray,
+    threshold: float,
+    recall: float,
+    random: np.random.Generator,
 ) -> int:
     """How many cells each vector must visit for this share of the hardest pairs to meet.
 
@@ -134,9 +139,9 @@ def cells_for_recall(
     """
     if len(index.first) == 1:
         return 1
-    one = sample[random.integers(len(sample), size=TRIAL_PAIRS)]
+    one, turn = sample[random.integers(len(sample), size=(2, TRIAL_PAIRS))]
     # Towards other vectors, because the data's own directions cross the most borders of cells.
-    turn = sample[random.integers(len(sample), size=TRIAL_PAIRS)] + random.normal(0, 1e-6, one.shape)
+    turn += random.normal(0, 1e-6, one.shape)
     turn = vectors.units(turn - (turn * one).sum(axis=1, keepdims=True) * one)
     other = threshold * one + math.sqrt(1 - threshold**2) * turn
     homes = next(index.traverse(one)), next(index.traverse(other))
@@ -149,7 +154,12 @@ def cells_for_recall(
 
 
 def _verified(
-    classes: DataFrame, index: MultiIndex, n_cells: int, threshold: float, block_rows: int, stage: Stage
+    classes: DataFrame,
+    index: MultiIndex,
+    n_cells: int,
+    threshold: float,
+    block_rows: int,
+    stage: Stage,
 ) -> DataFrame:
     """Rows ``(node, root, n_links)`` for each tile in which a node has links."""
     width = index.first.shape[1] + index.second.shape[1]
@@ -192,8 +202,8 @@ def _verified(
     )
     visitor = F.col("stop") > 0
     stops = stops.withColumns({"visitor": visitor, "cells": F.when(~visitor, F.col("cells"))})
-    schema = "node long, root long, n_links long"
-    return vectors.compare_in_tiles(stops, ["group", "cell"], "node", block_rows, compare, schema, stage)
+    on, schema = ["group", "cell"], "node long, root long, n_links long"
+    return vectors.compare_in_tiles(stops, on, "node", block_rows, compare, schema, stage)
 
 
 def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:

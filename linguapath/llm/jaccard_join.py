@@ -106,7 +106,9 @@ def _memberships(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return checkpointed(memberships)
 
 
-def _placed(texts: pa.Array, similarity: Similarity):
+def _placed(
+    texts: pa.Array, similarity: Similarity
+) -> tuple[shingles.Sets, shingles.Placements, np.ndarray]:
     """The sets of ``texts``, their placements, and for each of those a hash of set and band."""
     sets = shingles.shingle_sets(texts, similarity.width)
     placed = shingles.place_in_bands(sets.sizes, similarity.ratio)
@@ -133,8 +135,9 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
         "set_low long, placements array<struct<owner long, budget long>>"
     )
     # Empty sets are equal but do not link, so each gets a fingerprint of its own.
+    empty = F.col("n_shingles") == 0
     alone = {
-        half: F.when(F.col("n_shingles") > 0, F.col(half)).otherwise(F.xxhash64("row_key", F.lit(half)))
+        half: F.when(empty, F.xxhash64(F.lit(half), "row_key")).otherwise(F.col(half))
         for half in SET_KEY
     }
     return texts.mapInArrow(describe, schema).withColumns(alone)
@@ -147,7 +150,8 @@ def _suspects(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> D
         for chunk in buffers.chunks(batches):
             sets, placed, owners = _placed(chunk["text"], similarity)
             signed = shingles.segment_signatures(sets, placed)
-            yield pa.record_batch({"signature": signed.signature, "owner": owners[signed.placement]})
+            owner = owners[signed.placement]
+            yield pa.record_batch({"signature": signed.signature, "owner": owner})
 
     unshared = (
         texts.select("text")
@@ -284,7 +288,8 @@ def _links(
     load = F.greatest(F.sum("size") / similarity.cell_shingles, F.count("*") / CELL_SETS)
     stars = pivots.groupBy("pivot").agg(F.count("*").alias("n_facts"), F.ceil(load).alias("cells"))
     cell = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "cells")).alias("cell")
-    cells = stage(join_counted(pivots, stars, ["pivot"], spread="node").select("node", "pivot", cell))
+    dealt = join_counted(pivots, stars, ["pivot"], spread="node")
+    cells = stage(dealt.select("node", "pivot", cell))
 
     both_ends = F.posexplode(F.array("node", "pivot")).alias("side", "node")
     against_pivot = cells.select(F.col("cell").alias("tile"), both_ends).distinct()
@@ -299,7 +304,9 @@ def _links(
         )
     )
     tiles = stage(_open_cell_pairs(probes.join(cells, "node"), listed.join(cells, "node"), stage))
-    sides = tiles.select(F.xxhash64("cells").alias("tile"), F.posexplode("cells").alias("side", "cell"))
+    sides = tiles.select(
+        F.xxhash64("cells").alias("tile"), F.posexplode("cells").alias("side", "cell")
+    )
     return spokes.unionByName(stage(_verify(sides.join(cells, "cell"), sets, similarity)))
 
 

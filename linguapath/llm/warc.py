@@ -193,11 +193,15 @@ def _target_uri(page: dict) -> str:
     return re.sub(r"[\s\x00-\x1f]", lambda found: quote(found[0]), page["url"] or "about:blank")
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_partition(folder: str, members: Iterator[bytes]) -> int:
     if (first := next(members, None)) is None:
         return 0
     task = TaskContext.get()
-    file_system, path = FileSystem.from_uri(quote(folder, safe=":/@") if ":" in folder else folder)
+    file_system, path = _locate(quote(folder, safe=":/@") if ":" in folder else folder)
     file_system.create_dir(path)
     draft, written = f"{path}/.attempt-{task.taskAttemptId()}", 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as stream:
@@ -209,7 +213,7 @@ def _write_partition(folder: str, members: Iterator[bytes]) -> int:
 
 
 def _archive_rows(archive: str, strict: bool) -> Iterator[dict]:
-    file_system, path = FileSystem.from_uri(archive)
+    file_system, path = _locate(archive)
     with file_system.open_input_file(path) as stream:
         for offset, member in warc_format.gzip_members(stream):
             try:

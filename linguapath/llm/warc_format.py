@@ -27,7 +27,7 @@ class Record(NamedTuple):
 
 
 def encode_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
-    """One gzip member with the non-null ``fields``, the block's digest and length, and the block."""
+    """A gzip member of the non-null ``fields``, the block's digest and length, and the block."""
     fields = {
         **fields,
         "WARC-Block-Digest": labelled_digest(hashlib.sha1(block).digest()),

@@ -4,6 +4,8 @@ import random
 import re
 import string
 
+from pyspark.sql import functions as F
+
 from linguapath.llm.frames import WORD_PATTERN
 
 DOCUMENTS = "doc_id long, text string, source string"
@@ -36,6 +38,11 @@ def bag(rows):
     return sorted(map(tuple, rows), key=repr)
 
 
+def with_clashes(frame, value, *names):
+    """``frame`` with further columns whose names an operator also uses."""
+    return frame.withColumns(dict.fromkeys(names, F.lit(value)))
+
+
 def runs_python(frame):
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Pandas|Arrow", plan))

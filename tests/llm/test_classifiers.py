@@ -14,7 +14,7 @@ from linguapath.llm.toxicity import (
     score_toxicity,
     train_toxicity_model,
 )
-from tests.llm.corpus import DOCUMENTS, bag, prose
+from tests.llm.corpus import DOCUMENTS, bag, prose, with_clashes
 from tests.support import frame
 
 LABELLED = "text string, lang string"
@@ -54,7 +54,7 @@ def test_languages_of_odd_texts(spark, language_model):
     mostly_late = prose(1, 2000, ALPHABETS["aa"]) + " " + prose(1, 40_000, ALPHABETS["cc"])
     rows = [(text, "und") for text in (None, "", " 12 -\n", "́")]
     rows += [("ΑΒΓ ΔΕ", "cc"), ("ΑΒΓ ΔΕ", "cc"), (mostly_late, "cc")]
-    documents = frame(spark, rows, LABELLED).withColumns(dict.fromkeys(("score", "answer"), F.lit(7)))
+    documents = with_clashes(frame(spark, rows, LABELLED), 7, "score", "answer")
     found = identify_languages(documents, language_model).collect()
     assert [(row.lang_pred, row.answer) for row in found] == [(lang, 7) for _, lang in rows]
     assert all(row.score == 0 and row.rejected for row in found[:4])

@@ -7,7 +7,6 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from linguapath.llm.context_mixing import (
     byte_costs,
@@ -17,7 +16,7 @@ from linguapath.llm.context_mixing import (
 )
 from linguapath.llm.frames import row_key
 from linguapath.llm.unigram import score_unigrams
-from tests.llm.corpus import DOCUMENTS, prose, words_of
+from tests.llm.corpus import DOCUMENTS, prose, with_clashes, words_of
 from tests.support import frame
 
 PHRASES = [prose(seed, 4) for seed in range(60)]
@@ -80,7 +79,7 @@ def test_unseen_text_is_likelier_than_its_shuffled_words_and_than_noise(spark, m
 
 def test_a_score_depends_only_on_the_words_of_its_own_text(spark, mixer):
     texts = [None, "", " \n", "Ab  c", "x" * 2_000_000, "ab\tC\n", "Ab  c"]
-    documents = documents_of(spark, texts).withColumns(dict.fromkeys(("score", "coded"), F.lit("x")))
+    documents = with_clashes(documents_of(spark, texts), "x", "score", "coded")
     found = score_texts(documents.coalesce(1), mixer).collect()
     assert [row.n_bytes for row in found] == [1, 1, 1, 6, 2_000_002, 6, 6]
     assert len({row.score for row in found}) == 3

@@ -3,11 +3,10 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from linguapath.llm.mixing import cycling_weights, fill_to_caps, mix_sources, plan_mixture
 from linguapath.session import session_settings
-from tests.llm.corpus import DOCUMENTS, prose, runs_python, words_of
+from tests.llm.corpus import DOCUMENTS, prose, runs_python, with_clashes, words_of
 from tests.support import frame
 
 WEIGHTS = "source string, weight double"
@@ -37,7 +36,7 @@ def test_the_mixture_is_near_its_targets_and_independent_of_partitioning(spark,
     rows = [(n, prose(n, 1 + n % 23), sources[n % 10]) for n in range(3000)]
     rows += [(-1, "a\tb\x0b c d", "tiny")] * 2 + [(None, "x " * 900, "tiny")]
     rows += [(-2, None, "silent"), (-3, "", "silent")]
-    documents = frame(spark, rows, DOCUMENTS).withColumns(dict.fromkeys(("size", "draw"), F.lit("x")))
+    documents = with_clashes(frame(spark, rows, DOCUMENTS), "x", "size", "draw")
     weights = [("hot", 1.0), ("mid", 2.0), (None, 1.0), ("tiny", 9.0), ("silent", 1.0)]
     weights = frame(spark, weights, WEIGHTS)
 

@@ -39,7 +39,8 @@ def test_query_agrees_with_its_sql(spark, medium_tables, query, sql):
 def test_unigram_columns_agree_with_their_sql(spark, small_tables):
     documents, connection = read(small_tables, "documents"), duckdb.connect()
     documents["held_out"] = [zlib.crc32(str(n).encode()) % 5 == 1 for n in documents.doc_id]
-    expected = connection.register("folded_documents", documents).sql(definitions.UNIGRAM_SCORES_SQL)
+    connection.register("folded_documents", documents)
+    expected = connection.sql(definitions.UNIGRAM_SCORES_SQL)
     scored = queries.document_likelihoods(spark, small_tables).where("score < 0")
     assert_rows(scored.select(*expected.columns), expected.fetchall())
 
@@ -76,5 +77,5 @@ def test_every_decision_of_the_pipeline_takes_effect(spark, small_tables, monkey
     assert set(mixed.doc_id) < set(distinct.doc_id) and 1 < mixed.doc_id.value_counts().max() <= 3
 
     library = SentencePieceProcessor(model_proto=queries.piece_model().serialized)
-    expected = Counter((n, tuple(library.encode(text))) for n, text in zip(mixed.doc_id, mixed.text))
+    expected = Counter(zip(mixed.doc_id, map(tuple, library.encode(list(mixed.text)))))
     assert Counter((row.doc_id, tuple(row.ids)) for row in encoded) == expected
