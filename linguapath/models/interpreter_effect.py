@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,9 @@ from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import Sources
 
 COVARIATES = ("language_code", "age_band", "provider_id", "wait_band")
+REVIEW_COVARIATES = ("symptom_band", "english_level")
+WORST_INTAKE_SCORE = 27
+SCORES_PER_BAND = 2
 
 
 def interpreter_effect_estimate(
@@ -54,6 +59,34 @@ def interpreter_effect_estimate(
         return materialize_table(compare_alike(courses), path)
 
 
+def interpreter_effect_at_follow_up(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Estimate how a professional interpreter changes the recovery found at the later review.
+
+    Professionals are booked for people with worse symptoms and less English, which only the review
+    records. Courses and methods are those of ``interpreter_effect_estimate``, balanced on these
+    two. A pathway's last entered review counts, if it has a finding.
+    """
+    src = Sources(spark, source)
+    score = F.col("intake_score")
+    symptom_band = F.when(score.between(0, WORST_INTAKE_SCORE), F.floor(score / SCORES_PER_BAND))
+    review = F.struct("follow_up_id", "recovered", symptom_band.alias("band"), "english_level")
+    reviews = (
+        having_values(src.table("follow_ups"), "pathway_id")
+        .groupBy("pathway_id")
+        .agg(F.max(review).alias("last"))
+        .select("pathway_id", "last.*")
+        .withColumnRenamed("band", "symptom_band")
+        .fillna(-1, list(REVIEW_COVARIATES))
+    )
+    arms = interpreted_courses(src).select("pathway_id", "professional")
+    with staging(spark) as stage:
+        courses = stage(arms.join(having_values(reviews, "recovered"), "pathway_id"))
+        path = table_path(spark, target, "interpreter_effect_at_follow_up")
+        return materialize_table(compare_alike(courses, REVIEW_COVARIATES), path)
+
+
 def interpreted_courses(src: Sources) -> DataFrame:
     """The ``COVARIATES``, ``professional`` and ``recovered`` of courses needing an interpreter.
 
@@ -93,16 +126,17 @@ def interpreted_courses(src: Sources) -> DataFrame:
         .groupBy("pathway_id")
         .agg((2 * F.count_if("professional") >= F.count("*")).alias("professional"))
     )
-    return courses.join(cover, "pathway_id").select(*COVARIATES, "professional", "recovered")
+    described = courses.join(cover, "pathway_id")
+    return described.select("pathway_id", *COVARIATES, "professional", "recovered")
 
 
-def compare_alike(courses: DataFrame) -> DataFrame:
+def compare_alike(courses: DataFrame, covariates: Sequence[str] = COVARIATES) -> DataFrame:
     """The difference in recovery between the two arms of ``courses``, by each method."""
     exposed, size = F.col("professional"), F.col("size")
-    cells = courses.groupBy(*COVARIATES, "professional").agg(
+    cells = courses.groupBy(*covariates, "professional").agg(
         F.count("*").alias("size"), F.count_if("recovered").alias("recovered")
     )
-    other_arm = group_total("size", *COVARIATES) - size
+    other_arm = group_total("size", *covariates) - size
     chance = predicted_chance()
     weights = {
         "propensity_weighted": F.when(exposed, 1 - chance).otherwise(chance),
@@ -110,7 +144,7 @@ def compare_alike(courses: DataFrame) -> DataFrame:
         "unadjusted": F.lit(1.0),
     }
     weighted = (
-        fit_chance(courses, COVARIATES, exposed)
+        fit_chance(courses, covariates, exposed)
         .transform(cells)
         .withColumns(weights)
         .unpivot(["professional", "size", "recovered"], list(weights), "method", "weight")

@@ -18,7 +18,10 @@ from linguapath.models.attendance import (
 from linguapath.models.caseload import caseload_outcome_projection
 from linguapath.models.demand_forecast import interpreter_demand_forecast
 from linguapath.models.engagement import engagement_clusters
-from linguapath.models.interpreter_effect import interpreter_effect_estimate
+from linguapath.models.interpreter_effect import (
+    interpreter_effect_at_follow_up,
+    interpreter_effect_estimate,
+)
 from linguapath.models.language_imputation import impute_preferred_language
 from linguapath.models.raking import raked_cohort_weights
 from linguapath.models.recovery_odds import recovery_odds_model
@@ -309,3 +312,22 @@ def test_a_planted_interpreter_effect_is_found_despite_confounding(spark, tmp_pa
     for row in estimates:
         assert (row.courses_with, row.courses_without) == (500, 500)
         assert 0.02 < row.std_error < 0.06 and row.effect_low < row.effect < row.effect_high
+
+
+def test_a_planted_effect_at_follow_up_is_found_despite_worse_symptoms(spark, tmp_path):
+    # A professional adds 0.2 at either score, but is mostly booked for the worse one.
+    arms = [(27, "1", 400, 0.3), (27, "2", 100, 0.1), (99, "1", 100, 0.8), (None, "5", 400, 0.6)]
+    service = Service()
+    march, reviews = service.submission(MAR), []
+    for score, interpreter, size, rate in [*arms, (5, "1", 10, None)]:
+        for number in range(size):
+            pathway = f"{score} {interpreter} {number}"
+            link = service.referral(march, pathway, "pl", JAN, JAN, MAR, flags=["completed"])
+            service.contact(link, "a", MAR, interpreter=interpreter)
+            corrected = (pathway, MAR, score, 2, rate and number < rate * size)
+            reviews += [(pathway, MAR, 0, 0, True), corrected]
+    service.tables["follow_ups"] = [(number, *review) for number, review in enumerate(reviews)]
+    estimates = interpreter_effect_at_follow_up(spark, service.write(tmp_path)).collect()
+    expected = {"unadjusted": -0.1, "exact_match": 0.2, "propensity_weighted": 0.2}
+    assert {row.method: row.effect for row in estimates} == pytest.approx(expected, abs=0.03)
+    assert all((row.courses_with, row.courses_without) == (500, 500) for row in estimates)
