@@ -62,6 +62,21 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def deflate(texts: pa.Array) -> pa.Array:
+    """Each text's ``size`` in bytes and its ``data`` compressed by Zstandard; no data for null."""
+    codec, sizes = pa.Codec("zstd"), pc.binary_length(texts).fill_null(0).cast(pa.int64())
+    data = [codec.compress(text.as_buffer(), True) if text.is_valid else None for text in texts]
+    return pa.StructArray.from_arrays([sizes, pa.array(data, pa.binary())], ["size", "data"])
+
+
+def inflate(deflated: pa.StructArray) -> pa.StringArray:
+    """The texts that were given to ``deflate``."""
+    codec = pa.Codec("zstd")
+    pairs = zip(deflated.field("data").to_pylist(), deflated.field("size").to_pylist())
+    texts = [data and codec.decompress(data, size, asbytes=True) for data, size in pairs]
+    return pa.array(texts, pa.binary()).view(pa.string())
+
+
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """Lower-case A-Z and split at ``separators``, which become spaces. Two more end each text."""
     table = bytes.maketrans(

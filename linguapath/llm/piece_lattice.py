@@ -41,9 +41,9 @@ def piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
 
 
 def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the piece ``ids`` of each ``word`` of 1 to ``MAX_WORD_BYTES`` bytes.
+    """The piece ``ids`` of each distinct ``word`` of 1 to ``MAX_WORD_BYTES`` bytes.
 
-    Rows must be distinct. If they are partitioned by any of their columns, nothing is shuffled.
+    If ``words`` are partitioned by word, no edge is shuffled.
     """
     longest = max(map(len, model.ordinary()))
     stop, width = F.col("stop"), F.col("width")
@@ -55,20 +55,27 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
         .where(F.col("id").isNotNull() | (width == 1))
     )
     # A character that is no piece keeps the lattice connected, marked by its negated place.
-    edge = F.struct(stop, width, F.coalesce("id", -stop).alias("id"), "cost")
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list(edge).alias("edges"))
+    piece = F.coalesce("id", -stop).alias("id")
+    edge = F.struct(stop, (stop - width).alias("start"), piece, "cost")
+    lattices = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
     path = _viterbi(F.sort_array("edges"), model)
-    return lattices.select(*words.columns, _with_byte_fallback(path, model).alias("ids"))
+    return lattices.select("word", _with_byte_fallback(path, model).alias("ids"))
 
 
 def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """The ids along the cheapest path. Element n of the state is the best path to character n."""
+    """The ids along the cheapest path through ``edges``, which are sorted by where they stop.
+
+    The state holds the best path to each character so far, and the best yet to the next one. The
+    edge of that character alone comes last and settles it. Spark interprets this fold, and its
+    ``concat`` costs several times as much there as ``flatten`` or ``array_append``.
+    """
     if model.algorithm == BPE:
         nothing = F.array(F.lit(_NO_FURTHER_MERGE))
 
         def plus(cost: Column, edge: Column) -> Column:
-            moved = F.transform(edge.cost, lambda merge: merge + (edge.stop - edge.width) * _STOP)
-            return F.when(edge.width == 1, cost).otherwise(F.sort_array(F.concat(cost, moved)))
+            moved = F.transform(edge.cost, lambda merge: merge + edge.start * _STOP)
+            merged = F.sort_array(F.flatten(F.array(cost, moved)))
+            return F.when(F.size(edge.cost) > 0, merged).otherwise(cost)
     else:
         nothing = F.lit(0).cast("float")
         unknown = UNKNOWN_PENALTY - min(model.scores[n] for n in model.ordinary().values())
@@ -76,18 +83,26 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
         def plus(cost: Column, edge: Column) -> Column:
             return cost + F.coalesce(edge.cost, F.lit(unknown).cast("float"))
 
-    def path(cost: Column, origin: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), origin.alias("origin"), ids.alias("ids"))
+    def record(**fields: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def relax(state: Column, edge: Column) -> Column:
+        offer = record(cost=plus(state.paths[edge.start].cost, edge), start=edge.start, id=edge.id)
+        best = F.least(offer, state.best)
+
+        def settled(last: Column) -> Column:
+            ids = F.array_append(state.paths[last.start].ids, last.id)
+            paths = F.array_append(state.paths, record(cost=last.cost, ids=ids))
+            return record(paths=paths, best=no_offer)
 
-    def relax(best: Column, edge: Column) -> Column:
-        origin = edge.stop - edge.width
-        before = best[origin]
-        extended = path(plus(before.cost, edge), origin, F.concat(before.ids, F.array(edge.id)))
-        cheapest = F.least(extended, F.get(best, edge.stop))
-        return F.concat(F.slice(best, 1, edge.stop), F.array(cheapest))
+        return F.when(edge.stop - edge.start > 1, record(paths=state.paths, best=best)).otherwise(
+            F.transform(F.array(best), settled)[0]
+        )
 
-    start = F.array(path(nothing, F.lit(0), F.array().cast("array<int>")))
-    return F.aggregate(edges, start, relax, lambda best: F.element_at(best, -1).ids)
+    no_offer = F.when(F.lit(False), record(cost=nothing, start=F.lit(0), id=F.lit(0)))
+    empty_path = record(cost=nothing, ids=F.array().cast("array<int>"))
+    start = record(paths=F.array(empty_path), best=no_offer)
+    return F.aggregate(edges, start, relax, lambda state: F.element_at(state.paths, -1).ids)
 
 
 def _with_byte_fallback(ids: Column, model: PieceModel) -> Column:

@@ -1,9 +1,9 @@
 """Encode texts to SentencePiece ids, and decode them again.
 
 A text is split wherever no piece of the model could span two bytes, so its parts, called words
-here, can be encoded one by one. The commonest words go through the lattice once and are broadcast.
-Each occurrence of a rarer word goes through it too, and is joined back to its document. Frequent
-words therefore never become join keys, and no text is shuffled word by word.
+here, can be encoded one by one. Each distinct word goes through the lattice once. The commonest are
+then broadcast, and only the occurrences of the rarer ones are joined to their ids. Frequent words
+therefore never become join keys, and no text is shuffled word by word.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from linguapath.functions import ColumnOrName
@@ -39,10 +40,11 @@ def encode_pieces(
 ) -> DataFrame:
     """Add the ``ids`` of each ``text``, the same that SentencePiece itself gives.
 
-    A null text has null ids and an empty one has none. As in SentencePiece, U+2581 counts as a
-    space. A word of over ``MAX_WORD_BYTES`` bytes, whose fold would take quadratic time, is encoded
-    whole by the SentencePiece library. Each input row is returned once, also if ``doc_id`` is null
-    or repeats; an input column ``ids`` is replaced.
+    ``round_trip`` says that the ids decode to the text. They do unless it holds U+2581, which
+    SentencePiece takes for a space. A null text has null ids and an empty one has none. A word of
+    over ``MAX_WORD_BYTES`` bytes, whose fold would take quadratic time, is encoded whole by the
+    SentencePiece library. Each input row is returned once, also if ``doc_id`` is null or repeats;
+    input columns of the two names are replaced.
     """
     spark = documents.sparkSession
     splitter = WordSplitter(model)
@@ -50,40 +52,47 @@ def encode_pieces(
     with workspace(spark) as stage, session_settings(spark, _GROUPING):
         pieces = stage(piece_table(spark, model))
         counts = stage(_word_counts(texts, splitter))
-        frequent = most_frequent(counts, max_broadcast_words)
-        n_frequent, covered = frequent.agg(F.count("*"), F.sum("n_facts")).first()
-        n_rare = (counts.agg(F.sum("n_facts")).first()[0] or 0) - (covered or 0)
+        words = counts.select("word").repartition(1 + counts.count() // WORDS_PER_TASK, "word")
+        vocabulary = stage(segment_words(words, pieces, model))
 
-        frequent = frequent.select("word").repartition(1 + n_frequent // WORDS_PER_TASK, "word")
-        common = stage(segment_words(frequent, pieces, model)).toArrow()
+        frequent = most_frequent(counts, max_broadcast_words)
+        common = stage(vocabulary.join(frequent, "word", "left_semi")).toArrow()
         shipped = spark.sparkContext.broadcast(
             (common["word"].combine_chunks(), common["ids"].combine_chunks().cast(_IDS))
         )
-        rare = _rare_words(texts, splitter, shipped).repartition(
-            1 + n_rare // WORDS_PER_TASK, "row_key"
-        )
-        rare = rare.select("row_key", F.posexplode("words").alias("place", "word")).distinct()
         rare_ids = (
-            segment_words(rare, pieces, model)
+            _rare_words(texts, splitter, shipped)
+            .select("row_key", F.posexplode("words").alias("place", "word"))
+            .distinct()
+            .join(vocabulary, "word")
             .groupBy("row_key")
             .agg(F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"].alias("rare"))
         )
         rare_ids = checkpointed(stage(rare_ids))
 
-    serialized = model.without_dummy_prefix()
+    serialized, decoder = model.without_dummy_prefix(), PieceDecoder(model)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_ids = WordIndex(shipped.value[0]), shipped.value[1]
         library = SentencePieceProcessor(model_proto=serialized)
         for batch in batches:
-            with_text = batch.append_column("text", batch["row"].field("text"))
-            for chunk in buffers.chunks([with_text]):
-                ids = _assemble(chunk["text"], chunk["rare"], splitter, known, known_ids, library)
-                yield chunk.select(["row"]).append_column("ids", ids)
-
-    joined = packed(documents, row_key()).join(rare_ids, "row_key", "left").select("row", "rare")
-    schema = joined.select("row", F.lit(None).cast("array<int>").alias("ids")).schema
-    return unpacked(joined.mapInArrow(assemble, schema), ids=F.col("ids"))
+            for chunk in buffers.slices(batch, batch["deflated"].field("size").to_numpy()):
+                text = buffers.inflate(chunk["deflated"])
+                ids = _assemble(text, chunk["rare"], splitter, known, known_ids, library)
+                same = pc.equal(decoder.decode(ids), text).fill_null(True)
+                yield pa.record_batch([chunk["row"], text, ids, same], schema.names)
+
+    # Texts cross the shuffle compressed, which makes it a third smaller than Spark's codec does.
+    deflated = F.arrow_udf(buffers.deflate, "size long, data binary")("text").alias("deflated")
+    joined = (
+        packed(documents, row_key(), deflated)
+        .withColumn("row", F.col("row").withField("text", F.lit("")))
+        .join(rare_ids, "row_key", "left")
+    )
+    added = StructType.fromDDL("text string, ids array<int>, round_trip boolean")
+    schema = StructType([joined.schema["row"], *added])
+    encoded = joined.select("row", "deflated", "rare").mapInArrow(assemble, schema)
+    return unpacked(encoded, **{name: F.col(name) for name in added.names})
 
 
 def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
@@ -92,29 +101,40 @@ def decode_pieces(ids: ColumnOrName, model: PieceModel) -> Column:
     Control pieces vanish. A null or unlisted id reads like the unknown piece, and bytes that are
     no UTF-8 become U+FFFD.
     """
-    surfaces = pa.array(model.surfaces(), pa.large_binary())
-    kinds, unknown = np.array(model.kinds), model.kinds.index(UNKNOWN)
-    prefixed = np.char.startswith(model.texts, " ") & (kinds == NORMAL) & model.dummy_prefix
-
-    def decode(lists: pa.Array) -> list[str | None]:
-        flat = np.asarray(pc.list_flatten(lists).fill_null(unknown))
-        flat = np.where((flat >= 0) & (flat < len(kinds)), flat, unknown)
-        visible = kinds[flat] != CONTROL
-        sizes = np.asarray(pc.list_value_length(lists).fill_null(0))
-        bounds, flat = buffers.offsets_of(visible)[buffers.offsets_of(sizes)], flat[visible]
-        data, offsets = buffers.raw_bytes(surfaces.take(flat))
-        starts = offsets[bounds[:-1]] + prefixed[np.append(flat, unknown)[bounds[:-1]]]
-        spans = zip(starts, offsets[bounds[1:]], lists.is_valid().to_pylist())
-        return [str(data[a:b], "utf-8", "replace") if valid else None for a, b, valid in spans]
+    decoder = PieceDecoder(model)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        parts = (lists.slice(start, DECODED_ROWS) for start in range(0, len(lists), DECODED_ROWS))
-        return pa.concat_arrays([pa.array(decode(part), pa.string()) for part in parts])
+        sizes = 4 * pc.list_value_length(lists).fill_null(0).to_numpy()
+        parts = buffers.slices(pa.record_batch({"ids": lists}), sizes)
+        return pa.concat_arrays([decoder.decode(part["ids"]) for part in parts])
 
     return decoded(ids)
 
 
+class PieceDecoder:
+    """Joins the bytes of pieces, less the space that encoding put in front."""
+
+    def __init__(self, model: PieceModel):
+        self.surfaces = pa.array(model.surfaces(), pa.large_binary())
+        self.unknown = model.kinds.index(UNKNOWN)
+        kinds, spaced = np.array(model.kinds), np.char.startswith(model.texts, " ")
+        self.visible = kinds != CONTROL
+        self.prefixed = spaced & (kinds == NORMAL) & model.dummy_prefix
+
+    def decode(self, lists: pa.Array) -> pa.StringArray:
+        """The text of each list of ids."""
+        ids = pc.list_flatten(lists).fill_null(self.unknown).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown)
+        visible = self.visible.take(ids)
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        bounds, ids = buffers.offsets_of(visible)[buffers.offsets_of(sizes)], ids[visible]
+        data, offsets = buffers.raw_bytes(self.surfaces.take(ids))
+        starts = offsets[bounds[:-1]] + self.prefixed[np.append(ids, self.unknown)[bounds[:-1]]]
+        texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(starts, offsets[bounds[1:]])]
+        return pa.array(texts, pa.string(), mask=np.asarray(lists.is_null()))
+
+
 class WordSplitter:
     """Splits texts between any two bytes that no piece of a model has side by side."""
 

@@ -18,7 +18,7 @@ from linguapath.llm.line_dedup import remove_boilerplate
 from linguapath.llm.mixing import cycling_weights, plan_mixture
 from linguapath.llm.neighbours import fit_index, nearest_neighbours
 from linguapath.llm.piece_model import PieceModel, load_piece_model
-from linguapath.llm.pieces import decode_pieces, encode_pieces
+from linguapath.llm.pieces import encode_pieces
 from linguapath.llm.toxicity import score_toxicity, train_toxicity_model
 from linguapath.llm.unigram import SCORE_COLUMNS, score_unigrams
 from linguapath.llm.warc import read_archives, resolve_revisits, write_archives
@@ -75,12 +75,8 @@ def document_pieces(spark: SparkSession, source: str, model_path: str | None = N
     """Encode every document to SentencePiece ids, and say whether they decode to its text."""
     model = piece_model(model_path)
     documents = read_corpus_table(spark, source, "documents").select("doc_id", "text")
-    return encode_pieces(documents, model).select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_pieces"),
-        decode_pieces("ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    n_pieces = F.array_size("ids").cast("long").alias("n_pieces")
+    return encode_pieces(documents, model).select("doc_id", "ids", n_pieces, "round_trip")
 
 
 def document_likelihoods(spark: SparkSession, source: str) -> DataFrame:
