@@ -7,18 +7,17 @@ the plan comes down to one number of whole epochs and one cut-off for each sourc
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linguapath.llm.frames import WORD_PATTERN, join_counted, packed, unpacked, workspace
 from linguapath.operators.ranking import running_total
+from linguapath.operators.rows import union_all
 from linguapath.sinks.tables import Stage, checkpointed
 
 DRAW_BITS = 63
-# A cut-off is narrowed down by these steps, each leaving this many low bits of it undecided.
-UNDECIDED_BITS = (DRAW_BITS, 48, 32, 0)
+BITS_PER_STEP = 7
 
 
 def mix_sources(
@@ -130,24 +129,35 @@ def _planned(
 def _cutoffs(draws: DataFrame, wanted: DataFrame, stage: Stage) -> DataFrame:
     """The draw up to which each source's documents come nearest to its ``missing`` words.
 
-    This is a radix selection. Each step sums the words by the next bits of the draw and goes on
-    inside the cell in which the running total crosses, so no source is ever sorted as a whole.
+    This is a radix selection. Each step sums a source's words in 128 cells, by the next bits of the
+    draw, and goes on inside the cell in which the running total crosses, until that holds a single
+    draw. No source is ever sorted or gathered.
     """
-    for coarse, fine in pairwise(UNDECIDED_BITS):
-        inside = draws
-        if coarse < DRAW_BITS:
-            located = draws.withColumn("cell", F.shiftright("draw", coarse))
-            inside = located.join(wanted, ["source_key", "cell"], "left_semi")
-        earlier = running_total("words", ["source_key"], ["cell"]) - F.col("words")
-        wanted = stage(
-            inside.groupBy("source_key", F.shiftright("draw", fine).alias("cell"))
-            .agg(F.sum("size").alias("words"))
+    earlier = running_total("words", ["source_key"], ["cell"]) - F.col("words")
+    single = F.col("least") == F.col("greatest")
+    settled = []
+    for undecided_bits in reversed(range(0, DRAW_BITS, BITS_PER_STEP)):
+        located = draws.withColumn("cell", F.shiftright("draw", undecided_bits))
+        crossing = stage(
+            located.groupBy("source_key", "cell")
+            .agg(
+                F.sum("size").alias("words"),
+                F.min("draw").alias("least"),
+                F.max("draw").alias("greatest"),
+                F.count("*").alias("n_facts"),
+            )
             .join(wanted.select("source_key", "missing"), "source_key")
             .withColumn("missing", F.col("missing") - earlier)
             .where((F.col("missing") > 0) & (F.col("missing") <= F.col("words")))
         )
+        settled.append(crossing.where(single))
+        wanted = crossing.where(~single)
+        if wanted.isEmpty():
+            break
+        cells = wanted.select("source_key", "cell", "n_facts")
+        draws = stage(join_counted(located, cells, ["source_key", "cell"], spread="draw"))
     overshoots = (2 * F.col("missing") < F.col("words")).cast("int")
-    return wanted.select("source_key", (F.col("cell") - overshoots).alias("cutoff"))
+    return union_all(settled).select("source_key", (F.col("least") - overshoots).alias("cutoff"))
 
 
 def _source_key() -> Column:
