@@ -6,6 +6,8 @@ source tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from linguapath.llm.mixing import cycling_weights, mix_sources
 from linguapath.llm.pieces import encode_pieces
 from linguapath.llm.queries import SOURCE_WEIGHTS, piece_model
 from linguapath.llm.toxicity import drop_toxic, train_toxicity_model
+from linguapath.session import build_session
 from linguapath.sinks.tables import materialize_table
 
 
@@ -47,9 +50,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ``ids`` and their number ``n_pieces``."""
+    """Replace each text by its SentencePiece ``ids``, and say whether they decode to it."""
     encoded = encode_pieces(docs.select("doc_id", "lang", "source", "text"), piece_model())
-    return encoded.drop("text").withColumn("n_pieces", F.array_size("ids").cast("long"))
+    n_pieces = F.array_size("ids").cast("long").alias("n_pieces")
+    return encoded.select("doc_id", "lang", "source", "ids", n_pieces, "round_trip")
 
 
 STAGES = [
@@ -73,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
         for _, step in preparing:
             docs = stage(step(spark, docs, sf_dir))
         return materialize_table(encode(spark, docs, sf_dir), table_path(spark, target, "encoded"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="folder in which to store the table 'encoded'")
+    options = parser.parse_args()
+    run(build_session(), options.source, options.target)
