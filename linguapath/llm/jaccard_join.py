@@ -30,7 +30,7 @@ from linguapath.operators.skew import join_dimension, join_salted
 from linguapath.sinks.tables import Stage, checkpointed
 
 SET_KEY = ["set_high", "set_low"]
-CELL_SETS = 512
+CELL_SETS = 256
 # Unrelated sets share the empty subset, so its lists cannot be resolved through a pivot.
 EMPTY_SUBSET_COST = 1000
 
@@ -285,45 +285,54 @@ def _links(
         .agg(F.max("best")["node"].alias("pivot"))
         .join(sets.select("node", "size"), "node")
     )
-    load = F.greatest(F.sum("size") / similarity.cell_shingles, F.count("*") / CELL_SETS)
-    stars = pivots.groupBy("pivot").agg(F.count("*").alias("n_facts"), F.ceil(load).alias("cells"))
-    cell = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "cells")).alias("cell")
-    dealt = join_counted(pivots, stars, ["pivot"], spread="node")
-    cells = stage(dealt.select("node", "pivot", cell))
-
+    dealt = stage(_deal(pivots, "pivot", similarity))
     both_ends = F.posexplode(F.array("node", "pivot")).alias("side", "node")
-    against_pivot = cells.select(F.col("cell").alias("tile"), both_ends).distinct()
-    spokes = stage(_verify(against_pivot, sets, similarity))
+    spokes = stage(_verify(dealt.select("tile", both_ends).distinct(), sets, similarity))
 
-    joined = spokes.select(F.col("tile").alias("cell"), "node", F.lit(True).alias("joined"))
+    # The nodes of a tile that link with its pivot form one cell, and the others a second.
+    linked = spokes.select("tile", "node", F.lit(True).alias("linked")).distinct()
     cells = stage(
-        cells.join(joined.distinct(), ["cell", "node"], "left").select(
+        dealt.join(linked, ["tile", "node"], "left").select(
             "node",
-            F.xxhash64("cell", F.isnull("joined")).alias("cell"),
-            F.when(F.col("joined"), F.col("pivot")).alias("star"),
+            "size",
+            F.struct("peers", F.isnotnull("linked").alias("linked"), "tile").alias("cell"),
+            F.when(F.col("linked"), F.col("pivot")).alias("star"),
         )
     )
-    tiles = stage(_open_cell_pairs(probes.join(cells, "node"), listed.join(cells, "node"), stage))
-    sides = tiles.select(
-        F.xxhash64("cells").alias("tile"), F.posexplode("cells").alias("side", "cell")
+    # A large cell is sent once to meet many small ones, not once to each of them.
+    pairs = _open_cell_pairs(probes.join(cells, "node"), listed.join(cells, "node"))
+    guests = stage(pairs.join(cells, "cell").select("host", "node", "size"))
+    visits = _deal(guests, "host", similarity)
+    hosts = visits.select("tile", F.col("host").alias("cell")).distinct().join(cells, "cell")
+    left, right = (
+        nodes.select("tile", F.lit(side).alias("side"), "node")
+        for side, nodes in enumerate((visits, hosts))
     )
-    return spokes.unionByName(stage(_verify(sides.join(cells, "cell"), sets, similarity)))
+    return spokes.unionByName(_verify(left.union(right), sets, similarity))
 
 
-def _open_cell_pairs(probes: DataFrame, listed: DataFrame, stage: Stage) -> DataFrame:
-    """The pairs of ``cells`` that find each other and are not known to be connected.
+def _deal(nodes: DataFrame, group: str, similarity: Similarity) -> DataFrame:
+    """Deal each ``group``'s stored nodes, which number ``peers``, into bounded ``tile``s."""
+    load = F.greatest(F.sum("size") / similarity.cell_shingles, F.count("*") / CELL_SETS)
+    groups = nodes.groupBy(group).agg(
+        F.count("*").alias("n_facts"), F.count("*").alias("peers"), F.ceil(load).alias("tiles")
+    )
+    tile = F.xxhash64(group, F.pmod(F.xxhash64("node"), "tiles"))
+    return join_counted(nodes, groups, [group], spread="node").withColumn("tile", tile)
+
+
+def _open_cell_pairs(probes: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``cell`` and greater ``host`` that find each other and are not known to be connected.
 
     Cells of one ``star`` are connected through its pivot. A probing cell meets the stars on a list
     before it meets their cells, so the cells of a huge star are never paired with each other.
     """
     bucket = ["signature", "deleted"]
-    found = stage(
-        listed.select(
-            *bucket,
-            F.coalesce("star", F.lit(-1)).alias("other_star"),
-            F.col("cell").alias("other_cell"),
-        ).distinct()
-    )
+    found = listed.select(
+        *bucket,
+        F.coalesce("star", F.lit(-1)).alias("other_star"),
+        F.col("cell").alias("other_cell"),
+    ).distinct()
     one, other = F.col("cell"), F.col("other_cell")
     return (
         probes.select(*bucket, "star", "cell")
@@ -331,9 +340,10 @@ def _open_cell_pairs(probes: DataFrame, listed: DataFrame, stage: Stage) -> Data
         .join(found.drop("other_cell").distinct(), bucket)
         .where(~F.col("star").eqNullSafe(F.col("other_star")))
         .join(found, [*bucket, "other_star"])
-        .groupBy(F.array(F.least(one, other), F.greatest(one, other)).alias("cells"))
+        .groupBy(F.least(one, other).alias("guest"), F.greatest(one, other).alias("host"))
         .agg((F.bool_or(one <= other) & F.bool_or(one >= other)).alias("mutual"))
         .where("mutual")
+        .select(F.col("guest").alias("cell"), "host")
     )
 
 
@@ -349,5 +359,5 @@ def _verify(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
         edges = pa.table({"tile": tile["tile"], "node": np.concatenate(nodes), "root": roots})
         return edges.filter(np.concatenate([linked.any(axis=1), linked.any(axis=0)]))
 
-    loaded = tiles.select("tile", "side", "node").join(sets.drop("size"), "node")
+    loaded = tiles.join(sets.drop("size"), "node")
     return loaded.groupBy("tile").applyInArrow(compare, "tile long, node long, root long")
