@@ -15,6 +15,7 @@ from linguapath.llm.frames import join_counted
 from linguapath.sinks.tables import Stage
 
 MATRIX_ROWS = 512
+MAX_SAMPLE_COMPONENTS = 1 << 23
 
 
 class Sample(NamedTuple):
@@ -32,8 +33,12 @@ def is_usable(vector: str) -> Column:
 
 
 def sample_vectors(rows: DataFrame, key: str, at_most: int, seed: int) -> Sample:
-    """Draw up to ``at_most`` of the rows' ``embedding``, as wide as the longest in the table."""
+    """Draw up to ``at_most`` of the rows' ``embedding``, as wide as the longest in the table.
+
+    Wide vectors are drawn in smaller numbers, up to ``MAX_SAMPLE_COMPONENTS`` in all.
+    """
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    at_most = min(at_most, MAX_SAMPLE_COMPONENTS // (width or 1))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
     drawn = (
         rows.where(draw < 1.1 * at_most / max(n_rows, 1) * 2.0**63)
