@@ -15,6 +15,7 @@ from linguapath.sources.reader import source_path
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 FACTS_PER_SLICE = 1000
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +23,16 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(source_path(folder, name))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python 4 MB at a time from now on, unless the session sets another size.
+
+    Texts fill the default 64 MB, and each task then holds several copies of that outside the heap.
+    The setting has to outlast the call, because the results that need it are lazy.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, "4m")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Stage]:
     """Like ``staging``, but a step's shuffle files are freed as soon as its result is stored."""

@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linguapath.llm import buffers, shingles
-from linguapath.llm.frames import join_counted, packed, row_key, unpacked, workspace
+from linguapath.llm.frames import (
+    join_counted,
+    packed,
+    row_key,
+    unpacked,
+    use_small_batches,
+    workspace,
+)
 from linguapath.llm.linking import least_in_component, local_roots
 from linguapath.operators.skew import join_dimension, join_salted
 from linguapath.sinks.tables import Stage, checkpointed
@@ -79,6 +86,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _memberships(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """One stored row for each ``row_key``, with its component and whether it is the one kept."""
+    use_small_batches(documents.sparkSession)
     texts = documents.select(row_key(), "doc_id", "text")
     with workspace(documents.sparkSession) as stage:
         members = stage(_describe(texts, similarity))

@@ -22,7 +22,14 @@ from sentencepiece import SentencePieceProcessor
 
 from linguapath.functions import ColumnOrName
 from linguapath.llm import buffers
-from linguapath.llm.frames import most_frequent, packed, row_key, unpacked, workspace
+from linguapath.llm.frames import (
+    most_frequent,
+    packed,
+    row_key,
+    unpacked,
+    use_small_batches,
+    workspace,
+)
 from linguapath.llm.piece_lattice import MAX_WORD_BYTES, piece_table, segment_words
 from linguapath.llm.piece_model import CONTROL, NORMAL, SPACE_SYMBOL, UNKNOWN, PieceModel
 from linguapath.session import session_settings
@@ -47,6 +54,7 @@ def encode_pieces(
     input columns of the two names are replaced.
     """
     spark = documents.sparkSession
+    use_small_batches(spark)
     splitter = WordSplitter(model)
     texts = documents.select(row_key(), "text")
     with workspace(spark) as stage, session_settings(spark, _GROUPING):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.llm import buffers
-from linguapath.llm.frames import packed, unpacked, workspace
+from linguapath.llm.frames import packed, unpacked, use_small_batches, workspace
 
 SEPARATORS = buffers.WHITE_SPACE + string.punctuation.encode()
 # The Latin-1, general and CJK blocks of punctuation.
@@ -68,6 +68,7 @@ def train_toxicity_model(
     several labels counts once, with the highest. With fewer than two grades among the examples,
     every text gets the one grade seen, or 0.
     """
+    use_small_batches(documents.sparkSession)
     drawn = (
         labels.select("doc_id", F.col(grade).cast("double").alias("grade"))
         .dropna()
@@ -103,6 +104,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.
     A text is rejected from a severity of ``limit`` on. All of it is read, and a null text counts
     as empty. Each input row is returned once; input columns of the three names are replaced.
     """
+    use_small_batches(documents.sparkSession)
 
     @F.arrow_udf("double")
     def latent_score(texts: pa.Array) -> pa.Array:
