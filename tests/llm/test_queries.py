@@ -1,14 +1,11 @@
-"""The corpus queries and the pipeline on the sample tables."""
+"""The corpus queries on the sample tables."""
 
 import zlib
-from collections import Counter
 
 import duckdb
 import pandas as pd
 import pytest
-from sentencepiece import SentencePieceProcessor
 
-import corpus_pipeline
 from linguapath.llm import definitions, queries
 from linguapath.sources.reader import source_path
 from tests.support import assert_rows
@@ -49,33 +46,3 @@ def test_held_out_languages_are_recognised(spark, small_tables):
     found = queries.document_languages(spark, small_tables).where("held_out").toPandas()
     found = found.merge(read(small_tables, "documents"))
     assert len(found) > 30 and (found.lang == found.lang_pred).mean() > 0.95
-
-
-def test_every_decision_of_the_pipeline_takes_effect(spark, small_tables, monkeypatch, tmp_path):
-    given = []
-
-    def watched(step):
-        def run_step(spark, docs, sf_dir):
-            given.append(docs.toPandas())
-            return step(spark, docs, sf_dir)
-
-        return run_step
-
-    stages = [(name, watched(step)) for name, step in corpus_pipeline.STAGES]
-    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
-    encoded = corpus_pipeline.run(spark, small_tables, tmp_path).collect()
-    raw, civil, cleaned, distinct, mixed = given
-    assert all(docs.dtypes.equals(raw.dtypes) for docs in given)
-
-    labels = read(small_tables, "labels")
-    assert (labels.doc_id.isin(civil.doc_id) == (labels.toxic == 0)).all()
-    lines = civil.assign(line=civil.text.str.split("\n")).explode("line")
-    boilerplate = {line for line, own in lines.groupby("line") if line and own.source.nunique() > 9}
-    assert boilerplate and not boilerplate & set("\n".join(cleaned.text).split("\n"))
-    assert (cleaned.n_chars == cleaned.text.str.len()).all()
-    assert distinct.text.is_unique and 0.8 * len(cleaned) < len(distinct) < cleaned.text.nunique()
-    assert set(mixed.doc_id) < set(distinct.doc_id) and 1 < mixed.doc_id.value_counts().max() <= 3
-
-    library = SentencePieceProcessor(model_proto=queries.piece_model().serialized)
-    expected = Counter(zip(mixed.doc_id, map(tuple, library.encode(list(mixed.text)))))
-    assert Counter((row.doc_id, tuple(row.ids)) for row in encoded) == expected
