@@ -1,7 +1,12 @@
 """From raw documents to token ids: filter, clean, deduplicate, mix and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return the columns that they were given.
+source tables. All but the last return the columns that they were given, whatever their names.
+
+A null or empty text is not toxic, has no lines, links with nothing, weighs no words and encodes to
+null or to no ids. A null source adds nothing to a line's spread and is mixed as a source of its
+own. A null ``doc_id`` counts as the largest, and of repeated rows one stays. Texts of any length
+are read whole, and no documents give no rows.
 """
 
 from __future__ import annotations
