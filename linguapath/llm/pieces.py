@@ -95,7 +95,8 @@ def encode_pieces(
     joined = (
         packed(documents, row_key(), deflated)
         .withColumn("row", F.col("row").withField("text", F.lit("")))
-        .join(rare_ids, "row_key", "left")
+        # A broadcast would put both Python steps in one task, and double an executor's workers.
+        .join(rare_ids.hint("merge"), "row_key", "left")
     )
     added = StructType.fromDDL("text string, ids array<int>, round_trip boolean")
     schema = StructType([joined.schema["row"], *added])
