@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.llm import buffers
-from linguapath.llm.frames import packed, unpacked
+from linguapath.llm.frames import packed, unpacked, use_small_batches
 
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
@@ -70,6 +70,7 @@ def train_context_mixer(
     model. One text in ``tuning_one_in`` teaches the mixer and the map before it is counted, with
     all its copies, so that they learn how far the counts can be trusted on new text.
     """
+    use_small_batches(training.sparkSession)
     texts = training.select("text")
     tunes = F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)) == 0
     n_cells = int(_table_starts(table_bits)[-1])
@@ -110,6 +111,7 @@ def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
     space, and then an end byte; a null text is empty. Each input row is returned once; input
     columns of the three names are replaced.
     """
+    use_small_batches(documents.sparkSession)
     shipped = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("n_bytes long, bits double")

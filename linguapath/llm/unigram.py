@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.llm import buffers
-from linguapath.llm.frames import most_frequent, row_key, workspace
+from linguapath.llm.frames import most_frequent, row_key, use_small_batches, workspace
 from linguapath.sinks.tables import checkpointed
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
@@ -35,6 +35,7 @@ def score_unigrams(
     them, for a token seen c times among the N tokens of ``training``, V of them distinct. Repeated
     training rows count each time. Words are told apart by 64-bit hashes.
     """
+    use_small_batches(documents.sparkSession)
     with workspace(documents.sparkSession) as stage:
         counts = stage(word_counts(training))
         ends = training.count()
