@@ -37,7 +37,7 @@ from linguapath.operators.skew import join_dimension, join_salted
 from linguapath.sinks.tables import Stage, checkpointed
 
 SET_KEY = ["set_high", "set_low"]
-CELL_SETS = 256
+CELL_SETS = 512
 # Unrelated sets share the empty subset, so its lists cannot be resolved through a pivot.
 EMPTY_SUBSET_COST = 1000
 
