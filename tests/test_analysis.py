@@ -78,7 +78,8 @@ def test_the_interval_agrees_with_redrawing_the_rows(spark, any_tables):
         return median(random.choice(values, (5_000, len(values))))
 
     intervals = bootstrap_median_wait_gap(spark, any_tables).collect()
-    assert {row.quarter for row in intervals} == {quarter for quarter, _ in waits}
+    with_both = {start for start, cohort in waits if cohort == "Eng" and (start, "NotEng") in waits}
+    assert with_both and {row.quarter for row in intervals} == with_both
     for quarter, gap, low, high in intervals:
         english, other = waits[quarter, "Eng"], waits[quarter, "NotEng"]
         bounds = np.quantile(redrawn(other) - redrawn(english), [0.005, 0.06, 0.94, 0.995])
