@@ -47,17 +47,20 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
     """
     longest = max(map(len, model.ordinary()))
     stop, width = F.col("stop"), F.col("width")
-    edges = (
+    # Widest first is the order of the fold, so sorting a lattice takes a single pass.
+    widths = F.sequence(F.least(stop, F.lit(longest)), F.lit(1), F.lit(-1))
+    matches = (
         words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("width", F.explode(F.sequence(F.lit(1), F.least(stop, F.lit(longest)))))
+        .withColumn("width", F.explode(widths))
         .withColumn("piece", F.substring("word", stop - width + 1, width))
         .join(F.broadcast(pieces), "piece", "left")
         .where(F.col("id").isNotNull() | (width == 1))
     )
     # A character that is no piece keeps the lattice connected, marked by its negated place.
-    piece = F.coalesce("id", -stop).alias("id")
-    edge = F.struct(stop, (stop - width).alias("start"), piece, "cost")
-    lattices = edges.groupBy("word").agg(F.collect_list(edge).alias("edges"))
+    edge = _record(stop=stop, start=stop - width, id=F.coalesce("id", -stop), cost=F.col("cost"))
+    # A generator hands on each edge as one block of bytes; the aggregate would build it of objects.
+    edges = matches.select("word", F.explode(F.array(edge)).alias("edge"))
+    lattices = edges.groupBy("word").agg(F.collect_list("edge").alias("edges"))
     path = _viterbi(F.sort_array("edges"), model)
     return lattices.select("word", _with_byte_fallback(path, model).alias("ids"))
 
@@ -65,16 +68,16 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
 def _viterbi(edges: Column, model: PieceModel) -> Column:
     """The ids along the cheapest path through ``edges``, which are sorted by where they stop.
 
-    The state holds the best path to each character so far, and the best yet to the next one. The
-    edge of that character alone comes last and settles it. Spark interprets this fold, and its
-    ``concat`` costs several times as much there as ``flatten`` or ``array_append``.
+    The state holds the last step of the best path to each character so far, and the best offer yet
+    for the next one. The edge of that character alone comes last and settles it. Spark interprets
+    this fold, and there ``transform`` copies its results in depth, so the state never enters one.
     """
     if model.algorithm == BPE:
         nothing = F.array(F.lit(_NO_FURTHER_MERGE))
 
         def plus(cost: Column, edge: Column) -> Column:
             moved = F.transform(edge.cost, lambda merge: merge + edge.start * _STOP)
-            merged = F.sort_array(F.flatten(F.array(cost, moved)))
+            merged = F.sort_array(_joined(cost, moved))
             return F.when(F.size(edge.cost) > 0, merged).otherwise(cost)
     else:
         nothing = F.lit(0).cast("float")
@@ -83,26 +86,38 @@ def _viterbi(edges: Column, model: PieceModel) -> Column:
         def plus(cost: Column, edge: Column) -> Column:
             return cost + F.coalesce(edge.cost, F.lit(unknown).cast("float"))
 
-    def record(**fields: Column) -> Column:
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
     def relax(state: Column, edge: Column) -> Column:
-        offer = record(cost=plus(state.paths[edge.start].cost, edge), start=edge.start, id=edge.id)
+        offer = _record(cost=plus(state.steps[edge.start].cost, edge), start=edge.start, id=edge.id)
         best = F.least(offer, state.best)
+        pending = _record(steps=state.steps, best=best)
+        settled = _record(steps=_joined(state.steps, F.array(best)), best=no_offer)
+        return F.when(edge.stop - edge.start > 1, pending).otherwise(settled)
+
+    origin = _record(cost=nothing, start=F.lit(0), id=F.lit(0))
+    no_offer = F.when(F.lit(False), origin)
+    start = _record(steps=F.array(origin), best=no_offer)
+    return F.aggregate(edges, start, relax, lambda state: _backtrack(state.steps))
+
+
+def _backtrack(steps: Column) -> Column:
+    """The ids met on the way from the last of the ``steps`` to the origin, in reading order."""
+
+    def back(path: Column, _: Column) -> Column:
+        step = steps[path.start]
+        longer = _record(start=step.start, ids=_joined(F.array(step.id), path.ids))
+        return F.when(path.start > 0, longer).otherwise(path)
+
+    end = _record(start=F.size(steps) - 1, ids=F.array().cast("array<int>"))
+    return F.aggregate(steps, end, back, lambda path: path.ids)
+
 
-        def settled(last: Column) -> Column:
-            ids = F.array_append(state.paths[last.start].ids, last.id)
-            paths = F.array_append(state.paths, record(cost=last.cost, ids=ids))
-            return record(paths=paths, best=no_offer)
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-        return F.when(edge.stop - edge.start > 1, record(paths=state.paths, best=best)).otherwise(
-            F.transform(F.array(best), settled)[0]
-        )
 
-    no_offer = F.when(F.lit(False), record(cost=nothing, start=F.lit(0), id=F.lit(0)))
-    empty_path = record(cost=nothing, ids=F.array().cast("array<int>"))
-    start = record(paths=F.array(empty_path), best=no_offer)
-    return F.aggregate(edges, start, relax, lambda state: F.element_at(state.paths, -1).ids)
+def _joined(*arrays: Column) -> Column:
+    """Like ``concat``, which costs several times as much when it is interpreted."""
+    return F.flatten(F.array(*arrays))
 
 
 def _with_byte_fallback(ids: Column, model: PieceModel) -> Column:
