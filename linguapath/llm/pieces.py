@@ -9,6 +9,7 @@ therefore never become join keys, and no text is shuffled word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -66,7 +67,7 @@ def encode_pieces(
         frequent = most_frequent(counts, max_broadcast_words)
         common = stage(vocabulary.join(frequent, "word", "left_semi")).toArrow()
         shipped = spark.sparkContext.broadcast(
-            (common["word"].combine_chunks(), common["ids"].combine_chunks().cast(_IDS))
+            (WordIndex(common["word"].combine_chunks()), common["ids"].combine_chunks().cast(_IDS))
         )
         rare_ids = (
             _rare_words(texts, splitter, shipped)
@@ -81,7 +82,7 @@ def encode_pieces(
     serialized, decoder = model.without_dummy_prefix(), PieceDecoder(model)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_ids = WordIndex(shipped.value[0]), shipped.value[1]
+        known, known_ids = shipped.value
         library = SentencePieceProcessor(model_proto=serialized)
         for batch in batches:
             for chunk in buffers.slices(batch, batch["deflated"].field("size").to_numpy()):
@@ -169,19 +170,26 @@ class WordSplitter:
 
 
 class WordIndex:
-    """Finds words in a fixed list by their hashes, and confirms each hit by its spelling."""
+    """Finds words in a fixed list by their hashes, and confirms each hit by its spelling.
+
+    The hash table is built on first use, so a broadcast index builds it once in each worker.
+    """
 
     def __init__(self, words: pa.Array):
-        hashes = self._hashes(words)
-        first = ~hashes.duplicated()
-        self.words, self.hashes = words.filter(first), hashes[first]
-        self.positions = np.append(np.flatnonzero(first), -1)
+        self.words = words
 
     def find(self, words: pa.Array) -> np.ndarray:
         """The position of each word in the list, or -1."""
-        hit = self.hashes.get_indexer(self._hashes(words))
+        hashes, positions = self._table
+        hit = positions[hashes.get_indexer(self._hashes(words))]
         same = pc.equal(self.words.take(pa.array(hit, mask=hit < 0)), words).fill_null(False)
-        return np.where(same, self.positions[hit], -1)
+        return np.where(same, hit, -1)
+
+    @cached_property
+    def _table(self) -> tuple[pd.Index, np.ndarray]:
+        hashes = self._hashes(self.words)
+        first = ~hashes.duplicated()
+        return hashes[first], np.append(np.flatnonzero(first), -1)
 
     @staticmethod
     def _hashes(words: pa.Array) -> pd.Index:
@@ -208,7 +216,7 @@ def _rare_words(texts: DataFrame, splitter: WordSplitter, common: Broadcast) ->
     """Each text's ``words`` that fit the lattice and are not ``common``, in order."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordIndex(common.value[0])
+        known, _ = common.value
         for chunk in buffers.chunks(batches):
             words, sizes = splitter.split(chunk["text"])
             rare = (known.find(words.dictionary) < 0) & _fits_lattice(words.dictionary)
