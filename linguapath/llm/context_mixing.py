@@ -5,10 +5,13 @@ The model follows Mahoney, "Adaptive weighing of context models for lossless dat
 predictors' log-odds with weights chosen by a gate, and an adaptive probability map refines the sum.
 
 A compressor learns all this in one sequential pass. Here the work is arranged so that it adds up:
-tasks count their own texts and a shuffle sums the tables; then each task runs the online learning
+tasks count their own texts and a shuffle sums the counts; then each shard runs the online learning
 of mixer and map over texts that the counts have not seen, and the results are pooled. Scoring does
 not change the model, so a score depends on no other scored text and on no partitioning.
 
+Every context has counts of its own, in the table of ``context_counts``. The commonest are broadcast
+and looked up where the texts lie; a byte that needs any other is shuffled to its shard.
+
 The eight bits of a byte are handled as two halves. A half has 16 cells for each context, and one
 lookup of a cell gives the log-odds of its four bits.
 """
@@ -16,20 +19,40 @@ lookup of a cell gives the log-odds of its four bits.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.llm import buffers
-from linguapath.llm.frames import packed, unpacked, use_small_batches
+from linguapath.llm.context_counts import (
+    BYTES,
+    COUNTS,
+    NOTHING,
+    PARCELS,
+    PREDICTORS,
+    SHORT,
+    TOTALS,
+    Tally,
+    by_shard,
+    byte_parcels,
+    context_keys,
+    context_tallies,
+    count_parcels,
+    opened,
+    runs,
+    summed_counts,
+    summed_totals,
+    total_parcels,
+)
+from linguapath.llm.frames import packed, unpacked, use_small_batches, workspace
+from linguapath.sinks.tables import checkpointed
 
-ORDERS = (1, 2, 3, 5)
-PREDICTORS = len(ORDERS) + 1
 END = 0x0A
 PRIOR_COUNT = 0.2
 STEPS_PER_LOGIT = 12
@@ -38,9 +61,11 @@ GATES = 2 * CONFIDENCE_LEVELS**2
 MAP_BINS, MAP_BINS_PER_LOGIT, MAP_PRIOR = 193, 8, 30
 WINDOW_BYTES = 8192
 UPDATE_BYTES = 256
-SHARD_CELLS = 1 << 15
+TEXT_BYTES_PER_SHARD = 1 << 23
+# Costs are summed as whole numbers, which add up to the same sum in any order.
+UNITS_PER_BIT = 1 << 20
 _WEIGHTS_SHAPE = (PREDICTORS, GATES, 4)
-_MAP_ROWS = (MAP_BINS * np.arange(8)).reshape(2, 1, 4)
+_MAP_ROWS = (MAP_BINS * np.arange(8, dtype=np.int16)).reshape(2, 1, 4)
 
 
 class Predictors(NamedTuple):
@@ -50,58 +75,74 @@ class Predictors(NamedTuple):
     confidence: np.ndarray
 
 
+class CountTable:
+    """The predictions that some counts give for any byte. An unseen context predicts nothing."""
+
+    def __init__(self, *ascending: Tally):
+        keys, counts = map(np.concatenate, zip(*ascending))
+        (contexts, per_context), (halves, per_half) = runs(keys >> 8), runs(keys >> 4)
+        # Slot 0 stays empty. The contexts' first halves follow, and then their second halves.
+        first_cell = 16 * (1 + buffers.owners(per_context)) + (keys >> 4 & 15)
+        second_slot = 1 + len(contexts) + buffers.owners(per_half)
+        cells = np.zeros(16 * (1 + len(contexts) + len(halves)), np.float32)
+        np.add.at(cells, first_cell, counts.astype(np.float32))
+        cells[16 * second_slot + (keys & 15)] = counts
+        self.contexts, self.predictors = pd.Index(contexts), _predictors(cells)
+        self.second_slot = np.zeros(16 * (1 + len(contexts)), np.int32)
+        self.second_slot[first_cell] = second_slot
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The packed log-odds and the confidence of each predictor, half and byte."""
+        slot = 1 + self.contexts.get_indexer((keys >> 8).ravel()).reshape(keys.shape)
+        first = 16 * slot + (keys >> 4 & 15)
+        cells = np.stack([first, np.int64(16) * self.second_slot.take(first) + (keys & 15)], axis=1)
+        return self.predictors.log_odds.take(cells), self.predictors.confidence.take(cells >> 4)
+
+
 @dataclass(frozen=True)
 class MixingModel:
-    """The predictors, the gated mixer ``weights``, and the refined cost in bits of each sum."""
+    """The stored ``counts``, the gated mixer ``weights``, and the refined cost in bits of each sum.
 
-    table_bits: int
-    log_odds: np.ndarray
-    confidence: np.ndarray
+    ``short`` and ``common`` are the bounded copies from ``counts`` that are broadcast.
+    """
+
+    counts: DataFrame
+    n_shards: int
+    short: Tally
+    common: np.ndarray
     weights: np.ndarray
     costs: np.ndarray
 
 
 def train_context_mixer(
-    training: DataFrame, table_bits: int = 18, tuning_one_in: int = 24
+    training: DataFrame, table_bits: int = 22, tuning_one_in: int = 24
 ) -> MixingModel:
     """Learn from every ``text``; a null is empty, and no rows give eight bits for any byte.
 
-    The longest contexts are hashed to ``2 ** table_bits`` slots of 64 bytes, which bounds the
-    model. One text in ``tuning_one_in`` teaches the mixer and the map before it is counted, with
-    all its copies, so that they learn how far the counts can be trusted on new text.
+    The commonest predictions are copied to ``2 ** table_bits`` entries of 16 bytes, which saves
+    shuffling and changes no score. One text in ``tuning_one_in`` teaches the mixer and the map
+    before it is counted, with all its copies, so that they learn how far the counts can be trusted
+    on new text.
     """
-    use_small_batches(training.sparkSession)
+    spark = training.sparkSession
+    use_small_batches(spark)
     texts = training.select("text")
     tunes = F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)) == 0
-    n_cells = int(_table_starts(table_bits)[-1])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        counts, seen = np.zeros(n_cells, np.uint32), 0
-        for cells in _all_cells(batches, table_bits):
-            np.add.at(counts, cells.ravel(), np.uint32(1))
-            seen += cells.shape[-1]
-            if seen > 1 << 30:
-                yield counts
-                counts, seen = np.zeros_like(counts), 0
-        yield counts
-
-    counts = _summed(texts.where(~tunes), count, n_cells)
-    shipped = training.sparkSession.sparkContext.broadcast(tuple(_predictors(counts)))
-
-    def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        learner = _OnlineMixer(Predictors(*shipped.value))
-        found = np.zeros(n_cells + _OnlineMixer.SIZE, np.float64)
-        for cells in _all_cells(batches, table_bits):
-            for start in range(0, cells.shape[-1], UPDATE_BYTES):
-                learner.update(cells[..., start : start + UPDATE_BYTES])
-            np.add.at(found, cells.ravel(), 1.0)
-        found[n_cells:] = learner.sums()
-        yield found
-
-    tuned = _summed(texts.where(tunes), tune, n_cells + _OnlineMixer.SIZE)
-    shipped.destroy()
-    counts += tuned[:n_cells]
-    return MixingModel(table_bits, *_predictors(counts), *_OnlineMixer.pool(tuned[n_cells:]))
+    n_shards = _shards_for(texts)
+
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
+        for chunk in buffers.chunks(batches):
+            yield from context_tallies(_windows(*_stream(chunk["text"])[1:]))
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.mapInArrow(lambda batches: count_parcels(tallies(batches), n_shards), PARCELS)
+
+    with workspace(spark) as stage:
+        known = stage(summed_counts(counted(texts.where(~tunes))))
+        weights, costs = _tuned(texts.where(tunes), known, n_shards)
+        counts = checkpointed(stage(summed_counts(known.union(counted(texts.where(tunes))))))
+    common = _common_entries(counts, n_shards, table_bits)
+    return MixingModel(counts, n_shards, _short_counts(counts), common, weights, costs)
 
 
 def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
@@ -109,52 +150,81 @@ def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
 
     The model reads the words between ASCII white space with A-Z lower-cased, each followed by a
     space, and then an end byte; a null text is empty. Each input row is returned once; input
-    columns of the three names are replaced.
+    columns of the three names are replaced. Rows are told apart by a 64-bit hash of their text
+    and, so that copies do not share a join key, of their ``doc_id`` if they have one.
     """
-    use_small_batches(documents.sparkSession)
-    shipped = documents.sparkSession.sparkContext.broadcast(vars(model))
-
-    @F.arrow_udf("n_bytes long, bits double")
-    def measure(texts: pa.Array) -> pa.Array:
-        fitted = MixingModel(**shipped.value)
-        parts = buffers.chunks([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([_code_lengths(fitted, part["text"]) for part in parts])
+    spark = documents.sparkSession
+    use_small_batches(spark)
+    common, short = map(spark.sparkContext.broadcast, (model.common, tuple(model.short)))
+    n_shards, weights, costs = model.n_shards, model.weights, model.costs
+    n_owner_shards = _shards_for(documents)
+
+    def units_of(log_odds: np.ndarray, confidence: np.ndarray) -> np.ndarray:
+        bits = byte_costs(weights, costs, log_odds, confidence)
+        return np.rint(bits * UNITS_PER_BIT).astype(np.int64)
+
+    def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = []
+
+        def rare_bytes() -> Iterator[list[np.ndarray]]:
+            for chunk in buffers.chunks(batches):
+                sizes, *columns = _stream(chunk["text"])
+                units, found = np.empty(sizes.sum(), np.int64), np.empty(sizes.sum(), bool)
+                for spent, known, *window in _windows(units, found, *columns):
+                    known[:], *predictions = _look_up_common(common.value, context_keys(*window))
+                    spent[:] = units_of(*predictions) * known
+                owners, rare = chunk["owner"].to_numpy().copy(), np.flatnonzero(~found)
+                totals.append((owners, buffers.run_sums(units, sizes), sizes, np.ones_like(sizes)))
+                yield [column[rare] for column in (owners.repeat(sizes), *columns)]
+
+        yield from byte_parcels(rare_bytes(), n_shards)
+        yield from total_parcels(totals, n_shards)
+
+    def score_rare(own: Iterator[dict]) -> Iterator[list[np.ndarray]]:
+        for table, (owners, *columns) in _with_counts(own, Tally(*short.value)):
+            if table is not None:
+                units = [units_of(*table.look_up(context_keys(*one))) for one in _windows(*columns)]
+                owners, sizes = runs(owners)
+                zeros = np.zeros_like(sizes)
+                columns = [buffers.run_sums(np.concatenate(units), sizes), zeros, zeros]
+            yield [owners, *columns]
+
+    owner = F.xxhash64("text", *{"doc_id"}.intersection(documents.columns)).alias("owner")
+    sent = documents.select(owner, "text").mapInArrow(score_common, PARCELS)
+    sent = sent.union(model.counts.where(F.col("shard") != SHORT))
+    parts = by_shard(sent, lambda _, own: total_parcels(score_rare(own), n_owner_shards), PARCELS)
+    # Each repeat of a row has sent all its parts.
+    coded = summed_totals(parts).select(
+        "owner",
+        (F.expr("units div repeats") / UNITS_PER_BIT).alias("bits"),
+        F.expr("n_bytes div repeats").alias("n_bytes"),
+    )
+    with workspace(spark) as stage:
+        coded = checkpointed(stage(coded))
+    common.destroy()
+    short.destroy()
 
-    bits, n_bytes = F.col("coded.bits"), F.col("coded.n_bytes")
+    bits, n_bytes = F.col("bits"), F.col("n_bytes")
     return unpacked(
-        packed(documents, measure("text").alias("coded")),
+        packed(documents, owner).join(coded, "owner", "left"),
         n_bytes=n_bytes,
         bits_per_byte=bits / n_bytes,
         score=-bits * math.log10(2),
     )
 
 
-def byte_costs(model: MixingModel, cells: np.ndarray) -> np.ndarray:
-    """The bits that the model spends on each byte of ``context_cells``."""
-    inputs, gate = _predict(Predictors(model.log_odds, model.confidence), cells)
-    mixed = np.zeros(inputs.shape[1:], np.float32)
-    for weights, log_odds in zip(model.weights / STEPS_PER_LOGIT, inputs):
-        mixed += weights.take(gate, axis=0) * log_odds
-    return model.costs.take(_map_cells(mixed)).sum(axis=0) @ np.ones(4)
-
-
-def context_cells(
-    data: np.ndarray, history: np.ndarray, in_word: np.ndarray, table_bits: int
+def byte_costs(
+    weights: np.ndarray, costs: np.ndarray, log_odds: np.ndarray, confidence: np.ndarray
 ) -> np.ndarray:
-    """The cell of each predictor, half and byte, given the eight bytes before each byte.
-
-    The last predictor's context is the current word so far, with the space before it.
-    """
-    contexts = [history >> np.uint64(64 - 8 * order) for order in ORDERS]
-    word_shift = (56 - 8 * np.minimum(in_word, 7)).astype(np.uint64)
-    contexts.append(history >> word_shift)
-    outcomes = np.stack([data >> 4, data.astype(np.int64) + 16])
-    cells = np.empty((PREDICTORS, 2, len(data)), np.int64)
-    layout = zip(cells, contexts, _table_sizes(table_bits), _table_starts(table_bits))
-    for own, context, bits, start in layout:
-        slot = ((context * buffers.GOLDEN) >> np.uint64(64 - bits)).view(np.int64)
-        np.add(16 * slot + start, outcomes, out=own)
-    return cells
+    """The bits that a model's mixer and map spend on each byte of ``CountTable.look_up``."""
+    inputs, gate = _mixer_inputs(log_odds, confidence)
+    mixed = np.zeros(inputs.shape[1:], np.float32)
+    for own, steps in zip(weights / STEPS_PER_LOGIT, inputs):
+        terms = steps.astype(np.float32)
+        terms *= own.take(gate, axis=0, mode="clip")
+        mixed += terms
+    bits = np.add(*costs.take(_map_cells(mixed), mode="clip"))
+    return bits[:, 0] + bits[:, 1] + bits[:, 2] + bits[:, 3]
 
 
 class _OnlineMixer:
@@ -162,16 +232,14 @@ class _OnlineMixer:
 
     SIZE = math.prod(_WEIGHTS_SHAPE) + GATES + 8 * MAP_BINS
 
-    def __init__(self, predictors: Predictors):
-        self.predictors = predictors
+    def __init__(self):
         self.weights = np.full(_WEIGHTS_SHAPE, 1 / PREDICTORS, np.float32)
         self.squared_gradients = np.ones(_WEIGHTS_SHAPE, np.float32)
         self.uses = np.zeros(GATES)
         self.outcomes = np.zeros(8 * MAP_BINS)
 
-    def update(self, cells: np.ndarray) -> None:
+    def update(self, inputs: np.ndarray, gate: np.ndarray) -> None:
         """Predict these bytes, then take one AdaGrad step that lowers their code length."""
-        inputs, gate = _predict(self.predictors, cells)
         inputs = inputs / np.float32(STEPS_PER_LOGIT)
         mixed = (self.weights.take(gate, axis=1) * inputs).sum(axis=0)
         pulls = inputs * (0.5 - 0.5 * np.tanh(mixed / 2))
@@ -200,15 +268,6 @@ class _OnlineMixer:
         return weights.astype(np.float32), -np.log2(refined).ravel().astype(np.float32)
 
 
-def _table_sizes(table_bits: int) -> list[int]:
-    return [min(table_bits, 12 + 2 * order) for order in ORDERS] + [table_bits]
-
-
-def _table_starts(table_bits: int) -> np.ndarray:
-    # The second halves of a context use the 16 slots after its own.
-    return buffers.offsets_of(np.array([16 * (2**bits + 16) for bits in _table_sizes(table_bits)]))
-
-
 def _stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The size of each text as the model reads it, and each byte with its history and place."""
     words = buffers.split_words(texts)
@@ -232,32 +291,128 @@ def _windows(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
         yield [column[start : start + WINDOW_BYTES] for column in columns]
 
 
-def _all_cells(batches: Iterator[pa.RecordBatch], table_bits: int) -> Iterator[np.ndarray]:
-    for chunk in buffers.chunks(batches):
-        for window in _windows(*_stream(chunk["text"])[1:]):
-            yield context_cells(*window, table_bits)
+def _shards_for(texts: DataFrame) -> int:
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
+
+
+def _short_counts(counts: DataFrame) -> Tally:
+    found = counts.where(F.col("shard") == SHORT).toArrow().to_pylist()
+    return Tally(*opened(found[0])) if found else NOTHING
+
+
+def _with_counts(
+    own: Iterator[dict], short: Tally
+) -> Iterator[tuple[CountTable | None, list[np.ndarray]]]:
+    """The columns of the parcels sent to a shard; those of bytes come with the shard's table."""
+    tally, table = NOTHING, None
+    for parcel in own:
+        if parcel["kind"] == COUNTS:
+            tally = Tally(*opened(parcel))
+        elif parcel["kind"] == BYTES:
+            table = table or CountTable(short, tally)
+            yield table, opened(parcel)
+        else:
+            yield None, opened(parcel)
+
+
+def _tuned(texts: DataFrame, counts: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mixer's weights and the map's costs, learnt from predicting ``texts`` by ``counts``."""
+    short = texts.sparkSession.sparkContext.broadcast(tuple(_short_counts(counts)))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        streams = (_stream(chunk["text"])[1:] for chunk in buffers.chunks(batches))
+        return byte_parcels(([np.zeros_like(one[0]), *one] for one in streams), n_shards)
+
+    def learn(shard: int, own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        learner = _OnlineMixer()
+        for table, (_, *columns) in _with_counts(own, Tally(*short.value)):
+            for window in _windows(*columns):
+                inputs, gate = _mixer_inputs(*table.look_up(context_keys(*window)))
+                for start in range(0, gate.shape[1], UPDATE_BYTES):
+                    step = slice(start, start + UPDATE_BYTES)
+                    learner.update(inputs[:, :, step], gate[:, step])
+        yield pa.record_batch([np.arange(learner.SIZE), learner.sums()], ["place", "value"])
 
+    sent = texts.mapInArrow(send, PARCELS).union(counts.where(F.col("shard") != SHORT))
+    learnt = by_shard(sent, learn, "place long, value double").groupBy("place").sum("value")
+    sums = np.zeros(_OnlineMixer.SIZE, np.float32)
+    for place, value in learnt.collect():
+        sums[place] = value
+    short.destroy()
+    return _OnlineMixer.pool(sums)
 
-def _code_lengths(model: MixingModel, texts: pa.Array) -> pa.StructArray:
-    sizes, *columns = _stream(texts)
-    cells = (context_cells(*window, model.table_bits) for window in _windows(*columns))
-    bits = buffers.run_sums(np.concatenate([byte_costs(model, one) for one in cells]), sizes)
-    return pa.StructArray.from_arrays([sizes, bits], ["n_bytes", "bits"])
 
+def _common_entries(counts: DataFrame, n_shards: int, table_bits: int) -> np.ndarray:
+    """A hash table of each shard's commonest keys. Of two that collide, the rarer is left out.
 
-def _predict(predictors: Predictors, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    An entry has 16 bytes: two confidences in one byte, a check tag, and eight log-odds.
+    """
+    quota = 2**table_bits // (2 * (n_shards + 1))
+
+    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+            keys, seen = opened(parcel)
+            top = np.argsort(-seen, kind="stable")[:quota]
+            context = buffers.owners(runs(keys >> 8)[1])
+            needed = np.isin(context, context[top])
+            table = CountTable(Tally(keys[needed], seen[needed]))
+            (log_odds,), (confidence,) = table.look_up(keys[None, top])
+            place, tag = _entry_of(keys[top], table_bits)
+            tag = (tag | confidence[0] | confidence[1] << 4).view(np.int64)
+            columns = [place, seen[top], tag, log_odds.T.ravel().view(np.int64)]
+            yield pa.record_batch(columns, ["place", "seen", "tag", "odds"])
+
+    rows = counts.mapInArrow(commonest, "place long, seen long, tag long, odds long").toArrow()
+    place, seen, tag, odds = map(np.asarray, rows.columns)
+    order = np.argsort(-seen)
+    winners = order[np.unique(place[order], return_index=True)[1]]
+    entries = np.zeros((2**table_bits, 2), np.int64)
+    entries[place[winners]] = np.stack([tag[winners], odds[winners]], axis=1)
+    return entries.view(np.uint64)
+
+
+def _entry_of(keys: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's place in the table of common entries, and the tag that identifies it there."""
+    hashed = keys.view(np.uint64) * buffers.GOLDEN
+    place = hashed >> (64 - table_bits)
+    hashed <<= 8
+    return place.view(np.int64), hashed
+
+
+def _look_up_common(
+    common: np.ndarray, keys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether ``common`` has all keys of each byte, and if so what ``CountTable.look_up`` gives."""
+    place, tag = _entry_of(keys, len(common).bit_length() - 1)
+    entries = common.take(place, axis=0, mode="clip")
+    rest = np.bitwise_xor(entries[..., 0], tag, out=tag)
+    levels, halves = rest.astype(np.uint8), entries.view(np.uint32)
+    return (
+        (rest < 256).all(axis=0),
+        np.stack([halves[..., 2], halves[..., 3]], axis=1),
+        np.stack([levels & 15, levels >> 4], axis=1),
+    )
+
+
+def _mixer_inputs(log_odds: np.ndarray, confidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Every predictor's log-odds of the bits that came, and the gate of each half.
 
     The gate is the half, with how well the two longest contexts are known.
     """
-    inputs = predictors.log_odds.take(cells).view(np.int8).reshape(*cells.shape, 4)
-    longest, word = predictors.confidence.take(cells[-2:] >> 4)
+    inputs = log_odds.view(np.int8).reshape(*log_odds.shape, 4)
+    longest, word = confidence[-2:]
     return inputs, (longest * CONFIDENCE_LEVELS + word) * 2 + np.arange(2)[:, None]
 
 
 def _map_cells(mixed: np.ndarray) -> np.ndarray:
-    position = np.clip(mixed * MAP_BINS_PER_LOGIT + MAP_BINS / 2, 0, MAP_BINS - 1)
-    return position.astype(np.int64) + _MAP_ROWS
+    position = mixed * MAP_BINS_PER_LOGIT
+    position += MAP_BINS / 2
+    cells = position.clip(0, MAP_BINS - 1, out=position).astype(np.int16)
+    # Repeated, as broadcasting over so short a last axis is slow.
+    cells += _MAP_ROWS.repeat(mixed.shape[1], axis=1)
+    return cells
 
 
 def _predictors(counts: np.ndarray) -> Predictors:
@@ -273,41 +428,3 @@ def _predictors(counts: np.ndarray) -> Predictors:
             level = pairs[..., 0] + pairs[..., 1]
         seen[:] = np.minimum(np.ceil(np.log1p(level[:, 0]) / 2), CONFIDENCE_LEVELS - 1)
     return Predictors(log_odds.view(np.uint32).ravel(), confidence)
-
-
-def _summed(
-    texts: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int
-) -> np.ndarray:
-    """The sum of the vectors that ``work`` makes of each partition.
-
-    They are cut into compressed shards, and each shard's parts are added up as they stream by.
-    """
-
-    def shard_row(number: int, values: np.ndarray) -> pa.RecordBatch:
-        padded = np.zeros(SHARD_CELLS, np.float32)
-        padded[: len(values)] = values
-        return pa.record_batch({"shard": [number], "sums": [pa.compress(padded, "zstd", True)]})
-
-    def values_of(sums: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(pa.decompress(sums.as_buffer(), 4 * SHARD_CELLS, "zstd"), np.float32)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for vector in work(batches):
-            shards = np.split(vector, range(SHARD_CELLS, size, SHARD_CELLS))
-            yield from (shard_row(n, values) for n, values in enumerate(shards) if values.any())
-
-    def add(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SHARD_CELLS)
-        for batch in batches:
-            for sums in batch["sums"]:
-                total += values_of(sums)
-        yield shard_row(key[0].as_py(), total)
-
-    schema = "shard long, sums binary"
-    shards = texts.mapInArrow(cut, schema).groupBy("shard").applyInArrow(add, schema).toArrow()
-    total = np.zeros((math.ceil(size / SHARD_CELLS), SHARD_CELLS), np.float32)
-    for number, sums in zip(shards["shard"].to_pylist(), shards["sums"]):
-        total[number] = values_of(sums)
-    return total.ravel()[:size]

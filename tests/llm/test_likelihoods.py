@@ -8,9 +8,17 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from linguapath.llm import context_counts
+from linguapath.llm.context_counts import (
+    Tally,
+    context_keys,
+    context_tallies,
+    count_parcels,
+    opened,
+)
 from linguapath.llm.context_mixing import (
+    CountTable,
     byte_costs,
-    context_cells,
     score_texts,
     train_context_mixer,
 )
@@ -58,12 +66,59 @@ def test_unigram_scores_with_most_words_beyond_the_broadcast(spark, as_if_large,
         assert figures == [len(counts), sum(map(bool, counts)), seen.total(), pytest.approx(score)]
 
 
+def tallies(model):
+    return [Tally(*opened(row)) for row in model.counts.orderBy("shard").toArrow().to_pylist()]
+
+
+def test_unrelated_training_text_does_not_disturb_what_was_learnt(spark, untrained):
+    known = [prose(seed, 50, "abcdefgh") for seed in range(20)]
+    unrelated = [prose(seed, 2000, "qrstuvwxyz") for seed in range(40)]
+    rates = []
+    for texts in (known, known + unrelated):
+        model = train_context_mixer(documents_of(spark, texts), table_bits=14)
+        model = replace(model, weights=untrained.weights, costs=untrained.costs)
+        # One long word, as the context of a space is the only one that the two sets share.
+        probe = documents_of(spark, ["".join(known).replace(" ", "")])
+        rates.append(score_texts(probe, model).first().bits_per_byte)
+    assert rates[1] == pytest.approx(rates[0], abs=0.005)
+
+
+def test_the_size_of_the_broadcast_changes_no_score(spark):
+    training = documents_of(spark, [prose(seed, 100) for seed in range(60)])
+    documents = documents_of(spark, [prose(seed, 100) for seed in range(50, 70)])
+    repeated = documents.union(documents.where("doc_id < 3"))
+    small, large = (train_context_mixer(training, bits, tuning_one_in=4) for bits in (8, 20))
+    expected = {row.doc_id: row.score for row in score_texts(documents, large).collect()}
+    found = score_texts(repeated, small).collect()
+    assert len(found) == 23 and all(row.score == expected[row.doc_id] for row in found)
+
+
+def test_training_counts_the_keys_that_scoring_looks_up():
+    draw, found = np.random.default_rng(0), Counter()
+    data, history = (draw.choice(np.uint8([0, 97, 255]), size) for size in (900, 7200))
+    window = [data, history.view(np.uint64), draw.integers(0, 12, 900)]
+    for tally in context_tallies([window]):
+        found.update(dict(zip(*tally)))
+    assert found == Counter(context_keys(*window).ravel())
+
+
+def test_no_count_is_lost_when_a_task_hands_on_its_buffer(monkeypatch):
+    monkeypatch.setattr(context_counts, "BUFFERED_KEYS", 100)
+    keys, found = np.random.default_rng(0).integers(0, 500, (40, 70)) << 50, Counter()
+    batches = list(count_parcels((Tally(*np.unique(own, return_counts=True)) for own in keys), 50))
+    for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
+        found.update(dict(zip(*opened(parcel))))
+    assert len(batches) > 1 and found == Counter(keys.ravel())
+
+
 def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
+    table = CountTable(*tallies(mixer))
     for before in (phrases(-1)[:8], phrases(-2)[3:11], "unheard!"):
         history = np.full(256, int.from_bytes(before.encode(), "little"), np.uint64)
         in_word = np.full(256, len(before.rpartition(" ")[2]))
-        cells = context_cells(np.arange(256, dtype=np.uint8), history, in_word, mixer.table_bits)
-        assert (0.5 ** byte_costs(mixer, cells)).sum() == pytest.approx(1, abs=1e-4)
+        keys = context_keys(np.arange(256, dtype=np.uint8), history, in_word)
+        costs = byte_costs(mixer.weights, mixer.costs, *table.look_up(keys))
+        assert (0.5**costs).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_unseen_text_is_likelier_than_its_shuffled_words_and_than_noise(spark, mixer, untrained):
