@@ -37,8 +37,12 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip the lines that ten or more sources carry. A document made only of those goes."""
-    cleaned = remove_boilerplate(packed(docs, *map(F.col, ("doc_id", "text", "source"))))
+    """Strip the lines that ten or more sources carry. A document made only of those goes.
+
+    If several sources carry it whole, it stays as it is, and the next stage keeps one copy.
+    """
+    rows = packed(docs, *map(F.col, ("doc_id", "text", "source")))
+    cleaned = remove_boilerplate(rows, spare_copies=True)
     untouched, text = F.col("n_removed") == 0, F.col("text")
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length(text))
     return unpacked(cleaned.where(untouched | text.rlike(WORD_PATTERN)), text=text, n_chars=n_chars)

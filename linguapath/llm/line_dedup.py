@@ -19,7 +19,11 @@ STANDARD_ERRORS = 6
 
 
 def remove_boilerplate(
-    documents: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 12
+    documents: DataFrame,
+    site: str = "source",
+    min_sites: int = 10,
+    sketch_bits: int = 12,
+    spare_copies: bool = False,
 ) -> DataFrame:
     """Remove from every ``text`` the lines that occur on at least ``min_sites`` distinct sites.
 
@@ -30,6 +34,9 @@ def remove_boilerplate(
     and ``n_removed``; input columns of those names are replaced. A null text stays null and, like
     an empty one, has no lines. A text of nothing but boilerplate becomes empty. A null site adds
     nothing to a line's spread, but its documents are cleaned too. ``doc_id`` may be null or repeat.
+
+    A widely copied text makes all its own lines look like boilerplate. With ``spare_copies``, a
+    text that would lose every line stays as it is if more than one site carries it whole.
     """
     with workspace(documents.sparkSession) as stage:
         lines = stage(hashed_lines(documents, site))
@@ -39,6 +46,10 @@ def remove_boilerplate(
             .groupBy("row_key")
             .agg(F.collect_set("position").alias("removed"))
         )
+        if spare_copies:
+            removals = stage(removals)
+            spared = _emptied_copies(documents, site, removals, stage)
+            removals = removals.join(spared, "row_key", "left_anti")
         removals = checkpointed(stage(removals))
 
     text = F.col("row.text")
@@ -105,6 +116,27 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, stage:
     return plausible.where(spread >= min_sites + margin).unionByName(recounted).drop("spread")
 
 
+def _emptied_copies(
+    documents: DataFrame, site: str, removals: DataFrame, stage: Stage
+) -> DataFrame:
+    """The ``row_key`` of texts that are on several sites and lose every line to ``removals``."""
+    filled = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    texts = documents.select(
+        row_key(),
+        F.col(site).cast("string").alias("site"),
+        F.unhex(F.md5("text")).alias("text_hash"),
+        F.array_size(filled).alias("n_filled"),
+    )
+    loses_all = F.array_size("removed") == F.col("n_filled")
+    emptied = stage(texts.join(removals, "row_key").where(loses_all).drop("removed"))
+    copied = stage(
+        emptied.groupBy("text_hash")
+        .agg((F.min("site") != F.max("site")).alias("copied"), F.count("*").alias("n_facts"))
+        .where("copied")
+    )
+    return join_counted(emptied, copied, ["text_hash"], spread="row_key").select("row_key")
+
+
 def _without(text: Column, positions: Column) -> Column:
     def kept(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)

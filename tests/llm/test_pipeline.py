@@ -68,6 +68,20 @@ def test_shared_lines_go_and_sizes_follow(tables):
     assert (after.n_chars == after.text.str.len()).all()
 
 
+def test_one_copy_of_a_text_on_many_sources_stays_whole(spark):
+    story = "\n\n".join(prose(f"story {n}", 40) for n in range(3))
+    rows = [(n, story, f"src{n}") for n in range(12)]
+    rows += [(100 + n, f"menu\n{prose(n, 30)}", f"src{n}") for n in range(12)]
+    rows += [(200, "menu", "src0"), (201, "menu", "src0"), (202, "menu", None)]
+    schema = "doc_id long, text string, source string, n_chars long"
+    docs = frame(spark, [(*row, len(row[1])) for row in rows], schema)
+    cleaned = corpus_pipeline.remove_shared_lines(spark, docs, "")
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, "").collect()
+    expected = [(0, story), *((100 + n, prose(n, 30)) for n in range(12))]
+    assert sorted((row.doc_id, row.text) for row in kept) == expected
+    assert all(row.n_chars == len(row.text) for row in kept)
+
+
 def test_one_document_of_each_group_stays(tables):
     before, after = (table.to_pandas() for table in tables[2:4])
     assert after.text.is_unique and 0.8 * len(before) < len(after) < before.text.nunique()
