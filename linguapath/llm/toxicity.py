@@ -3,14 +3,15 @@
 One weight vector gives a text its latent score, and ordered thresholds turn that into grades:
 P(grade > k) = sigmoid(score - threshold k), as in McCullagh, "Regression models for ordinal data"
 (1980). Features are whole words and their beginnings, so a stem carries over to its inflections.
-Weights cannot be negative, so no choice of harmless words can offset an insult.
+Weights cannot be negative, and a long text is scored both whole and in overlapping passages, so
+harmless words neither offset an insult nor thin out the passage that holds it.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -27,20 +28,26 @@ SEPARATORS = buffers.WHITE_SPACE + string.punctuation.encode()
 WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 STEM_BYTES = (4, 5, 6, 7, 8, 10)
 PASSAGE_WORDS = 300
+PASSAGE_FALSE_ALARMS = 0.01
 MIN_TEXTS_PER_FEATURE = 2
 MAX_GRADES = 32
 _FEATURE_BITS = 44
 _SIEVE_BITS = 20
+_SCORE_UNITS = 1 << 32
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted ``features`` with their ``weights``, and a threshold between each two ``grades``."""
+    """Sorted ``features`` with their ``weights``, and a threshold between each two ``grades``.
+
+    The worst of many passages scores high by chance, so ``passage_margin`` is taken off its score.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
+    passage_margin: float = 0.0
 
 
 class Sparse(NamedTuple):
@@ -66,7 +73,8 @@ def train_toxicity_model(
     keeps the ``max_features`` that go most with high grades; only those reach the fit, whose L1
     ``penalty`` zeroes most of them. Null ids, grades and texts are left out. An id or a text with
     several labels counts once, with the highest. With fewer than two grades among the examples,
-    every text gets the one grade seen, or 0.
+    every text gets the one grade seen, or 0. The margin is the least with which passages raise at
+    most ``PASSAGE_FALSE_ALARMS`` of the long examples of the lowest grade above it.
     """
     use_small_batches(documents.sparkSession)
     drawn = (
@@ -87,7 +95,11 @@ def train_toxicity_model(
         )
         features = _telling_features(examples, max_features)
         rows = _feature_rows(examples, features).orderBy("draw").limit(max_examples).toArrow()
+        model = _fitted(rows, features, penalty)
+        return replace(model, passage_margin=_passage_margin(examples, model))
 
+
+def _fitted(rows: pa.Table, features: np.ndarray, penalty: float) -> ToxicityModel:
     grades, ranks = np.unique(np.asarray(rows["grade"]), return_inverse=True)
     if len(grades) < 2:
         nothing = np.zeros(0)
@@ -103,6 +115,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.
 
     A text is rejected from a severity of ``limit`` on. All of it is read, and a null text counts
     as empty. Each input row is returned once; input columns of the three names are replaced.
+    A text of over ``PASSAGE_WORDS`` words is graded by its worst passage, less the model's margin,
+    or as a whole if that is worse.
     """
     use_small_batches(documents.sparkSession)
 
@@ -110,9 +124,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, limit: float = 0.
     def latent_score(texts: pa.Array) -> pa.Array:
         scores = [np.zeros(0)]
         for chunk in buffers.chunks([pa.record_batch({"text": texts})]):
-            cells = text_features(chunk["text"], model.features)
-            terms = model.weights[cells.feature] * cells.value
-            scores.append(np.bincount(cells.text, terms, chunk.num_rows))
+            whole, worst = _latent_scores(chunk["text"], model)
+            scores.append(np.maximum(whole, worst - model.passage_margin))
         return pa.array(np.concatenate(scores))
 
     severity = grade = F.lit(float(model.grades[0]))
@@ -135,16 +148,22 @@ def text_features(texts: pa.Array, among: np.ndarray | None = None) -> Sparse:
     A value is log(1 + count), where the counts of a long text are scaled to ``PASSAGE_WORDS``
     words, so that chance matches cannot add up with length.
     """
+    return _text_cells(*_occurrences(texts, among))
+
+
+def _occurrences(
+    texts: pa.Array, among: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every feature found, the number of its word among all words, and the words in each text."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " ")
     words = buffers.split_words(plain, SEPARATORS)
-    word_text = buffers.owners(words.counts()).astype(np.uint64)
-    hashes, owners = [words.hashes()], [word_text]
+    hashes, owners = [words.hashes()], [np.arange(len(words.starts))]
     for size in STEM_BYTES:
         long_enough = np.flatnonzero(words.lengths >= size)
         sizes = np.full(len(long_enough), size)
         hashes.append(~buffers.hash_spans(words.data, words.starts[long_enough], sizes))
-        owners.append(word_text[long_enough])
-    feature, text = np.concatenate(hashes) >> np.uint64(64 - _FEATURE_BITS), np.concatenate(owners)
+        owners.append(long_enough)
+    feature, word = np.concatenate(hashes) >> np.uint64(64 - _FEATURE_BITS), np.concatenate(owners)
 
     if among is not None:
         # A small table rules out nearly all features before the binary search.
@@ -154,14 +173,64 @@ def text_features(texts: pa.Array, among: np.ndarray | None = None) -> Sparse:
         sought = feature[passed].view(np.int64)
         position = np.minimum(among.searchsorted(sought), len(among) - 1)
         found = among[position] == sought
-        feature, text = position[found].astype(np.uint64), text[passed[found]]
+        feature, word = position[found].astype(np.uint64), word[passed[found]]
+    return feature, word, words.counts()
+
 
+def _text_cells(feature: np.ndarray, word: np.ndarray, n_words: np.ndarray) -> Sparse:
+    text = buffers.owners(n_words).astype(np.uint64)[word]
     cells, counts = np.unique(text << np.uint64(_FEATURE_BITS) | feature, return_counts=True)
     text, feature = (part.astype(np.int64) for part in np.divmod(cells, 1 << _FEATURE_BITS))
-    passages = np.maximum(words.counts() / PASSAGE_WORDS, 1)
+    passages = np.maximum(n_words / PASSAGE_WORDS, 1)
     return Sparse(text, feature, np.log1p(counts / passages[text]))
 
 
+def _latent_scores(texts: pa.Array, model: ToxicityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's score as a whole, and that of its worst passage: minus infinity if it is short.
+
+    A passage is any run of ``PASSAGE_WORDS`` words. As one slides along, its score changes only
+    where a feature enters or leaves it, so a running sum over those events covers all of them.
+    """
+    feature, word, n_words = _occurrences(texts, model.features)
+    cells = _text_cells(feature, word, n_words)
+    whole = np.bincount(cells.text, model.weights[cells.feature] * cells.value, len(texts))
+
+    text, is_long = buffers.owners(n_words)[word], n_words > PASSAGE_WORDS
+    feature, word, text = (own[is_long[text]].astype(np.int64) for own in (feature, word, text))
+    # Texts are set a passage apart, and a feature leaves just before the next word's enter.
+    enters = 2 * (word + PASSAGE_WORDS * text)
+    moment = np.concatenate([enters, enters + 2 * PASSAGE_WORDS - 1])
+    step, feature, text = np.repeat([1, -1], len(word)), np.tile(feature, 2), np.tile(text, 2)
+    order = np.lexsort((moment, feature))
+    moment, step, feature, text = (own[order] for own in (moment, step, feature, text))
+    count = np.cumsum(step)
+    # Whole numbers cancel exactly, so no text's score depends on the texts before it.
+    after, before = (
+        np.rint(model.weights[feature] * np.log1p(own) * _SCORE_UNITS).astype(np.int64)
+        for own in (count, count - step)
+    )
+    order, worst = np.argsort(moment), np.where(is_long, 0.0, -np.inf)
+    np.maximum.at(worst, text[order], np.cumsum((after - before)[order]) / _SCORE_UNITS)
+    return whole, worst
+
+
+def _passage_margin(examples: DataFrame, model: ToxicityModel) -> float:
+    if not len(model.thresholds):
+        return 0.0
+
+    def worst_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in buffers.chunks(batches):
+            worst = _latent_scores(chunk["text"], model)[1]
+            yield pa.record_batch({"worst": worst[np.isfinite(worst)]})
+
+    clean = examples.where(F.col("grade") == float(model.grades[0]))
+    worst = np.asarray(clean.mapInArrow(worst_passages, "worst double").toArrow()["worst"])
+    if not len(worst):
+        return 0.0
+    tolerated = np.quantile(worst, 1 - PASSAGE_FALSE_ALARMS, method="higher") + 1 / _SCORE_UNITS
+    return max(0.0, float(tolerated - model.thresholds[0]))
+
+
 def fit_cumulative_logit(
     cells: Sparse, ranks: np.ndarray, n_features: int, penalty: float, steps: int = 600
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -90,6 +90,18 @@ def test_four_grades_are_told_apart_on_unseen_inflections(spark):
     assert bag(drop_toxic(odd, model).collect()) == bag((*row, "mine") for row in clean)
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
+    texts = [*map(graded_text, range(400)), *(prose(n, 2000) for n in range(400, 440))]
+    documents = frame(spark, [(n, text, "s") for n, text in enumerate(texts)], DOCUMENTS)
+    labels = [(n, int(n < 400 and n % 4 > 0)) for n in range(440)]
+    model = train_toxicity_model(documents, frame(spark, labels, GRADES))
+    words = prose("clean", 20_000).split()
+    places = (0, 295, 10_007, 20_000)
+    rows = [(at, " ".join([*words[:at], graded_text(603), *words[at:]]), "s") for at in places]
+    long_texts = frame(spark, [*rows, (-1, " ".join(words), "s")], DOCUMENTS).coalesce(1)
+    assert [row.doc_id for row in drop_toxic(long_texts, model).collect()] == [-1]
+
+
 def test_the_fit_recovers_planted_weights_and_thresholds():
     draw = np.random.default_rng(0)
     present = draw.random((20_000, 3)) < 0.3
