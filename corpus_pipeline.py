@@ -37,7 +37,7 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip the lines that ten or more sources carry. A document made only of those goes.
+    """Strip the lines that five or more sources carry. A document made only of those goes.
 
     If several sources carry it whole, it stays as it is, and the next stage keeps one copy.
     """

@@ -18,7 +18,7 @@ line AS (
     )
 ),
 judged AS (
-    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 10 AS removed
+    SELECT *, content <> '' AND count(DISTINCT source) OVER (PARTITION BY content) >= 5 AS removed
     FROM line
 )
 SELECT

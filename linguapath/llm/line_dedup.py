@@ -21,7 +21,7 @@ STANDARD_ERRORS = 6
 def remove_boilerplate(
     documents: DataFrame,
     site: str = "source",
-    min_sites: int = 10,
+    min_sites: int = 5,
     sketch_bits: int = 12,
     spare_copies: bool = False,
 ) -> DataFrame:

@@ -29,7 +29,7 @@ PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def boilerplate_free_documents(spark: SparkSession, source: str) -> DataFrame:
-    """Strip every document of the lines that ten or more sources carry."""
+    """Strip every document of the lines that five or more sources carry."""
     cleaned = remove_boilerplate(read_corpus_table(spark, source, "documents"))
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 

@@ -35,6 +35,12 @@ def test_the_threshold_and_odd_rows(spark, as_if_large):
     assert bag(cleaned.collect()) == bag(expected)
 
 
+def test_by_default_a_line_goes_from_five_sites_on(spark):
+    rows = [(n, "on five\n" + ("on four" if n else "own"), f"site {n}") for n in range(5)]
+    cleaned = remove_boilerplate(frame(spark, rows, DOCUMENTS))
+    assert sorted(row.text for row in cleaned.collect()) == [*["on four"] * 4, "own"]
+
+
 def test_the_exact_count_corrects_coarse_sketches(spark):
     spreads = [*range(90, 111), 10, 400]
     rows = [(n, "\n".join(str(s) for s in spreads if n < s), f"site {n}") for n in range(400)]

@@ -63,7 +63,7 @@ def test_toxic_documents_go_and_clean_ones_stay(tables, small_tables):
 def test_shared_lines_go_and_sizes_follow(tables):
     before, after = (table.to_pandas().dropna(subset="text") for table in tables[1:3])
     lines = before.assign(line=before.text.str.split("\n")).explode("line")
-    staying = {line for line, own in lines.groupby("line") if not line or own.source.nunique() < 10}
+    staying = {line for line, own in lines.groupby("line") if not line or own.source.nunique() < 5}
     assert set("\n".join(after.text).split("\n")) == staying < set(lines.line)
     assert (after.n_chars == after.text.str.len()).all()
 
