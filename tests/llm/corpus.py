@@ -10,6 +10,8 @@ from linguapath.llm.frames import WORD_PATTERN
 
 DOCUMENTS = "doc_id long, text string, source string"
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
+# A few rows would otherwise be merged into a single slice.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
