@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from itertools import groupby
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,13 @@ def slices(
         start = stop
 
 
+def runs_of_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Any, Iterator]]:
+    """For sorted batches of a key and a value, each key with a stream of its values."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for key, run in groupby(rows, itemgetter(0)):
+        yield key, map(itemgetter(1), run)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all ``texts`` end to end and the offset of each; a null counts as empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
