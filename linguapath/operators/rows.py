@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.functions import ColumnOrName
@@ -22,6 +22,12 @@ def having_values(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(reduce(lambda one, other: one & other, map(F.isnotnull, columns)))
 
 
+def among(number: str, values: Iterable[int]) -> Column:
+    """Whether a column or SQL expression is one of ``values``. Unlike ``isin``, quick for many."""
+    listed = ", ".join(f"{value}L" for value in sorted(values))
+    return F.expr(f"{number} IN ({listed})" if listed else "false")
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name."""
     return reduce(lambda one, other: one.unionByName(other), parts)
