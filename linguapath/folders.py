@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +46,21 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def provisional_folder(
+    spark: SparkSession, parent: str, is_wanted: Callable[[str], bool]
+) -> Iterator[str]:
+    """A new folder in ``parent``, removed when the ``with`` block ends unless it ``is_wanted``."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        if not is_wanted(folder):
+            file_system.delete(path, True)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _locate(spark, location)
@@ -87,6 +102,32 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a file that appears whole or not at all. False if there is one already."""
+    parent = location.rpartition("/")[0]
+    file_system, path = _locate(spark, location)
+    _, unfinished = _locate(spark, f"{parent}/_{uuid.uuid4().hex}")
+    try:
+        with closing(file_system.create(unfinished, False)) as stream:
+            stream.write(text.encode())
+        if not file_system.exists(path) and file_system.rename(unfinished, path):
+            return True
+        if not file_system.exists(path):
+            raise OSError(f"could not create {location}")
+        return False
+    finally:
+        file_system.delete(unfinished, False)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        raise FileNotFoundError(location)
+    with closing(file_system.open(path)) as stream:
+        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+
+
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths name the same place, however each is spelt."""
     located = [_locate(spark, location) for location in (first, second)]
