@@ -7,9 +7,11 @@ succeeded, so a lost executor neither loses nor doubles rows.
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from linguapath.folders import entries, exists, scratch_folder, shared_folder
 from linguapath.operators.skew import input_bytes, is_small
+from linguapath.sources.reader import CATALOG_PREFIX, in_catalog
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -30,12 +33,55 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def materialize_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Create or replace the table at ``path`` and return its rows as read back."""
+class Buckets(NamedTuple):
+    """A layout in which the hash of ``column`` deals rows into ``count`` sorted buckets."""
+
+    column: str
+    count: int
+
+
+def materialize_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+) -> DataFrame:
+    """Create or replace a table and return its rows as read back.
+
+    ``path`` is a folder or ``catalog:DATABASE.TABLE``. Only the catalog can record ``buckets``.
+    """
+    if in_catalog(path):
+        return _materialize_named(rows, path.removeprefix(CATALOG_PREFIX), partition_by, buckets)
+    if buckets:
+        raise ValueError(f"buckets need a table of the catalog, but {path} is a folder")
     replacing_writer(rows, path).partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def _materialize_named(
+    rows: DataFrame, name: str, partition_by: Sequence[str], buckets: Buckets | None
+) -> DataFrame:
+    writer = rows.write
+    if buckets:
+        # Gathering each bucket keeps its files few. Unlike repartitioning, rebalancing splits a
+        # bucket that a hot key has swollen.
+        bucket = F.pmod(F.hash(buckets.column), F.lit(buckets.count))
+        dealt = rows.withColumn("_bucket", bucket).hint("rebalance", *partition_by, "_bucket")
+        writer = dealt.drop("_bucket").write.bucketBy(buckets.count, buckets.column)
+        writer = writer.sortBy(buckets.column)
+    writer.saveAsTable(name, "parquet", "overwrite", list(partition_by) or None)
+    return rows.sparkSession.table(name).select(*rows.columns)
+
+
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new database under the shared folder, dropped when the ``with`` block ends."""
+    name = f"linguapath_{uuid.uuid4().hex}"
+    with scratch_folder(spark) as folder:
+        spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION {at}", {"name": name}, at=folder)
+        try:
+            yield name
+        finally:
+            spark.sql("DROP DATABASE IDENTIFIER(?) CASCADE", [name])
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces the table at ``path``. Anything else found there is left alone."""
     for name in entries(rows.sparkSession, path):

@@ -8,28 +8,68 @@ from pyspark.sql import functions as F
 from linguapath.folders import output_folder, same_location
 from linguapath.operators.rows import union_all
 from linguapath.session import side_by_side
-from linguapath.sinks.tables import materialize_table
+from linguapath.sinks.tables import Buckets, clustered, materialize_table
 from linguapath.sources.cleaning import CLEANED_COLUMNS, FLAG_COLUMNS, normalize_codes
-from linguapath.sources.reader import in_catalog, scan_source, source_path
-from linguapath.sources.schemas import REPORT_SOURCES
+from linguapath.sources.reader import CATALOG_PREFIX, in_catalog, scan_source, source_path
+from linguapath.sources.schemas import FACT_SOURCES, REPORT_SOURCES
 
 
-def load_source_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def load_source_tables(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    buckets: int | None = None,
+    by_version: bool = False,
+) -> DataFrame:
     """Clean and store the five report sources, and profile each cleaned column as stored.
 
+    The layouts are those of ``store_sources``.
+    """
+    stored = store_sources(spark, source, output_folder(spark, target), buckets, by_version)
+    return union_all(profile_cleaned_columns(name, rows) for name, rows in stored.items())
+
+
+def store_sources(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    buckets: int | None = None,
+    by_version: bool = False,
+) -> dict[str, DataFrame]:
+    """Store the cleaned sources in a folder or in ``catalog:DATABASE``, and return them by name.
+
     No row is dropped, added or merged, and ``target`` can then be the source of any report. All
     five tables are checked before the first is written, so a bad delivery replaces nothing.
+
+    With ``buckets``, which need the catalog, patients, referrals and contacts are dealt into so
+    many by record number and are joined without a shuffle. ``by_version`` partitions referrals and
+    contacts by ``audit_id``, so that a run opens the files of its own versions and no others.
     """
-    target = output_folder(spark, target)
-    if not in_catalog(source) and same_location(spark, source, target):
+    if _is_same_place(spark, source, target):
         raise ValueError("the cleaned tables would replace their own sources; use another target")
+    if buckets and not in_catalog(target):
+        raise ValueError("buckets need a target of the form catalog:DATABASE")
     tables = {name: scan_source(spark, source, name, strict=True) for name in REPORT_SOURCES}
+    if in_catalog(target):
+        database = target.removeprefix(CATALOG_PREFIX)
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
 
     def store(name: str) -> DataFrame:
-        stored = materialize_table(normalize_codes(tables[name]), source_path(target, name))
-        return profile_cleaned_columns(name, stored)
+        rows = normalize_codes(tables[name])
+        path = f"{target}.{name}" if in_catalog(target) else source_path(target, name)
+        partition_by = ["audit_id"] if by_version and name in FACT_SOURCES else []
+        if buckets and "record_number" in rows.columns:
+            return materialize_table(rows, path, partition_by, Buckets("record_number", buckets))
+        rows = clustered(rows, *partition_by) if partition_by else rows
+        return materialize_table(rows, path, partition_by)
+
+    return dict(zip(REPORT_SOURCES, side_by_side(spark, store, REPORT_SOURCES)))
+
 
-    return union_all(side_by_side(spark, store, REPORT_SOURCES))
+def _is_same_place(spark: SparkSession, source: str, target: str) -> bool:
+    if in_catalog(source) or in_catalog(target):
+        return str(source).lower() == str(target).lower()
+    return same_location(spark, source, target)
 
 
 def profile_cleaned_columns(table_name: str, rows: DataFrame) -> DataFrame:

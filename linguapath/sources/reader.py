@@ -10,16 +10,21 @@ import re
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linguapath.folders import parquet_columns
+from linguapath.operators.rows import union_all
 from linguapath.sources.cleaning import FLAG_COLUMNS, normalize_codes
 from linguapath.sources.schemas import BOOLEAN, OPTIONAL_COLUMNS, SOURCE_SCHEMAS, schema_of
 
 CATALOG_PREFIX = "catalog:"
 
+# A number for the file that a row is read from. A filter on it keeps other files from being opened.
+FILE_ID = "xxhash64(_metadata.file_path)"
+
 
 class SourceError(ValueError):
     """A source table is missing or lacks a declared column."""
@@ -96,6 +101,7 @@ class Sources:
         self.location = location
         self._tables = tables
         self._cleaned: dict[str, DataFrame] = {}
+        self._files: dict[str, dict[int, int]] = {}
 
     def replace(self, **tables: DataFrame) -> Sources:
         """These sources with some tables exchanged."""
@@ -113,13 +119,33 @@ class Sources:
             self._cleaned[name] = normalize_codes(self.as_sent(name))
         return self._cleaned[name]
 
+    def files(self, names: Sequence[str]) -> dict[int, int]:
+        """The ``FILE_ID`` of each file of these tables, with a checksum of its size and time.
+
+        No row is read, and each table is listed only once.
+        """
+        listings = []
+        for name in set(names) - self._files.keys():
+            paths = map(unquote, self.as_sent(name).inputFiles())
+            if literal := [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]:
+                listing = self.spark.read.format("binaryFile").load(literal)
+                stamp = F.xxhash64("path", "length", "modificationTime")
+                listings.append(listing.select(F.lit(name).alias("name"), F.expr(FILE_ID), stamp))
+        for name, file, stamp in union_all(listings).collect() if listings else ():
+            self._files.setdefault(name, {})[file] = stamp
+        return {file: stamp for name in names for file, stamp in self._files.get(name, {}).items()}
+
+    def shows_files(self, name: str) -> bool:
+        """Whether each row of a table has a ``FILE_ID``, as those of a view have not."""
+        try:
+            self.as_sent(name).selectExpr(FILE_ID)
+        except AnalysisException:
+            return False
+        return True
+
     def fingerprint(self, names: Sequence[str]) -> str:
-        """A checksum of the places, sizes and times of these tables' files. No row is read."""
-        files = [unquote(file) for name in names for file in self.as_sent(name).inputFiles()]
-        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-        listing = self.spark.read.format("binaryFile").load(literal)
-        described = F.xxhash64("path", "length", "modificationTime")
-        return listing.agg(F.hex(F.bit_xor(described))).first()[0]
+        """A checksum of the places, sizes and times of these tables' ``files``."""
+        return f"{sum(self.files(names).values()) % 2**64:016X}"
 
     @property
     def submissions(self) -> DataFrame:

@@ -100,6 +100,9 @@ SOURCE_SCHEMAS = {
 
 REPORT_SOURCES = ("submissions", "referrals", "patients", "care_contacts", "language_codes")
 
+# The tables whose rows belong to a submission version.
+FACT_SOURCES = ("referrals", "care_contacts")
+
 # The five reports read none of these, so only the jobs that use one need it.
 OPTIONAL_COLUMNS = {
     "submissions": ("provider_id", "submitted_at"),
