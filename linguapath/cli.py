@@ -1,4 +1,4 @@
-"""Run the monthly refresh, any single job, or a streaming job."""
+"""Run or roll back the monthly refresh, or run any single job or streaming job."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ import json
 from collections.abc import Sequence
 
 from linguapath.catalog import jobs, stream_jobs
-from linguapath.plans.refresh import refresh_reports
+from linguapath.plans.refresh import REPORTS, refresh_reports
+from linguapath.plans.releases import Releases
 from linguapath.session import build_session
 from linguapath.sources.reader import SourceError
 
@@ -35,8 +36,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--target", required=True, help="report folder, or catalog:DATABASE")
     refresh.add_argument("--offset", type=int, default=0, help="months from the newest period")
     refresh.add_argument("--lookback", type=_lookback, default=1, help="earlier months, or 'all'")
+    refresh.add_argument("--afresh", action="store_true", help="summarise every version again")
     refresh.set_defaults(action=_refresh)
 
+    rollback = commands.add_parser("rollback", help="put the reports back as a release had them")
+    rollback.add_argument("release", type=int, help="the number of a finished run, from 1")
+    rollback.add_argument("--target", required=True, help="report folder")
+    rollback.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    rollback.set_defaults(action=_rollback)
+
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from 'list'")
     run.add_argument("--target", help="folder of the tables that the job keeps, if it keeps any")
@@ -59,10 +67,18 @@ def _list(_: argparse.Namespace) -> None:
 
 def _refresh(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
-    names = refresh_reports(spark, options.source, options.target, options.offset, options.lookback)
+    window = (options.offset, options.lookback)
+    names = refresh_reports(spark, options.source, options.target, *window, afresh=options.afresh)
     print(f"Updated {', '.join(names)} in {options.target}")
 
 
+def _rollback(options: argparse.Namespace) -> None:
+    releases = Releases(build_session(options.master), options.target, REPORTS)
+    if not 1 <= options.release <= releases.latest():
+        raise SystemExit(f"{options.target} has no release {options.release}")
+    print(f"Release {releases.roll_back(options.release)} now repeats release {options.release}")
+
+
 def _run(options: argparse.Namespace) -> None:
     job, parameters = jobs()[options.job], dict(options.set)
     if options.target:

@@ -5,48 +5,41 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linguapath.columns import PERIOD_START
 from linguapath.folders import output_folder
 from linguapath.functions.dates import month_start, shift_months, utc_date
-from linguapath.operators.periods import reporting_window
+from linguapath.operators.filters import latest_submissions
 from linguapath.operators.rows import union_all
-from linguapath.operators.skew import within_key_range
 from linguapath.operators.versions import last_flag_changes
-from linguapath.plans.refresh import REPORTS
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.refresh import REPORTS, summaries_folder
+from linguapath.plans.report import Report
 from linguapath.session import side_by_side
-from linguapath.sinks.tables import materialize_table, read_table, staging
+from linguapath.sinks.snapshots import SnapshotTable
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import DATE, schema_of
+from linguapath.summaries.inputs import edition_inputs
 
-RUNS_AT_ONCE = 4
 
+def versions_by_run(src: Sources, run_dates: Sequence[date]) -> DataFrame:
+    """The submissions that were current when each ``run_date`` began in UTC, with ``in_window``.
 
-def versions_known_on(src: Sources, run_date: date) -> DataFrame:
-    """The submissions, with their ``is_latest``, as they stood when ``run_date`` began in UTC."""
-    flags = last_flag_changes(src.flag_changes.where(utc_date("changed_at") < run_date))
-    arrived = src.submissions.where(utc_date("submitted_at") < run_date).drop("is_latest")
-    return arrived.join(flags.select("audit_id", "is_latest"), "audit_id", "left")
-
-
-def replay_run(src: Sources, run_date: date, target: str) -> None:
-    """Store what the monthly run of that day published, in place of any earlier replay of it."""
-    with staging(src.spark) as stage:
-        known = stage(versions_known_on(src, run_date))
-        facts = ("referrals", "care_contacts")
-        then = src.replace(
-            submissions=known,
-            **{name: within_key_range(src.as_sent(name), known, "audit_id") for name in facts},
-        )
-        inputs = ReportInputs(then, reporting_window(known)).shared(stage)
+    A run's window ends at the newest period that had arrived, whether it was current or not.
+    """
 
-        def store(report: Report) -> None:
-            materialize_table(report.compute(inputs), f"{target}/{report.name}/run_date={run_date}")
+    def known(rows: DataFrame, since: str) -> DataFrame:
+        each_run = F.explode(F.lit(list(run_dates)).cast("array<date>"))
+        return rows.withColumn("run_date", each_run).where(utc_date(since) < F.col("run_date"))
 
-        side_by_side(src.spark, store, REPORTS)
+    newest = F.max(PERIOD_START).over(Window.partitionBy("run_date"))
+    arrived = known(src.submissions, "submitted_at").withColumn(
+        "in_window", F.col(PERIOD_START) >= shift_months(newest, -1)
+    )
+    flags = last_flag_changes(known(src.flag_changes, "changed_at"), "run_date")
+    return arrived.join(latest_submissions(flags), ["run_date", "audit_id"], "left_semi")
 
 
 def replay_monthly_runs(
@@ -60,16 +53,22 @@ def replay_monthly_runs(
     A run starts at 00:00 UTC on its date; by default one follows each month in which a submission
     arrived. It knows only earlier submissions and flag changes, so later ones never alter it.
     Returns every number in the archive, which keeps the five reports by ``run_date``.
+
+    Facts are read only for versions that the target has no summary of, and each report is computed
+    for all runs together.
     """
-    src, target = Sources(spark, source), f"{output_folder(spark, target)}/editions"
+    src, target = Sources(spark, source), output_folder(spark, target)
     if run_dates is None:
         following = shift_months(month_start(utc_date("submitted_at")), 1)
         run_dates = src.submissions.agg(F.collect_set(following)).first()[0]
     run_dates = sorted({date.fromisoformat(str(day)) for day in run_dates})
-    side_by_side(spark, lambda day: replay_run(src, day, target), run_dates, RUNS_AT_ONCE)
 
-    def editions(report: Report) -> DataFrame:
+    def archive(report: Report) -> DataFrame:
         schema = StructType([*schema_of(run_date=DATE), *report.schema])
-        return report.as_measures(read_table(spark, f"{target}/{report.name}", schema), "run_date")
+        table = SnapshotTable(spark, f"{target}/editions/{report.name}", schema, "run_date")
+        table.replace(report.compute(inputs), run_dates)
+        return report.as_measures(table.read(), "run_date")
 
-    return union_all(map(editions, REPORTS))
+    versions, folder = versions_by_run(src, run_dates), summaries_folder(spark, target)
+    with edition_inputs(src, versions, "run_date", folder, is_short=True) as inputs:
+        return union_all(side_by_side(spark, archive, REPORTS))

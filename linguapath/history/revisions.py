@@ -1,23 +1,25 @@
 """How resubmissions moved the monthly figures."""
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import DISCHARGED_ON, FIRST_THERAPY_ON, PERIOD_START, RECEIVED_ON
+from linguapath.folders import output_folder
 from linguapath.functions.conditions import any_row
 from linguapath.functions.dates import in_period, month_start, utc_date
-from linguapath.operators.filters import usable_pathways
+from linguapath.operators.filters import latest_submissions, usable_pathways
 from linguapath.operators.joins import join_submission
 from linguapath.operators.rows import having_values, union_all
 from linguapath.operators.versions import arrival_order, first_versions, with_neighbours
-from linguapath.plans.refresh import REPORTS
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.avg_waits import pathway_waits
+from linguapath.plans.discharge_codes import pathway_majorities
+from linguapath.plans.refresh import REPORTS, summaries_folder
+from linguapath.plans.report import Report
 from linguapath.plans.restatement import referrals_in_versions
 from linguapath.session import side_by_side
-from linguapath.sinks.tables import checkpointed, staging
+from linguapath.sinks.tables import checkpointed, materialize_table
 from linguapath.sources.reader import Sources
+from linguapath.summaries.inputs import edition_inputs
 
 
 def referral_revisions(spark: SparkSession, source: str) -> DataFrame:
@@ -50,19 +52,13 @@ def report_revisions(spark: SparkSession, source: str) -> DataFrame:
     All five reports are computed for all months, from each provider's month as it was first sent
     and from the current versions. A value is null on the side that lacks it.
     """
-    current = Sources(spark, source)
-    first_sent = first_versions(current.submissions).withColumn("is_latest", F.lit(True))
-    editions = {"first_value": current.replace(submissions=first_sent), "current_value": current}
-
-    def measures_of(task: tuple[str, Report]) -> DataFrame:
-        edition, report = task
-        rows = stage(report.compute(inputs[edition]))
-        return report.as_measures(rows).withColumn("edition", F.lit(edition))
-
-    with staging(spark) as stage:
-        inputs = {edition: ReportInputs(src).shared(stage) for edition, src in editions.items()}
-        tasks = list(product(editions, REPORTS))
-        measures = checkpointed(union_all(side_by_side(spark, measures_of, tasks)))
+    src, editions = Sources(spark, source), ("first_value", "current_value")
+
+    def measures_of(report: Report) -> DataFrame:
+        return report.as_measures(checkpointed(report.compute(inputs)), "edition")
+
+    with edition_inputs(src, _first_and_current(src, *editions), "edition") as inputs:
+        measures = union_all(side_by_side(spark, measures_of, REPORTS))
     first, now = map(F.col, editions)
     return (
         measures.groupBy("report", "month", "label", "measure")
@@ -73,6 +69,44 @@ def report_revisions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def pathway_revisions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """List the pathways whose waits or majority language resubmissions have changed.
+
+    These are the rows behind the revisions of the waits and discharge reports. A ``figure`` is
+    ``first_wait_days`` or ``second_wait_days`` in a ``cohort``, or ``majority``, which has none and
+    reads ``Unnamed`` where the winning languages have no name. Values are text, and null on the
+    side that lacks them. Both sides come from the target's summaries of the versions.
+    """
+    src, target = Sources(spark, source), output_folder(spark, target)
+    editions, key = ("first_value", "current_value"), ["edition", "pathway_id"]
+    versions, waits = _first_and_current(src, *editions), ["first_wait_days", "second_wait_days"]
+    first, now = map(F.col, editions)
+
+    with edition_inputs(src, versions, "edition", summaries_folder(spark, target)) as inputs:
+        waited = pathway_waits(inputs).unpivot([*key, "cohort"], waits, "figure", "value")
+        decided = pathway_majorities(inputs).selectExpr(
+            *key, "'majority' AS figure", "coalesce(majority, 'Unnamed') AS value"
+        )
+        changed = (
+            waited.withColumn("value", F.col("value").cast("string"))
+            .unionByName(decided, allowMissingColumns=True)
+            .groupBy("pathway_id", "cohort", "figure")
+            .pivot("edition", list(editions))
+            .agg(F.max("value"))
+            .where(~first.eqNullSafe(now))
+        )
+        return materialize_table(changed, f"{target}/pathway_revisions")
+
+
+def _first_and_current(src: Sources, *names: str) -> DataFrame:
+    """The versions of two editions of all months: as first sent, and as they are now."""
+    editions = zip(names, (first_versions(src.submissions), latest_submissions(src.submissions)))
+    return union_all(
+        versions.withColumns({"edition": F.lit(name), "in_window": F.lit(True)})
+        for name, versions in editions
+    )
+
+
 def activity_as_of(spark: SparkSession, source: str) -> DataFrame:
     """Reproduce every month's national activity as it stood at the end of each month of arrivals.
 

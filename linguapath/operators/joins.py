@@ -15,7 +15,7 @@ from linguapath.columns import (
 )
 from linguapath.functions.dates import month_start
 from linguapath.operators.rows import distinct_rows
-from linguapath.operators.skew import join_dimension, join_salted
+from linguapath.operators.skew import join_dimension, join_unique
 
 
 def join_submission(rows: DataFrame, submissions: DataFrame, how: str = "inner") -> DataFrame:
@@ -27,8 +27,8 @@ def join_submission(rows: DataFrame, submissions: DataFrame, how: str = "inner")
 def join_patient(
     rows: DataFrame, patients: DataFrame, how: str = "inner", probe: DataFrame | None = None
 ) -> DataFrame:
-    """Attach each row's patient record. A record that very many rows share is salted."""
-    return join_salted(rows, patients, ["record_number"], how, probe)
+    """Attach each row's patient record. A record that very many rows share is spread out."""
+    return join_unique(rows, patients, "record_number", how, probe)
 
 
 def join_contacts(

@@ -26,9 +26,9 @@ from linguapath.operators.filters import (
     usable_pathways,
 )
 from linguapath.operators.joins import join_patient, join_submission, only_listed
-from linguapath.operators.periods import ReportingWindow, rolling_months
+from linguapath.operators.pruning import bloom_filtered, is_listed_in, needed_rows
 from linguapath.operators.rows import distinct_rows, having_values
-from linguapath.operators.skew import join_dimension, join_salted, within_key_range
+from linguapath.operators.skew import join_dimension, join_salted
 from linguapath.sources.reader import Sources
 
 
@@ -37,15 +37,15 @@ def only_versions(src: Sources, submissions: DataFrame) -> Sources:
 
     On large tables this spares the scans the files of all other loads.
     """
-    referrals = within_key_range(src.as_sent("referrals"), submissions, "audit_id")
+    referrals = src.as_sent("referrals").where(is_listed_in(submissions, "audit_id"))
     sent = join_dimension(referrals, submissions, SUBMISSION_KEY, "left_semi")
-    patients = within_key_range(src.as_sent("patients"), sent, "record_number")
+    patients = needed_rows(src.as_sent("patients"), sent, "record_number")
     return src.replace(submissions=submissions, referrals=referrals, patients=patients)
 
 
 def rows_of_versions(facts: DataFrame, submissions: DataFrame) -> DataFrame:
     """``join_submission`` for a few versions, which spares the scan the files of other loads."""
-    return join_submission(within_key_range(facts, submissions, "audit_id"), submissions)
+    return join_submission(facts.where(is_listed_in(submissions, "audit_id")), submissions)
 
 
 def current_referrals(src: Sources) -> DataFrame:
@@ -95,30 +95,31 @@ def interpreter_contacts(src: Sources) -> DataFrame:
     return current_contacts(src).where(attended() & needed_interpreter())
 
 
-def referral_contacts(src: Sources, window: ReportingWindow | None = None) -> DataFrame:
+def referral_contacts(src: Sources) -> DataFrame:
     """Contacts that can belong to a current referral row, with its period.
 
     That link uses ``audit_id`` alone, so the contact's ``unique_submission_id`` is not checked.
     """
-    submissions = rolling_months(latest_submissions(src.submissions), window)
-    contacts = having_values(src.contacts, "pathway_id")
-    if window is not None:
-        contacts = within_key_range(contacts, submissions, "audit_id")
-    periods = submissions.select("audit_id", PERIOD_START, PERIOD_END)
-    return join_dimension(contacts, periods, ["audit_id"])
+    periods = latest_submissions(src.submissions).select("audit_id", PERIOD_START, PERIOD_END)
+    return join_dimension(having_values(src.contacts, "pathway_id"), periods, ["audit_id"])
 
 
 def of_pathways(rows: DataFrame, src: Sources, pathways: DataFrame | None) -> DataFrame:
     """Those referral or contact ``rows`` whose pathway is among ``pathways``; all for ``None``."""
     if pathways is None:
         return rows
-    wanted = distinct_rows(pathways, "pathway_id")
-    return join_salted(rows, wanted, ["pathway_id"], "left_semi", _source_of(rows, src))
+    wanted, probe = distinct_rows(pathways, "pathway_id"), _source_of(rows, src)
+    likely = bloom_filtered(rows, pathways, F.col("pathway_id"))
+    return join_salted(likely, wanted, ["pathway_id"], "left_semi", probe)
 
 
-def with_patient(rows: DataFrame, src: Sources, how: str = "inner") -> DataFrame:
-    """Add the preferred code and ``person_id`` of each referral or contact row's patient."""
-    return join_patient(rows, src.patients, how, _source_of(rows, src))
+def with_patient(rows: DataFrame, src: Sources, how: str = "inner", few: bool = False) -> DataFrame:
+    """Add the preferred code and ``person_id`` of each referral or contact row's patient.
+
+    If the rows need ``few`` of the patients, the others are cut off before they are shuffled.
+    """
+    patients = needed_rows(src.patients, rows, "record_number") if few else src.patients
+    return join_patient(rows, patients, how, _source_of(rows, src))
 
 
 def with_language(rows: DataFrame, src: Sources) -> DataFrame:

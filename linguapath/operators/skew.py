@@ -7,6 +7,7 @@ shuffle partitions Spark keeps only average block sizes, and a hot key can go un
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from threading import Lock
 from weakref import WeakKeyDictionary
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linguapath.operators.rows import having_values
+from linguapath.operators.rows import among, having_values
 
 ROWS_PER_SLICE_SETTING = "spark.linguapath.skew.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -99,6 +100,34 @@ def join_salted(
     return dealt.drop(_SLICES).join(copied.drop(_SLICES), [*on, _SLICE], how).drop(_SLICE)
 
 
+def join_unique(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """``join_salted`` for a whole-number ``key`` that is unique in ``lookup``.
+
+    Salting would shuffle a lookup that is bucketed by the key. Such a one stays where it is, and
+    only its rows for the hot keys, at most ``MAX_SALTED_KEYS``, are broadcast to their facts.
+    """
+    if is_small(lookup) or facts.isStreaming or not is_bucketed(lookup, key):
+        return join_salted(facts, lookup, [key], how, probe)
+    hot = set(_probed(facts if probe is None else probe, [key])[key].to_pylist())
+    if not hot:
+        return facts.join(lookup, key, how)
+    is_hot = F.isnull(key) | among(key, hot - {None})
+    crowded = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
+    return facts.where(~is_hot).join(lookup, key, how).unionByName(crowded)
+
+
+def is_bucketed(rows: DataFrame, key: str) -> bool:
+    """Whether ``rows`` come dealt out by the hash of ``key``, as those of a bucketed table do."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    return re.fullmatch(rf"hashpartitioning\({key}#\w+, \d+\)", layout) is not None
+
+
 def _probed(rows: DataFrame, on: Sequence[str]) -> pa.Table:
     known = _PROBES.setdefault(rows, {}).setdefault(tuple(on), {"lock": Lock()})
     with known["lock"]:
@@ -128,13 +157,3 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
         .limit(MAX_SALTED_KEYS)
         .select(*on, F.least(needed, F.lit(most_slices)).cast("int").alias(_SLICES))
     )
-
-
-def within_key_range(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Cut a table to the range of ``key`` in ``wanted``, ahead of a join on that key.
-
-    Ids grow with each load, so the bounds let the scan skip the files of other loads. Only rows
-    that could not match are left out.
-    """
-    low, high = wanted.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(F.lit(low), F.lit(high)))

@@ -39,10 +39,11 @@ def newest_versions(submissions: DataFrame) -> DataFrame:
     return newest.select(*submissions.columns)
 
 
-def last_flag_changes(changes: DataFrame) -> DataFrame:
+def last_flag_changes(changes: DataFrame, *by: str) -> DataFrame:
     """Each version's latest setting of ``is_latest``. ``change_id`` orders those of one instant."""
     last = F.max(F.struct("changed_at", "change_id", "is_latest"))
-    return changes.groupBy("audit_id").agg(last.alias("last")).select("audit_id", "last.*")
+    key = (*by, "audit_id")
+    return changes.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
 
 
 def arrival_batches(submissions: DataFrame) -> list[DataFrame]:

@@ -13,17 +13,12 @@ from linguapath.columns import (
     PERIOD_START,
     PREFERRED_CODE,
     RECEIVED_ON,
-    REFERRAL_KEY,
 )
 from linguapath.functions.classifiers import language_cohort
 from linguapath.functions.dates import in_period, month_start, wait_days
 from linguapath.functions.rates import round_days, wait_gap
-from linguapath.operators.filters import attended_treatment_contacts
-from linguapath.operators.joins import join_contacts, lookup_language
-from linguapath.operators.periods import rolling_months
-from linguapath.operators.populations import of_pathways, referral_contacts
-from linguapath.operators.ranking import first_rows
-from linguapath.operators.rows import distinct_rows, having_values
+from linguapath.operators.joins import lookup_language
+from linguapath.operators.rows import distinct_rows
 from linguapath.plans.report import Report, ReportInputs
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import DATE, DOUBLE, STRING, schema_of
@@ -39,31 +34,17 @@ def opening_contacts(inputs: ReportInputs) -> DataFrame:
     cohort has a first contact in both. A contact that was sent in two periods, or whose referral
     rows disagree, is more than one row and can be both the first and the second.
     """
-    src, pathways = inputs.src, inputs.pathways
-    coded = having_values(inputs.histories(), PREFERRED_CODE)
-    referrals = distinct_rows(
-        lookup_language(coded, src.languages, PREFERRED_CODE, "preferred_lang"),
-        *REFERRAL_KEY,
-        language_cohort(PREFERRED_CODE).alias("cohort"),
-        RECEIVED_ON,
-        PERIOD_START,
-        PERIOD_END,
-        "preferred_lang",
-    )
-    # Only a version's two earliest contacts can be among the pathway's first two. Cutting to them
-    # here leaves each referral row at most two partners, however large the pathway is.
-    attended = of_pathways(attended_treatment_contacts(referral_contacts(src)), src, pathways)
-    contacts = distinct_rows(attended, *REFERRAL_KEY, CONTACT_DATE, CONTACT_ID)
-    earliest = first_rows(contacts, REFERRAL_KEY, [CONTACT_DATE, CONTACT_ID], 2, "place")
-
+    key = (*inputs.by, "pathway_id", "cohort")
     # Equal rows, which two current versions of a period give, share a rank and are merged after.
-    in_order = Window.partitionBy("pathway_id", "cohort").orderBy(*CONTACT_ORDER)
+    in_order = Window.partitionBy(*key).orderBy(*CONTACT_ORDER)
     numbered = (
-        join_contacts(referrals, earliest, "inner")
+        lookup_language(inputs.openings(), inputs.src.languages, PREFERRED_CODE, "preferred_lang")
+        .withColumn("cohort", language_cohort(PREFERRED_CODE))
+        .transform(distinct_rows, *key, "audit_id", *CONTACT_ORDER)
         .withColumn("contact_number", F.dense_rank().over(in_order))
         .where(F.col("contact_number") <= 2)
     )
-    opening = distinct_rows(numbered, "pathway_id", "cohort", "contact_number", *CONTACT_ORDER)
+    opening = distinct_rows(numbered, *key, "contact_number", *CONTACT_ORDER)
     return opening.withColumn("wait", wait_days(RECEIVED_ON, CONTACT_DATE))
 
 
@@ -77,7 +58,7 @@ def second_contact(value: str) -> Column:
     return F.when(F.col("contact_number") == 2, F.col(value))
 
 
-def mean_wait(opening: DataFrame) -> DataFrame:
+def mean_wait(opening: DataFrame, *by: str) -> DataFrame:
     """Mean first and second wait in whole days, by month and cohort.
 
     A contact counts only in the period in which it took place. Null waits are ignored and negative
@@ -85,7 +66,7 @@ def mean_wait(opening: DataFrame) -> DataFrame:
     """
     return (
         opening.where(in_period(CONTACT_DATE))
-        .groupBy(month_start(PERIOD_START).alias("month"), "cohort")
+        .groupBy(*by, month_start(PERIOD_START).alias("month"), "cohort")
         .agg(
             F.count(first_contact("pathway_id")).alias("first_contacts"),
             round_days(F.avg(first_contact("wait"))).alias("first_wait"),
@@ -94,14 +75,14 @@ def mean_wait(opening: DataFrame) -> DataFrame:
     )
 
 
-def align_wait_series(means: DataFrame) -> DataFrame:
+def align_wait_series(means: DataFrame, *by: str) -> DataFrame:
     """Put both cohorts' means on one row, for each month that has an English first contact."""
 
     def of_cohort(cohort: str, value: Column) -> Column:
         return F.max(F.when(F.col("cohort") == cohort, value))
 
     first, further = F.col("first_wait"), wait_gap("second_wait", "first_wait")
-    aligned = means.groupBy("month").agg(
+    aligned = means.groupBy(*by, "month").agg(
         of_cohort(codes.NOT_ENG, first).alias("avg_wait_to_first_not_eng"),
         of_cohort(codes.NOT_ENG, further).alias("avg_wait_to_second_not_eng"),
         of_cohort(codes.ENG, first).alias("avg_wait_to_first_eng"),
@@ -116,7 +97,8 @@ def avg_waits(inputs: ReportInputs) -> DataFrame:
 
     Numbering spans all history, so it is done only for the pathways sent in a short window.
     """
-    return align_wait_series(mean_wait(rolling_months(opening_contacts(inputs), inputs.window)))
+    opening = inputs.within_window(opening_contacts(inputs))
+    return align_wait_series(mean_wait(opening, *inputs.by), *inputs.by)
 
 
 AVG_WAITS = Report(
@@ -151,9 +133,14 @@ def report_avg_waits(
 
 def first_and_second_waits(spark: SparkSession, source: str) -> DataFrame:
     """List each pathway's first two treatment contacts: the rows behind the published means."""
+    return pathway_waits(ReportInputs(Sources(spark, source)))
+
+
+def pathway_waits(inputs: ReportInputs) -> DataFrame:
+    """The ``opening_contacts`` side by side, in one row for each pathway and cohort."""
     return (
-        opening_contacts(ReportInputs(Sources(spark, source)))
-        .groupBy("pathway_id", "cohort")
+        opening_contacts(inputs)
+        .groupBy(*inputs.by, "pathway_id", "cohort")
         .agg(
             F.max(first_contact(CONTACT_ID)).alias("first_contact_id"),
             F.max(first_contact(CONTACT_DATE)).alias("first_date"),

@@ -16,12 +16,7 @@ from linguapath.operators.filters import (
     usable_pathways,
 )
 from linguapath.operators.joins import join_submission, lookup_language_pair
-from linguapath.operators.populations import (
-    of_pathways,
-    treatment_contacts,
-    with_cohort,
-    with_patient,
-)
+from linguapath.operators.populations import with_cohort
 from linguapath.operators.ranking import share_of_group
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.plans.report import Report, ReportInputs
@@ -37,16 +32,7 @@ VOTE_COLUMNS = {
 }
 
 
-def contact_context(src: Sources, pathways: DataFrame | None = None) -> DataFrame:
-    """Attended treatment contacts with their own submission and patient, for ``pathways`` or all.
-
-    Referrals are not consulted, so contacts of any date count, even those after the discharge.
-    """
-    contacts = having_values(treatment_contacts(src), "pathway_id")
-    return with_patient(of_pathways(contacts, src, pathways), src)
-
-
-def contacts_by_language_match(contacts: DataFrame, languages: DataFrame) -> DataFrame:
+def contacts_by_language_match(contacts: DataFrame, languages: DataFrame, *by: str) -> DataFrame:
     """Each pathway's votes: its contacts in the preferred, another and an unnamed language.
 
     A contact votes if both its codes are listed, once for each pair of names. One without an id
@@ -54,11 +40,11 @@ def contacts_by_language_match(contacts: DataFrame, languages: DataFrame) -> Dat
     """
     named = lookup_language_pair(contacts, languages, "inner")
     votes = distinct_rows(
-        named, "pathway_id", CONTACT_ID, CONTACT_DATE, "preferred_lang", "treatment_lang"
+        named, *by, "pathway_id", CONTACT_ID, CONTACT_DATE, "preferred_lang", "treatment_lang"
     )
     vote = language_match_label("preferred_lang", "treatment_lang")
     weight = F.isnotnull(CONTACT_ID).cast("int")
-    return votes.groupBy("pathway_id").agg(
+    return votes.groupBy(*by, "pathway_id").agg(
         *(
             F.sum(F.when(vote.eqNullSafe(label), weight)).alias(column)
             for label, column in VOTE_COLUMNS.items()
@@ -75,26 +61,33 @@ def majority_language(votes: DataFrame) -> DataFrame:
     return votes.withColumn("majority", winner)
 
 
+def pathway_majorities(inputs: ReportInputs, pathways: DataFrame | None = None) -> DataFrame:
+    """The votes and the ``majority`` of at least these pathways, or of all."""
+    contacts = inputs.contact_context(pathways)
+    return majority_language(contacts_by_language_match(contacts, inputs.src.languages, *inputs.by))
+
+
 def reported_discharges(inputs: ReportInputs) -> DataFrame:
     """The window's completed courses, once per month and published discharge reason."""
     completed = completed_in_period(inputs.usable)
     reported = reportable_codes(completed, "end_code", codes.REPORTED_END_CODES)
-    return distinct_rows(having_values(reported, "pathway_id"), "month", "pathway_id", "end_code")
+    named = having_values(reported, "pathway_id")
+    return distinct_rows(named, *inputs.by, "month", "pathway_id", "end_code")
 
 
-def join_majority(discharges: DataFrame, src: Sources) -> DataFrame:
+def join_majority(discharges: DataFrame, inputs: ReportInputs) -> DataFrame:
     """Attach each pathway's ``majority``; a pathway with no voting contact drops out.
 
     Votes span all history, so they are counted only for the pathways asked about.
     """
-    votes = contacts_by_language_match(contact_context(src, discharges), src.languages)
-    return discharges.join(majority_language(votes).select("pathway_id", "majority"), "pathway_id")
+    key = [*inputs.by, "pathway_id"]
+    return discharges.join(pathway_majorities(inputs, discharges).select(*key, "majority"), key)
 
 
-def pathways_by_end_code(discharges: DataFrame) -> DataFrame:
+def pathways_by_end_code(discharges: DataFrame, *by: str) -> DataFrame:
     """Count pathways by month, majority and reason. Codes that share a label stay apart."""
     return (
-        discharges.groupBy("month", F.col("majority").alias("variable"), "end_code")
+        discharges.groupBy(*by, "month", F.col("majority").alias("variable"), "end_code")
         .agg(F.count("*").alias("number_finishing_a_course_of_treatment"))
         .withColumn("definition", decode_end_code("end_code"))
     )
@@ -102,7 +95,7 @@ def pathways_by_end_code(discharges: DataFrame) -> DataFrame:
 
 def discharge_codes(inputs: ReportInputs) -> DataFrame:
     """The window's completed courses by discharge reason and majority language."""
-    return pathways_by_end_code(join_majority(reported_discharges(inputs), inputs.src))
+    return pathways_by_end_code(join_majority(reported_discharges(inputs), inputs), *inputs.by)
 
 
 DISCHARGE_CODES = Report(
@@ -136,8 +129,7 @@ def report_discharge_codes(
 
 def pathway_majority_language(spark: SparkSession, source: str) -> DataFrame:
     """Decide for every pathway whether most of its treatment was in the preferred language."""
-    src = Sources(spark, source)
-    decided = majority_language(contacts_by_language_match(contact_context(src), src.languages))
+    decided = pathway_majorities(ReportInputs(Sources(spark, source)))
     return decided.fillna(0).select(
         "pathway_id", "preferred_contacts", "other_contacts", "unnamed_contacts", "majority"
     )

@@ -31,8 +31,8 @@ def mean_waits_by_cohort(spark: SparkSession, source: str) -> DataFrame:
 
 def reported_discharge_list(spark: SparkSession, source: str) -> DataFrame:
     """List the completed pathways that the discharge report counts, with reason and majority."""
-    src = Sources(spark, source)
-    discharges = join_majority(reported_discharges(ReportInputs(src)), src)
+    inputs = ReportInputs(Sources(spark, source))
+    discharges = join_majority(reported_discharges(inputs), inputs)
     definition = decode_end_code("end_code").alias("definition")
     return discharges.select("month", "pathway_id", "majority", "end_code", definition)
 

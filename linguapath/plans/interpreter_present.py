@@ -18,13 +18,8 @@ from linguapath.columns import (
 from linguapath.folders import table_path
 from linguapath.functions.classifiers import decode_interpreter
 from linguapath.functions.dates import in_period, month_start
-from linguapath.operators.filters import (
-    attended_treatment_contacts,
-    language_mismatch,
-    reportable_codes,
-)
+from linguapath.operators.filters import language_mismatch, reportable_codes
 from linguapath.operators.joins import lookup_language
-from linguapath.operators.populations import referral_contacts
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_salted
 from linguapath.plans.report import Report, ReportInputs
@@ -35,7 +30,7 @@ from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of
 
 def held_treatments(inputs: ReportInputs) -> DataFrame:
     """Attended treatment contacts dated within their period, under each name of their language."""
-    attended = attended_treatment_contacts(referral_contacts(inputs.src, inputs.window))
+    attended = inputs.contacts().where("is_treatment")
     held = having_values(attended, TREATMENT_CODE).where(in_period(CONTACT_DATE))
     named = lookup_language(held, inputs.src.languages, TREATMENT_CODE, "treatment_lang")
     return named.withColumn("month", month_start(PERIOD_START))
@@ -57,7 +52,7 @@ def preferred_languages(inputs: ReportInputs) -> DataFrame:
     )
 
 
-def contacts_by_interpreter(held: DataFrame, preferred: DataFrame, src: Sources) -> DataFrame:
+def contacts_by_interpreter(held: DataFrame, inputs: ReportInputs) -> DataFrame:
     """Count the mismatched contacts that have an id, by month and by who interpreted.
 
     A contact counts once for each preferred name that it mismatches, and a catch-all pathway can
@@ -65,7 +60,7 @@ def contacts_by_interpreter(held: DataFrame, preferred: DataFrame, src: Sources)
     same names, so they are counted first and only those counts are paired with the names.
     """
     sent_as = F.sort_array(F.collect_set(F.struct("audit_id", TREATMENT_CODE)))
-    kind = ("month", "pathway_id", INTERPRETER_CODE)
+    kind = (*inputs.by, "month", "pathway_id", INTERPRETER_CODE)
     # Rows without an id count for nothing, so they need not be gathered into one contact.
     apart = F.when(F.isnull(CONTACT_ID), F.col(TREATMENT_CODE))
     alike = (
@@ -75,10 +70,11 @@ def contacts_by_interpreter(held: DataFrame, preferred: DataFrame, src: Sources)
         .agg(F.count(CONTACT_ID).alias("contacts"))
     )
     sent = alike.select("*", F.inline("sent_as"))
-    paired = join_salted(sent, preferred, REFERRAL_KEY, probe=src.contacts)
+    preferred = preferred_languages(inputs)
+    paired = join_salted(sent, preferred, REFERRAL_KEY, probe=inputs.stored_contacts)
     return (
         distinct_rows(language_mismatch(paired), *alike.columns, "preferred_lang")
-        .groupBy("month", decode_interpreter(INTERPRETER_CODE).alias("variable"))
+        .groupBy(*inputs.by, "month", decode_interpreter(INTERPRETER_CODE).alias("variable"))
         .agg(F.sum("contacts").alias("count"))
     )
 
@@ -88,7 +84,7 @@ def interpreter_present(inputs: ReportInputs) -> DataFrame:
     known = reportable_codes(
         held_treatments(inputs), INTERPRETER_CODE, codes.REPORTED_INTERPRETER_CODES
     )
-    return contacts_by_interpreter(known, preferred_languages(inputs), inputs.src)
+    return contacts_by_interpreter(known, inputs)
 
 
 INTERPRETER_PRESENT = Report(
@@ -123,7 +119,7 @@ def language_mismatch_contacts(
     """
     inputs = ReportInputs(Sources(spark, source))
     held, preferred = held_treatments(inputs), preferred_languages(inputs)
-    paired = join_salted(held, preferred, REFERRAL_KEY, probe=inputs.src.contacts)
+    paired = join_salted(held, preferred, REFERRAL_KEY, probe=inputs.stored_contacts)
     contacts = distinct_rows(
         language_mismatch(paired),
         "month",

@@ -19,6 +19,7 @@ from linguapath.operators.filters import completed_in_period
 from linguapath.operators.flags import OUTCOME_FLAGS, outcome_flags
 from linguapath.operators.joins import join_contacts
 from linguapath.operators.populations import referral_contacts
+from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_salted
 from linguapath.plans.report import Report, ReportInputs
@@ -55,20 +56,21 @@ def courses_by_contact(inputs: ReportInputs) -> DataFrame:
     matched = term(F.array(held_in), language_treated(held_in, held_in, INTERPRETER_CODE), 1)
     moved = F.array(presumed, term(F.array(held_in), outside, -1), matched)
     terms = F.when(held_in != codes.ENGLISH, moved).otherwise(F.array(presumed))
+    key = (*inputs.by, *REFERRAL_KEY)
     contacts = (
-        referral_contacts(inputs.src, inputs.window)
-        .select(*REFERRAL_KEY, F.inline(terms))
-        .groupBy(*REFERRAL_KEY, "match", "language_treated")
-        .agg(F.sum("weight").alias("weight"))
+        bloom_filtered(inputs.contacts(), completed_in_period(inputs.usable), F.col("pathway_id"))
+        .select(*key, "copies", F.inline(terms))
+        .groupBy(*key, "match", "language_treated")
+        .agg(F.sum(F.col("weight") * F.col("copies")).alias("weight"))
     )
     courses = (
         _non_english_rows(inputs)
         .withColumn("match", F.explode(F.array(any_code, F.array(PREFERRED_CODE))))
-        .groupBy("month", *REFERRAL_KEY, "match")
+        .groupBy("month", *key, "match")
         .agg(F.count("*").alias("courses"), *(F.sum(flag).alias(flag) for flag in OUTCOME_FLAGS))
     )
     return (
-        join_contacts(courses, contacts, "left", "match")
+        join_contacts(courses, contacts, "left", *inputs.by, "match")
         .where(F.isnotnull("weight") | (F.col("match") == any_code))
         .fillna({"weight": 1, "language_treated": codes.TREATED_OTHERWISE})
     )
@@ -85,7 +87,7 @@ def weighted_sums(weighted: DataFrame, *group: str, **marks: str) -> DataFrame:
     )
 
 
-def outcome_counts(weighted: DataFrame) -> DataFrame:
+def outcome_counts(weighted: DataFrame, *by: str) -> DataFrame:
     """Weighted sums of the outcome marks, by month and class."""
     counts = {
         "count_finished": "finished",
@@ -94,12 +96,12 @@ def outcome_counts(weighted: DataFrame) -> DataFrame:
         "count_reliable_recovery": "reliably_recovered",
         "count_not_caseness": "not_caseness",
     }
-    return weighted_sums(weighted, **counts)
+    return weighted_sums(weighted, *by, **counts)
 
 
 def outcomes(inputs: ReportInputs) -> DataFrame:
     """The window's contact-weighted outcome counts and rates."""
-    return outcome_counts(courses_by_contact(inputs)).withColumns(
+    return outcome_counts(courses_by_contact(inputs), *inputs.by).withColumns(
         {
             "percentage_recovery": recovery_rate(),
             "percentage_improvement": improvement_rate(),

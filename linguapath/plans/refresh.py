@@ -3,11 +3,15 @@
 A run replaces exactly its window's months, so running it twice changes nothing. The reports are
 computed side by side but published in order. A run that stops part-way leaves every table readable
 and the later ones untouched, and the next run on the same files and window takes those up.
+
+Reports are computed from the summaries that the target keeps of each submission version, so a run
+reads the facts of only those versions that have arrived or changed since the run before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +27,18 @@ from linguapath.plans.avg_waits import AVG_WAITS
 from linguapath.plans.discharge_codes import DISCHARGE_CODES
 from linguapath.plans.interpreter_present import INTERPRETER_PRESENT
 from linguapath.plans.outcomes import OUTCOMES
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.releases import Releases
+from linguapath.plans.report import Report
 from linguapath.plans.top_languages import TOP_LANGUAGES
 from linguapath.session import started
+from linguapath.sinks.commits import CommitLog
 from linguapath.sinks.monthly import target_folder
-from linguapath.sinks.tables import materialize_table, staging
-from linguapath.sources.reader import Sources
+from linguapath.sinks.tables import materialize_table, scratch_database
+from linguapath.sources.loading import store_sources
+from linguapath.sources.reader import CATALOG_PREFIX, Sources, in_catalog
 from linguapath.sources.schemas import REPORT_SOURCES
+from linguapath.summaries.inputs import SummaryInputs
+from linguapath.summaries.store import updated_store
 
 REPORTS = (TOP_LANGUAGES, AVG_WAITS, INTERPRETER_PRESENT, DISCHARGE_CODES, OUTCOMES)
 
@@ -37,8 +46,9 @@ REPORTS = (TOP_LANGUAGES, AVG_WAITS, INTERPRETER_PRESENT, DISCHARGE_CODES, OUTCO
 class RunRecord:
     """Which reports a run has stored, kept as empty files under ``target/_runs``.
 
-    The newest run is taken up again if it is unfinished and neither its window nor any source file
-    has changed. Otherwise a new run starts, so reports from different data are never mixed.
+    The newest run is taken up again if it is unfinished, neither its window nor any source file has
+    changed, and nothing was rolled back. Otherwise a new run starts, so reports from different data
+    are never mixed.
     """
 
     FINISHED = "finished"
@@ -46,7 +56,8 @@ class RunRecord:
     def __init__(self, src: Sources, window: ReportingWindow, target: str):
         self._spark = src.spark
         runs_folder = f"{target_folder(src.spark, target)}/_runs"
-        scope = f"{window}_{src.fingerprint(REPORT_SOURCES)}"
+        releases = CommitLog(self._spark, runs_folder).latest()
+        scope = f"{window}_{src.fingerprint(REPORT_SOURCES)}_{releases}"
         runs = entries(self._spark, runs_folder)
         newest = max((int(run.partition("_")[0]) for run in runs), default=0)
 
@@ -63,6 +74,11 @@ class RunRecord:
         self.done.add(step)
 
 
+def summaries_folder(spark: SparkSession, target: str) -> str:
+    """Where a target keeps the summaries of the submission versions."""
+    return f"{target_folder(spark, target)}/_summaries"
+
+
 def refresh_reports(
     spark: SparkSession,
     source: str,
@@ -71,12 +87,14 @@ def refresh_reports(
     lookback: int | None = 1,
     reports: Sequence[Report] = REPORTS,
     stop_after: int | None = None,
+    afresh: bool = False,
 ) -> list[str]:
     """Restate the window's months in the report tables of a folder or of ``catalog:DATABASE``.
 
     The window ends ``offset`` months from the newest period and begins ``lookback`` months before
     that, or at the earliest period for ``None``. ``stop_after`` ends the run once the first so
-    many reports are stored, to spread it over several sittings. Returns the names of those stored.
+    many reports are stored, to spread it over several sittings. ``afresh`` summarises every version
+    again. Returns the names of the reports stored.
     """
     src, target = Sources(spark, source), output_folder(spark, target)
     window = reporting_window(src.submissions, offset, lookback)
@@ -86,19 +104,26 @@ def refresh_reports(
     owed = [report for report in reports if report.name not in run.done]
     due = owed[:stop_after]
 
-    with staging(spark) as stage:
-        inputs = ReportInputs(src, window.widened(windows.values())).shared(stage)
+    with ExitStack() as held:
+        current, folder = latest_submissions(src.submissions), summaries_folder(spark, target)
+        store = held.enter_context(updated_store(src, current, folder, afresh))
+        inputs = {own: SummaryInputs(src, own, store) for own in set(windows.values())}
+        names = [report.name for report in due]
+        prepare = {n: held.enter_context(tables[n].replacing(windows[n])) for n in names}
 
-        def compute(report: Report) -> DataFrame:
-            return stage(report.compute(inputs.narrowed(windows[report.name])))
+        def compute(report: Report) -> Callable[[], object]:
+            return prepare[report.name](report.compute(inputs[windows[report.name]]))
 
         with started(spark, compute, due) as computing:
-            for report, rows in zip(due, computing):
-                tables[report.name].replace(rows.result(), windows[report.name])
-                run.mark(report.name)
+            for name, computed in zip(names, computing):
+                publish = computed.result()
+                publish()
+                run.mark(name)
     if due == owed:
+        if not in_catalog(target):
+            Releases(spark, target, reports).add()
         run.mark(RunRecord.FINISHED)
-    return [report.name for report in due]
+    return names
 
 
 def stored_measures(spark: SparkSession, target: str) -> DataFrame:
@@ -137,7 +162,44 @@ def backfill_all_reports(
 ) -> DataFrame:
     """Build the five tables for the whole history, for a first load or after a rule changes."""
     target = output_folder(spark, target)
-    refresh_reports(spark, source, target, lookback=lookback)
+    refresh_reports(spark, source, target, lookback=lookback, afresh=True)
+    return stored_measures(spark, target)
+
+
+def report_releases(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    offsets: Sequence[int] = (-1, 0),
+) -> DataFrame:
+    """Do one monthly run for each offset, then give every number of every release of the target.
+
+    Each finished run is a release, and stays readable as it was published. With no offsets, this
+    only lists what the target holds.
+    """
+    target = output_folder(spark, target)
+    for offset in offsets:
+        refresh_reports(spark, source, target, offset)
+    return Releases(spark, target, REPORTS).measures()
+
+
+def refresh_from_bucketed_tables(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    database: str | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Load the sources in buckets by patient record, do the monthly run on them, give its numbers.
+
+    No job on that ``database`` then shuffles patients to join them. Without a name it is dropped
+    after the run. By default there are as many ``buckets`` as shuffle partitions.
+    """
+    target = output_folder(spark, target)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with nullcontext(database) if database else scratch_database(spark) as name:
+        store_sources(spark, source, CATALOG_PREFIX + name, buckets)
+        refresh_reports(spark, CATALOG_PREFIX + name, target)
     return stored_measures(spark, target)
 
 

@@ -2,113 +2,125 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from linguapath import codes, columns
+from linguapath import codes
 from linguapath.folders import output_folder
-from linguapath.operators.filters import latest_submissions, usable_pathways
+from linguapath.operators.filters import attended_treatment_contacts, latest_submissions
 from linguapath.operators.periods import ReportingWindow, reporting_window, rolling_months
 from linguapath.operators.populations import (
     of_pathways,
-    only_versions,
     pathway_rows,
-    rows_of_versions,
+    referral_contacts,
+    treatment_contacts,
     usable_referrals,
     with_patient,
 )
+from linguapath.operators.pruning import is_listed_in
+from linguapath.operators.reductions import (
+    OPENING_REFERRAL,
+    VOTING_CONTACT,
+    opening_candidates,
+    tallied_contacts,
+)
 from linguapath.operators.rows import having_values
-from linguapath.sinks.monthly import MonthlyTable, monthly_table
-from linguapath.sinks.tables import Stage
+from linguapath.operators.skew import is_small
+from linguapath.sinks.monthly import PublishedTable, monthly_table
+from linguapath.sinks.tables import Stage, staging
 from linguapath.sources.reader import Sources
 
 # A longer window holds so many of all pathways that picking them out costs more than it saves.
 SHORT_WINDOW_MONTHS = 6
 
-# What the five reports need of a referral row, its submission and its patient.
-BASE_COLUMNS = (
-    *columns.REFERRAL_KEY,
-    "month",
-    columns.PERIOD_START,
-    columns.PERIOD_END,
-    columns.RECEIVED_ON,
-    columns.FIRST_THERAPY_ON,
-    columns.DISCHARGED_ON,
-    columns.STATED_SESSIONS,
-    *columns.REFERRAL_FLAGS,
-    columns.PREFERRED_CODE,
-)
-
 
 class ReportInputs:
-    """The sources and window of a run. Without a window, a report covers all months.
+    """The rows that a run's reports start from, taken straight from the sources.
 
-    With a ``base`` from ``shared``, referrals and patients are taken from that one stored join.
+    Without a window, a report covers all months. With a ``stage``, the histories of a short
+    window's pathways are picked out once, before their patients are looked for. ``by`` names the
+    columns that keep several runs apart, where inputs stand for more than one.
     """
 
     def __init__(
-        self, src: Sources, window: ReportingWindow | None = None, base: DataFrame | None = None
+        self, src: Sources, window: ReportingWindow | None = None, stage: Stage | None = None
     ):
         self.src = src
         self.window = window
-        self.base = base
-        self._versions = rolling_months(latest_submissions(src.submissions), window)
-
-    @cached_property
-    def in_window(self) -> Sources:
-        """The sources cut down to the window's current submissions."""
-        return self.src if self.window is None else only_versions(self.src, self._versions)
+        self.by: tuple[str, ...] = ()
+        self.is_short = window is not None and len(window.months) <= SHORT_WINDOW_MONTHS
+        self._stage = stage
+        self._cut: dict[str, Sources] = {}
 
     @cached_property
     def usable(self) -> DataFrame:
         """Usable current referral rows in the window, whether or not they have a patient."""
-        if self.window is None:
-            return usable_referrals(self.src)
-        return usable_pathways(rows_of_versions(self.src.referrals, self._versions))
+        return usable_referrals(self._window_of("referrals"))
 
     @property
-    def pathways(self) -> DataFrame | None:
-        """Rows of the pathways whose history bears on a short window; ``None`` stands for all."""
-        is_short = self.window is not None and len(self.window.months) <= SHORT_WINDOW_MONTHS
-        return self.usable if is_short else None
+    def stored_contacts(self) -> DataFrame:
+        """A table in which the hot keys of the ``contacts`` can be found by a plain scan."""
+        return self._window_of("care_contacts").contacts
 
     def referrals(self) -> DataFrame:
         """Usable current referral rows in the window, with their patient's preferred code."""
-        if self.base is not None:
-            return rolling_months(self.base, self.window)
-        return with_patient(usable_referrals(self.in_window), self.in_window)
-
-    def histories(self) -> DataFrame:
-        """The same over all months, for at least the ``pathways``."""
-        if self.base is not None:
-            return having_values(self.base, "pathway_id")
-        return with_patient(of_pathways(pathway_rows(self.src), self.src, self.pathways), self.src)
-
-    def shared(self, stage: Stage) -> ReportInputs:
-        """These inputs for several reports, with referrals joined to patients once and stored."""
-        rows = usable_referrals(self.src)
-        if self.pathways is not None:
-            unnamed = self.usable.where(F.isnull("pathway_id"))
-            rows = of_pathways(rows, self.src, self.pathways).unionByName(unnamed)
-        base = stage(with_patient(rows, self.src).select(*BASE_COLUMNS))
-        sharing = ReportInputs(self.src, self.window, base)
-        sharing.usable = self.usable
-        return sharing
-
-    def narrowed(self, window: ReportingWindow) -> ReportInputs:
-        """These inputs for a window within their own."""
-        return self if window == self.window else ReportInputs(self.src, window, self.base)
-
-
-def project_report(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The published columns, in their order and types. Every report is at national level."""
+        return with_patient(self.usable, self._window_of("referrals"), few=self.is_short)
+
+    def contacts(self) -> DataFrame:
+        """The ``tallied_contacts`` that can belong to the window's referral rows."""
+        return tallied_contacts(referral_contacts(self._window_of("care_contacts")))
+
+    def openings(self) -> DataFrame:
+        """The ``opening_candidates`` of all months, for at least the window's pathways."""
+        src, pathways = self.src, self.usable if self.is_short else None
+        referrals = self._with_patients(pathway_rows(src), OPENING_REFERRAL, pathways)
+        treatments = attended_treatment_contacts(referral_contacts(src))
+        return opening_candidates(referrals, of_pathways(treatments, src, pathways))
+
+    def contact_context(self, pathways: DataFrame | None = None) -> DataFrame:
+        """Attended treatments with their own submission and patient, for at least ``pathways``.
+
+        Referrals are not consulted, so contacts of any date count, even those after the discharge.
+        """
+        contacts = having_values(treatment_contacts(self.src), "pathway_id")
+        return self._with_patients(contacts, VOTING_CONTACT, pathways)
+
+    def within_window(self, rows: DataFrame) -> DataFrame:
+        """Those rows of all months whose period starts in the window."""
+        return rolling_months(rows, self.window)
+
+    @cached_property
+    def _versions(self) -> tuple[DataFrame, Column]:
+        current = rolling_months(latest_submissions(self.src.submissions), self.window)
+        return current, is_listed_in(current, "audit_id")
+
+    def _window_of(self, facts: str) -> Sources:
+        """The sources with just the window's versions, and a fact table pruned to those."""
+        if self.window is None:
+            return self.src
+        if facts not in self._cut:
+            versions, is_sent = self._versions
+            pruned = {facts: self.src.as_sent(facts).where(is_sent)}
+            self._cut[facts] = self.src.replace(submissions=versions, **pruned)
+        return self._cut[facts]
+
+    def _with_patients(
+        self, rows: DataFrame, kept: Sequence[str], pathways: DataFrame | None
+    ) -> DataFrame:
+        rows = of_pathways(rows.select(*kept, "record_number"), self.src, pathways)
+        few = self.is_short and pathways is not None and not is_small(self.src.patients)
+        return with_patient(self._stage(rows) if few and self._stage else rows, self.src, few=few)
+
+
+def project_report(rows: DataFrame, schema: StructType, *by: str) -> DataFrame:
+    """The published columns in order and type, after ``by``. Every report is at national level."""
     national = rows.withColumn("level", F.lit(codes.NATIONAL))
-    return national.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return national.select(*by, *(F.col(field.name).cast(field.dataType) for field in schema))
 
 
 @dataclass(frozen=True)
@@ -122,9 +134,9 @@ class Report:
 
     def compute(self, inputs: ReportInputs) -> DataFrame:
         """The report's rows for the inputs' window."""
-        return project_report(self.plan(inputs), self.schema)
+        return project_report(self.plan(inputs), self.schema, *inputs.by)
 
-    def table(self, spark: SparkSession, target: str) -> MonthlyTable:
+    def table(self, spark: SparkSession, target: str) -> PublishedTable:
         """The report's table in ``target``, which is a folder or ``catalog:DATABASE``."""
         return monthly_table(spark, target, self.name, self.schema)
 
@@ -140,10 +152,12 @@ class Report:
         offset: int,
         lookback: int | None,
     ) -> DataFrame:
-        """Refresh this report alone and return its table as read back."""
+        """Refresh this report alone, straight from the sources, and read its table back."""
         src, table = Sources(spark, source), self.table(spark, output_folder(spark, target))
         window = table.widen(reporting_window(src.submissions, offset, lookback))
-        table.replace(self.compute(ReportInputs(src, window)), window)
+        with staging(spark) as stage, table.replacing(window) as prepare:
+            publish = prepare(self.compute(ReportInputs(src, window, stage)))
+            publish()
         return table.read()
 
     def as_measures(self, rows: DataFrame, *kept: str) -> DataFrame:

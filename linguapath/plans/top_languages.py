@@ -29,17 +29,18 @@ def marked_referrals(inputs: ReportInputs) -> DataFrame:
     """Each referral row's activity marks, under every name listed for its preferred code."""
     languages = inputs.src.languages
     named = lookup_language(inputs.referrals(), languages, PREFERRED_CODE, "preferred_lang")
-    return activity_flags(named).select("month", "pathway_id", "preferred_lang", *ACTIVITY_FLAGS)
+    kept = (*inputs.by, "month", "pathway_id", "preferred_lang", *ACTIVITY_FLAGS)
+    return activity_flags(named).select(*kept)
 
 
-def activity_by_language(marked: DataFrame) -> DataFrame:
+def activity_by_language(marked: DataFrame, *by: str) -> DataFrame:
     """Add up the marks by month and language. Rows that agree in everything count once."""
     # Most rows have no mark and only show that the language occurs. Without their pathway id they
     # collapse before the shuffle.
     needed_id = F.when(F.greatest(*ACTIVITY_FLAGS) == 1, F.col("pathway_id"))
     return (
-        distinct_rows(marked, "month", "preferred_lang", needed_id, *ACTIVITY_FLAGS)
-        .groupBy("month", "preferred_lang")
+        distinct_rows(marked, *by, "month", "preferred_lang", needed_id, *ACTIVITY_FLAGS)
+        .groupBy(*by, "month", "preferred_lang")
         .agg(
             F.sum("referred").alias("count_referrals"),
             F.sum("accessed").alias("count_accessed"),
@@ -50,9 +51,9 @@ def activity_by_language(marked: DataFrame) -> DataFrame:
     )
 
 
-def rank_languages(activity: DataFrame) -> DataFrame:
+def rank_languages(activity: DataFrame, *by: str) -> DataFrame:
     """Number each month's languages by referrals, most first. Ties go to the lower name."""
-    order = Window.partitionBy("month").orderBy(F.desc("count_referrals"), "preferred_lang")
+    order = Window.partitionBy(*by, "month").orderBy(F.desc("count_referrals"), "preferred_lang")
     return activity.withColumn("language_rank", F.row_number().over(order))
 
 
@@ -63,8 +64,8 @@ def top_k_per_month(ranked: DataFrame, k: int = PUBLISHED_LANGUAGES) -> DataFram
 
 def top_languages(inputs: ReportInputs, k: int = PUBLISHED_LANGUAGES) -> DataFrame:
     """The activity counts of each month's ``k`` most referred languages."""
-    activity = activity_by_language(known_languages(marked_referrals(inputs), "preferred_lang"))
-    return top_k_per_month(rank_languages(activity), k)
+    marked = known_languages(marked_referrals(inputs), "preferred_lang")
+    return top_k_per_month(rank_languages(activity_by_language(marked, *inputs.by), *inputs.by), k)
 
 
 TOP_LANGUAGES = Report(

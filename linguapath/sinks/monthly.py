@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,76 +12,100 @@ from pyspark.sql.types import StructType
 
 from linguapath.folders import create_marker, entries
 from linguapath.operators.periods import ReportingWindow
-from linguapath.sinks.tables import no_rows, read_table, refresh_months, staging
+from linguapath.session import session_settings
+from linguapath.sinks.snapshots import SnapshotTable
+from linguapath.sinks.tables import no_rows, staging
 from linguapath.sources.reader import CATALOG_PREFIX, in_catalog
 
+# Stores a window's rows out of sight, and returns the step that publishes them.
+Prepare = Callable[[DataFrame], Callable[[], object]]
+
 
 class MonthlyTable:
-    """A Parquet table in ``folder`` with one partition for each month.
+    """A table of snapshots in ``folder`` with one partition for each month.
 
-    It remembers the windows that it has stored, as empty files under ``_windows``.
+    A reader sees the old months of a window or its new ones, never some of each, even while they
+    are swapped or after a crash. Each snapshot remembers the windows that have been stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.snapshots = SnapshotTable(spark, folder, schema, "month")
 
     def read(self) -> DataFrame:
         """All stored rows; none if the table has not been written yet."""
-        return read_table(self.spark, self.folder, self.schema)
+        return self.snapshots.read()
 
     def widen(self, window: ReportingWindow) -> ReportingWindow:
-        """``window`` extended to all that the table holds of its first and its last month.
-
-        A window is bounded by day but replaces whole months, so without this it could put part of
-        a month in place of all of it. A month that no remembered window touches counts as whole.
-        """
-        stored = list(map(ReportingWindow.parse, entries(self.spark, f"{self.folder}/_windows")))
-        remembered = {month for earlier in stored for month in earlier.months}
-        for month in {*window.months[:1], *window.months[-1:]} - remembered:
-            if next(entries(self.spark, f"{self.folder}/month={month}"), None):
-                stored.append(ReportingWindow.whole_month(month))
-        return window.widened(stored)
-
-    def replace(self, rows: DataFrame, window: ReportingWindow) -> None:
-        """Make the window's months hold exactly their ``rows``, and keep all other months."""
-        self._replace_months(rows, window.months)
-        if window.months:
-            create_marker(self.spark, f"{self.folder}/_windows/{window}")
+        """``window`` extended to all that the table holds of its first and its last month."""
+        newest = self.snapshots.snapshot()
+        return _widened(window, [*_marked_windows(self), *newest.labels], newest.partitions)
+
+    @contextmanager
+    def replacing(self, window: ReportingWindow) -> Iterator[Prepare]:
+        """Have the window's months hold exactly the rows that are prepared and then published."""
+        with self.snapshots.log.draft() as draft:
 
-    def _replace_months(self, rows: DataFrame, months: Sequence[date]) -> None:
-        refresh_months(rows, self.folder, months)
+            def prepare(rows: DataFrame) -> Callable[[], int]:
+                self.snapshots.write(draft, rows)
+                labels = [str(window)] if window.months else []
+                return partial(self.snapshots.commit, draft, window.months, *labels)
 
+            yield prepare
 
-class NamedMonthlyTable(MonthlyTable):
-    """The same as a table of the session's catalog. It and its database are created if absent."""
+
+class NamedMonthlyTable:
+    """An ordinary table of the session's catalog, created with its database if they are absent.
+
+    It has no snapshots: its months are swapped by the catalog's own overwrite.
+    """
 
     def __init__(self, spark: SparkSession, database: str, name: str, schema: StructType):
+        self.spark = spark
         self.name = f"{database}.{name}"
+        self.schema = schema
         if not spark.catalog.tableExists(self.name):
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
             no_rows(spark, schema).write.saveAsTable(self.name, "parquet", partitionBy="month")
         details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.name])
-        super().__init__(spark, details.where("col_name = 'Location'").first().data_type, schema)
+        self.folder = details.where("col_name = 'Location'").first().data_type
 
     def read(self) -> DataFrame:
+        """All stored rows."""
         return self.spark.table(self.name).select(*self.schema.names)
 
-    def _replace_months(self, rows: DataFrame, months: Sequence[date]) -> None:
-        # Naming the partition, unlike a dynamic overwrite, also clears a month without new rows.
-        statement = (
-            "INSERT OVERWRITE IDENTIFIER(:name) PARTITION (month = {month}) "
-            "BY NAME SELECT * FROM {rows}"
-        )
+    def widen(self, window: ReportingWindow) -> ReportingWindow:
+        """``window`` extended to all that the table holds of its first and its last month."""
+        return _widened(window, _marked_windows(self), _months_of(self.read(), window))
+
+    @contextmanager
+    def replacing(self, window: ReportingWindow) -> Iterator[Prepare]:
+        """Have the window's months hold exactly the rows that are prepared and then published."""
         with staging(self.spark) as stage:
-            rows = stage(rows)
-            for month in months:
-                own = rows.where(F.col("month") == month).drop("month")
-                self.spark.sql(statement, {"name": self.name}, month=str(month), rows=own)
+            yield lambda rows: partial(self._publish, stage(_in_months(rows, window)), window)
+
+    def _publish(self, rows: DataFrame, window: ReportingWindow) -> None:
+        """One write for all months that have rows, and one for each that has lost its rows."""
+        emptied = _months_of(self.read(), window) - _months_of(rows, window)
+        in_table_order = rows.select(*self.spark.table(self.name).columns)
+        with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            in_table_order.write.insertInto(self.name, overwrite=True)
+        clear = "INSERT OVERWRITE IDENTIFIER(:name) PARTITION (month = {month}) TABLE {rows}"
+        for month in emptied:
+            nothing = in_table_order.drop("month").limit(0)
+            self.spark.sql(clear, {"name": self.name}, month=month, rows=nothing)
+        if window.months:
+            create_marker(self.spark, f"{self.folder}/_windows/{window}")
 
 
-def monthly_table(spark: SparkSession, target: str, name: str, schema: StructType) -> MonthlyTable:
+PublishedTable = MonthlyTable | NamedMonthlyTable
+
+
+def monthly_table(
+    spark: SparkSession, target: str, name: str, schema: StructType
+) -> PublishedTable:
     """The table ``name`` of a target, which is a folder or ``catalog:DATABASE``."""
     if in_catalog(target):
         return NamedMonthlyTable(spark, target.removeprefix(CATALOG_PREFIX), name, schema)
@@ -92,3 +117,29 @@ def target_folder(spark: SparkSession, target: str) -> str:
     if in_catalog(target):
         return spark.catalog.getDatabase(target.removeprefix(CATALOG_PREFIX)).locationUri
     return target
+
+
+def _widened(
+    window: ReportingWindow, remembered: Iterable[str], stored_months: Collection[str]
+) -> ReportingWindow:
+    """A window is bounded by day but replaces whole months, so it must cover what those hold.
+
+    A stored month that no remembered window touches counts as whole.
+    """
+    stored = list(map(ReportingWindow.parse, remembered))
+    touched = {month for earlier in stored for month in earlier.months}
+    unexplained = (m for m in window.months if m not in touched and str(m) in stored_months)
+    return window.widened([*stored, *map(ReportingWindow.whole_month, unexplained)])
+
+
+def _marked_windows(table: PublishedTable) -> Iterator[str]:
+    """The windows that were stored in plain partitions, which are kept as empty files."""
+    return entries(table.spark, f"{table.folder}/_windows")
+
+
+def _in_months(rows: DataFrame, window: ReportingWindow) -> DataFrame:
+    return rows.where(F.col("month").isin(*window.months))
+
+
+def _months_of(rows: DataFrame, window: ReportingWindow) -> set[str]:
+    return {str(row.month) for row in _in_months(rows, window).select("month").distinct().collect()}

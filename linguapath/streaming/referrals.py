@@ -19,8 +19,8 @@ from linguapath.functions.dates import wait_days
 from linguapath.operators.filters import attended_treatment_contacts
 from linguapath.operators.joins import join_patient
 from linguapath.operators.populations import new_referrals, pathway_rows, referral_contacts
+from linguapath.operators.pruning import needed_rows
 from linguapath.operators.rows import having_values
-from linguapath.operators.skew import within_key_range
 from linguapath.plans.top_languages import (
     rank_languages,
     referred_pathways_by_name,
@@ -55,7 +55,7 @@ class TopLanguages(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Joining patients here, not in the streaming plan, lets the join be pruned and salted.
-        patients = within_key_range(self.src.patients, batch, "record_number")
+        patients = needed_rows(self.src.patients, batch, "record_number")
         referred = referred_pathways_by_name(join_patient(batch, patients), self.src.languages)
         self.tally.add(referred, batch_id)
         counts = self.tally.totals().withColumnRenamed("count", "count_referrals")

@@ -26,13 +26,18 @@ def day(month, number):
     return month.replace(day=number)
 
 
+def arrow_table(name, rows):
+    """The source table ``name`` from rows given as tuples."""
+    schema = SOURCE_SCHEMAS[name]
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
 def write_tables(folder, **tables):
     """Write all source tables from rows given as tuples; those not named are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name, schema in SOURCE_SCHEMAS.items():
-        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-        pq.write_table(table, source_path(folder, name))
+    for name in SOURCE_SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), source_path(folder, name))
     return str(folder)
 
 
@@ -88,6 +93,30 @@ class Service:
         return write_tables(folder, **self.tables)
 
 
+class Deliveries:
+    """A service's source folder, in which the growing tables gain a file with each delivery."""
+
+    def __init__(self, service, folder):
+        self.service, self.folder, self.number = service, folder, 0
+        self.sent = dict.fromkeys(("referrals", "care_contacts", "patients"), 0)
+
+    def file(self, name, number):
+        return Path(source_path(self.folder, name), f"part-{number}.parquet")
+
+    def deliver(self):
+        """Send the rows added since the last delivery, and all other tables whole."""
+        for name, count in self.sent.items():
+            self.file(name, self.number).parent.mkdir(parents=True, exist_ok=True)
+            if rows := self.service.tables[name][count:]:
+                pq.write_table(arrow_table(name, rows), self.file(name, self.number))
+                self.sent[name] += len(rows)
+        for name, rows in self.service.tables.items():
+            if name not in self.sent:
+                pq.write_table(arrow_table(name, rows), source_path(self.folder, name))
+        self.number += 1
+        return str(self.folder)
+
+
 def frame(spark, rows, schema):
     """A DataFrame that needs no Python workers."""
     parsed = spark.createDataFrame([], schema).schema
@@ -98,7 +127,9 @@ def frame(spark, rows, schema):
 def connect(source):
     connection = duckdb.connect()
     for name in SOURCE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{source_path(source, name)}'")
+        path = Path(source_path(source, name))
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection
 
 

@@ -208,12 +208,13 @@ def test_named_tables_keep_older_months_and_lose_an_emptied_one(spark, tmp_path)
     assert_rows(spark.sql("SELECT month, count FROM published.a"), [(JAN, 1), (FEB, 2)])
 
 
-def test_a_backfill_leaves_only_the_report_tables(spark, as_if_large, tmp_path, monkeypatch):
+def test_a_backfill_leaves_no_staging_data(spark, as_if_large, tmp_path, monkeypatch):
     months = [JAN.replace(month=number) for number in range(1, 10)]
     source, target = service_of(*months).write(tmp_path / "in"), tmp_path / "out"
     monkeypatch.setattr("linguapath.folders.shared_folder", lambda _: tmp_path / "shared")
     refresh_reports(spark, source, target, lookback=None)
     assert list(tmp_path.glob("shared/*")) == []
-    assert {path.name for path in target.iterdir()} == {"_runs", *(r.name for r in REPORTS)}
+    kept = {"_runs", "_summaries", *(report.name for report in REPORTS)}
+    assert {path.name for path in target.iterdir()} == kept
     assert not [path for path in Path(target).rglob(".*") if path.is_dir()]
     assert_rows(REPORTS[0].read(spark, target).select("month"), [(month,) for month in months])
