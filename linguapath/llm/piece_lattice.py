@@ -1,27 +1,37 @@
 """Cut words into SentencePiece pieces with a lattice made of rows.
 
 Substrings are exploded and joined to the piece table, the matching edges are grouped by word, and
-the higher-order ``aggregate`` folds Viterbi's recursion over them. No Python runs on an executor.
+the higher-order ``aggregate`` folds Viterbi's recursion over them.
 
 For a unigram model a path costs the sum of its pieces' negated scores. A BPE model's scores are
 only the order of its merges, and their sum would choose other pieces than BPE does. There a path
 costs the sorted list of all merges inside its pieces, and lists compare lexicographically. The
 cheapest path then has the first merge wherever it can, next the second, and so on: exactly BPE.
+
+A long word has the same lattice and the same fold, in blocks. Only the costs of the last few
+characters pass from one block to the next, so time is linear and no row grows with the edges.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linguapath.llm.piece_model import BPE, BYTE, PieceModel
+from linguapath.operators.rows import union_all
+from linguapath.operators.skew import join_salted
+from linguapath.sinks.tables import Stage
 
-MAX_WORD_BYTES = 64
+BLOCK_CHARACTERS = 32
+BLOCKS_PER_PASS = 1024
 MAX_PIECES = 1_000_000
 UNKNOWN_PENALTY = 10.0
 # A merge is one number: its rank, then where it ends, then its width, as BPE breaks ties.
-_RANK, _STOP = 1 << 16, 1 << 8
+_RANK, _STOP = 1 << 40, 1 << 8
 _NO_FURTHER_MERGE = (1 << 63) - 1
 
 
@@ -40,17 +50,31 @@ def piece_table(spark: SparkSession, model: PieceModel) -> DataFrame:
     return spark.createDataFrame(table.drop_null())
 
 
-def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> DataFrame:
-    """The piece ``ids`` of each distinct ``word`` of 1 to ``MAX_WORD_BYTES`` bytes.
+def segment_words(
+    words: DataFrame, pieces: DataFrame, model: PieceModel, stage: Stage
+) -> DataFrame:
+    """The piece ``ids`` of each distinct ``word`` that is not empty.
 
-    If ``words`` are partitioned by word, no edge is shuffled.
+    If ``words`` are partitioned by word, no edge of a word of one block is shuffled.
     """
-    longest = max(map(len, model.ordinary()))
+    fold = _Viterbi(model)
+    is_long = F.length("word") > fold.block
+    short = _lattices(words.where(~is_long).withColumn("lead", F.lit(0)), pieces, fold.longest)
+    path = fold.over(F.sort_array("edges"), fold.origin, _backtrack)
+    segmented = short.select("word", _with_byte_fallback(path, model).alias("ids"))
+    if (most := words.agg(F.max(F.length("word"))).first()[0] or 0) <= fold.block:
+        return segmented
+    passes = math.ceil(most / (fold.block * BLOCKS_PER_PASS))
+    return segmented.unionByName(_in_blocks(words.where(is_long), passes, pieces, fold, stage))
+
+
+def _lattices(words: DataFrame, pieces: DataFrame, longest: int) -> DataFrame:
+    """The ``edges`` that stop within each ``word``, behind its first ``lead`` characters."""
     stop, width = F.col("stop"), F.col("width")
     # Widest first is the order of the fold, so sorting a lattice takes a single pass.
     widths = F.sequence(F.least(stop, F.lit(longest)), F.lit(1), F.lit(-1))
     matches = (
-        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.withColumn("stop", F.explode(F.sequence(F.col("lead") + 1, F.length("word"))))
         .withColumn("width", F.explode(widths))
         .withColumn("piece", F.substring("word", stop - width + 1, width))
         .join(F.broadcast(pieces), "piece", "left")
@@ -59,44 +83,131 @@ def segment_words(words: DataFrame, pieces: DataFrame, model: PieceModel) -> Dat
     # A character that is no piece keeps the lattice connected, marked by its negated place.
     edge = _record(stop=stop, start=stop - width, id=F.coalesce("id", -stop), cost=F.col("cost"))
     # A generator hands on each edge as one block of bytes; the aggregate would build it of objects.
-    edges = matches.select("word", F.explode(F.array(edge)).alias("edge"))
-    lattices = edges.groupBy("word").agg(F.collect_list("edge").alias("edges"))
-    path = _viterbi(F.sort_array("edges"), model)
-    return lattices.select("word", _with_byte_fallback(path, model).alias("ids"))
-
-
-def _viterbi(edges: Column, model: PieceModel) -> Column:
-    """The ids along the cheapest path through ``edges``, which are sorted by where they stop.
-
-    The state holds the last step of the best path to each character so far, and the best offer yet
-    for the next one. The edge of that character alone comes last and settles it. Spark interprets
-    this fold, and there ``transform`` copies its results in depth, so the state never enters one.
-    """
-    if model.algorithm == BPE:
-        nothing = F.array(F.lit(_NO_FURTHER_MERGE))
+    edges = matches.select("word", "lead", F.explode(F.array(edge)).alias("edge"))
+    return edges.groupBy("word", "lead").agg(F.collect_list("edge").alias("edges"))
+
+
+class _Viterbi:
+    """The fold of a model. Its steps hold the last piece of the best path to each character."""
+
+    def __init__(self, model: PieceModel):
+        self.model = model
+        self.longest = max(map(len, model.ordinary()))
+        self.block = max(BLOCK_CHARACTERS, self.longest)
+        self._by_merges = model.algorithm == BPE
+        self._unknown = UNKNOWN_PENALTY - min(model.scores[n] for n in model.ordinary().values())
+        free = F.array(F.lit(_NO_FURTHER_MERGE)) if self._by_merges else F.lit(0).cast("float")
+        self.origin = F.array(_record(cost=free, start=F.lit(0), id=F.lit(0)))
+
+    def over(self, edges: Column, steps: Column, finish: Callable[[Column], Column]) -> Column:
+        """Extend ``steps`` along ``edges``, which are sorted by where they stop, and ``finish``.
+
+        The state holds the steps so far, and the best offer yet for the next character. The edge of
+        that character alone comes last and settles it. Spark interprets this fold, and there
+        ``transform`` copies its results in depth, so the state never enters one.
+        """
+
+        def relax(state: Column, edge: Column) -> Column:
+            cost = self._plus(state.steps[edge.start].cost, edge)
+            best = F.least(_record(cost=cost, start=edge.start, id=edge.id), state.best)
+            pending = _record(steps=state.steps, best=best)
+            settled = _record(steps=_joined(state.steps, F.array(best)), best=no_offer)
+            return F.when(edge.stop - edge.start > 1, pending).otherwise(settled)
+
+        no_offer = F.when(F.lit(False), self.origin[0])
+        start = _record(steps=steps, best=no_offer)
+        return F.aggregate(edges, start, relax, lambda state: finish(state.steps))
+
+    def handed_on(self, steps: Column) -> Column:
+        """The steps from which a further piece can start, with places counted from the first.
+
+        Merges that all of them have decide nothing any more and are left out. A place may become
+        negative, which the gap between two ranks has room for.
+        """
+        skipped = F.greatest(F.size(steps) - self.longest, F.lit(0))
+        last = F.slice(steps, skipped + 1, self.longest)
+        if not self._by_merges:
+            return last
+
+        def without(shared: Column) -> Column:
+            def own(step: Column) -> Column:
+                merges = F.array_except(step.cost, shared)
+                moved = F.transform(merges, lambda merge: merge - skipped * _STOP)
+                return step.withField("cost", F.array_append(moved, _NO_FURTHER_MERGE))
+
+            return F.transform(last, own)
+
+        return F.aggregate(last.cost, last[0].cost, lambda a, b: F.array_intersect(a, b), without)
+
+    def _plus(self, cost: Column, edge: Column) -> Column:
+        if not self._by_merges:
+            return cost + F.coalesce(edge.cost, F.lit(self._unknown).cast("float"))
+        moved = F.transform(edge.cost, lambda merge: merge + edge.start * _STOP)
+        return F.when(F.size(edge.cost) > 0, F.sort_array(_joined(cost, moved))).otherwise(cost)
+
+
+def _in_blocks(
+    words: DataFrame, passes: int, pieces: DataFrame, fold: _Viterbi, stage: Stage
+) -> DataFrame:
+    """``segment_words`` for long words, with a bounded run of each one's blocks in every pass."""
+    keyed = words.withColumn("key", F.unhex(F.md5("word")))
+    cut = F.regexp_extract_all("word", F.lit(f"(?s).{{1,{fold.block}}}"), 0)
+    before = F.lag("own", default="").over(Window.partitionBy("key").orderBy("number"))
+    blocks = stage(
+        keyed.select("key", F.posexplode(cut).alias("number", "own"))
+        .withColumn("context", F.right(before, F.lit(fold.longest - 1)))
+        .selectExpr("key", "number", "concat(context, own) AS word", "length(context) AS lead")
+    )
 
-        def plus(cost: Column, edge: Column) -> Column:
-            moved = F.transform(edge.cost, lambda merge: merge + edge.start * _STOP)
-            merged = F.sort_array(_joined(cost, moved))
-            return F.when(F.size(edge.cost) > 0, merged).otherwise(cost)
-    else:
-        nothing = F.lit(0).cast("float")
-        unknown = UNKNOWN_PENALTY - min(model.scores[n] for n in model.ordinary().values())
-
-        def plus(cost: Column, edge: Column) -> Column:
-            return cost + F.coalesce(edge.cost, F.lit(unknown).cast("float"))
-
-    def relax(state: Column, edge: Column) -> Column:
-        offer = _record(cost=plus(state.steps[edge.start].cost, edge), start=edge.start, id=edge.id)
-        best = F.least(offer, state.best)
-        pending = _record(steps=state.steps, best=best)
-        settled = _record(steps=_joined(state.steps, F.array(best)), best=no_offer)
-        return F.when(edge.stop - edge.start > 1, pending).otherwise(settled)
-
-    origin = _record(cost=nothing, start=F.lit(0), id=F.lit(0))
-    no_offer = F.when(F.lit(False), origin)
-    start = _record(steps=F.array(origin), best=no_offer)
-    return F.aggregate(edges, start, relax, lambda state: _backtrack(state.steps))
+    def advance(state: Column, block: Column) -> Column:
+        def finish(steps: Column) -> Column:
+            own = F.slice(steps.id, block.lead + 2, fold.block)
+            return _record(steps=fold.handed_on(steps), last=_joined(state.last, F.array(own)))
+
+        return fold.over(block.edges, state.steps, finish)
+
+    folded: list[DataFrame] = []
+    for number in range(passes):
+        due = blocks.where(F.expr(f"number DIV {BLOCKS_PER_PASS}") == number)
+        lattices = _lattices(due.select("word", "lead").distinct(), pieces, fold.longest)
+        block = F.struct("number", "lead", F.sort_array("edges").alias("edges"))
+        runs = (
+            join_salted(due, stage(lattices), ["word", "lead"], probe=blocks)
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_list(block)).alias("blocks"))
+        )
+        if folded:
+            runs = runs.join(folded[-1].select("key", "steps"), "key")
+        steps = F.col("steps") if folded else fold.origin
+        start = _record(steps=steps, last=F.array().cast("array<array<int>>"))
+        state = F.inline(F.array(F.aggregate("blocks", start, advance)))
+        folded.append(stage(runs.select("key", F.lit(number).alias("number"), state)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("number", F.flatten("last").alias("last"))))
+    last_pieces = union_all(folded).groupBy("key").agg(F.flatten(in_order["last"]).alias("last"))
+    ids = _walk_back(fold.model)("word", "last").alias("ids")
+    return keyed.join(last_pieces, "key").select("word", ids)
+
+
+def _walk_back(model: PieceModel) -> Callable[[str, str], Column]:
+    """Like ``_backtrack`` with byte fallback, but in linear time: a fold copies its path."""
+    widths, first_byte = list(map(len, model.texts)), model.kinds.index(BYTE)
+
+    def walk(word: str, last: list[int]) -> list[int]:
+        ids, stop = [], len(word)
+        while stop:
+            piece = last[stop - 1]
+            spelt = (first_byte + octet for octet in word[stop - 1].encode()[::-1])
+            ids += [piece] if piece >= 0 else spelt
+            stop -= widths[piece] if piece >= 0 else 1
+        return ids[::-1]
+
+    @F.arrow_udf("array<int>")
+    def walked(words: pa.Array, last: pa.Array) -> pa.Array:
+        paths = [walk(word.as_py(), own.as_py()) for word, own in zip(words, last)]
+        return pa.array(paths, pa.list_(pa.int32()))
+
+    return walked
 
 
 def _backtrack(steps: Column) -> Column:

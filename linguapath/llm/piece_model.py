@@ -44,10 +44,6 @@ class PieceModel:
             for text, kind in zip(self.texts, self.kinds)
         ]
 
-    def without_dummy_prefix(self) -> bytes:
-        """The file with that setting off, to encode parts of texts. A later field overrides."""
-        return self.serialized + bytes([_NORMALIZER << 3 | 2, 2, _DUMMY_PREFIX << 3, 0])
-
 
 def load_piece_model(path: str | Path) -> PieceModel:
     """Read a unigram or BPE model that loses no text: with byte fallback and no normalisation."""

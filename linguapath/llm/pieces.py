@@ -9,7 +9,6 @@ therefore never become join keys, and no text is shuffled word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from sentencepiece import SentencePieceProcessor
 
 from linguapath.functions import ColumnOrName
 from linguapath.llm import buffers
@@ -31,7 +29,7 @@ from linguapath.llm.frames import (
     use_small_batches,
     workspace,
 )
-from linguapath.llm.piece_lattice import MAX_WORD_BYTES, piece_table, segment_words
+from linguapath.llm.piece_lattice import piece_table, segment_words
 from linguapath.llm.piece_model import CONTROL, NORMAL, SPACE_SYMBOL, UNKNOWN, PieceModel
 from linguapath.session import session_settings
 from linguapath.sinks.tables import checkpointed
@@ -49,10 +47,9 @@ def encode_pieces(
     """Add the ``ids`` of each ``text``, the same that SentencePiece itself gives.
 
     ``round_trip`` says that the ids decode to the text. They do unless it holds U+2581, which
-    SentencePiece takes for a space. A null text has null ids and an empty one has none. A word of
-    over ``MAX_WORD_BYTES`` bytes, whose fold would take quadratic time, is encoded whole by the
-    SentencePiece library. Each input row is returned once, also if ``doc_id`` is null or repeats;
-    input columns of the two names are replaced.
+    SentencePiece takes for a space. A null text has null ids and an empty one has none. Texts and
+    words may be of any length. Each input row is returned once, also if ``doc_id`` is null or
+    repeats, and no rows give none; input columns of the two names are replaced.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
@@ -62,13 +59,12 @@ def encode_pieces(
         pieces = stage(piece_table(spark, model))
         counts = stage(_word_counts(texts, splitter))
         words = counts.select("word").repartition(1 + counts.count() // WORDS_PER_TASK, "word")
-        vocabulary = stage(segment_words(words, pieces, model))
+        vocabulary = stage(segment_words(words, pieces, model, stage))
 
         frequent = most_frequent(counts, max_broadcast_words)
         common = stage(vocabulary.join(frequent, "word", "left_semi")).toArrow()
-        shipped = spark.sparkContext.broadcast(
-            (WordIndex(common["word"].combine_chunks()), common["ids"].combine_chunks().cast(_IDS))
-        )
+        arrays = {name: common[name].combine_chunks() for name in ("word", "ids")}
+        shipped = spark.sparkContext.broadcast(arrays)
         rare_ids = (
             _rare_words(texts, splitter, shipped)
             .select("row_key", F.posexplode("words").alias("place", "word"))
@@ -79,15 +75,14 @@ def encode_pieces(
         )
         rare_ids = checkpointed(stage(rare_ids))
 
-    serialized, decoder = model.without_dummy_prefix(), PieceDecoder(model)
+    decoder = PieceDecoder(model)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_ids = shipped.value
-        library = SentencePieceProcessor(model_proto=serialized)
+        known = WordIndex(shipped)
         for batch in batches:
             for chunk in buffers.slices(batch, batch["deflated"].field("size").to_numpy()):
                 text = buffers.inflate(chunk["deflated"])
-                ids = _assemble(text, chunk["rare"], splitter, known, known_ids, library)
+                ids = _assemble(text, chunk["rare"], splitter, known)
                 same = pc.equal(decoder.decode(ids), text).fill_null(True)
                 yield pa.record_batch([chunk["row"], text, ids, same], schema.names)
 
@@ -170,13 +165,20 @@ class WordSplitter:
 
 
 class WordIndex:
-    """Finds words in a fixed list by their hashes, and confirms each hit by its spelling.
+    """Finds words in a broadcast list by their hashes, and confirms each hit by its spelling.
 
-    The hash table is built on first use, so a broadcast index builds it once in each worker.
+    Only plain arrays are broadcast, since a worker need not have this package. The hash table is
+    kept beside them, so each worker builds it once.
     """
 
-    def __init__(self, words: pa.Array):
-        self.words = words
+    def __init__(self, common: Broadcast):
+        held = common.value
+        self.words, self.ids = held["word"], held["ids"].cast(_IDS)
+        if "table" not in held:
+            hashes = self._hashes(self.words)
+            first = ~hashes.duplicated()
+            held["table"] = hashes[first], np.append(np.flatnonzero(first), -1)
+        self._table = held["table"]
 
     def find(self, words: pa.Array) -> np.ndarray:
         """The position of each word in the list, or -1."""
@@ -185,42 +187,31 @@ class WordIndex:
         same = pc.equal(self.words.take(pa.array(hit, mask=hit < 0)), words).fill_null(False)
         return np.where(same, hit, -1)
 
-    @cached_property
-    def _table(self) -> tuple[pd.Index, np.ndarray]:
-        hashes = self._hashes(self.words)
-        first = ~hashes.duplicated()
-        return hashes[first], np.append(np.flatnonzero(first), -1)
-
     @staticmethod
     def _hashes(words: pa.Array) -> pd.Index:
         data, offsets = buffers.raw_bytes(words)
         return pd.Index(buffers.hash_spans(data, offsets[:-1], np.diff(offsets)))
 
 
-def _fits_lattice(words: pa.Array) -> np.ndarray:
-    return pc.binary_length(words).to_numpy() <= MAX_WORD_BYTES
-
-
 def _word_counts(texts: DataFrame, splitter: WordSplitter) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in buffers.chunks(batches, 4 * buffers.CHUNK_BYTES):
             words, _ = splitter.split(chunk["text"])
             tally = {"word": words.dictionary, "n_facts": np.bincount(words.indices.to_numpy())}
-            yield pa.record_batch(tally).filter(_fits_lattice(words.dictionary))
+            yield pa.record_batch(tally)
 
     partial = texts.select("text").mapInArrow(count, "word string, n_facts long")
     return partial.groupBy("word").agg(F.sum("n_facts").alias("n_facts"))
 
 
 def _rare_words(texts: DataFrame, splitter: WordSplitter, common: Broadcast) -> DataFrame:
-    """Each text's ``words`` that fit the lattice and are not ``common``, in order."""
+    """Each text's ``words`` that are not ``common``, in order."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, _ = common.value
+        known = WordIndex(common)
         for chunk in buffers.chunks(batches):
             words, sizes = splitter.split(chunk["text"])
-            rare = (known.find(words.dictionary) < 0) & _fits_lattice(words.dictionary)
-            rare = rare[words.indices.to_numpy()]
+            rare = (known.find(words.dictionary) < 0)[words.indices.to_numpy()]
             lists = buffers.as_lists(
                 words.filter(rare).dictionary_decode(),
                 buffers.run_sums(rare.astype(np.int64), sizes),
@@ -231,26 +222,18 @@ def _rare_words(texts: DataFrame, splitter: WordSplitter, common: Broadcast) ->
 
 
 def _assemble(
-    texts: pa.Array,
-    rare_ids: pa.Array,
-    splitter: WordSplitter,
-    known: WordIndex,
-    known_ids: pa.Array,
-    library: SentencePieceProcessor,
+    texts: pa.Array, rare_ids: pa.Array, splitter: WordSplitter, known: WordIndex
 ) -> pa.ListArray:
-    """String together, in the order of the words, the ids of common, overlong and rare ones."""
+    """String together, in the order of the words, the ids of common and of rare ones."""
     words, sizes = splitter.split(texts)
     position = known.find(words.dictionary)
-    common, overlong = position >= 0, ~_fits_lattice(words.dictionary)
-    long_ids = [library.encode(word) for word in words.dictionary.filter(overlong).to_pylist()]
-    pool = [known_ids.take(position[common]), pa.array(long_ids, _IDS)]
+    common = position >= 0
+    pool = [known.ids.take(position[common]), pc.list_flatten(rare_ids).cast(_IDS)]
 
     place = np.full(len(position), -1)
     place[common] = np.arange(len(pool[0]))
-    place[overlong] = len(pool[0]) + np.arange(len(long_ids))
     place = place[words.indices.to_numpy()]
-    pool.append(pc.list_flatten(rare_ids).cast(_IDS))
-    place[place < 0] = len(pool[0]) + len(long_ids) + np.arange(len(pool[2]))
+    place[place < 0] = len(pool[0]) + np.arange(len(pool[1]))
 
     ids = pa.concat_arrays(pool).take(place)
     bounds = ids.offsets.take(buffers.offsets_of(sizes))

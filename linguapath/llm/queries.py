@@ -113,6 +113,8 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_model(path: str | None = None) -> PieceModel:
     """The model at ``path``, by default ``PIECE_MODEL_FILE`` in the folder ``$TOKENIZER_DIR``."""
+    if not (path or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"name a model, or set TOKENIZER_DIR to the folder of {PIECE_MODEL_FILE}")
     return load_piece_model(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 

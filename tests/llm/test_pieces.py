@@ -1,12 +1,17 @@
 """The lattice gives the ids that the SentencePiece library gives, and they decode to the text."""
 
+import os
 import random
 import struct
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+import linguapath
 from linguapath.llm.piece_model import load_piece_model
 from linguapath.llm.pieces import decode_pieces, encode_pieces
 from linguapath.llm.queries import piece_model
@@ -20,6 +25,9 @@ def awkward_texts():
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(60)]
     texts += [f"{' ' * n}x{'a' * n}{'-' * n}{'th' * n}" for n in range(1, 70, 3)]
     texts += [None, "", " ", "<s> <0x41> </s>", "internationalisation", "ab" * 100_000]
+    unsplit = ("ACGT", "the", "-=", "aé🧐日", "  \n")
+    texts += ["".join(draw.choices(letters, k=n)) for letters in unsplit for n in (65, 96, 700)]
+    texts += ["-" * 1001, " " * 203]
     return [*texts, prose(0, 3000)]
 
 
@@ -34,7 +42,7 @@ def assert_like_library(spark, model, texts, **settings):
     assert bag(found) == bag(expected)
 
 
-def test_byte_pair_ids_with_common_rare_and_overlong_words(spark, as_if_large):
+def test_byte_pair_ids_with_common_rare_and_very_long_words(spark, as_if_large):
     assert_like_library(spark, piece_model(), awkward_texts(), max_broadcast_words=40)
 
 
@@ -55,9 +63,11 @@ def unigram_model(removes_spaces=False):
     return b"".join([*pieces, byte_fallback, field(3, bytes([0x20, removes_spaces]))])
 
 
-def test_unigram_ids(spark, tmp_path):
+def test_unigram_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("linguapath.llm.piece_lattice.BLOCKS_PER_PASS", 4)
     (tmp_path / "model").write_bytes(unigram_model())
     texts = [prose(seed, 40, "aathheéx") for seed in range(30)]
+    texts += [prose(seed, 50, "athe").replace(" ", "") for seed in range(10)]
     assert_like_library(spark, load_piece_model(tmp_path / "model"), texts)
 
 
@@ -76,5 +86,25 @@ def test_any_ids_decode(spark):
     assert found == [*map(library.decode, lists), library.decode([0, 0, 0]), None]
 
 
+def test_the_space_symbol_is_encoded_as_a_space_and_does_not_come_back(spark):
+    documents = frame(spark, [(1, "a▁b", "s"), (2, "a b", "s")], DOCUMENTS)
+    marked, spaced = sorted(encode_pieces(documents, piece_model()).collect())
+    assert marked.ids == spaced.ids and (marked.round_trip, spaced.round_trip) == (False, True)
+
+
+def test_workers_need_not_have_the_package(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(linguapath.__file__).parents[1])!r})
+from linguapath.llm.pieces import encode_pieces
+from linguapath.llm.queries import piece_model
+from linguapath.session import build_session
+documents = build_session("local[1]").sql("SELECT 1 doc_id, 'a b ' || repeat('-', 80) text")
+assert encode_pieces(documents, piece_model(), max_broadcast_words=1).first().round_trip
+"""
+    bare = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=bare, check=True)
+
+
 def test_no_documents(spark):
     assert encode_pieces(frame(spark, [], DOCUMENTS), piece_model()).collect() == []
