@@ -6,10 +6,11 @@ into the same segments. A set whose partners differ from it by at most H shingle
 units over its segments: one unit looks up the sets with the same subset there, a second also those
 with one shingle more or less. Any partner must turn up, so the set takes its cheapest units.
 
-Three things keep the work near linear. Equal sets are merged first. Sets with more than H segments
-that nobody shares have no partner and stay out of the large one-deletion index. And since only
+Four things keep the work near linear. Equal sets are merged first. Sets with more than H segments
+that nobody shares have no partner and stay out of the large one-deletion index. Since only
 components are wanted, sets that are verified to link with the same pivot are not compared with each
-other. All other candidates are verified, in tiles of bounded size.
+other. Nor are pages of one template that have too many shingles of their own to link. All other
+candidates are verified, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ SET_KEY = ["set_high", "set_low"]
 CELL_SETS = 512
 # Unrelated sets share the empty subset, so its lists cannot be resolved through a pivot.
 EMPTY_SUBSET_COST = 1000
+# Stand-ins for a star: that of no pivot, and that of sets which cannot link with each other.
+NO_STAR, DISTINCTIVE = -1, -2
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,8 @@ def jaccard_components(documents: DataFrame, similarity: Similarity = Similarity
     64-bit hashes. A text of too few words has them all as its one shingle. A text that is null or
     has no word links with nothing. ``component_id`` is the smallest ``doc_id`` that links reach,
     and is null only if all of those are. Each input row is returned once and counts towards the
-    size, whether or not its id repeats; input columns of the three names are replaced.
+    size, whether or not its id repeats; input columns of the three names are replaced. Texts of any
+    length are read whole, and no rows give none.
     """
     joined = packed(documents, row_key()).join(_memberships(documents, similarity), "row_key")
     names = ("n_shingles", "component_id", "component_size")
@@ -297,16 +301,7 @@ def _links(
     both_ends = F.posexplode(F.array("node", "pivot")).alias("side", "node")
     spokes = stage(_verify(dealt.select("tile", both_ends).distinct(), sets, similarity))
 
-    # The nodes of a tile that link with its pivot form one cell, and the others a second.
-    linked = spokes.select("tile", "node", F.lit(True).alias("linked")).distinct()
-    cells = stage(
-        dealt.join(linked, ["tile", "node"], "left").select(
-            "node",
-            "size",
-            F.struct("peers", F.isnotnull("linked").alias("linked"), "tile").alias("cell"),
-            F.when(F.col("linked"), F.col("pivot")).alias("star"),
-        )
-    )
+    cells = stage(_cells(dealt, spokes, sets, similarity))
     # A large cell is sent once to meet many small ones, not once to each of them.
     pairs = _open_cell_pairs(probes.join(cells, "node"), listed.join(cells, "node"))
     guests = stage(pairs.join(cells, "cell").select("host", "node", "size"))
@@ -319,6 +314,45 @@ def _links(
     return spokes.unionByName(_verify(left.union(right), sets, similarity))
 
 
+def _cells(
+    dealt: DataFrame, spokes: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Part each tile's nodes into those linked with its pivot, distinctive ones, and the rest.
+
+    Among the nodes of crowded pivots, ``own`` counts the shingles that no other one has. Those add
+    to every union and to no intersection, so a node tolerates only ``slack`` of them in a partner.
+    A node is distinctive if it would not tolerate its own, and no two such nodes link.
+    """
+    crowd = dealt.where(F.col("tiles") > 1).select("node")
+    own = (
+        sets.join(crowd, "node")
+        .select("node", F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    ratio = similarity.ratio
+    widest_union = F.expr(f"(size - own) * {ratio.denominator} DIV {ratio.numerator}")
+    slack = F.greatest(widest_union - F.col("size"), F.lit(0))
+    star = F.when(F.col("linked"), F.col("pivot")).when(F.col("own") > slack, DISTINCTIVE)
+    kind = F.coalesce(star, F.lit(NO_STAR))
+    linked = spokes.select("tile", "node", F.lit(True).alias("linked")).distinct()
+    return (
+        dealt.join(linked, ["tile", "node"], "left")
+        .join(own, "node", "left")
+        .select(
+            "node",
+            "size",
+            F.struct("peers", kind.alias("kind"), "tile").alias("cell"),
+            star.alias("star"),
+            F.zeroifnull("own").alias("own"),
+            F.when(F.isnull("own"), 2**62).otherwise(slack).alias("slack"),
+        )
+    )
+
+
 def _deal(nodes: DataFrame, group: str, similarity: Similarity) -> DataFrame:
     """Deal each ``group``'s stored nodes, which number ``peers``, into bounded ``tile``s."""
     load = F.greatest(F.sum("size") / similarity.cell_shingles, F.count("*") / CELL_SETS)
@@ -336,18 +370,18 @@ def _open_cell_pairs(probes: DataFrame, listed: DataFrame) -> DataFrame:
     before it meets their cells, so the cells of a huge star are never paired with each other.
     """
     bucket = ["signature", "deleted"]
-    found = listed.select(
-        *bucket,
-        F.coalesce("star", F.lit(-1)).alias("other_star"),
-        F.col("cell").alias("other_cell"),
-    ).distinct()
-    one, other = F.col("cell"), F.col("other_cell")
+    one, other, own = F.col("cell"), F.col("other_cell"), F.min("own").alias("own")
+    other_star = F.coalesce("star", F.lit(NO_STAR)).alias("other_star")
+    found = listed.groupBy(*bucket, other_star, one.alias("other_cell")).agg(own)
+    tolerated = F.col("own") <= F.col("slack")
     return (
-        probes.select(*bucket, "star", "cell")
-        .distinct()
-        .join(found.drop("other_cell").distinct(), bucket)
-        .where(~F.col("star").eqNullSafe(F.col("other_star")))
+        probes.groupBy(*bucket, "star", "cell")
+        .agg(F.max("slack").alias("slack"))
+        .join(found.groupBy(*bucket, "other_star").agg(own), bucket)
+        .where(~F.col("star").eqNullSafe(F.col("other_star")) & tolerated)
+        .drop("own")
         .join(found, [*bucket, "other_star"])
+        .where(tolerated)
         .groupBy(F.least(one, other).alias("guest"), F.greatest(one, other).alias("host"))
         .agg((F.bool_or(one <= other) & F.bool_or(one >= other)).alias("mutual"))
         .where("mutual")

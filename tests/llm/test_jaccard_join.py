@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linguapath.llm import shingles
+from linguapath.llm import jaccard_join, shingles
 from linguapath.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
 from tests.llm.corpus import DOCUMENTS, bag, components, prose, words_of
 
@@ -70,6 +71,35 @@ def test_components_equal_those_of_all_pairs(spark, similarity):
     assert bag(found) == bag(by_all_pairs(rows, similarity))
 
 
+def templated(count, own_words):
+    template = prose("template", 100)
+    return [(n, f"{template} {prose(n, own_words(n))}", "s") for n in range(count)]
+
+
+def test_pages_of_one_template_are_each_verified_about_once(spark):
+    verify, loaded = jaccard_join._verify, []
+
+    def counting(tiles, *rest):
+        loaded.append(tiles.count())
+        return verify(tiles, *rest)
+
+    pages = spark.createDataFrame(templated(3000, lambda _: 7), DOCUMENTS)
+    with patch.object(jaccard_join, "_verify", counting):
+        found = jaccard_components(pages, Similarity(3, 0.9, cell_shingles=10_000))
+    assert found.where("component_size = 1").count() == 3000
+    assert 1000 < sum(loaded) < 3100
+
+
+def test_no_link_is_lost_among_pages_of_one_template(spark):
+    draw, similarity = random.Random(5), Similarity(3, 0.9, cell_shingles=800)
+    rows = templated(260, lambda n: 5 + n % 5)
+    rows += [(300 + n, edited(text, 1, draw), "s") for n, text, _ in rows[::9]]
+    rows += [(600 + n, f"{text} more", "s") for n, text, _ in rows[3::40]]
+    found = jaccard_components(spark.createDataFrame(rows, DOCUMENTS), similarity)
+    found = found.select("doc_id", "n_shingles", "component_id", "component_size").collect()
+    assert bag(found) == bag(by_all_pairs(rows, similarity))
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(spark, as_if_large):
     nine, ten, eleven = (" ".join(map(str, range(count))) for count in (9, 10, 12))
     rows = [(3, nine, "a"), (2, ten, "b"), (2, ten, "b"), (1, eleven, "c"), (None, ten, "d")]
