@@ -37,7 +37,6 @@ from linguapath.llm.context_counts import (
     PARCELS,
     PREDICTORS,
     SHORT,
-    TOTALS,
     Tally,
     by_shard,
     byte_parcels,
@@ -61,7 +60,7 @@ GATES = 2 * CONFIDENCE_LEVELS**2
 MAP_BINS, MAP_BINS_PER_LOGIT, MAP_PRIOR = 193, 8, 30
 WINDOW_BYTES = 8192
 UPDATE_BYTES = 256
-TEXT_BYTES_PER_SHARD = 1 << 23
+TEXT_BYTES_PER_SHARD, MIN_SHARDS = 1 << 23, 8
 # Costs are summed as whole numbers, which add up to the same sum in any order.
 UNITS_PER_BIT = 1 << 20
 _WEIGHTS_SHAPE = (PREDICTORS, GATES, 4)
@@ -122,7 +121,7 @@ def train_context_mixer(
     The commonest predictions are copied to ``2 ** table_bits`` entries of 16 bytes, which saves
     shuffling and changes no score. One text in ``tuning_one_in`` teaches the mixer and the map
     before it is counted, with all its copies, so that they learn how far the counts can be trusted
-    on new text.
+    on new text. The model depends on the texts alone, not on their order, files or cluster.
     """
     spark = training.sparkSession
     use_small_batches(spark)
@@ -149,9 +148,9 @@ def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
     """Add each text's ``n_bytes``, its ``bits_per_byte`` and its log10 probability ``score``.
 
     The model reads the words between ASCII white space with A-Z lower-cased, each followed by a
-    space, and then an end byte; a null text is empty. Each input row is returned once; input
-    columns of the three names are replaced. Rows are told apart by a 64-bit hash of their text
-    and, so that copies do not share a join key, of their ``doc_id`` if they have one.
+    space, and then an end byte; a null text is empty, and one of any length is read whole. Each
+    input row is returned once; input columns of the three names are replaced. Rows are told apart
+    by a 64-bit hash of their text and, so that copies share no join key, of any ``doc_id``.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
@@ -293,8 +292,7 @@ def _windows(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
 
 def _shards_for(texts: DataFrame) -> int:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
+    return max(MIN_SHARDS, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
 
 
 def _short_counts(counts: DataFrame) -> Tally:
@@ -318,23 +316,32 @@ def _with_counts(
 
 
 def _tuned(texts: DataFrame, counts: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mixer's weights and the map's costs, learnt from predicting ``texts`` by ``counts``."""
+    """The mixer's weights and the map's costs, learnt from predicting distinct ``texts``."""
     short = texts.sparkSession.sparkContext.broadcast(tuple(_short_counts(counts)))
 
+    def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for chunk in buffers.chunks(batches):
+            sizes, *columns = _stream(chunk["text"])
+            yield [chunk["owner"].to_numpy().repeat(sizes), *columns]
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        streams = (_stream(chunk["text"])[1:] for chunk in buffers.chunks(batches))
-        return byte_parcels(([np.zeros_like(one[0]), *one] for one in streams), n_shards)
+        return byte_parcels(streams(batches), n_shards)
 
     def learn(shard: int, own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         learner = _OnlineMixer()
-        for table, (_, *columns) in _with_counts(own, Tally(*short.value)):
-            for window in _windows(*columns):
+        if arrived := list(_with_counts(own, Tally(*short.value))):
+            (table, *_), parts = zip(*arrived)
+            owners, *columns = map(np.concatenate, zip(*parts))
+            # Online steps depend on their order, so texts go by their hash, not by their arrival.
+            order = np.argsort(owners, kind="stable")
+            for window in _windows(*(column[order] for column in columns)):
                 inputs, gate = _mixer_inputs(*table.look_up(context_keys(*window)))
                 for start in range(0, gate.shape[1], UPDATE_BYTES):
                     step = slice(start, start + UPDATE_BYTES)
                     learner.update(inputs[:, :, step], gate[:, step])
         yield pa.record_batch([np.arange(learner.SIZE), learner.sums()], ["place", "value"])
 
+    texts = texts.distinct().withColumn("owner", F.xxhash64("text"))
     sent = texts.mapInArrow(send, PARCELS).union(counts.where(F.col("shard") != SHORT))
     learnt = by_shard(sent, learn, "place long, value double").groupBy("place").sum("value")
     sums = np.zeros(_OnlineMixer.SIZE, np.float32)

@@ -10,6 +10,7 @@ import pytest
 
 from linguapath.llm import context_counts
 from linguapath.llm.context_counts import (
+    ORDERS,
     Tally,
     context_keys,
     context_tallies,
@@ -83,11 +84,12 @@ def test_unrelated_training_text_does_not_disturb_what_was_learnt(spark, untrain
     assert rates[1] == pytest.approx(rates[0], abs=0.005)
 
 
-def test_the_size_of_the_broadcast_changes_no_score(spark):
+def test_neither_the_size_of_the_broadcast_nor_the_layout_changes_a_score(spark):
     training = documents_of(spark, [prose(seed, 100) for seed in range(60)])
     documents = documents_of(spark, [prose(seed, 100) for seed in range(50, 70)])
     repeated = documents.union(documents.where("doc_id < 3"))
-    small, large = (train_context_mixer(training, bits, tuning_one_in=4) for bits in (8, 20))
+    small = train_context_mixer(training.repartition(7), 8, tuning_one_in=4)
+    large = train_context_mixer(training.coalesce(1), 20, tuning_one_in=4)
     expected = {row.doc_id: row.score for row in score_texts(documents, large).collect()}
     found = score_texts(repeated, small).collect()
     assert len(found) == 23 and all(row.score == expected[row.doc_id] for row in found)
@@ -121,6 +123,35 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
         assert (0.5**costs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def bits_in_context(text):
+    """Each bit as the model reads it: its place, its byte so far and each predictor's context."""
+    data = bytes(8) + "".join(f"{word} " for word in words_of(text)).encode() + b"\n"
+    for at in range(8, len(data)):
+        word_start = max(data.rfind(b" ", 0, at), 7, at - 8)
+        contexts = [data[at - order : at] for order in ORDERS] + [data[word_start:at]]
+        spelt = f"{data[at]:08b}"
+        for place in range(8):
+            yield place, spelt[: place + 1], list(enumerate(contexts))
+
+
+def test_a_score_equals_the_sum_worked_out_bit_by_bit(spark, mixer):
+    seen = Counter()
+    for text in [*map(phrases, range(1200)), None, ""]:
+        seen.update((one, bits) for _, bits, contexts in bits_in_context(text) for one in contexts)
+
+    text, cost = f"{phrases(-3, 4)} Unheard-of é", 0.0
+    for place, bits, contexts in bits_in_context(text):
+        other, half = bits[:-1] + "10"[int(bits[-1])], place // 4
+        odds = [(seen[one, bits] + 0.2) / (seen[one, other] + 0.2) for one in contexts]
+        inputs = np.rint(12 * np.log(odds)).clip(-127, 127) / 12
+        met = [sum(seen[one, bits[: 4 * half] + bit] for bit in "01") for one in contexts[-2:]]
+        longest, word = (min(math.ceil(math.log1p(times) / 2), 5) for times in met)
+        mixed = mixer.weights[:, (longest * 6 + word) * 2 + half, place % 4] @ inputs
+        cost += mixer.costs.reshape(8, -1)[place, int(np.clip(8 * mixed + 96.5, 0, 192))]
+    found = score_texts(documents_of(spark, [text]), mixer).first().score
+    assert found == pytest.approx(-cost * math.log10(2), rel=1e-3)
+
+
 def test_unseen_text_is_likelier_than_its_shuffled_words_and_than_noise(spark, mixer, untrained):
     real = phrases(-1, 200)
     shuffled = " ".join(random.Random(0).sample(real.split(), 800))
