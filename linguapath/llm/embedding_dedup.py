@@ -24,7 +24,7 @@ from linguapath.llm.linking import least_in_component, local_roots
 from linguapath.sinks.tables import Stage, checkpointed
 
 LLOYD_ROUNDS = 12
-SAMPLE_PER_CODE = 64
+MIN_CODES = 4
 TRIAL_PAIRS = 4096
 
 
@@ -60,6 +60,7 @@ def link_near_duplicates(
     target_recall: float = 0.995,
     cell_rows: int = 128,
     max_sample: int = 65_536,
+    max_components: int = vectors.MAX_SAMPLE_COMPONENTS,
     block_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
@@ -68,13 +69,14 @@ def link_near_duplicates(
     Rows link if their cosine in double precision reaches ``threshold`` and the column ``within``,
     if one is named, is equal and not null. No link is false. Of pairs right on the threshold about
     ``target_recall`` are found, and more of the nearer ones. The codebooks are fitted on at most
-    ``max_sample`` vectors, for cells of about ``cell_rows`` in the largest group.
+    ``max_sample`` vectors of ``max_components`` in all, for cells of about ``cell_rows`` in
+    the largest group. Each sampled vector can give a code, so the grid grows to their square.
 
     ``component_id`` is the smallest id that links reach, and ``kept`` says that it is the row's
     own. A vector that is null, zero or not finite links with nothing, and one shorter than others
     counts as ending in zeros. Repeated rows link with each other. A row with a null id links as any
-    other but is never kept. Each input row is returned once; input columns of the three names are
-    replaced.
+    other but is never kept. Each input row is returned once, and no rows give none; input columns
+    of the three names are replaced.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
@@ -93,9 +95,10 @@ def link_near_duplicates(
             .withColumn("node", F.monotonically_increasing_id())
         )
         largest = classes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
-        sample = vectors.sample_vectors(classes, "key", max_sample, seed).units
+        sample = vectors.sample_vectors(classes, "key", max_sample, max_components, seed).units
+        sample = sample if len(sample) else np.eye(2)
         random = np.random.default_rng(seed)
-        index = fit_multi_index(sample, math.isqrt(largest // cell_rows), random)
+        index = fit_multi_index(sample, max(MIN_CODES, math.isqrt(largest // cell_rows)), random)
         n_cells = cells_for_recall(index, sample, threshold, target_recall, random)
 
         found = stage(_verified(classes, index, n_cells, threshold, block_rows, stage))
@@ -118,11 +121,8 @@ def link_near_duplicates(
 
 def fit_multi_index(sample: np.ndarray, n_codes: int, random: np.random.Generator) -> MultiIndex:
     """Fit up to ``n_codes`` codes to each half of the sample by k-means."""
-    n_codes = min(n_codes, len(sample) // SAMPLE_PER_CODE)
     halves = np.array_split(sample, 2, axis=1)
-    if n_codes < 2:
-        return MultiIndex(*(np.zeros((1, half.shape[1])) for half in halves))
-    return MultiIndex(*(_k_means(half, n_codes, random) for half in halves))
+    return MultiIndex(*(_k_means(half, min(n_codes, len(sample)), random) for half in halves))
 
 
 def cells_for_recall(
@@ -137,8 +137,6 @@ def cells_for_recall(
     Sampled vectors are turned in a random direction until their cosine is just the threshold. A
     pair meets when either has visited the other's cell.
     """
-    if len(index.first) == 1:
-        return 1
     one, turn = sample[random.integers(len(sample), size=(2, TRIAL_PAIRS))]
     # Towards other vectors, because the data's own directions cross the most borders of cells.
     turn += random.normal(0, 1e-6, one.shape)

@@ -40,17 +40,19 @@ def fit_index(
     target_recall: float = 0.98,
     list_rows: int = 256,
     max_sample: int = 131_072,
+    max_components: int = vectors.MAX_SAMPLE_COMPONENTS,
     trial_queries: int = 256,
     seed: int = 0,
 ) -> VectorIndex:
     """Fit centroids for lists of about ``list_rows`` rows, on at most ``max_sample`` vectors.
 
-    There is at most one list for every eight vectors of ``max_sample``; beyond that, lists grow.
+    The sample has at most ``max_components`` in all. There is at most one list for every eight
+    vectors of ``max_sample`` and for each one drawn; beyond that, lists grow.
     The true ``k`` nearest of ``trial_queries`` sampled rows are then found by brute force over the
     whole table, and the ratio is set to the least that reaches ``target_recall`` on those.
     """
-    rows = _searchable(embeddings)
-    sample = vectors.sample_vectors(rows, "vec_id", max_sample, seed)
+    rows = checkpointed(_contenders(embeddings, k))
+    sample = vectors.sample_vectors(rows, "vec_id", max_sample, max_components, seed)
     if not len(sample.ids):
         return VectorIndex(build_centroid_graph(np.ones((1, sample.units.shape[1])), 1, seed), 1, 1)
     n_lists = min(math.ceil(sample.n_rows / list_rows), max(1, max_sample // 8))
@@ -89,7 +91,7 @@ def nearest_neighbours(
     indexed, and none matches a query of its own id. ``score`` is the cosine in double precision,
     and ties go to the smaller id. Rows take no part if their id is null or their vector is null,
     zero or not finite. A vector shorter than others counts as ending in zeros. Rows that
-    share an id are one item, with their best score.
+    share an id are one item, with their best score. No rows or no queries give no rows.
     """
     width, ratio = index.graph.centroids.shape[1], index.ratio
     shipped = embeddings.sparkSession.sparkContext.broadcast(tuple(index.graph))
@@ -115,8 +117,9 @@ def nearest_neighbours(
         asked = vectors.as_matrix(asking["embedding"], width)
         return _best_matches(np.asarray(asking["vec_id"]), asked, listed, k).drop("embedding")
 
-    both = routed(_searchable(embeddings), False).unionByName(routed(_searchable(queries), True))
     with workspace(embeddings.sparkSession) as stage:
+        residents = routed(stage(_contenders(embeddings, k)), False)
+        both = residents.unionByName(routed(_searchable(queries), True))
         matches = vectors.compare_in_tiles(
             both, ["list"], "vec_id", block_rows, scan, MATCH_SCHEMA, stage
         )
@@ -130,6 +133,15 @@ def _searchable(rows: DataFrame) -> DataFrame:
     return named.where(F.col("vec_id").isNotNull() & vectors.is_usable("embedding"))
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anyone's ``k`` nearest: of equal vectors, the ``k + 1`` least ids.
+
+    Further copies would lose every tie, and would crowd all other vectors out of the sample.
+    """
+    once = _searchable(rows).distinct()
+    return first_rows(once, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
+
+
 def _brute_force(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """The true ``k`` nearest of a few queries, with their vectors."""
 

@@ -32,13 +32,15 @@ def is_usable(vector: str) -> Column:
     return (finite & F.exists(vector, lambda value: value != 0)).eqNullSafe(True)
 
 
-def sample_vectors(rows: DataFrame, key: str, at_most: int, seed: int) -> Sample:
+def sample_vectors(
+    rows: DataFrame, key: str, at_most: int, max_components: int, seed: int
+) -> Sample:
     """Draw up to ``at_most`` of the rows' ``embedding``, as wide as the longest in the table.
 
-    Wide vectors are drawn in smaller numbers, up to ``MAX_SAMPLE_COMPONENTS`` in all.
+    Wide vectors are drawn in smaller numbers, up to ``max_components`` in all.
     """
     n_rows, width = rows.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    at_most = min(at_most, MAX_SAMPLE_COMPONENTS // (width or 1))
+    at_most = min(at_most, max(1, max_components // (width or 1)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 1)
     drawn = (
         rows.where(draw < 1.1 * at_most / max(n_rows, 1) * 2.0**63)

@@ -1,13 +1,18 @@
 """Neighbour search and embedding near-dedup against brute force."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linguapath.llm import embedding_dedup
 from linguapath.llm.centroid_graph import build_centroid_graph
 from linguapath.llm.embedding_dedup import MultiIndex, link_near_duplicates
 from linguapath.llm.neighbours import fit_index, nearest_neighbours
+from linguapath.llm.queries import near_duplicate_embeddings
 from linguapath.llm.vectors import units
+from linguapath.sources.reader import source_path
 from tests.llm.corpus import EMBEDDINGS, bag, components
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -51,6 +56,20 @@ def test_search_reaches_its_recall_without_reading_every_list(spark, centres, no
     assert np.mean(read) < most_lists * len(index.graph.centroids)
 
 
+def test_ordinary_queries_keep_their_recall_beside_a_hot_vector(spark):
+    matrix = clustered(20_000, 1, 100)
+    matrix[2000:] = matrix[2000]
+    embeddings = table(spark, matrix)
+    queries = embeddings.where("vec_id % 10 = 0")
+    found = nearest_neighbours(embeddings, queries, fit_index(embeddings, list_rows=25)).collect()
+
+    exact, pairs = cosines(matrix[:2006]), {(row.query_id, row.vec_id) for row in found}
+    best = {(n, hit) for n in range(0, 2000, 10) for hit in np.argsort(-exact[n], stable=True)[:5]}
+    assert len(best & pairs) >= 0.95 * len(best)
+    assert {hit for query, hit in pairs if query > 2000} == set(range(2000, 2005))
+    assert {hit for query, hit in pairs if query == 2000} == set(range(2001, 2006))
+
+
 def test_lists_are_balanced_and_boundary_vectors_are_in_several():
     points = units(clustered(6000, 5, 1.5))
     rows, lists = build_centroid_graph(points, 60, seed=0).assign(points)
@@ -105,6 +124,17 @@ def test_links_are_never_false_and_almost_all_are_found_once(spark):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_small_table_is_linked_through_a_real_grid(spark, tmp_path):
+    matrix, labels = clustered(500, 40, 0.27, width=64), np.arange(500) % 8
+    table(spark, matrix, labels).write.parquet(source_path(tmp_path, "embeddings"))
+    with patch.object(embedding_dedup, "_verified", wraps=embedding_dedup._verified) as verified:
+        found = near_duplicate_embeddings(spark, tmp_path).orderBy("vec_id").toPandas()
+    _, index, visited, *_ = verified.call_args.args
+    assert visited < len(index.first) * len(index.second) == 16
+    links = ((cosines(matrix) >= 0.93) & (labels[:, None] == labels)).sum(axis=1)
+    assert (found.n_links <= links).all() and found.n_links.sum() >= 0.98 * links.sum() > 200
+
+
 def test_links_on_odd_rows(spark, as_if_large):
     rows = [(1, [3.0, 4.0], 0), (1, [3.0, 4.0], 0), (2, [1.0], 0), (3, [0.0, -1.0], 0)]
     rows += [(4, [3.0, 4.0], 1), (None, [6.0, 8.0], 1), (5, [1.0], None), (6, [1.0], None)]
