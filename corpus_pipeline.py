@@ -39,7 +39,8 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip the lines that five or more sources carry. A document made only of those goes.
 
-    If several sources carry it whole, it stays as it is, and the next stage keeps one copy.
+    If several sources carry it whole, it stays as it is, and the next stage keeps one copy. Of near
+    copies that would lose most of their text, the first stays whole. ``n_chars`` follows the text.
     """
     rows = packed(docs, *map(F.col, ("doc_id", "text", "source")))
     cleaned = remove_boilerplate(rows, spare_copies=True)
@@ -78,8 +79,10 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply all ``STAGES`` to the folder's documents and store the table ``encoded`` in ``target``.
 
     Each stage's result is written as Parquet to the shared folder and read again, so a lost
-    executor costs at most part of one stage. Those tables are removed at the end.
+    executor costs at most part of one stage. Those tables are removed at the end. A missing
+    piece model stops the run before it has done any work.
     """
+    piece_model()
     docs = read_corpus_table(spark, sf_dir, "documents")
     *preparing, (_, encode) = STAGES
     with workspace(spark) as stage:
