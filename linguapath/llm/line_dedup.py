@@ -12,10 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.llm.frames import join_counted, packed, row_key, unpacked, workspace
+from linguapath.operators.rows import union_all
 from linguapath.sinks.tables import Stage, checkpointed
 
 BLANKS = " \t\x0b\x0c\r"
 STANDARD_ERRORS = 6
+# A text that would lose so many characters, and this share of all it has, is taken for a copy.
+COPIED_CHARACTERS, COPIED_SHARE = 300, 0.8
 
 
 def remove_boilerplate(
@@ -34,9 +37,12 @@ def remove_boilerplate(
     and ``n_removed``; input columns of those names are replaced. A null text stays null and, like
     an empty one, has no lines. A text of nothing but boilerplate becomes empty. A null site adds
     nothing to a line's spread, but its documents are cleaned too. ``doc_id`` may be null or repeat.
+    Texts of any length are read whole, and no rows give none.
 
     A widely copied text makes all its own lines look like boilerplate. With ``spare_copies``, a
-    text that would lose every line stays as it is if more than one site carries it whole.
+    text that would lose every line stays as it is if more than one site carries it whole. Of near
+    copies on several sites, which would lose most of their text and the same longest line, the one
+    with the least ``doc_id`` stays as it is.
     """
     with workspace(documents.sparkSession) as stage:
         lines = stage(hashed_lines(documents, site))
@@ -48,7 +54,7 @@ def remove_boilerplate(
         )
         if spare_copies:
             removals = stage(removals)
-            spared = _emptied_copies(documents, site, removals, stage)
+            spared = _copies(documents, site, removals, stage)
             removals = removals.join(spared, "row_key", "left_anti")
         removals = checkpointed(stage(removals))
 
@@ -116,25 +122,48 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, stage:
     return plausible.where(spread >= min_sites + margin).unionByName(recounted).drop("spread")
 
 
-def _emptied_copies(
-    documents: DataFrame, site: str, removals: DataFrame, stage: Stage
-) -> DataFrame:
-    """The ``row_key`` of texts that are on several sites and lose every line to ``removals``."""
-    filled = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+def _copies(documents: DataFrame, site: str, removals: DataFrame, stage: Stage) -> DataFrame:
+    """The ``row_key`` of the texts that must stay, lest ``removals`` wipe out a copied text."""
+
+    def measured(line: Column) -> Column:
+        content = F.btrim(line, F.lit(BLANKS))
+        return F.struct(F.length(content).alias("size"), F.xxhash64(content).alias("hash"))
+
+    def size_of(lines: str) -> Column:
+        return F.aggregate(f"{lines}.size", F.lit(0), lambda total, size: total + size)
+
     texts = documents.select(
         row_key(),
+        "doc_id",
         F.col(site).cast("string").alias("site"),
         F.unhex(F.md5("text")).alias("text_hash"),
-        F.array_size(filled).alias("n_filled"),
+        F.transform(F.split("text", "\n"), measured).alias("lines"),
     )
-    loses_all = F.array_size("removed") == F.col("n_filled")
-    emptied = stage(texts.join(removals, "row_key").where(loses_all).drop("removed"))
-    copied = stage(
+    lost, whole = F.col("lost"), F.col("whole")
+    gutted = stage(
+        texts.join(removals, "row_key")
+        .withColumn("removed", F.transform("removed", lambda position: F.col("lines")[position]))
+        .withColumns({"lost": size_of("removed"), "whole": size_of("lines")})
+        .where(lost >= COPIED_SHARE * whole)
+        .withColumn("longest_line", F.array_max("removed")["hash"])
+        .drop("lines", "removed")
+    )
+    on_several_sites = (F.min("site") != F.max("site")).alias("copied")
+    emptied = gutted.where(lost == whole)
+    exact = stage(
         emptied.groupBy("text_hash")
-        .agg((F.min("site") != F.max("site")).alias("copied"), F.count("*").alias("n_facts"))
+        .agg(on_several_sites, F.count("*").alias("n_facts"))
+        .where("copied")
+    )
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
+    near = (
+        gutted.where(lost >= COPIED_CHARACTERS)
+        .groupBy("longest_line")
+        .agg(on_several_sites, first.alias("row_key"))
         .where("copied")
     )
-    return join_counted(emptied, copied, ["text_hash"], spread="row_key").select("row_key")
+    spared = (join_counted(emptied, exact, ["text_hash"], spread="row_key"), near)
+    return union_all(rows.select("row_key") for rows in spared)
 
 
 def _without(text: Column, positions: Column) -> Column:

@@ -82,6 +82,23 @@ def test_one_copy_of_a_text_on_many_sources_stays_whole(spark):
     assert all(row.n_chars == len(row.text) for row in kept)
 
 
+def test_a_story_with_a_byline_for_each_source_comes_out_once_and_whole(spark):
+    story = "\n".join(prose(f"story {n}", 80) for n in range(10))
+    rows = [(n, f"By writer {n}\n{story}", f"src{n}") for n in range(8)]
+    rows += [(100 + n, f"{prose(n, 90)}\n{prose('licence', 80)}", f"src{n}") for n in range(8)]
+    schema = "doc_id long, text string, source string, n_chars long"
+    docs = frame(spark, [(*row, len(row[1])) for row in rows], schema)
+    kept = corpus_pipeline.remove_shared_lines(spark, docs, "").select("doc_id", "text").collect()
+    expected = {n: f"By writer {n}" for n in range(8)} | {100 + n: prose(n, 90) for n in range(8)}
+    assert dict(kept) == expected | {0: rows[0][1]}
+
+
+def test_a_missing_model_stops_the_run_before_its_first_stage(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, tmp_path)
+
+
 def test_one_document_of_each_group_stays(tables):
     before, after = (table.to_pandas() for table in tables[2:4])
     assert after.text.is_unique and 0.8 * len(before) < len(after) < before.text.nunique()
