@@ -25,6 +25,7 @@ from linguapath.sinks.tables import Stage, checkpointed
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 PROOF_TYPE = "array<struct<before: string, after: string>>"
+DIGEST_DIGITS = 64
 
 
 def leaf_digest(fields: Sequence[ColumnOrName] = LEAF_FIELDS) -> Column:
@@ -62,7 +63,7 @@ def merkle_manifest(
     with workspace(documents.sparkSession) as stage:
         placed = checkpointed(numbered(leaves, "tree", ["doc_id", "leaf"], stage))
         partitions = _local_subtrees(placed, fanout, local_levels)
-        in_source = butterfly(partitions.drop("leaves"), fanout, stage)
+        in_source = butterfly(partitions, fanout, stage)
 
         sources = in_source.where(F.col("lane") == 0).select(
             F.lit("").alias("tree"), F.col("tree").alias("source"), "node", "n_lanes"
@@ -77,10 +78,11 @@ def merkle_manifest(
         )
         paths = checkpointed(join_counted(in_source, among_sources, ["tree"], "lane"))
 
-    proved = partitions.select("tree", "lane", "leaves").join(paths, ["tree", "lane"])
-    return proved.select(
-        F.inline("leaves"), "node", "root", F.concat("path", "top_path").alias("upper")
-    ).select(
+    leaves = F.inline(_with_lower_steps(fanout, local_levels))
+    upper = F.concat("path", "top_path").alias("upper")
+    # Spark underestimates rows of arrays, and would broadcast far more than it means to.
+    joined = partitions.drop("node").join(paths.hint("merge"), ["tree", "lane"])
+    return joined.select(leaves, "node", "root", upper).select(
         "row.*",
         "leaf",
         F.col("node").alias("subroot"),
@@ -153,66 +155,62 @@ def verify_documents(
 
 
 def _local_subtrees(placed: DataFrame, fanout: int, levels: int) -> DataFrame:
-    """A lane for each partition: its top ``node``, and ``leaves`` with their ``lower`` steps."""
-    size = fanout**levels
+    """A lane for each partition: its ``members``, the runs of each level and its top ``node``."""
+    size, nodes = fanout**levels, F.col("nodes")
     partitions = (
         placed.groupBy("tree", F.expr(f"position DIV {size}").alias("lane"))
         .agg(
             F.max("group_size").alias("n_leaves"),
             F.sort_array(F.collect_list(F.struct("position", "leaf", "row"))).alias("members"),
         )
-        .withColumn("level_0", F.col("members.leaf"))
+        .withColumn("nodes", F.col("members.leaf"))
     )
-    # A small tree ends below the top of its only partition.
-    rises = [F.col("n_leaves") > fanout**level for level in range(levels)]
+    starts = F.sequence(F.lit(1), F.size(nodes), F.lit(fanout))
+    runs = F.transform(starts, lambda start: F.concat_ws("", F.slice(nodes, start, fanout)))
     for level in range(levels):
-        nodes = F.col(f"level_{level}")
-        above = F.when(rises[level], _parents(nodes, fanout)).otherwise(nodes)
-        partitions = partitions.withColumn(f"level_{level + 1}", above)
+        # A small tree ends below the top of its only partition, and has no runs from there on.
+        name, rises = f"runs_{level}", F.col("n_leaves") > fanout**level
+        partitions = partitions.withColumn(name, F.when(rises, runs)).withColumn(
+            "nodes", F.coalesce(F.transform(name, lambda run: _digest(run)), nodes)
+        )
+    n_lanes = F.expr(f"(n_leaves - 1) DIV {size} + 1")
+    return partitions.withColumns({"n_lanes": n_lanes, "node": nodes[0]})
+
+
+def _with_lower_steps(fanout: int, levels: int) -> Column:
+    """The ``members`` of a partition, each with the ``lower`` steps that lead to its top node."""
 
     def with_steps(member: Column, index: Column) -> Column:
-        steps = (
-            F.when(rises[n], _step(F.col(f"level_{n}"), (index / fanout**n).cast("int"), fanout))
-            for n in range(levels)
-        )
+        ancestors = [(index / fanout**level).cast("int") for level in range(levels + 1)]
+        runs = (F.col(f"runs_{level}")[ancestors[level + 1]] for level in range(levels))
+        steps = (F.when(run.isNotNull(), _step(run, n % fanout)) for run, n in zip(runs, ancestors))
         return member.withField("lower", F.array_compact(F.array(*steps).cast(PROOF_TYPE)))
 
-    return partitions.select(
-        "tree",
-        "lane",
-        F.expr(f"(n_leaves - 1) DIV {size} + 1").alias("n_lanes"),
-        F.col(f"level_{levels}")[0].alias("node"),
-        F.transform("members", with_steps).alias("leaves"),
-    )
+    return F.transform("members", with_steps)
 
 
 def _swap_roots(state: DataFrame, stride: int, fanout: int) -> DataFrame:
     first_lane = F.col("lane") - F.expr(f"lane DIV {stride}") % fanout * stride
-    groups = state.groupBy("tree", "n_lanes", first_lane.alias("first_lane")).agg(
-        F.sort_array(F.collect_list(F.struct("lane", "node", "path"))).alias("members")
+    groups = (
+        state.groupBy("tree", "n_lanes", first_lane.alias("first_lane"))
+        .agg(F.sort_array(F.collect_list(F.struct("lane", "node", "path"))).alias("members"))
+        .withColumn("run", F.concat_ws("", "members.node"))
     )
-    roots = F.col("members.node")
 
     def seat(digit: Column) -> Column:
         lane = F.col("first_lane") + digit.cast("long") * stride
-        path = F.array_append(F.get("members", digit).path, _step(roots, digit, fanout))
+        path = F.array_append(F.get("members", digit).path, _step(F.col("run"), digit))
         return F.struct(lane.alias("lane"), path.alias("path"))
 
     seats = F.transform(F.sequence(F.lit(0), F.lit(fanout - 1)), seat)
-    return groups.select("tree", "n_lanes", _digest(roots).alias("node"), F.inline(seats))
-
-
-def _parents(nodes: Column, fanout: int) -> Column:
-    starts = F.sequence(F.lit(1), F.size(nodes), F.lit(fanout))
-    return F.transform(starts, lambda start: _digest(F.slice(nodes, start, fanout)))
+    return groups.select("tree", "n_lanes", _digest(F.col("run")).alias("node"), F.inline(seats))
 
 
-def _step(nodes: Column, index: Column, fanout: int) -> Column:
-    """The siblings on either side of the node at ``index``, counted from 0."""
-    place = index % fanout
+def _step(run: Column, place: Column) -> Column:
+    """The digests of a run on either side of the one at ``place``, counted from 0."""
     return F.struct(
-        F.concat_ws("", F.slice(nodes, index - place + 1, place)).alias("before"),
-        F.concat_ws("", F.slice(nodes, index + 2, fanout - 1 - place)).alias("after"),
+        F.left(run, place * DIGEST_DIGITS).alias("before"),
+        F.substr(run, (place + 1) * DIGEST_DIGITS + 1).alias("after"),
     )
 
 
