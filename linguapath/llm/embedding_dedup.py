@@ -4,6 +4,9 @@ The index follows Babenko and Lempitsky, "The inverted multi-index" (2012). Each
 has a codebook of its own, and the two codes name a cell of their product grid. A vector lives in
 its nearest cell and visits the next nearest in order, as many as the target recall needs. Visitors
 are verified against residents in tiles, which return counts and spanning edges, never the pairs.
+
+Vectors within half the threshold's angle of one centre all link with each other. A large group of
+near copies is found as such a ball, and the links inside it are counted without being compared.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linguapath.llm import buffers, vectors
 from linguapath.llm.frames import join_counted, packed, unpacked, workspace
@@ -26,6 +30,8 @@ from linguapath.sinks.tables import Stage, checkpointed
 LLOYD_ROUNDS = 12
 MIN_CODES = 4
 TRIAL_PAIRS = 4096
+BALL_SAMPLE, MIN_BALL_ROWS = 2048, 8
+NO_BALL = -1
 
 
 class MultiIndex(NamedTuple):
@@ -34,6 +40,11 @@ class MultiIndex(NamedTuple):
     first: np.ndarray
     second: np.ndarray
 
+    @property
+    def width(self) -> int:
+        """The number of components of a whole vector."""
+        return self.first.shape[1] + self.second.shape[1]
+
     def traverse(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """Every vector's nearest cell, then its second nearest, and so on (multi-sequence).
 
@@ -101,7 +112,9 @@ def link_near_duplicates(
         index = fit_multi_index(sample, max(MIN_CODES, math.isqrt(largest // cell_rows)), random)
         n_cells = cells_for_recall(index, sample, threshold, target_recall, random)
 
-        found = stage(_verified(classes, index, n_cells, threshold, block_rows, stage))
+        routed = stage(_routed(classes, index, n_cells, dense_balls(sample, threshold), threshold))
+        verified = _verified(routed, index, n_cells, threshold, block_rows, stage)
+        found = stage(verified.unionByName(_links_within_balls(routed, stage)))
         components = least_in_component(classes.drop("group", "embedding"), found, stage)
         links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         n_links = (F.zeroifnull("n_links") + F.col("n_facts") - 1).alias("n_links")
@@ -151,27 +164,67 @@ def cells_for_recall(
     return visited
 
 
+def dense_balls(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres of balls that hold ``MIN_BALL_ROWS`` of the first ``BALL_SAMPLE`` vectors."""
+    points, centres = sample[:BALL_SAMPLE], []
+    linked, free = points @ points.T >= threshold, np.ones(len(points), bool)
+    for seed in np.argsort(-linked.sum(axis=1), kind="stable"):
+        if free[seed] and (near := linked[seed] & free).sum() >= MIN_BALL_ROWS:
+            centre = vectors.units(points[near].mean(axis=0))
+            held = free & (points @ centre >= _ball_cosine(threshold))
+            if held.sum() >= MIN_BALL_ROWS:
+                centres.append(centre)
+                free &= ~held
+    return np.reshape(centres, (-1, points.shape[1]))
+
+
+def _ball_cosine(threshold: float) -> float:
+    """The cosine of half the threshold's angle, with a margin for rounding."""
+    return math.sqrt((1 + threshold) / 2) + 1e-9
+
+
+def _routed(
+    classes: DataFrame, index: MultiIndex, n_cells: int, centres: np.ndarray, threshold: float
+) -> DataFrame:
+    """Each node with the ``cells`` that it visits, its ``home`` and the first ``ball`` it is in."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in vectors.short_batches(batches):
+            units = vectors.units(vectors.as_matrix(batch["embedding"], index.width))
+            cells = np.column_stack(list(islice(index.traverse(units), n_cells))).astype(np.int32)
+            visited = buffers.as_lists(cells.ravel(), np.full(len(cells), n_cells))
+            inside = np.pad(units @ centres.T >= _ball_cosine(threshold), [(0, 0), (1, 0)])
+            ball = pa.array(NO_BALL + inside.argmax(axis=1))
+            yield batch.append_column("cells", visited).append_column("ball", ball)
+
+    rows = classes.select("node", "group", "embedding", F.col("n_facts").alias("copies"))
+    schema = StructType([*rows.schema, *StructType.fromDDL("cells array<int>, ball long")])
+    return rows.mapInArrow(route, schema).withColumn("home", F.col("cells")[0])
+
+
+def _links_within_balls(routed: DataFrame, stage: Stage) -> DataFrame:
+    """A row ``(node, root, n_links)`` for each node that shares a ball with others of its group."""
+    members, on = routed.where(F.col("ball") != NO_BALL), ["group", "ball"]
+    balls = members.groupBy(*on).agg(
+        F.min("node").alias("root"), F.sum("copies").alias("rows"), F.count("*").alias("n_facts")
+    )
+    joined = join_counted(members, stage(balls.where(F.col("n_facts") > 1)), on, spread="node")
+    return joined.select("node", "root", (F.col("rows") - F.col("copies")).alias("n_links"))
+
+
 def _verified(
-    classes: DataFrame,
+    routed: DataFrame,
     index: MultiIndex,
     n_cells: int,
     threshold: float,
     block_rows: int,
     stage: Stage,
 ) -> DataFrame:
-    """Rows ``(node, root, n_links)`` for each tile in which a node has links."""
-    width = index.first.shape[1] + index.second.shape[1]
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in vectors.short_batches(batches):
-            units = vectors.units(vectors.as_matrix(batch["embedding"], width))
-            cells = np.column_stack(list(islice(index.traverse(units), n_cells))).astype(np.int32)
-            sizes = np.full(len(cells), n_cells)
-            yield batch.append_column("cells", buffers.as_lists(cells.ravel(), sizes))
+    """Rows ``(node, root, n_links)`` for each tile in which a node has links outside its ball."""
 
     def compare(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         sides = (visitors, residents)
-        left, right = (vectors.as_matrix(side["embedding"], width) for side in sides)
+        left, right = (vectors.as_matrix(side["embedding"], index.width) for side in sides)
         cosines = vectors.units(left) @ vectors.units(right).T
         close_calls = np.nonzero(np.abs(cosines - threshold) < 1e-12)
         cosines[close_calls] = vectors.paired_cosines(left, right, *close_calls)
@@ -191,17 +244,23 @@ def _verified(
         found = pa.table({"node": np.concatenate(nodes), "root": roots, "n_links": n_links})
         return found.filter(n_links > 0)
 
-    rows = classes.select("node", "group", "embedding", F.col("n_facts").alias("copies"))
-    routed = rows.mapInArrow(route, rows.withColumn("cells", F.lit(None).cast("array<int>")).schema)
-    # Stored, so that every tile sees the same cells for a vector.
-    routed = stage(routed).withColumn("home", F.col("cells")[0])
     stops = routed.select(
         "*", F.posexplode(F.array_prepend("cells", F.col("home"))).alias("stop", "cell")
     )
     visitor = F.col("stop") > 0
     stops = stops.withColumns({"visitor": visitor, "cells": F.when(~visitor, F.col("cells"))})
-    on, schema = ["group", "cell"], "node long, root long, n_links long"
-    return vectors.compare_in_tiles(stops, on, "node", block_rows, compare, schema, stage)
+    on, ball = ["group", "cell"], F.col("ball")
+    # The residents of each ball in a cell are met apart, by the visitors from outside that ball.
+    resident_balls = F.collect_set(F.when(~visitor & (ball != NO_BALL), ball)).alias("balls")
+    cells = stops.groupBy(*on).agg(resident_balls, F.count("*").alias("n_facts"))
+    others = F.array_append(F.array_remove(F.coalesce("balls", F.array()), ball), NO_BALL)
+    meetings = (
+        join_counted(stops, stage(cells.where(F.size("balls") > 0)), on, "node", "left")
+        .withColumn("met", F.explode(F.when(visitor, others).otherwise(F.array(ball))))
+        .drop("balls", "ball")
+    )
+    on, schema = [*on, "met"], "node long, root long, n_links long"
+    return vectors.compare_in_tiles(meetings, on, "node", block_rows, compare, schema, stage)
 
 
 def _distances(points: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linguapath.llm import embedding_dedup
+from linguapath.llm import embedding_dedup, vectors
 from linguapath.llm.centroid_graph import build_centroid_graph
 from linguapath.llm.embedding_dedup import MultiIndex, link_near_duplicates
 from linguapath.llm.neighbours import fit_index, nearest_neighbours
@@ -135,6 +135,23 @@ def test_a_small_table_is_linked_through_a_real_grid(spark, tmp_path):
     assert (found.n_links <= links).all() and found.n_links.sum() >= 0.98 * links.sum() > 200
 
 
+def test_a_tight_group_is_counted_exactly_without_comparing_its_pairs(spark):
+    matrix = np.concatenate([clustered(3000, 1, 0.08), clustered(60, 1, 0.33)])
+    compare, pairs = vectors.compare_in_tiles, []
+
+    def counting(rows, on, *rest):
+        meetings = rows.groupBy(*on).agg(F.count_if("visitor") * F.count_if(~F.col("visitor")))
+        pairs.extend(row[-1] for row in meetings.collect())
+        return compare(rows, on, *rest)
+
+    with patch.object(vectors, "compare_in_tiles", counting):
+        # A recall beyond reach has every cell visited, so that no link may be missed.
+        found = link_near_duplicates(table(spark, matrix), target_recall=2)
+    found, linked = found.orderBy("vec_id").toPandas(), cosines(matrix) >= 0.93
+    assert list(found.n_links) == list(linked.sum(axis=1)) and sum(pairs) < 130 * len(matrix)
+    assert list(found.component_id == 0) == list(linked.any(axis=1))
+
+
 def test_links_on_odd_rows(spark, as_if_large):
     rows = [(1, [3.0, 4.0], 0), (1, [3.0, 4.0], 0), (2, [1.0], 0), (3, [0.0, -1.0], 0)]
     rows += [(4, [3.0, 4.0], 1), (None, [6.0, 8.0], 1), (5, [1.0], None), (6, [1.0], None)]
