@@ -1,33 +1,36 @@
 """Identify the language of a text from the mean embedding of its hashed character n-grams.
 
 The classifier follows Joulin and others, "Bag of tricks for efficient text classification" (2016).
-Executors turn a bounded sample into n-grams, the small model is fitted on those, and executors
-then score every character of every text.
+The small model is fitted on every n-gram of a bounded sample of whole texts, and executors then
+score every character of every text.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linguapath.llm.buffers import SPACE, chunks
-from linguapath.llm.frames import packed, unpacked
+from linguapath.llm.buffers import SPACE, offsets_of, owners, places
+from linguapath.llm.frames import packed, unpacked, workspace
+from linguapath.operators.ranking import running_total
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
 BUCKET_BITS = 18
 WINDOW_CHARACTERS = 8192
-DRAWN_NGRAMS = 256
-LONGEST_SNIPPET = 60
+SPAN_CHARACTERS = 32
+MIN_STEPS, MIN_STEPS_PER_LANGUAGE = 2000, 40
+SNIPPET_WORDS = (1, 2, 4, 8)
 CALIBRATION_ONE_IN = 5
 BATCH_EXAMPLES = 32
 _MARK, _LETTER = 1, 2
@@ -49,36 +52,44 @@ class LanguageModel:
 def train_language_model(
     labelled: DataFrame,
     max_examples: int = 20_000,
-    max_languages: int = 256,
+    max_characters: int = 1 << 23,
     dimensions: int = 16,
-    steps: int = 2000,
+    epochs: int = 1,
     precision: float = 0.99,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn the commonest ``max_languages`` values of ``lang`` from ``text``.
-
-    At most ``max_examples`` distinct texts are used, equally many for each language that has
-    enough. Rows with a null language or without a letter are left out. A fifth of the examples is
-    kept from the fit, to calibrate the probabilities and to place ``min_score`` where ``precision``
-    of the accepted answers are right. Without examples the model knows no language.
+    """Learn every value of ``lang`` from ``text``; more than ``max_examples`` of them are refused.
+
+    The languages take turns to add a whole, distinct text to the sample, until it has
+    ``max_examples`` or each has had its share of ``max_characters``. Rows with a null language or
+    without a letter are left out. An epoch visits every n-gram of the sample, and a small sample
+    gets more than ``epochs``. A fifth of the examples is kept from the fit, to calibrate the
+    probabilities and to place ``min_score`` where ``precision`` of the accepted answers are right.
+    Without examples the model knows no language.
     """
-    examples = _examples(labelled, max_examples, max_languages, seed)
-    languages, labels = np.unique(examples["lang"].to_pylist(), return_inverse=True)
-    if not len(languages):
+    kinds, random = _character_kinds(), np.random.default_rng(seed)
+    sample = _examples(labelled, max_examples, max_characters, seed)
+    sample = [(lang, points) for lang, text in sample if len(points := _letters(text, kinds))]
+    if not sample:
         return LanguageModel((), np.zeros((0, dimensions)), np.zeros((dimensions, 0)))
-    drawn = np.asarray(examples["drawn"].combine_chunks().flatten()).reshape(-1, DRAWN_NGRAMS)
+    names, texts = zip(*sample)
+    languages = tuple(sorted(set(names)))
+    labels = np.array(list(map(languages.index, names)))
     spare = np.zeros(len(labels), bool)
     for label in range(len(languages)):
         spare[np.flatnonzero(labels == label)[CALIBRATION_ONE_IN - 1 :: CALIBRATION_ONE_IN]] = True
-    embeddings, output = _descend(drawn[~spare], labels[~spare], dimensions, steps, seed)
+    taught = list(itertools.compress(texts, ~spare))
+    embeddings, output = _descend(taught, labels[~spare], dimensions, epochs, random)
     if not spare.any():
-        return LanguageModel(tuple(map(str, languages)), embeddings, output)
+        return LanguageModel(languages, embeddings, output)
 
-    snippets = [np.asarray(snippet.values) for snippet in examples["snippet"].filter(spare)]
-    means = np.array([embeddings[ngrams].mean(axis=0) for ngrams in [*drawn[spare], *snippets]])
-    lengths = np.concatenate([np.asarray(examples["n_ngrams"])[spare], list(map(len, snippets))])
-    calibration = _calibrate(means @ output, lengths, np.tile(labels[spare], 2), precision)
-    return LanguageModel(tuple(map(str, languages)), embeddings, output, *calibration)
+    whole = itertools.compress(texts, spare)
+    unseen = [part for points in whole for part in (points, *_snippets(points, random))]
+    totals, lengths = map(np.array, zip(*(_summed(embeddings, points) for points in unseen)))
+    logits = totals / lengths[:, None] @ output
+    truth = labels[spare].repeat(1 + len(SNIPPET_WORDS))
+    calibration = _calibrate(logits, lengths, truth, precision)
+    return LanguageModel(languages, embeddings, output, *calibration)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -125,83 +136,105 @@ def _ngrams(points: np.ndarray) -> Iterator[np.ndarray]:
     """The buckets of all n-grams of 1 to 4 characters, one window of the text at a time."""
     for start in range(0, len(points), WINDOW_CHARACTERS):
         window = points[start : start + WINDOW_CHARACTERS + LONGEST_NGRAM - 1]
-        hashed, found = np.ones(len(window), np.uint32), []
-        for extra in range(min(LONGEST_NGRAM, len(window))):
-            hashed = (hashed[: len(window) - extra] ^ window[extra:]) * np.uint32(0x9E3779B1)
-            found.append(hashed[:WINDOW_CHARACTERS])
-        yield (np.concatenate(found) >> np.uint32(32 - BUCKET_BITS)).astype(np.int32)
+        yield np.concatenate([buckets[:WINDOW_CHARACTERS] for buckets in _buckets(window)])
+
+
+def _buckets(points: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length in turn, the buckets of the n-grams along the last axis."""
+    hashed, size = np.ones(points.shape, np.uint32), points.shape[-1]
+    for extra in range(min(LONGEST_NGRAM, size)):
+        hashed = (hashed[..., : size - extra] ^ points[..., extra:]) * np.uint32(0x9E3779B1)
+        yield (hashed >> np.uint32(32 - BUCKET_BITS)).view(np.int32)
+
+
+def _summed(embeddings: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, int]:
+    """The sum of the embeddings of all n-grams, and their number."""
+    total, length = np.zeros(embeddings.shape[1]), 0
+    for ngrams in _ngrams(points):
+        total += np.ones(len(ngrams), np.float32) @ embeddings.take(ngrams, axis=0)
+        length += len(ngrams)
+    return total, length
 
 
 def _likeliest(model: LanguageModel, points: np.ndarray) -> tuple[str, float]:
     if not len(points) or not model.languages:
         return UNDETERMINED, 0.0
-    total, length = np.zeros(model.embeddings.shape[1]), 0
-    for ngrams in _ngrams(points):
-        total += np.ones(len(ngrams), np.float32) @ model.embeddings.take(ngrams, axis=0)
-        length += len(ngrams)
+    total, length = _summed(model.embeddings, points)
     chances = _softmax(total @ model.output * model.sharpness / (length + model.half_length))
     return model.languages[chances.argmax()], float(chances.max())
 
 
-def _examples(labelled: DataFrame, max_examples: int, max_languages: int, seed: int) -> pa.Table:
-    """For each sampled text, n-grams drawn from all of it and the n-grams of one short snippet."""
+def _snippets(points: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """A run of each of ``SNIPPET_WORDS``. Short texts are where answers go wrong."""
+    spaces = np.flatnonzero(points == SPACE)
+    for words in SNIPPET_WORDS:
+        around = spaces[random.integers(len(spaces) - 1) :][: words + 1]
+        yield points[around[0] : around[-1] + 1]
+
+
+def _examples(
+    labelled: DataFrame, max_examples: int, max_characters: int, seed: int
+) -> list[tuple[str, str]]:
+    """The language and text of each example. Texts are drawn by hash, so copies count once."""
     rows = labelled.select(F.col("lang").cast("string").alias("lang"), "text").dropna()
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
-    rates = rows.sparkSession.createDataFrame(
-        [(lang, max_examples / len(sizes) / size) for lang, size in sizes],
-        "lang string, rate double",
-    )
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1)
-    sampled = (
-        rows.withColumn("draw", draw)
-        .join(F.broadcast(rates), "lang")
-        .where(F.col("draw") < F.col("rate") * 2.0**63)
-    )
-    kinds = _character_kinds()
-    ngram_list = pa.list_(pa.int32())
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            texts = [_letters(text, kinds) for text in chunk["text"].to_pylist()]
-            usable = chunk.select(["lang", "draw"]).filter([len(text) > 0 for text in texts])
-            lengths, drawn, snippets = [], [], []
-            for points, own_seed in zip(filter(len, texts), usable["draw"].to_pylist()):
-                random = np.random.default_rng(own_seed)
-                ngrams = np.concatenate(list(_ngrams(points)))
-                start = random.choice(np.flatnonzero(points[:-1] == SPACE))
-                snippet = points[start : start + random.integers(3, LONGEST_SNIPPET)]
-                lengths.append(len(ngrams))
-                drawn.append(random.choice(ngrams, DRAWN_NGRAMS))
-                snippets.append(next(_ngrams(snippet)))
-            yield (
-                usable.append_column("n_ngrams", pa.array(lengths, pa.int64()))
-                .append_column("drawn", pa.array(drawn, ngram_list))
-                .append_column("snippet", pa.array(snippets, ngram_list))
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 1))
+    draw, size = F.col("draw"), F.length("text").alias("size")
+    with workspace(labelled.sparkSession) as stage:
+        usable = stage(rows.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw", size))
+        languages = stage(
+            usable.groupBy("lang").agg(
+                F.approx_count_distinct(draw).alias("texts"), F.min(draw).alias("least")
             )
-
-    schema = "lang string, draw long, n_ngrams long, drawn array<int>, snippet array<int>"
-    described = sampled.mapInArrow(describe, schema).distinct()
-    return described.orderBy("draw", "lang").limit(max_examples).toArrow()
+        )
+        if (n_languages := max(languages.count(), 1)) > max_examples:
+            raise ValueError(f"{n_languages} languages need more than {max_examples} examples")
+        reach = 1.25 * max_examples / n_languages * 2.0**63 / F.col("texts")
+        in_turn = Window.partitionBy("lang").orderBy(draw)
+        earlier = running_total("size", ["lang"], [draw]) - F.col("size")
+        chosen = stage(
+            usable.join(F.broadcast(languages), "lang")
+            .where(draw - F.col("least") <= reach)
+            .distinct()
+            .withColumns({"turn": F.row_number().over(in_turn), "earlier": earlier})
+            .where(F.col("earlier") < max_characters / n_languages)
+            .orderBy("turn", "lang")
+            .limit(max_examples)
+        )
+        texts = rows.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct().collect()
+    return [(row.lang, row.text) for row in sorted(texts, key=lambda row: (row.draw, row.lang))]
 
 
 def _descend(
-    drawn: np.ndarray, labels: np.ndarray, dimensions: int, steps: int, seed: int
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    dimensions: int,
+    epochs: int,
+    random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy, with a linearly falling rate.
 
-    Each step sees a random number of each example's n-grams, which teaches short texts too.
+    Texts are cut into spans, the last of which runs round to the start. Each step deals its spans
+    into examples of a random length, which teaches short texts too.
     """
-    random = np.random.default_rng(seed)
+    sizes, points = np.array(list(map(len, texts))), np.concatenate(texts)
+    n_spans, starts = -(-sizes // SPAN_CHARACTERS), offsets_of(sizes)
+    text_of, first = owners(n_spans)[:, None], places(n_spans)[:, None] * SPAN_CHARACTERS
+    least_steps = max(MIN_STEPS, MIN_STEPS_PER_LANGUAGE * (labels.max() + 1))
+    epochs = max(epochs, math.ceil(least_steps * BATCH_EXAMPLES / len(first)))
+    visits = random.permuted(np.tile(np.arange(len(first)), (epochs, 1)), axis=1).ravel()
+
     embeddings = np.zeros((1 << BUCKET_BITS, dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, labels.max() + 1)).astype(np.float32)
-    for step in range(steps):
-        rate = 0.5 * (1 - step / steps)
-        batch = random.integers(len(labels), size=BATCH_EXAMPLES)
-        width = 1 << random.integers(3, 8)
-        ngrams = drawn[batch[:, None], random.integers(DRAWN_NGRAMS, size=width)]
-        hidden = embeddings[ngrams].mean(axis=1)
+    along = np.arange(SPAN_CHARACTERS + LONGEST_NGRAM - 1)
+    for done in range(0, len(visits), BATCH_EXAMPLES):
+        batch, parts = visits[done : done + BATCH_EXAMPLES], 1 << int(random.integers(5))
+        text, rate = text_of[batch], 0.5 * (1 - done / len(visits)) / parts
+        spans = points[starts[text] + (first[batch] + along) % sizes[text]]
+        ngrams = np.stack([buckets[:, :SPAN_CHARACTERS] for buckets in _buckets(spans)], axis=-1)
+        ngrams = ngrams.reshape(len(batch) * parts, -1)
+        hidden, width = embeddings[ngrams].mean(axis=1), ngrams.shape[1]
         error = _softmax(hidden @ output)
-        error[np.arange(BATCH_EXAMPLES), labels[batch]] -= 1
+        error[np.arange(len(error)), labels[text].repeat(parts)] -= 1
         change = np.repeat(-rate / width * error @ output.T, width, axis=0).astype(np.float32)
         cells = ngrams.reshape(-1, 1) * dimensions + np.arange(dimensions)
         np.add.at(embeddings.reshape(-1), cells.ravel(), change.ravel())

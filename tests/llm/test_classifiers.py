@@ -1,17 +1,21 @@
 """Language identification and toxicity grading on rows that they have not learnt from."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linguapath.llm.language_id import identify_languages, train_language_model
 from linguapath.llm.toxicity import (
     Sparse,
+    ToxicityModel,
     drop_toxic,
     fit_cumulative_logit,
     score_toxicity,
+    text_features,
     train_toxicity_model,
 )
 from tests.llm.corpus import DOCUMENTS, bag, prose, with_clashes
@@ -60,6 +64,49 @@ def test_languages_of_odd_texts(spark, language_model):
     assert all(row.score == 0 and row.rejected for row in found[:4])
 
 
+def test_every_language_is_learnt_even_if_they_are_many_or_mostly_copies(spark):
+    scripts = {f"l{n:03}": [chr(0x4E00 + 6 * n + m) for m in range(6)] for n in range(300)}
+    rows = [(prose(seed, 8, own), lang) for lang, own in scripts.items() for seed in range(4)]
+    copies = spark.range(100_000).select(*map(F.lit, rows[0]))
+    labelled = frame(spark, rows, LABELLED).union(copies)
+    model = train_language_model(labelled, max_examples=900)
+    assert model.languages == tuple(scripts)
+    unseen = frame(spark, [(prose(9, 8, own), lang) for lang, own in scripts.items()], LABELLED)
+    assert identify_languages(unseen, model).where("lang != lang_pred").isEmpty()
+    with pytest.raises(ValueError, match="300 languages"):
+        train_language_model(labelled, max_examples=299)
+
+
+def buckets_of(text):
+    buckets, padded = [], f" {text} "
+    for start in range(len(padded)):
+        hashed = 1
+        for character in padded[start : start + 4]:
+            hashed = (hashed ^ ord(character)) * 0x9E3779B1 % 2**32
+            buckets.append(hashed >> 14)
+    return buckets
+
+
+def test_every_ngram_of_a_long_example_is_learnt(spark):
+    rows = [(prose(1, 20_000), "aa"), (prose(2, 20_000, "αβγδεζηθικλμ"), "bb")]
+    model = train_language_model(frame(spark, rows, LABELLED))
+    assert all(model.embeddings[buckets_of(text)].any(axis=1).all() for text, _ in rows)
+
+
+def test_scores_equal_a_plain_sum_over_ngrams_and_ties_go_to_the_first(spark, language_model):
+    model, texts = language_model, [prose(0, length, "abcdef") for length in (1, 4, 3000)]
+    found = identify_languages(frame(spark, zip(texts), "text string"), model).collect()
+    for text, language, score, _ in found:
+        buckets = buckets_of(text)
+        logits = model.embeddings[buckets].astype(float).sum(axis=0) @ model.output
+        raised = np.exp(logits * model.sharpness / (len(buckets) + model.half_length))
+        assert language == model.languages[raised.argmax()]
+        assert score == pytest.approx(raised.max() / raised.sum(), abs=1e-4)
+    undecided = replace(model, output=np.zeros_like(model.output))
+    tied = identify_languages(frame(spark, [("abc",)], "text string"), undecided).first()
+    assert tied[1:] == ("aa", pytest.approx(1 / 3), True)
+
+
 @pytest.mark.parametrize("examples, answer", [([], "und"), ([("one", "aa")], "aa")])
 def test_languages_with_next_to_nothing_to_learn_from(spark, examples, answer):
     model = train_language_model(frame(spark, examples, LABELLED))
@@ -102,6 +149,28 @@ def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark):
     assert [row.doc_id for row in drop_toxic(long_texts, model).collect()] == [-1]
 
 
+def test_severity_equals_that_of_trying_every_passage_and_a_tie_is_rejected(spark):
+    draw, weights = random.Random(0), {"ab": 0.7, "cd": 1.3, "ef": 0.2}
+    hashes = text_features(pa.array(list(weights))).feature
+    order = hashes.argsort()
+    in_order = np.array(list(weights.values()))[order]
+    model = ToxicityModel(hashes[order], in_order, np.arange(2), np.zeros(1), passage_margin=0.1)
+
+    def latent(words):
+        passages = max(len(words) / 300, 1)
+        return sum(w * np.log1p(words.count(word) / passages) for word, w in weights.items())
+
+    texts = [draw.choices([*weights, "x"], [1, 1, 1, 90], k=n) for n in (0, 9, 300, 301, 700, 2500)]
+    expected = [
+        max([latent(words), *(latent(words[n : n + 300]) - 0.1 for n in range(len(words) - 299))])
+        for words in texts
+    ]
+    documents = frame(spark, [(" ".join(words),) for words in texts], "text string").coalesce(1)
+    found = score_toxicity(documents, model).collect()
+    assert [row.severity for row in found] == pytest.approx(1 / (1 + np.exp(-np.array(expected))))
+    assert found[0][1:] == (0.5, 1, True)
+
+
 def test_the_fit_recovers_planted_weights_and_thresholds():
     draw = np.random.default_rng(0)
     present = draw.random((20_000, 3)) < 0.3
