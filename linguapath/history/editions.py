@@ -15,13 +15,14 @@ from linguapath.functions.dates import month_start, shift_months, utc_date
 from linguapath.operators.filters import latest_submissions
 from linguapath.operators.rows import union_all
 from linguapath.operators.versions import last_flag_changes
-from linguapath.plans.refresh import REPORTS, summaries_folder
+from linguapath.plans.refresh import REPORTS
 from linguapath.plans.report import Report
 from linguapath.session import side_by_side
 from linguapath.sinks.snapshots import SnapshotTable
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import DATE, schema_of
 from linguapath.summaries.inputs import edition_inputs
+from linguapath.summaries.store import summaries_folder
 
 
 def versions_by_run(src: Sources, run_dates: Sequence[date]) -> DataFrame:

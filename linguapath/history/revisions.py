@@ -13,13 +13,14 @@ from linguapath.operators.rows import having_values, union_all
 from linguapath.operators.versions import arrival_order, first_versions, with_neighbours
 from linguapath.plans.avg_waits import pathway_waits
 from linguapath.plans.discharge_codes import pathway_majorities
-from linguapath.plans.refresh import REPORTS, summaries_folder
+from linguapath.plans.refresh import REPORTS
 from linguapath.plans.report import Report
 from linguapath.plans.restatement import referrals_in_versions
 from linguapath.session import side_by_side
 from linguapath.sinks.tables import checkpointed, materialize_table
 from linguapath.sources.reader import Sources
 from linguapath.summaries.inputs import edition_inputs
+from linguapath.summaries.store import summaries_folder
 
 
 def referral_revisions(spark: SparkSession, source: str) -> DataFrame:

@@ -19,7 +19,8 @@ from linguapath.functions.dates import in_period, month_start, wait_days
 from linguapath.functions.rates import round_days, wait_gap
 from linguapath.operators.joins import lookup_language
 from linguapath.operators.rows import distinct_rows
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.inputs import ReportInputs
+from linguapath.plans.report import Report
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import DATE, DOUBLE, STRING, schema_of
 

@@ -19,7 +19,8 @@ from linguapath.operators.joins import join_submission, lookup_language_pair
 from linguapath.operators.populations import with_cohort
 from linguapath.operators.ranking import share_of_group
 from linguapath.operators.rows import distinct_rows, having_values
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.inputs import ReportInputs
+from linguapath.plans.report import Report
 from linguapath.sources.cleaning import normalize_codes
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of

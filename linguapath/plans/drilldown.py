@@ -8,8 +8,8 @@ from linguapath.operators.flags import OUTCOME_FLAGS
 from linguapath.operators.rows import having_values
 from linguapath.plans.avg_waits import mean_wait, opening_contacts
 from linguapath.plans.discharge_codes import join_majority, reported_discharges
+from linguapath.plans.inputs import ReportInputs
 from linguapath.plans.outcomes import courses_by_contact, weighted_sums
-from linguapath.plans.report import ReportInputs
 from linguapath.plans.top_languages import activity_by_language, marked_referrals, rank_languages
 from linguapath.sources.reader import Sources
 

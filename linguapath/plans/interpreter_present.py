@@ -22,7 +22,8 @@ from linguapath.operators.filters import language_mismatch, reportable_codes
 from linguapath.operators.joins import lookup_language
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_salted
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.inputs import ReportInputs
+from linguapath.plans.report import Report
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of

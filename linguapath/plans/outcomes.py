@@ -22,7 +22,8 @@ from linguapath.operators.populations import referral_contacts
 from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import join_salted
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.inputs import ReportInputs
+from linguapath.plans.report import Report
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, DOUBLE, STRING, schema_of
 

@@ -38,7 +38,7 @@ from linguapath.sources.loading import store_sources
 from linguapath.sources.reader import CATALOG_PREFIX, Sources, in_catalog
 from linguapath.sources.schemas import REPORT_SOURCES
 from linguapath.summaries.inputs import SummaryInputs
-from linguapath.summaries.store import updated_store
+from linguapath.summaries.store import summaries_folder, updated_store
 
 REPORTS = (TOP_LANGUAGES, AVG_WAITS, INTERPRETER_PRESENT, DISCHARGE_CODES, OUTCOMES)
 
@@ -74,11 +74,6 @@ class RunRecord:
         self.done.add(step)
 
 
-def summaries_folder(spark: SparkSession, target: str) -> str:
-    """Where a target keeps the summaries of the submission versions."""
-    return f"{target_folder(spark, target)}/_summaries"
-
-
 def refresh_reports(
     spark: SparkSession,
     source: str,

@@ -17,7 +17,8 @@ from linguapath.operators.joins import lookup_language
 from linguapath.operators.populations import new_referrals, with_patient
 from linguapath.operators.ranking import group_total, running_total, share_of_group
 from linguapath.operators.rows import distinct_rows
-from linguapath.plans.report import Report, ReportInputs
+from linguapath.plans.inputs import ReportInputs
+from linguapath.plans.report import Report
 from linguapath.sinks.tables import materialize_table
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import BIGINT, DATE, STRING, schema_of

@@ -14,7 +14,8 @@ from linguapath.operators.periods import ReportingWindow
 from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.rows import distinct_rows
 from linguapath.operators.skew import join_dimension, join_salted
-from linguapath.plans.report import ReportInputs
+from linguapath.plans.inputs import ReportInputs
+from linguapath.sinks.commits import CommitLog
 from linguapath.sinks.tables import staging
 from linguapath.sources.reader import Sources
 from linguapath.summaries.store import SummaryStore, updated_store
@@ -105,6 +106,20 @@ class EditionInputs(SummaryInputs):
         return join_dimension(rows, versions.select(*key), known)
 
 
+@contextmanager
+def cheapest_inputs(src: Sources, window: ReportingWindow, folder: str) -> Iterator[ReportInputs]:
+    """Inputs for a single report: on the store in ``folder`` if there is one, else on the sources.
+
+    Founding a store reads all history, which one report of a few months does not repay.
+    """
+    if CommitLog(src.spark, folder).latest():
+        with updated_store(src, latest_submissions(src.submissions), folder) as store:
+            yield SummaryInputs(src, window, store)
+    else:
+        with staging(src.spark) as stage:
+            yield ReportInputs(src, window, stage)
+
+
 @contextmanager
 def edition_inputs(
     src: Sources,

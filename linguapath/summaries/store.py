@@ -27,6 +27,7 @@ from linguapath.folders import scratch_folder
 from linguapath.operators.pruning import is_one_of
 from linguapath.operators.rows import among, having_values, union_all
 from linguapath.sinks.commits import CommitLog
+from linguapath.sinks.monthly import target_folder
 from linguapath.sinks.tables import materialize_table, no_rows
 from linguapath.sources.reader import FILE_ID, Sources
 from linguapath.sources.schemas import FACT_SOURCES
@@ -164,6 +165,11 @@ class SummaryStore:
         return f"{self._folder}/{path}"
 
 
+def summaries_folder(spark: SparkSession, target: str) -> str:
+    """Where a target, which is a folder or ``catalog:DATABASE``, keeps its store."""
+    return f"{target_folder(spark, target)}/_summaries"
+
+
 @contextmanager
 def updated_store(
     src: Sources, versions: DataFrame, folder: str | None, afresh: bool = False

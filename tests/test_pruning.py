@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from linguapath.operators import pruning
 from linguapath.operators.periods import reporting_window
 from linguapath.operators.populations import current_contacts, with_patient
-from linguapath.plans.report import ReportInputs
+from linguapath.plans.inputs import ReportInputs
 from linguapath.session import session_settings
 from linguapath.sinks.tables import Buckets, materialize_table, scratch_database, staging
 from linguapath.sources.loading import store_sources

@@ -7,10 +7,10 @@ import pytest
 from linguapath.operators.periods import reporting_window
 from linguapath.plans.avg_waits import AVG_WAITS, first_and_second_waits
 from linguapath.plans.discharge_codes import DISCHARGE_CODES, pathway_majority_language
+from linguapath.plans.inputs import ReportInputs
 from linguapath.plans.interpreter_present import INTERPRETER_PRESENT
 from linguapath.plans.outcomes import OUTCOMES, outcomes_per_pathway
 from linguapath.plans.refresh import REPORTS
-from linguapath.plans.report import ReportInputs
 from linguapath.plans.top_languages import TOP_LANGUAGES, report_top_languages
 from linguapath.sources.reader import Sources
 from tests.support import FEB, JAN, LANGUAGES, MAR, Service, assert_rows, day, rows_of

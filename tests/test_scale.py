@@ -17,10 +17,10 @@ from linguapath.operators.periods import reporting_window
 from linguapath.operators.populations import current_contacts, with_language
 from linguapath.operators.sequences import number_events
 from linguapath.plans.avg_waits import AVG_WAITS
+from linguapath.plans.inputs import ReportInputs
 from linguapath.plans.interpreter_present import report_interpreter_present
 from linguapath.plans.outcomes import courses_by_contact, report_outcomes
 from linguapath.plans.refresh import REPORTS, backfill_all_reports
-from linguapath.plans.report import ReportInputs
 from linguapath.plans.top_languages import TOP_LANGUAGES, language_ranking
 from linguapath.session import session_settings
 from linguapath.sinks.tables import staging

@@ -11,7 +11,7 @@ import pytest
 from linguapath.history.editions import replay_monthly_runs
 from linguapath.operators import populations
 from linguapath.operators.filters import latest_submissions
-from linguapath.plans.avg_waits import pathway_waits
+from linguapath.plans.avg_waits import pathway_waits, report_avg_waits
 from linguapath.plans.discharge_codes import pathway_majorities
 from linguapath.plans.refresh import refresh_reports, stored_measures
 from linguapath.sources.reader import Sources, source_path
@@ -88,6 +88,7 @@ def test_a_monthly_run_reads_only_the_facts_of_new_versions(spark, as_if_large,
     assert [max(scans(steps, table, FILES)) for table in FACT_FILES[:2]] == [1, 1]
     with executed_steps(spark, *FACT_FILES) as steps:
         refresh_reports(spark, source, target)
+        report_avg_waits(spark, source, target)
     assert not [step for step in steps if "FileScan parquet" in step.description]
     assert_matches_sql(stored_measures(spark, target), "backfill_all_reports", source)
 
