@@ -49,7 +49,8 @@ def plan_mixture(
     Returns each input row once with ``size``, ``source_size``, ``target`` and ``copies``; input
     columns of those names are replaced. Null is a source like any other. A source with no words or
     no positive weight gets no copies, and one listed twice has the sum of its weights. A null text
-    has size 0. Rows with the same ``doc_id`` and text are taken together, as one document.
+    has size 0. Rows with the same ``doc_id`` and text are taken together, as one document. Texts
+    of any length are counted whole, and no rows give none.
     """
     planned = _planned(documents, weights, share, max_epochs, seed)
     return unpacked(

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from linguapath.llm.mixing import cycling_weights, fill_to_caps, mix_sources, plan_mixture
@@ -23,6 +24,18 @@ def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark, share, t
     assert [row.target for row in filled.collect()] == pytest.approx(targets)
 
 
+def test_targets_equal_those_of_pouring_the_words_in_small_portions(spark):
+    draw = np.random.default_rng(0)
+    sizes, weights = (draw.pareto(0.8, 40) * 100).astype(int), draw.choice([0.5, 1, 2, 5], 40)
+    poured, portion = np.zeros(40), sizes.sum() / 20_000
+    while poured.sum() < sizes.sum():
+        open_weights = weights * (poured < 3 * sizes)
+        poured = np.minimum(poured + portion * open_weights / open_weights.sum(), 3 * sizes)
+    sources = frame(spark, zip(sizes, weights), "source_size long, weight double")
+    targets = [row.target for row in fill_to_caps(sources, 1, 3).collect()]
+    assert targets == pytest.approx(poured, abs=portion) and 5 < (poured == 3 * sizes).sum() < 40
+
+
 def test_weights_go_round_the_sources_by_code_point_across_slices(spark):
     names = ["", "B", "a", *(f"s{n:02}" for n in range(30)), "é", "￮", "\U0001f600", None]
     documents = frame(spark, [(1, None, name) for name in names[::-1] * 2], DOCUMENTS)
