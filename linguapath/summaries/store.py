@@ -1,10 +1,10 @@
 """Keep the summaries of submission versions in step with the source files.
 
-An update reads facts only for versions that have no summary or whose summary is out of date. It
-tells those from the sizes and times of the source files, and from three things that it has noted:
-the versions in each fact file, the patient files that each version drew on, and the records that
-it looked for in vain. Rows that arrive late, corrections in place and deleted files are thus all
-noticed, and a run on summaries always equals a run on the sources.
+An update summarises only the versions that have no summary or whose summary is out of date. It
+opens no source file but those whose size or time is new and those that hold such a version. Rows
+that arrive late, corrections in place and deleted files are all noticed, so a run on summaries
+always equals a run on the sources. Files that are compacted, or delivered again with further rows,
+cost one scan and outdate nothing.
 
 Each update adds one batch behind a commit, so a crash leaves the store as it was. Spark's driver
 holds a few numbers for each version and for each source file, and none of their rows.
@@ -12,58 +12,29 @@ holds a few numbers for each version and for each source file, and none of their
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from linguapath.columns import PERIOD_END, PERIOD_START, SUBMISSION_KEY
 from linguapath.folders import scratch_folder
-from linguapath.operators.pruning import is_one_of
-from linguapath.operators.rows import among, having_values, union_all
+from linguapath.operators.pruning import is_one_of, needed_rows
+from linguapath.operators.rows import among, union_all
+from linguapath.session import side_by_side
 from linguapath.sinks.commits import CommitLog
 from linguapath.sinks.monthly import target_folder
-from linguapath.sinks.tables import materialize_table, no_rows
+from linguapath.sinks.tables import materialize_table, staging
 from linguapath.sources.reader import FILE_ID, Sources
 from linguapath.sources.schemas import FACT_SOURCES
-from linguapath.summaries.tables import FORMAT, summarise
+from linguapath.summaries.changes import differing, record_checksums, version_checksums
+from linguapath.summaries.ledger import Held, Ledger, lacking
+from linguapath.summaries.tables import Keep, summarise
 
 SUMMARISED_SOURCES = (*FACT_SOURCES, "patients")
-
-
-class Summary(NamedTuple):
-    """The batch that holds a version, and a checksum of the submission row it was made for."""
-
-    batch: int
-    stamp: int
-
-
-@dataclass
-class Ledger:
-    """One commit: the source files seen, the valid summaries, and where each table has batches."""
-
-    files: dict[int, int] = field(default_factory=dict)
-    versions: dict[int, Summary] = field(default_factory=dict)
-    batches: dict[str, dict[int, str]] = field(default_factory=dict)
-    schemas: dict[str, dict[str, Any]] = field(default_factory=dict)
-    format: int = FORMAT
-
-    @classmethod
-    def parse(cls, entry: dict[str, Any]) -> Ledger:
-        """The ledger of a log entry; an empty one if that is of another format."""
-        if entry["format"] != FORMAT:
-            return cls()
-        return cls(
-            _by_number(entry["files"]),
-            {version: Summary(*at) for version, at in _by_number(entry["versions"]).items()},
-            {table: _by_number(batches) for table, batches in entry["batches"].items()},
-            entry["schemas"],
-        )
+CHECKSUM_TABLES = {"version_checksums": version_checksums, "record_checksums": record_checksums}
 
 
 class SummaryStore:
@@ -75,8 +46,8 @@ class SummaryStore:
     def __init__(self, spark: SparkSession, folder: str, afresh: bool = False):
         self._spark, self._folder, self._log = spark, folder, CommitLog(spark, folder)
         self._commit = self._log.latest()
-        is_new = afresh or not self._commit
-        self._ledger = Ledger() if is_new else Ledger.parse(self._log.entry(self._commit))
+        entry = self._log.entry(self._commit) if self._commit and not afresh else {}
+        self._ledger = Ledger(spark, folder, entry)
 
     def update(self, src: Sources, versions: DataFrame) -> set[int]:
         """Make sure of a valid summary of each of these submissions; return the ids of those made.
@@ -85,84 +56,67 @@ class SummaryStore:
         """
         stamp = F.xxhash64(*SUBMISSION_KEY, PERIOD_START, PERIOD_END)
         wanted = dict(versions.select("audit_id", stamp).collect())
-        before, files = self._ledger, src.files(SUMMARISED_SOURCES)
-        changed = {file for file, _ in files.items() ^ before.files.items()}
-        if before.schemas and not changed and not _lacking(wanted, before.versions):
+        ledger, batch = Ledger(self._spark, self._folder, self._ledger.entry()), self._commit + 1
+        seen = {file: at.stamp for file, at in ledger.files.items()}
+        files_changed = ledger.is_empty or seen != src.files(SUMMARISED_SOURCES)
+        if not (files_changed or lacking(wanted, ledger.versions)):
             return set()
 
-        batch = self._commit + 1
-        batches = {table: dict(places) for table, places in before.batches.items()}
-        after = Ledger(files, dict(before.versions), batches, dict(before.schemas))
-        with self._log.draft() as draft:
+        def add_summaries(keep: Keep) -> None:
+            due = lacking(wanted, ledger.versions)
+            if due or self._ledger.is_empty:
+                summarise(_cut_to(ledger, src, versions, due), keep, 2 * len(due) < len(wanted))
+            ledger.versions |= {version: Held(batch, wanted[version]) for version in due}
 
-            def keep(table: str, rows: DataFrame) -> DataFrame:
-                path = f"{draft}/{table}"
-                rows = materialize_table(rows.withColumn("batch", F.lit(batch)), self._at(path))
-                after.batches.setdefault(table, {})[batch] = path
-                after.schemas[table] = rows.schema.jsonValue()
-                return rows
-
-            if changed or not before.schemas:
-                keep("file_contents", _versions_in_files(src, changed))
-            for version in self._outdated(after, src, changed):
-                after.versions.pop(version, None)
-            due = _lacking(wanted, after.versions)
-            if due or not before.schemas:
-                few = 2 * len(due) < len(wanted)
-                summarise(self._cut_to(after, src, versions, due), keep, few)
-            after.versions |= {version: Summary(batch, wanted[version]) for version in due}
-            self._commit = self._log.commit(self._commit, vars(after), draft)
-        self._ledger = after
-        return due
+        steps = [partial(self._follow_files, src, ledger, batch)] if files_changed else []
+        # Without earlier summaries, what is due does not depend on what has changed.
+        at_once = 1 if ledger.versions else 2
+        with self._log.draft() as draft:
+            keep = partial(ledger.add, batch, draft)
+            side_by_side(self._spark, lambda step: step(keep), [*steps, add_summaries], at_once)
+            self._commit = self._log.commit(self._commit, ledger.entry(), draft)
+        self._ledger = ledger
+        return {version for version, at in ledger.versions.items() if at.batch == batch}
 
     def read(self, table: str, versions: Iterable[int]) -> DataFrame:
         """A summary table for these versions. Batches that hold none of them are not opened."""
-        return self._valid_rows(self._ledger, table, versions)
-
-    def _valid_rows(self, ledger: Ledger, table: str, versions: Iterable[int]) -> DataFrame:
-        """A batch may still hold rows of a version that a later batch has made anew."""
-        held = defaultdict(list)
-        for version in versions:
-            held[ledger.versions[version].batch].append(f"{version}L")
-        tests = (f"(batch = {n} AND audit_id IN ({', '.join(ids)}))" for n, ids in held.items())
-        return self._batches(ledger, table, held).where(" OR ".join(tests) or "false").drop("batch")
-
-    def _batches(self, ledger: Ledger, table: str, batches: Iterable[int]) -> DataFrame:
-        schema = StructType.fromJson(ledger.schemas[table])
-        if paths := [self._at(ledger.batches[table][batch]) for batch in batches]:
-            return self._spark.read.schema(schema).parquet(*paths)
-        return no_rows(self._spark, schema)
-
-    def _file_contents(self, ledger: Ledger) -> DataFrame:
-        return self._batches(ledger, "file_contents", ledger.batches["file_contents"])
-
-    def _outdated(self, ledger: Ledger, src: Sources, changed: Collection[int]) -> set[int]:
-        """The versions on which these new, altered or vanished files have or had a bearing."""
-        if not (ledger.versions and changed):
-            return set()
-        links = self._valid_rows(ledger, "patient_links", ledger.versions)
-        records = src.as_sent("patients").where(among(FILE_ID, changed))
-        is_found = F.col("missing_record") == F.col("record_number")
-        touched = (
-            self._file_contents(ledger).where(among("file", changed)),
-            links.where(among("patient_file", changed)),
-            having_values(links, "missing_record").join(records, is_found),
+        held = {version: self._ledger.versions[version] for version in versions}
+        return self._ledger.rows_of(table, "audit_id", held)
+
+    def _follow_files(self, src: Sources, ledger: Ledger, batch: int, keep: Keep) -> None:
+        """Enter new and altered files in the ``ledger``, and strike out what they outdate."""
+        files = src.files(SUMMARISED_SOURCES)
+        unseen = lacking(files, ledger.files)
+        replaced = {file: at for file, at in ledger.files.items() if files.get(file) != at.stamp}
+        is_unseen = among(FILE_ID, unseen) if len(unseen) < len(files) else F.lit(True)
+
+        def note(table: str) -> DataFrame:
+            return keep(table, CHECKSUM_TABLES[table](src, is_unseen))
+
+        arrived = side_by_side(self._spark, note, list(CHECKSUM_TABLES))
+        ledger.files = {file: at for file, at in ledger.files.items() if file not in replaced}
+        ledger.files |= {file: Held(batch, files[file]) for file in unseen}
+        if self._ledger.versions:
+            for version in self._outdated(replaced, *arrived):
+                ledger.versions.pop(version, None)
+
+    def _outdated(
+        self, replaced: Mapping[int, Held], versions: DataFrame, records: DataFrame
+    ) -> set[int]:
+        """The versions whose rows, or patients, differ between the replaced files and new ones."""
+        former_versions, former_records = (
+            self._ledger.rows_of(table, "file", replaced) for table in CHECKSUM_TABLES
         )
-        return _values(union_all(rows.select("audit_id") for rows in touched))
-
-    def _cut_to(self, ledger: Ledger, src: Sources, versions: DataFrame, due: set[int]) -> Sources:
-        """Sources in which just the ``due`` versions are current, and just their files are read."""
-        is_due = wanted = is_one_of("audit_id", due)
-        if ledger.versions:
-            holding = _values(self._file_contents(ledger).where(is_due).select("file"))
-            wanted = is_due & among(FILE_ID, holding)
-        return src.replace(
-            submissions=versions.where(is_due).withColumn("is_latest", F.lit(True)),
-            **{name: src.as_sent(name).where(wanted) for name in FACT_SOURCES},
+        looked_up = union_all(
+            self.read(table, self._ledger.versions).select("audit_id", "record_number")
+            for table in ("referrals", "ballots")
         )
-
-    def _at(self, path: str) -> str:
-        return f"{self._folder}/{path}"
+        with staging(self._spark) as stage:
+            altered = stage(differing(former_records, records, "record_number"))
+            likely = needed_rows(looked_up, altered, "record_number").distinct()
+            users = likely.join(altered, "record_number").select("audit_id")
+            touched = differing(former_versions, versions, "audit_id").union(users)
+            return _values(touched.where(among("audit_id", self._ledger.versions)))
 
 
 def summaries_folder(spark: SparkSession, target: str) -> str:
@@ -189,18 +143,17 @@ def updated_store(
         yield store
 
 
-def _versions_in_files(src: Sources, files: Collection[int]) -> DataFrame:
-    parts = (src.as_sent(name).where(among(FILE_ID, files)) for name in FACT_SOURCES)
-    return union_all(rows.selectExpr(f"{FILE_ID} AS file", "audit_id") for rows in parts).distinct()
-
-
-def _lacking(wanted: dict[int, int], held: dict[int, Summary]) -> set[int]:
-    return {n for n, stamp in wanted.items() if n not in held or held[n].stamp != stamp}
+def _cut_to(ledger: Ledger, src: Sources, versions: DataFrame, due: set[int]) -> Sources:
+    """Sources in which just the ``due`` versions are current, and just their files are read."""
+    is_due = wanted = is_one_of("audit_id", due)
+    if ledger.versions:
+        holding = _values(ledger.all_rows("version_checksums").where(is_due).select("file"))
+        wanted = is_due & among(FILE_ID, holding)
+    return src.replace(
+        submissions=versions.where(is_due).withColumn("is_latest", F.lit(True)),
+        **{name: src.as_sent(name).where(wanted) for name in FACT_SOURCES},
+    )
 
 
 def _values(column: DataFrame) -> set[int]:
     return {value for (value,) in column.distinct().collect()}
-
-
-def _by_number(members: dict[str, Any]) -> dict[int, Any]:
-    return {int(name): value for name, value in members.items()}

@@ -4,9 +4,9 @@
 - ``contacts``: its distinct treatments, and a count of its other contacts by pathway and codes.
 - ``openings``: each pathway's candidates for its first and second treatment.
 - ``ballots``: the distinct treatments that vote on a pathway's majority language.
-- ``patient_links``: the files in which its patients were found, and the records that were not.
 
-Languages are kept as codes, so a change to the language lookup outdates nothing.
+Languages are kept as codes, so a change to the language lookup outdates nothing. A row whose
+patient is missing is kept with its record number, so that the record is noticed if it comes later.
 """
 
 from __future__ import annotations
@@ -30,12 +30,12 @@ from linguapath.operators.reductions import (
     opening_candidates,
     tallied_contacts,
 )
-from linguapath.operators.rows import having_values, union_all
-from linguapath.session import side_by_side
-from linguapath.sources.reader import FILE_ID, Sources
+from linguapath.operators.rows import having_values
+from linguapath.session import started
+from linguapath.sources.reader import Sources
 
-# Raise this when the tables or the rules behind them change, and every store starts afresh.
-FORMAT = 1
+# Stores the rows of a table under its name, and returns them as read back.
+Keep = Callable[[str, DataFrame], DataFrame]
 
 REFERRAL_COLUMNS = (
     *OPENING_REFERRAL,
@@ -46,33 +46,27 @@ REFERRAL_COLUMNS = (
     columns.STATED_SESSIONS,
     *columns.REFERRAL_FLAGS,
 )
-LINK_COLUMNS = ("audit_id", "patient_file", "missing_record")
 
 
-def summarise(src: Sources, keep: Callable[[str, DataFrame], DataFrame], few: bool) -> None:
-    """Have ``keep`` store each table by name, for the current versions of ``src``.
+def summarise(src: Sources, keep: Keep, few: bool) -> None:
+    """Have ``keep`` store each table for the current versions of ``src``.
 
     ``few`` says that these versions need only a small part of the patients.
     """
-    src = src.replace(patients=src.as_sent("patients").withColumn("patient_file", F.expr(FILE_ID)))
-    found = F.isnotnull("patient_file")
-    missing = F.when(~found, F.col("record_number")).alias("missing_record")
+    src = src.replace(patients=src.as_sent("patients").withColumn("has_patient", F.lit(True)))
 
     def with_code(rows: DataFrame, *kept: str) -> DataFrame:
         joined = with_patient(rows, src, "left", few)
-        return joined.select(*kept, columns.PREFERRED_CODE, "patient_file", missing)
-
-    def keep_all(**plans: Callable[[], DataFrame]) -> list[DataFrame]:
-        return side_by_side(src.spark, lambda name: keep(name, plans[name]()), list(plans))
+        return joined.select(*kept, "record_number", columns.PREFERRED_CODE)
 
     usable, voting = usable_referrals(src), having_values(treatment_contacts(src), "pathway_id")
-    referrals, contacts, ballots = keep_all(
-        referrals=lambda: with_code(usable, *REFERRAL_COLUMNS).withColumn("has_patient", found),
-        contacts=lambda: merge_copies(tallied_contacts(referral_contacts(src))),
-        ballots=lambda: with_code(voting, *VOTING_CONTACT).distinct(),
-    )
-    links = union_all(rows.select(*LINK_COLUMNS) for rows in (referrals, ballots))
-    keep_all(
-        openings=lambda: opening_candidates(referrals, contacts.where("is_treatment")),
-        patient_links=links.distinct,
-    )
+    plans = {
+        "referrals": lambda: with_code(usable, *REFERRAL_COLUMNS, "has_patient"),
+        "contacts": lambda: merge_copies(tallied_contacts(referral_contacts(src))),
+        "ballots": lambda: with_code(voting, *VOTING_CONTACT).distinct(),
+    }
+    with started(src.spark, lambda name: keep(name, plans[name]()), list(plans)) as storing:
+        referrals, contacts, ballots = storing
+        treatments = contacts.result().where("is_treatment")
+        keep("openings", opening_candidates(referrals.result(), treatments))
+        ballots.result()

@@ -132,6 +132,27 @@ def test_late_rows_late_patients_and_corrections_outdate_only_their_own_versions
     assert kept.update() == {3}
 
 
+def test_a_whole_new_extract_outdates_only_what_differs(spark, as_if_large, kept, tmp_path):
+    def update():
+        src = Sources(spark, kept.service.write(tmp_path / "extract"))
+        return SummaryStore(spark, kept.folder).update(src, src.submissions)
+
+    kept.update()
+    tables = kept.service.tables
+    send_month(kept.service, APR)
+    tables["care_contacts"].reverse()
+    tables["patients"][0] = (1, "pl", 77)
+    assert update() == {4}
+
+    send_month(kept.service, MAY)
+    tables["care_contacts"].append(tables["care_contacts"][0])
+    tables["patients"][0] = (1, None, 77)
+    del tables["patients"][2]
+    row = tables["referrals"][4]
+    tables["referrals"][4] = (*row[:5], row[6], row[5], *row[7:])
+    assert update() == {1, 2, 3, 4, 5}
+
+
 def test_a_crash_leaves_the_store_as_it_was_and_another_format_starts_it_afresh(kept):
     kept.update()
     before = set(Path(kept.folder).rglob("*"))
@@ -141,7 +162,7 @@ def test_a_crash_leaves_the_store_as_it_was_and_another_format_starts_it_afresh(
         kept.update()
     assert set(Path(kept.folder).rglob("*")) == before
     assert kept.update() == {4}
-    with patch("linguapath.summaries.store.FORMAT", 0):
+    with patch("linguapath.summaries.ledger.FORMAT", 0):
         assert kept.update() == {1, 2, 3, 4}
     assert kept.history_of_p() == (8, 39, 4, 0)
 
