@@ -8,8 +8,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from linguapath.llm.vectors import MATRIX_ROWS, units
+from linguapath.llm.buffers import owners
+from linguapath.llm.vectors import MATRIX_ROWS, as_matrix, units
 
 DEGREE = 24
 BEAM = 16
@@ -33,6 +35,17 @@ class CentroidGraph(NamedTuple):
         """The distances from one or more vectors to the centroids of ``lists``."""
         return 1 + DISTANCE_FLOOR - vectors.astype(np.float32) @ self.centroids[lists].T
 
+    def route(
+        self, embeddings: pa.Array | pa.ChunkedArray, ratio: float | None = None, k: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a row and a list that it joins or, given a ``ratio``, selects as a query."""
+        width = self.centroids.shape[1]
+        vectors = units(as_matrix(embeddings, width))[:, :width]
+        if ratio is None:
+            return self.assign(vectors)
+        selected = [self.select(query, ratio, k) for query in vectors]
+        return owners(list(map(len, selected))), np.concatenate(selected)
+
     def assign(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a vector's row and a list that holds it, ordered by row.
 

@@ -2,14 +2,15 @@
 
 The index follows Chen and others, "SPANN: highly-efficient billion-scale approximate nearest
 neighbor search" (2021). Only the centroids and their graph are in memory. The posting lists are
-Spark partitions, to which the queries that select them are sent.
+Spark partitions, to which the queries that select them are sent. Where the table outgrows what one
+sample can cluster, lists are split further, level by level (``list_splits``).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from linguapath.llm import buffers, vectors
 from linguapath.llm.centroid_graph import CentroidGraph, build_centroid_graph
 from linguapath.llm.frames import workspace
+from linguapath.llm.list_splits import MAX_PARTS, Split, fit_graphs, into_parts, ratios_needed
 from linguapath.operators.ranking import first_rows
 from linguapath.sinks.tables import checkpointed
 
@@ -27,11 +29,12 @@ MATCH_SCHEMA = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The centroid ``graph``, the pruning ``ratio``, and the ``recall`` measured with it."""
+    """The centroid ``graph``, the pruning ``ratio``, further ``splits`` and their ``recall``."""
 
     graph: CentroidGraph
     ratio: float
     recall: float
+    splits: tuple[Split, ...] = ()
 
 
 def fit_index(
@@ -46,16 +49,17 @@ def fit_index(
 ) -> VectorIndex:
     """Fit centroids for lists of about ``list_rows`` rows, on at most ``max_sample`` vectors.
 
-    The sample has at most ``max_components`` in all. There is at most one list for every eight
-    vectors of ``max_sample`` and for each one drawn; beyond that, lists grow.
-    The true ``k`` nearest of ``trial_queries`` sampled rows are then found by brute force over the
-    whole table, and the ratio is set to the least that reaches ``target_recall`` on those.
+    The sample has at most ``max_components`` in all, and gives one list for every eight of its
+    vectors at most. If that is too few, the lists are split by samples of their own. The true ``k``
+    nearest of ``trial_queries`` sampled rows are found by brute force over the whole table, and
+    each level's ratio is the least that keeps ``target_recall`` of those.
     """
     rows = checkpointed(_contenders(embeddings, k))
     sample = vectors.sample_vectors(rows, "vec_id", max_sample, max_components, seed)
     if not len(sample.ids):
         return VectorIndex(build_centroid_graph(np.ones((1, sample.units.shape[1])), 1, seed), 1, 1)
-    n_lists = min(math.ceil(sample.n_rows / list_rows), max(1, max_sample // 8))
+    wanted_lists = math.ceil(sample.n_rows / list_rows)
+    n_lists = min(wanted_lists, math.ceil(len(sample.ids) / 8))
     graph = build_centroid_graph(sample.units, n_lists, seed)
 
     ids, first = np.unique(sample.ids[:trial_queries], return_index=True)
@@ -69,13 +73,36 @@ def fit_index(
     away = graph.distances(trials)
     needed = np.full(truth.num_rows, np.inf)
     np.minimum.at(needed, row, away[trial[row], held_in] / away.min(axis=1)[trial[row]])
-    ratio = float(np.quantile(needed, target_recall, method="higher")) * (1 + 1e-6)
+    ratio = _least_ratio(needed, target_recall)
 
     selected = np.zeros(away.shape, bool)
     for own, query in zip(selected, trials):
         own[graph.select(query, ratio, k)] = True
-    found = np.unique(row[selected[trial[row], held_in]])
-    return VectorIndex(graph, ratio, len(found) / truth.num_rows)
+    met = selected[trial[row], held_in]
+    index = VectorIndex(graph, ratio, len(np.unique(row[met])) / truth.num_rows)
+    if n_lists == wanted_lists:
+        return index
+    pairs = {
+        "vec_id": row[met],
+        "list": held_in[met],
+        "query": list(trials[trial[row[met]]]),
+        "embedding": list(wanted[row[met]]),
+    }
+    levels = math.ceil(math.log(wanted_lists / n_lists, MAX_PARTS))
+    with workspace(rows.sparkSession) as stage:
+        members = _routed(rows, index, False, k)
+        pairs = rows.sparkSession.createDataFrame(pa.table(pairs))
+        for _ in range(levels):
+            members = stage(members)
+            graphs = fit_graphs(members, list_rows, trials.shape[1], seed, stage)
+            pairs = stage(ratios_needed(pairs, graphs))
+            needed = np.asarray(pairs.groupBy("vec_id").min("ratio").toArrow()[1])
+            split = Split(graphs, _least_ratio(needed, target_recall))
+            recall = float((needed <= split.ratio).sum() / truth.num_rows)
+            index = replace(index, recall=recall, splits=(*index.splits, split))
+            pairs = pairs.where(F.col("ratio") <= split.ratio).drop("ratio")
+            members = into_parts(members, split, False, k)
+    return index
 
 
 def nearest_neighbours(
@@ -93,33 +120,21 @@ def nearest_neighbours(
     zero or not finite. A vector shorter than others counts as ending in zeros. Rows that
     share an id are one item, with their best score. No rows or no queries give no rows.
     """
-    width, ratio = index.graph.centroids.shape[1], index.ratio
-    shipped = embeddings.sparkSession.sparkContext.broadcast(tuple(index.graph))
-
-    def routed(rows: DataFrame, visitor: bool) -> DataFrame:
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            graph = CentroidGraph(*shipped.value)
-            for batch in vectors.short_batches(batches):
-                units = vectors.units(vectors.as_matrix(batch["embedding"], width))[:, :width]
-                if visitor:
-                    lists = pa.array([graph.select(query, ratio, k) for query in units])
-                else:
-                    row, held_in = graph.assign(units)
-                    lists = buffers.as_lists(held_in, np.bincount(row))
-                yield batch.append_column("lists", lists)
-
-        schema = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, lists array<long>"
-        return rows.mapInArrow(route, schema).select(
-            "vec_id", "embedding", F.explode("lists").alias("list"), F.lit(visitor).alias("visitor")
-        )
+    width = index.graph.centroids.shape[1]
+
+    def in_lists(rows: DataFrame, visitor: bool) -> DataFrame:
+        rows = stage(_routed(rows, index, visitor, k))
+        for split in index.splits:
+            rows = stage(into_parts(rows, split, visitor, k))
+        return rows.withColumn("visitor", F.lit(visitor))
 
     def scan(asking: pa.Table, listed: pa.Table) -> pa.Table:
         asked = vectors.as_matrix(asking["embedding"], width)
         return _best_matches(np.asarray(asking["vec_id"]), asked, listed, k).drop("embedding")
 
     with workspace(embeddings.sparkSession) as stage:
-        residents = routed(stage(_contenders(embeddings, k)), False)
-        both = residents.unionByName(routed(_searchable(queries), True))
+        residents = in_lists(_contenders(embeddings, k), False)
+        both = residents.unionByName(in_lists(_searchable(queries), True))
         matches = vectors.compare_in_tiles(
             both, ["list"], "vec_id", block_rows, scan, MATCH_SCHEMA, stage
         )
@@ -128,6 +143,26 @@ def nearest_neighbours(
         return checkpointed(ranked.select("query_id", "rank", "vec_id", "score"))
 
 
+def _routed(rows: DataFrame, index: VectorIndex, visitor: bool, k: int) -> DataFrame:
+    """Each row with every ``list`` of the top graph that it joins or, as a visitor, selects."""
+    shipped = rows.sparkSession.sparkContext.broadcast(tuple(index.graph))
+    ratio = index.ratio if visitor else None
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = CentroidGraph(*shipped.value)
+        for batch in vectors.short_batches(batches):
+            row, lists = graph.route(batch["embedding"], ratio, k)
+            yield batch.append_column("lists", buffers.as_lists(lists, np.bincount(row)))
+
+    schema = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, lists array<long>"
+    routed = rows.mapInArrow(route, schema)
+    return routed.select("vec_id", "embedding", F.explode("lists").alias("list"))
+
+
+def _least_ratio(needed: np.ndarray, recall: float) -> float:
+    return float(np.quantile(needed, recall, method="higher")) * (1 + 1e-6)
+
+
 def _searchable(rows: DataFrame) -> DataFrame:
     named = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     return named.where(F.col("vec_id").isNotNull() & vectors.is_usable("embedding"))

@@ -70,6 +70,27 @@ def test_ordinary_queries_keep_their_recall_beside_a_hot_vector(spark):
     assert {hit for query, hit in pairs if query == 2000} == set(range(2001, 2006))
 
 
+def test_lists_stay_short_when_the_table_is_far_larger_than_the_sample(spark):
+    matrix, compare, sizes = clustered(5000, 60, 0.6), vectors.compare_in_tiles, []
+    embeddings = table(spark, matrix)
+    index = fit_index(embeddings, list_rows=25, max_components=24 * 32)
+
+    def counting(rows, on, *rest):
+        sides = (F.count_if(F.col("visitor") == visits) for visits in (False, True))
+        sizes.extend(row[1:] for row in rows.groupBy(*on).agg(*sides).collect())
+        return compare(rows, on, *rest)
+
+    with patch.object(vectors, "compare_in_tiles", counting):
+        found = nearest_neighbours(embeddings, embeddings.where("vec_id % 25 = 0"), index)
+    members, visitors = np.transpose(sizes)
+    assert len(index.graph.centroids) == 4 and len(members) >= 200 and members.max() < 150
+    assert members @ visitors < 0.25 * 200 * 5000
+    exact = cosines(matrix)
+    best = {(query, hit) for query in range(0, 5000, 25) for hit in np.argsort(-exact[query])[:5]}
+    recall = len(best & {(row.query_id, row.vec_id) for row in found.collect()}) / len(best)
+    assert recall >= 0.93 and recall >= index.recall - 0.03
+
+
 def test_lists_are_balanced_and_boundary_vectors_are_in_several():
     points = units(clustered(6000, 5, 1.5))
     rows, lists = build_centroid_graph(points, 60, seed=0).assign(points)
