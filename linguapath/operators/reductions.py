@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linguapath import codes
 from linguapath.columns import (
     CONTACT_DATE,
     CONTACT_ID,
@@ -20,33 +21,41 @@ from linguapath.columns import (
     REFERRAL_KEY,
     TREATMENT_CODE,
 )
-from linguapath.functions.conditions import attended, includes_treatment
+from linguapath.functions.conditions import attended, completed_course, includes_treatment
 from linguapath.operators.joins import join_contacts
 from linguapath.operators.ranking import first_rows
 from linguapath.operators.rows import distinct_rows, having_values
+from linguapath.operators.skew import join_salted
 
 OPENING_REFERRAL = (*REFERRAL_KEY, RECEIVED_ON, PERIOD_START, PERIOD_END)
 VOTING_CONTACT = (*REFERRAL_KEY, CONTACT_ID, CONTACT_DATE, TREATMENT_CODE)
 
 
-def tallied_contacts(contacts: DataFrame) -> DataFrame:
-    """Contact rows as the reports need them: only one that ``is_treatment`` keeps its identity."""
-    is_treatment = attended() & includes_treatment()
-    return contacts.select(
-        *REFERRAL_KEY,
-        PERIOD_START,
-        PERIOD_END,
-        TREATMENT_CODE,
-        INTERPRETER_CODE,
-        is_treatment.alias("is_treatment"),
-        *(F.when(is_treatment, F.col(name)).alias(name) for name in (CONTACT_ID, CONTACT_DATE)),
-        F.lit(1).cast("long").alias("copies"),
-    )
+def marked_contacts(contacts: DataFrame) -> DataFrame:
+    """What the reports need of each contact, and whether it ``is_treatment`` that was attended."""
+    is_treatment = (attended() & includes_treatment()).alias("is_treatment")
+    period = (PERIOD_START, PERIOD_END)
+    return contacts.select(*VOTING_CONTACT, *period, INTERPRETER_CODE, is_treatment)
+
 
+def countable_contacts(marked: DataFrame, referrals: DataFrame, probe: DataFrame) -> DataFrame:
+    """The few contacts that the interpreter or the outcomes report can count.
 
-def merge_copies(tallied: DataFrame) -> DataFrame:
-    """Each distinct row once, with the sum of its ``copies``."""
-    return tallied.groupBy(*tallied.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+    Those are the treatments held outside some preferred code of their pathway, and all contacts of
+    a course that someone who prefers another language than English has completed.
+    """
+    code, held_in = F.col(PREFERRED_CODE), F.col(TREATMENT_CODE)
+    pathways = referrals.groupBy(*REFERRAL_KEY).agg(
+        F.min(code).alias("least"),
+        F.max(code).alias("greatest"),
+        F.bool_or(completed_course() & (code != codes.ENGLISH)).alias("has_outcome"),
+    )
+    mismatches = (held_in != F.col("least")) | (held_in != F.col("greatest"))
+    return (
+        join_salted(marked, pathways, REFERRAL_KEY, probe=probe)
+        .where(F.col("has_outcome") | (F.col("is_treatment") & mismatches))
+        .select(*marked.columns)
+    )
 
 
 def opening_candidates(referrals: DataFrame, treatments: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ from linguapath.operators.pruning import is_listed_in
 from linguapath.operators.reductions import (
     OPENING_REFERRAL,
     VOTING_CONTACT,
+    marked_contacts,
     opening_candidates,
-    tallied_contacts,
 )
 from linguapath.operators.rows import having_values
 from linguapath.operators.skew import is_small
@@ -66,8 +66,8 @@ class ReportInputs:
         return with_patient(self.usable, self._window_of("referrals"), few=self.is_short)
 
     def contacts(self) -> DataFrame:
-        """The ``tallied_contacts`` that can belong to the window's referral rows."""
-        return tallied_contacts(referral_contacts(self._window_of("care_contacts")))
+        """The ``marked_contacts`` of the window's versions, or at least the countable ones."""
+        return marked_contacts(referral_contacts(self._window_of("care_contacts")))
 
     def openings(self) -> DataFrame:
         """The ``opening_candidates`` of all months, for at least the window's pathways."""
@@ -89,18 +89,21 @@ class ReportInputs:
         return rolling_months(rows, self.window)
 
     @cached_property
-    def _versions(self) -> tuple[DataFrame, Column]:
-        current = rolling_months(latest_submissions(self.src.submissions), self.window)
-        return current, is_listed_in(current, "audit_id")
+    def _versions(self) -> DataFrame:
+        return rolling_months(latest_submissions(self.src.submissions), self.window)
+
+    @cached_property
+    def _is_sent_in_window(self) -> Column:
+        return is_listed_in(self._versions, "audit_id")
 
     def _window_of(self, facts: str) -> Sources:
-        """The sources with just the window's versions, and a fact table pruned to those."""
+        """The sources with just the window's versions, and a large fact table pruned to those."""
         if self.window is None:
             return self.src
         if facts not in self._cut:
-            versions, is_sent = self._versions
-            pruned = {facts: self.src.as_sent(facts).where(is_sent)}
-            self._cut[facts] = self.src.replace(submissions=versions, **pruned)
+            table = self.src.as_sent(facts)
+            pruned = table if is_small(table) else table.where(self._is_sent_in_window)
+            self._cut[facts] = self.src.replace(submissions=self._versions, **{facts: pruned})
         return self._cut[facts]
 
     def _with_patients(

@@ -60,9 +60,9 @@ def courses_by_contact(inputs: ReportInputs) -> DataFrame:
     key = (*inputs.by, *REFERRAL_KEY)
     contacts = (
         bloom_filtered(inputs.contacts(), completed_in_period(inputs.usable), F.col("pathway_id"))
-        .select(*key, "copies", F.inline(terms))
+        .select(*key, F.inline(terms))
         .groupBy(*key, "match", "language_treated")
-        .agg(F.sum(F.col("weight") * F.col("copies")).alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
     courses = (
         _non_english_rows(inputs)

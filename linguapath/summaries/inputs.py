@@ -31,9 +31,9 @@ class SummaryInputs(ReportInputs):
         super().__init__(src, window)
         self._store = store
         self._in_window = dict(self._used_versions().collect())
-        recent = [version for version, in_window in self._in_window.items() if in_window]
-        self._referrals = store.read("referrals", recent)
-        self._contacts = store.read("contacts", recent)
+        self._recent = [version for version, in_window in self._in_window.items() if in_window]
+        self._referrals = store.read("referrals", self._recent)
+        self._contacts = store.read("contacts", self._recent)
 
     @property
     def usable(self) -> DataFrame:
@@ -50,7 +50,8 @@ class SummaryInputs(ReportInputs):
         return self._for_windows(self._contacts)
 
     def openings(self) -> DataFrame:
-        return self._history("openings", self.contacts().where("is_treatment"))
+        treated = self._for_windows(self._store.read("openings", self._recent))
+        return self._history("openings", treated)
 
     def contact_context(self, pathways: DataFrame | None = None) -> DataFrame:
         return self._history("ballots", pathways)

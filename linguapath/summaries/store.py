@@ -65,7 +65,8 @@ class SummaryStore:
         def add_summaries(keep: Keep) -> None:
             due = lacking(wanted, ledger.versions)
             if due or self._ledger.is_empty:
-                summarise(_cut_to(ledger, src, versions, due), keep, 2 * len(due) < len(wanted))
+                few = 2 * len(due) < len(wanted)
+                summarise(_cut_to(ledger, src, versions, due), keep, few)
             ledger.versions |= {version: Held(batch, wanted[version]) for version in due}
 
         steps = [partial(self._follow_files, src, ledger, batch)] if files_changed else []
@@ -144,8 +145,11 @@ def updated_store(
 
 
 def _cut_to(ledger: Ledger, src: Sources, versions: DataFrame, due: set[int]) -> Sources:
-    """Sources in which just the ``due`` versions are current, and just their files are read."""
-    is_due = wanted = is_one_of("audit_id", due)
+    """Sources in which just the ``due`` versions are current.
+
+    Only their files are read, except to found a store, where next to nothing could be skipped.
+    """
+    is_due, wanted = is_one_of("audit_id", due), F.lit(True)
     if ledger.versions:
         holding = _values(ledger.all_rows("version_checksums").where(is_due).select("file"))
         wanted = is_due & among(FILE_ID, holding)

@@ -1,9 +1,9 @@
 """What is kept of each version: enough for all five reports, with the patients joined in.
 
 - ``referrals``: its usable referral rows, each with the preferred code and ``has_patient``.
-- ``contacts``: its distinct treatments, and a count of its other contacts by pathway and codes.
+- ``contacts``: those that the interpreter report or the outcomes report can count.
 - ``openings``: each pathway's candidates for its first and second treatment.
-- ``ballots``: the distinct treatments that vote on a pathway's majority language.
+- ``ballots``: the treatments that vote on a pathway's majority language.
 
 Languages are kept as codes, so a change to the language lookup outdates nothing. A row whose
 patient is missing is kept with its record number, so that the record is noticed if it comes later.
@@ -26,12 +26,12 @@ from linguapath.operators.populations import (
 from linguapath.operators.reductions import (
     OPENING_REFERRAL,
     VOTING_CONTACT,
-    merge_copies,
+    countable_contacts,
+    marked_contacts,
     opening_candidates,
-    tallied_contacts,
 )
 from linguapath.operators.rows import having_values
-from linguapath.session import started
+from linguapath.session import side_by_side
 from linguapath.sources.reader import Sources
 
 # Stores the rows of a table under its name, and returns them as read back.
@@ -59,14 +59,17 @@ def summarise(src: Sources, keep: Keep, few: bool) -> None:
         joined = with_patient(rows, src, "left", few)
         return joined.select(*kept, "record_number", columns.PREFERRED_CODE)
 
-    usable, voting = usable_referrals(src), having_values(treatment_contacts(src), "pathway_id")
-    plans = {
-        "referrals": lambda: with_code(usable, *REFERRAL_COLUMNS, "has_patient"),
-        "contacts": lambda: merge_copies(tallied_contacts(referral_contacts(src))),
-        "ballots": lambda: with_code(voting, *VOTING_CONTACT).distinct(),
-    }
-    with started(src.spark, lambda name: keep(name, plans[name]()), list(plans)) as storing:
-        referrals, contacts, ballots = storing
-        treatments = contacts.result().where("is_treatment")
-        keep("openings", opening_candidates(referrals.result(), treatments))
-        ballots.result()
+    def ballots() -> None:
+        voting = having_values(treatment_contacts(src), "pathway_id")
+        keep("ballots", with_code(voting, *VOTING_CONTACT))
+
+    def referrals_and_their_contacts() -> None:
+        usable, marked = usable_referrals(src), marked_contacts(referral_contacts(src))
+        referrals = keep("referrals", with_code(usable, *REFERRAL_COLUMNS, "has_patient"))
+        reduced = {
+            "openings": opening_candidates(referrals, marked.where("is_treatment")),
+            "contacts": countable_contacts(marked, referrals, src.contacts),
+        }
+        side_by_side(src.spark, lambda table: keep(*table), list(reduced.items()))
+
+    side_by_side(src.spark, lambda step: step(), [referrals_and_their_contacts, ballots])
