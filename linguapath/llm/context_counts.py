@@ -2,13 +2,14 @@
 
 A key is a route, a 36-bit hash of the context, and the byte that followed. All contexts of three
 bytes or more are routed by their last three, so one shard holds all that predict any given byte.
-The shorter contexts are bounded by the alphabet and form the shard ``SHORT``, which is broadcast.
+The shorter contexts are bounded by the alphabet. They are summed in shards below 0, and broadcast.
 
 Rows hold compressed columns of many keys or bytes each, as one row for each would swamp a shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -24,7 +25,6 @@ from linguapath.llm import buffers
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 ROUTE_BYTES, ROUTE_BITS, ROUTE_SHIFT = 3, 19, 44
-SHORT = -1
 BUFFERED_KEYS = 1 << 20
 PARCELS = "shard long, kind long, size long, data binary"
 # The kinds of parcel, in the order in which a shard reads them, and the types of their columns.
@@ -75,7 +75,15 @@ def context_tallies(windows: Iterable[list[np.ndarray]]) -> Iterator[Tally]:
 def count_parcels(tallies: Iterable[Tally], n_shards: int) -> Iterator[pa.RecordBatch]:
     """Add up ``tallies`` in bounded memory and address the sums to their shards."""
     for tally in _running_sums(tallies, 2 * BUFFERED_KEYS):
-        yield parcels(COUNTS, _shards(tally.keys >> ROUTE_SHIFT, n_shards), *tally)
+        shards, n_short = _shards(tally.keys >> ROUTE_SHIFT, n_shards), short_shards(n_shards)
+        short = slice(tally.keys.searchsorted(1 << ROUTE_SHIFT))
+        shards[short] = (tally.keys[short] * n_short >> ROUTE_SHIFT) - n_short
+        yield parcels(COUNTS, shards, *tally)
+
+
+def short_shards(n_shards: int) -> int:
+    """How many shards share the short contexts, of which every counting task has some to send."""
+    return math.isqrt(n_shards)
 
 
 def byte_parcels(parts: Iterable[list[np.ndarray]], n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -176,7 +184,7 @@ def _routes(history: np.ndarray) -> np.ndarray:
 
 
 def _shards(routes: np.ndarray, n_shards: int) -> np.ndarray:
-    return np.where(routes == 0, SHORT, routes * n_shards >> ROUTE_BITS)
+    return routes * n_shards >> ROUTE_BITS
 
 
 def _gathered(parts: Iterable) -> Iterator[list]:

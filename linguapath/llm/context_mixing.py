@@ -36,7 +36,6 @@ from linguapath.llm.context_counts import (
     NOTHING,
     PARCELS,
     PREDICTORS,
-    SHORT,
     Tally,
     by_shard,
     byte_parcels,
@@ -45,6 +44,7 @@ from linguapath.llm.context_counts import (
     count_parcels,
     opened,
     runs,
+    short_shards,
     summed_counts,
     summed_totals,
     total_parcels,
@@ -190,7 +190,7 @@ def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
 
     owner = F.xxhash64("text", *{"doc_id"}.intersection(documents.columns)).alias("owner")
     sent = documents.select(owner, "text").mapInArrow(score_common, PARCELS)
-    sent = sent.union(model.counts.where(F.col("shard") != SHORT))
+    sent = sent.union(model.counts.where(F.col("shard") >= 0))
     parts = by_shard(sent, lambda _, own: total_parcels(score_rare(own), n_owner_shards), PARCELS)
     # Each repeat of a row has sent all its parts.
     coded = summed_totals(parts).select(
@@ -296,8 +296,8 @@ def _shards_for(texts: DataFrame) -> int:
 
 
 def _short_counts(counts: DataFrame) -> Tally:
-    found = counts.where(F.col("shard") == SHORT).toArrow().to_pylist()
-    return Tally(*opened(found[0])) if found else NOTHING
+    found = counts.where(F.col("shard") < 0).toArrow().sort_by("shard").to_pylist()
+    return Tally(*map(np.concatenate, zip(NOTHING, *map(opened, found))))
 
 
 def _with_counts(
@@ -342,7 +342,7 @@ def _tuned(texts: DataFrame, counts: DataFrame, n_shards: int) -> tuple[np.ndarr
         yield pa.record_batch([np.arange(learner.SIZE), learner.sums()], ["place", "value"])
 
     texts = texts.distinct().withColumn("owner", F.xxhash64("text"))
-    sent = texts.mapInArrow(send, PARCELS).union(counts.where(F.col("shard") != SHORT))
+    sent = texts.mapInArrow(send, PARCELS).union(counts.where(F.col("shard") >= 0))
     learnt = by_shard(sent, learn, "place long, value double").groupBy("place").sum("value")
     sums = np.zeros(_OnlineMixer.SIZE, np.float32)
     for place, value in learnt.collect():
@@ -356,7 +356,7 @@ def _common_entries(counts: DataFrame, n_shards: int, table_bits: int) -> np.nda
 
     An entry has 16 bytes: two confidences in one byte, a check tag, and eight log-odds.
     """
-    quota = 2**table_bits // (2 * (n_shards + 1))
+    quota = 2**table_bits // (2 * (n_shards + short_shards(n_shards)))
 
     def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
