@@ -1,10 +1,10 @@
 """Keep the summaries of submission versions in step with the source files.
 
-An update summarises only the versions that have no summary or whose summary is out of date. It
-opens no source file but those whose size or time is new and those that hold such a version. Rows
-that arrive late, corrections in place and deleted files are all noticed, so a run on summaries
-always equals a run on the sources. Files that are compacted, or delivered again with further rows,
-cost one scan and outdate nothing.
+An update summarises only the versions that have no summary or whose summary is out of date. Of
+referrals and contacts it opens only the files that hold such a version or whose size or time is
+new. Rows that arrive late, corrections in place and deleted files are noticed that way, so a run on
+summaries equals a run on the sources. Files that are compacted, or delivered again with further
+versions, cost one scan and outdate nothing.
 
 Each update adds one batch behind a commit, so a crash leaves the store as it was. Spark's driver
 holds a few numbers for each version and for each source file, and none of their rows.
@@ -33,6 +33,8 @@ from linguapath.summaries.changes import differing, record_checksums, version_ch
 from linguapath.summaries.ledger import Held, Ledger, lacking
 from linguapath.summaries.tables import Keep, summarise
 
+# A version is one provider's month, so this is ten thousand providers over a decade.
+MAX_VERSIONS = 1_200_000
 SUMMARISED_SOURCES = (*FACT_SOURCES, "patients")
 CHECKSUM_TABLES = {"version_checksums": version_checksums, "record_checksums": record_checksums}
 
@@ -55,7 +57,9 @@ class SummaryStore:
         Others are kept while they are valid, so a version that is reinstated costs nothing.
         """
         stamp = F.xxhash64(*SUBMISSION_KEY, PERIOD_START, PERIOD_END)
-        wanted = dict(versions.select("audit_id", stamp).collect())
+        wanted = dict(versions.select("audit_id", stamp).take(MAX_VERSIONS + 1))
+        if len(wanted) > MAX_VERSIONS:
+            raise ValueError(f"a store can list {MAX_VERSIONS} submission versions at most")
         ledger, batch = Ledger(self._spark, self._folder, self._ledger.entry()), self._commit + 1
         seen = {file: at.stamp for file, at in ledger.files.items()}
         files_changed = ledger.is_empty or seen != src.files(SUMMARISED_SOURCES)

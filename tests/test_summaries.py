@@ -14,11 +14,12 @@ from linguapath.operators.filters import latest_submissions
 from linguapath.plans.avg_waits import pathway_waits, report_avg_waits
 from linguapath.plans.discharge_codes import pathway_majorities
 from linguapath.plans.refresh import refresh_reports, stored_measures
+from linguapath.sinks.commits import CommitLog
 from linguapath.sources.reader import Sources, source_path
 from linguapath.sources.schemas import FACT_SOURCES, REPORT_SOURCES
 from linguapath.sql_definitions import sql_definition
 from linguapath.summaries.inputs import SummaryInputs
-from linguapath.summaries.store import SummaryStore, updated_store
+from linguapath.summaries.store import SummaryStore, summaries_folder, updated_store
 from tests.rough_tables import tangle
 from tests.support import (
     APR,
@@ -153,6 +154,23 @@ def test_a_whole_new_extract_outdates_only_what_differs(spark, as_if_large, kept
     assert update() == {1, 2, 3, 4, 5}
 
 
+def test_runs_on_summaries_equal_sql_while_rough_tables_are_edited_at_random(spark, tmp_path):
+    chance, target = random.Random(4), str(tmp_path / "out")
+    source = tangle(tmp_path / "in", seed=3)
+    refresh_reports(spark, source, target, stop_after=0)
+    for _ in range(2):
+        for name in REPORT_SOURCES:
+            rows = pq.read_table(source_path(source, name)).to_pylist()
+            for row in chance.sample(rows, 1 if name == "patients" else 4):
+                column = chance.choice(list(row)[1:])
+                row[column] = chance.choice(rows)[column]
+            pq.write_table(arrow_table(name, map(dict.values, rows)), source_path(source, name))
+        refresh_reports(spark, source, target, lookback=None)
+        assert_matches_sql(stored_measures(spark, target), "backfill_all_reports", source)
+    held = CommitLog(spark, summaries_folder(spark, target)).entry(3)["versions"]
+    assert {batch for batch, _ in held.values()} == {1, 2, 3}
+
+
 def test_a_crash_leaves_the_store_as_it_was_and_another_format_starts_it_afresh(kept):
     kept.update()
     before = set(Path(kept.folder).rglob("*"))
