@@ -25,7 +25,7 @@ from linguapath.llm import buffers
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
 ROUTE_BYTES, ROUTE_BITS, ROUTE_SHIFT = 3, 19, 44
-BUFFERED_KEYS = 1 << 20
+BUFFERED_KEYS = 1 << 19
 PARCELS = "shard long, kind long, size long, data binary"
 # The kinds of parcel, in the order in which a shard reads them, and the types of their columns.
 COUNTS, BYTES, TOTALS = range(3)
