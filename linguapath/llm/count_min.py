@@ -3,11 +3,18 @@
 Each key counts in one cell of each row of the sketch, and its estimate is the least of those cells.
 An estimate is never too low, so an estimate of one is a proof. Nothing above two needs telling
 apart, so counters stop there and the finished sketch keeps one bit for each.
+
+Keys are counted in stripes whose number grows with the input, and so sparsely that hardly two meet
+by chance. Each stripe is then folded to its share of a bounded broadcast by taking the greatest of
+the cells that fall together, not their sum (Yang et al., "Elastic sketch", 2018). Estimates are
+still never too low, and keys that occur once take up next to no room, however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,64 +24,105 @@ from pyspark.sql import functions as F
 from linguapath.llm.buffers import GOLDEN, runs_of_rows, scramble
 
 SKETCH_ROWS = 3
-CELLS_PER_KEY = 8
+FOLDED_BYTES_PER_KEY = 3
 MAX_SKETCH_BYTES = 96 << 20
-STRIPE_CELLS = 1 << 20
+KEYS_PER_STRIPE = 1 << 19
+# A counter is its cell and then one bit that says "two or more": 32 bits within its stripe.
+CELL_BITS = 31
+
+
+class _Layout(NamedTuple):
+    """How many stripes each row has, and to how many bytes each of them is folded."""
+
+    n_stripes: int
+    stripe_bytes: int
+
+    def cells(self, keys: pa.Array) -> np.ndarray:
+        """The cell of each key in each row, with all stripes of all rows laid end to end."""
+        rows = np.arange(SKETCH_ROWS, dtype=np.uint64)[:, None]
+        width = np.uint64(self.n_stripes << CELL_BITS)
+        hashed = scramble(keys.to_numpy().view(np.uint64) + rows * GOLDEN)
+        return (rows * width + hashed % width).astype(np.int64)
+
+    def folded(self, cells: np.ndarray) -> np.ndarray:
+        """The bit of the finished sketch that stands for each of these cells."""
+        stripes, within = np.divmod(cells, 1 << CELL_BITS)
+        return stripes * 8 * self.stripe_bytes + within % (8 * self.stripe_bytes)
 
 
 def singleton_test(
-    rows: DataFrame, key: Column, max_bytes: int = MAX_SKETCH_BYTES
+    rows: DataFrame,
+    key: Column,
+    max_bytes: int = MAX_SKETCH_BYTES,
+    keys_per_stripe: int = KEYS_PER_STRIPE,
 ) -> Callable[[Column], Column]:
     """Sketch the keys of stored ``rows``, and give a test for those that occur in only one row.
 
-    The test never holds for a repeated key. It misses 1 in 600 of the others while the sketch can
-    have 3 bytes for each row, and more of them once it has reached ``max_bytes``.
+    The test never holds for a repeated key. It misses at most 1 in 600 of the others while
+    ``max_bytes`` allows 3 bytes for each distinct repeated key, and more of them beyond that. The
+    broadcast exceeds ``max_bytes`` only if that leaves less than one byte for each stripe.
     """
-    row_bytes = min(rows.count() * CELLS_PER_KEY // 8, max_bytes // SKETCH_ROWS)
-    width = 8 * max(row_bytes, 1)
-    crowded = _crowded_cells(rows.select(F.xxhash64(key).alias("key")), width)
+    n_keys = max(rows.count(), 1)
+    n_stripes = math.ceil(n_keys / keys_per_stripe)
+    n_bytes = min(n_keys * FOLDED_BYTES_PER_KEY, max_bytes)
+    layout = _Layout(n_stripes, max(n_bytes // (SKETCH_ROWS * n_stripes), 1))
+    crowded = _crowded_bits(rows.select(F.xxhash64(key).alias("key")), layout, keys_per_stripe)
     sketch = rows.sparkSession.sparkContext.broadcast(crowded)
 
     @F.arrow_udf("boolean")
     def estimate_is_one(keys: pa.Array) -> pa.Array:
-        cells = _cells(keys, width)
-        return pa.array(~(sketch.value[cells >> 3] >> (cells & 7) & 1).all(axis=0))
+        bits = layout.folded(layout.cells(keys))
+        return pa.array(~(sketch.value[bits >> 3] >> (bits & 7) & 1).all(axis=0))
 
     return lambda wanted: estimate_is_one(F.xxhash64(wanted))
 
 
-def _cells(keys: pa.Array, width: int) -> np.ndarray:
-    """The cell of each key in each row, with the rows laid end to end."""
-    rows = np.arange(SKETCH_ROWS, dtype=np.uint64)[:, None]
-    hashed = scramble(keys.to_numpy().view(np.uint64) + rows * GOLDEN)
-    return (rows * np.uint64(width) + hashed % np.uint64(width)).astype(np.int64)
-
-
-def _crowded_cells(keys: DataFrame, width: int) -> np.ndarray:
-    """One bit for each cell, set if it counts two or more.
+def _crowded_bits(keys: DataFrame, layout: _Layout, buffered: int) -> np.ndarray:
+    """The finished sketch, in which a bit is set if one of its cells counts two or more.
 
-    Tasks send only the cells that they filled, and each stripe of cells is added up by itself.
+    Tasks send only the cells that they filled, and each stripe is added up and folded by itself.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cells, counts = np.unique(_cells(batch["key"], width), return_counts=True)
-            entries = (cells % STRIPE_CELLS * 4 + np.minimum(counts, 2)).astype(np.uint32)
-            stripes, starts = np.unique(cells // STRIPE_CELLS, return_index=True)
-            parts = [part.tobytes() for part in np.split(entries, starts[1:])]
+        ones = (layout.cells(batch["key"]).ravel() << 1 for batch in filter(len, batches))
+        for some in _gathered(ones, buffered):
+            stripes, counters = np.divmod(_added(some), 2 << CELL_BITS)
+            stripes, starts = np.unique(stripes, return_index=True)
+            parts = [part.tobytes() for part in np.split(counters.astype(np.uint32), starts[1:])]
             yield pa.record_batch({"stripe": stripes, "data": parts})
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stripe, parts in runs_of_rows(batches):
-            size = min(STRIPE_CELLS, SKETCH_ROWS * width - stripe * STRIPE_CELLS)
-            counters = np.zeros(size, np.uint8)
-            for part in parts:
-                cells, counts = np.divmod(np.frombuffer(part, np.uint32), 4)
-                counters[cells] = np.minimum(counters[cells] + counts, 2)
-            bits = np.packbits(counters > 1, bitorder="little")
+            counters = np.zeros(0, np.int64)
+            for some in _gathered((np.frombuffer(part, np.uint32) for part in parts), buffered):
+                counters = _added(np.concatenate([counters, some]))
+            crowded = np.zeros(8 * layout.stripe_bytes, bool)
+            crowded[layout.folded(counters[counters & 1 == 1] >> 1)] = True
+            bits = np.packbits(crowded, bitorder="little")
             yield pa.record_batch({"stripe": [stripe], "data": [bits.tobytes()]})
 
     schema = "stripe long, data binary"
     partial = keys.mapInArrow(count, schema).repartition("stripe").sortWithinPartitions("stripe")
-    stripes = sorted(partial.mapInArrow(merge, schema).collect())
-    return np.frombuffer(b"".join(data for _, data in stripes), np.uint8)
+    sketch = np.zeros((SKETCH_ROWS * layout.n_stripes, layout.stripe_bytes), np.uint8)
+    for stripe, data in partial.mapInArrow(fold, schema).collect():
+        sketch[stripe] = np.frombuffer(data, np.uint8)
+    return sketch.ravel()
+
+
+def _added(counters: np.ndarray) -> np.ndarray:
+    """One counter for each cell that has any, in ascending order."""
+    _, first, repeats = np.unique(counters >> 1, return_index=True, return_counts=True)
+    return counters[first] | (repeats > 1)
+
+
+def _gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Consecutive ``parts`` joined into arrays of about ``size``."""
+    waiting, total = [], 0
+    for part in parts:
+        waiting.append(part)
+        total += len(part)
+        if total >= size:
+            yield np.concatenate(waiting)
+            waiting, total = [], 0
+    if waiting:
+        yield np.concatenate(waiting)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from linguapath.llm.count_min import MAX_SKETCH_BYTES, singleton_test
+from linguapath.llm.count_min import KEYS_PER_STRIPE, MAX_SKETCH_BYTES, singleton_test
 from linguapath.llm.ordering import SUM, folded_before, numbered
 from linguapath.llm.prefix_trie import prefix_digests, prefix_trie, screened
 from linguapath.session import session_settings
@@ -80,13 +80,23 @@ def test_hardly_any_prefix_but_the_shared_ones_is_left_for_grouping(spark):
     assert sum(depth < 2 for (depth,) in doubtful) == 600 and len(doubtful) < 610
 
 
-def test_a_sketch_of_several_stripes_never_calls_a_repeated_key_single(spark):
+@pytest.mark.parametrize("keys_per_stripe", [KEYS_PER_STRIPE, 4000])
+def test_a_sketch_of_several_stripes_never_calls_a_repeated_key_single(spark, keys_per_stripe):
     keys = spark.range(0, 150_000, 1, 5).select((F.col("id") % 100_000).alias("key"))
-    single = keys.where(singleton_test(keys, F.col("key"))(F.col("key")))
-    least, count = single.agg(F.min("key"), F.count("*")).first()
+    is_single = singleton_test(keys, F.col("key"), keys_per_stripe=keys_per_stripe)
+    least, count = keys.where(is_single(F.col("key"))).agg(F.min("key"), F.count("*")).first()
     assert least >= 50_000 and count > 49_900
 
 
+def test_single_keys_do_not_fill_a_sketch_with_one_byte_for_hundreds_of_them(spark):
+    number = F.col("id")
+    key = F.when(number < 300_000, 0).when(number < 301_000, number % 500).otherwise(number)
+    keys = spark.range(0, 901_000, 1, 5).select(key.alias("key"))
+    is_single = singleton_test(keys, F.col("key"), max_bytes=3000, keys_per_stripe=50_000)
+    least, count = keys.where(is_single(F.col("key"))).agg(F.min("key"), F.count("*")).first()
+    assert least >= 301_000 and count > 599_000
+
+
 def test_a_large_group_of_equal_rows_is_numbered_across_slices(spark):
     group = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id") % 50).alias("group")
     rows = spark.range(0, 3000, 1, 16).select(group, F.lit(2).alias("value"))
