@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linguapath.folders import entries
+from linguapath.operators.rows import among
 from linguapath.sinks.tables import materialize_table, no_rows
 
 # Raise this when the tables or the rules behind them change, and every store starts afresh.
@@ -52,6 +54,18 @@ class Ledger:
         """Whether no table has been written yet."""
         return not self._schemas
 
+    @property
+    def next_batch(self) -> int:
+        """A number above that of every batch in use."""
+        held = (at.batch for at in (*self.files.values(), *self.versions.values()))
+        stored = (int(batch) for paths in self._paths.values() for batch in paths)
+        return 1 + max((*held, *stored), default=0)
+
+    @property
+    def paths(self) -> set[str]:
+        """Where the batches of all tables lie, below the store's folder."""
+        return {path for paths in self._paths.values() for path in paths.values()}
+
     def add(self, batch: int, draft: str, table: str, rows: DataFrame) -> DataFrame:
         """Store a batch of a table in a draft of the log, and return its rows as read back."""
         path = f"{draft}/{table}"
@@ -60,6 +74,22 @@ class Ledger:
         self._schemas[table] = stored.schema.jsonValue()
         return stored.drop("batch")
 
+    def regroup(self, draft: str, table: str, batches: Mapping[int, Collection[int]]) -> None:
+        """Copy a table's rows into new ``batches`` of the given versions, in a single write."""
+        held = {version: self.versions[version] for own in batches.values() for version in own}
+        batch = F.coalesce(*(F.when(among("audit_id", own), n) for n, own in batches.items()))
+        rows = self.rows_of(table, "audit_id", held).withColumns({"batch": batch, "part": batch})
+        # Rebalancing gathers a small batch into one file, and splits a large one among tasks.
+        folder = f"{self._folder}/{draft}/{table}"
+        rows.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
+        for name in entries(self._spark, folder):
+            self._paths[table][name.removeprefix("part=")] = f"{draft}/{table}/{name}"
+
+    def keep_only(self, table: str, held: Mapping[int, Held]) -> None:
+        """Strike out the batches of a table in which none of these versions or files is held."""
+        used = {str(at.batch) for at in held.values()}
+        self._paths[table] = {n: path for n, path in self._paths[table].items() if n in used}
+
     def rows_of(self, table: str, key: str, held: Mapping[int, Held]) -> DataFrame:
         """The rows on some versions or files, each from its own batch. No other batch is opened."""
         by_batch = defaultdict(list)
@@ -74,6 +104,8 @@ class Ledger:
 
     def _batches(self, table: str, batches: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(self._schemas[table])
-        if paths := [f"{self._folder}/{self._paths[table][batch]}" for batch in batches]:
+        stored = self._paths[table]
+        # A regrouped batch has no folder in a table of which it holds no row.
+        if paths := [f"{self._folder}/{stored[batch]}" for batch in batches if batch in stored]:
             return self._spark.read.schema(schema).parquet(*paths)
         return no_rows(self._spark, schema)

@@ -8,19 +8,26 @@ versions, cost one scan and outdate nothing.
 
 Each update adds one batch behind a commit, so a crash leaves the store as it was. Spark's driver
 holds a few numbers for each version and for each source file, and none of their rows.
+
+Batches follow the order of arrival, so they mix months and fill up with superseded versions.
+Compacting regroups them by month, from the summaries alone.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import PERIOD_END, PERIOD_START, SUBMISSION_KEY
-from linguapath.folders import scratch_folder
+from linguapath.folders import exists, scratch_folder
+from linguapath.functions.dates import month_start
 from linguapath.operators.pruning import is_one_of, needed_rows
 from linguapath.operators.rows import among, union_all
 from linguapath.session import side_by_side
@@ -31,7 +38,7 @@ from linguapath.sources.reader import FILE_ID, Sources
 from linguapath.sources.schemas import FACT_SOURCES
 from linguapath.summaries.changes import differing, record_checksums, version_checksums
 from linguapath.summaries.ledger import Held, Ledger, lacking
-from linguapath.summaries.tables import Keep, summarise
+from linguapath.summaries.tables import SUMMARY_TABLES, Keep, summarise
 
 # A version is one provider's month, so this is ten thousand providers over a decade.
 MAX_VERSIONS = 1_200_000
@@ -56,11 +63,9 @@ class SummaryStore:
 
         Others are kept while they are valid, so a version that is reinstated costs nothing.
         """
-        stamp = F.xxhash64(*SUBMISSION_KEY, PERIOD_START, PERIOD_END)
-        wanted = dict(versions.select("audit_id", stamp).take(MAX_VERSIONS + 1))
-        if len(wanted) > MAX_VERSIONS:
-            raise ValueError(f"a store can list {MAX_VERSIONS} submission versions at most")
-        ledger, batch = Ledger(self._spark, self._folder, self._ledger.entry()), self._commit + 1
+        wanted = _by_version(versions, F.xxhash64(*SUBMISSION_KEY, PERIOD_START, PERIOD_END))
+        ledger = Ledger(self._spark, self._folder, self._ledger.entry())
+        batch = ledger.next_batch
         seen = {file: at.stamp for file, at in ledger.files.items()}
         files_changed = ledger.is_empty or seen != src.files(SUMMARISED_SOURCES)
         if not (files_changed or lacking(wanted, ledger.versions)):
@@ -83,6 +88,39 @@ class SummaryStore:
         self._ledger = ledger
         return {version for version, at in ledger.versions.items() if at.batch == batch}
 
+    def compact(self, current: DataFrame) -> set[int]:
+        """Give each month of the ``current`` submissions a batch of its own; return the ids moved.
+
+        A run then opens only its window's months of referrals and contacts, and no superseded row.
+        Superseded versions stay valid in other batches. A month that is in order is not copied.
+        """
+        ledger = Ledger(self._spark, self._folder, self._ledger.entry())
+        groups = _misplaced(ledger.versions, _by_version(current, month_start(PERIOD_START)))
+        if not groups:
+            return set()
+        batches = dict(enumerate(groups, ledger.next_batch))
+        with self._log.draft() as draft:
+            regroup = partial(ledger.regroup, draft, batches=batches)
+            side_by_side(self._spark, regroup, SUMMARY_TABLES)
+            for batch, own in batches.items():
+                ledger.versions |= {one: ledger.versions[one]._replace(batch=batch) for one in own}
+            for table in SUMMARY_TABLES:
+                ledger.keep_only(table, ledger.versions)
+            for table in CHECKSUM_TABLES:
+                ledger.keep_only(table, ledger.files)
+            self._commit = self._log.commit(self._commit, ledger.entry(), draft)
+        self._ledger = ledger
+        return set().union(*groups)
+
+    def retired_folders(self) -> list[str]:
+        """Folders that only earlier commits name. They may be removed once no run reads those."""
+        named, newest = set(), set()
+        for number in range(1, self._log.latest() + 1):
+            newest = Ledger(self._spark, self._folder, self._log.entry(number)).paths
+            named |= newest
+        retired = (f"{self._folder}/{path}" for path in sorted(named - newest))
+        return [folder for folder in retired if exists(self._spark, folder)]
+
     def read(self, table: str, versions: Iterable[int]) -> DataFrame:
         """A summary table for these versions. Batches that hold none of them are not opened."""
         held = {version: self._ledger.versions[version] for version in versions}
@@ -163,5 +201,31 @@ def _cut_to(ledger: Ledger, src: Sources, versions: DataFrame, due: set[int]) ->
     )
 
 
+def _by_version(versions: DataFrame, value: Column) -> dict[int, Any]:
+    listed = dict(versions.select("audit_id", value).take(MAX_VERSIONS + 1))
+    if len(listed) > MAX_VERSIONS:
+        raise ValueError(f"a store can list {MAX_VERSIONS} submission versions at most")
+    return listed
+
+
+def _misplaced(held: Mapping[int, Held], months: Mapping[int, date]) -> list[set[int]]:
+    """The groups of versions that need a new batch, given the month of each current one.
+
+    Those are the months that do not fill exactly one batch, and then the superseded versions that
+    would be left behind among their rows.
+    """
+    sizes, by_month = Counter(at.batch for at in held.values()), defaultdict(set)
+    for version in sorted(held.keys() & months.keys()):
+        by_month[months[version]].add(version)
+    groups, vacated = [], set()
+    for own in by_month.values():
+        batches = {held[version].batch for version in own}
+        if [sizes[batch] for batch in batches] != [len(own)]:
+            groups.append(own)
+            vacated |= batches
+    left_behind = {one for one in held.keys() - months.keys() if held[one].batch in vacated}
+    return [*groups, left_behind] if left_behind else groups
+
+
 def _values(column: DataFrame) -> set[int]:
     return {value for (value,) in column.distinct().collect()}

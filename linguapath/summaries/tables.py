@@ -37,6 +37,7 @@ from linguapath.sources.reader import Sources
 # Stores the rows of a table under its name, and returns them as read back.
 Keep = Callable[[str, DataFrame], DataFrame]
 
+SUMMARY_TABLES = ("referrals", "contacts", "openings", "ballots")
 REFERRAL_COLUMNS = (
     *OPENING_REFERRAL,
     "month",

@@ -1,9 +1,11 @@
 """Stored summaries: runs read only new versions' facts, and always equal runs on the sources."""
 
 import random
+import shutil
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,12 +16,14 @@ from linguapath.operators.filters import latest_submissions
 from linguapath.plans.avg_waits import pathway_waits, report_avg_waits
 from linguapath.plans.discharge_codes import pathway_majorities
 from linguapath.plans.refresh import refresh_reports, stored_measures
-from linguapath.sinks.commits import CommitLog
+from linguapath.plans.upkeep import compact_summaries
+from linguapath.sinks.commits import CommitConflict, CommitLog
 from linguapath.sources.reader import Sources, source_path
 from linguapath.sources.schemas import FACT_SOURCES, REPORT_SOURCES
 from linguapath.sql_definitions import sql_definition
 from linguapath.summaries.inputs import SummaryInputs
 from linguapath.summaries.store import SummaryStore, summaries_folder, updated_store
+from linguapath.summaries.tables import SUMMARY_TABLES
 from tests.rough_tables import tangle
 from tests.support import (
     APR,
@@ -34,6 +38,7 @@ from tests.support import (
     assert_rows,
     connect,
     day,
+    rows_of,
 )
 from tests.watching import FILES, executed_steps, scans
 
@@ -61,6 +66,13 @@ class Kept:
         self.store = SummaryStore(self.spark, self.folder)
         return self.store.update(self.src, latest_submissions(self.src.submissions))
 
+    def compact(self):
+        return self.store.compact(latest_submissions(self.src.submissions))
+
+    def flag(self, version, is_latest):
+        row = self.service.tables["submissions"][version - 1]
+        self.service.tables["submissions"][version - 1] = (*row[:4], is_latest, *row[5:])
+
     def history_of_p(self):
         inputs = SummaryInputs(self.src, None, self.store)
         waits = pathway_waits(inputs).join(pathway_majorities(inputs).fillna(0), "pathway_id")
@@ -185,6 +197,58 @@ def test_a_crash_leaves_the_store_as_it_was_and_another_format_starts_it_afresh(
     assert kept.history_of_p() == (8, 39, 4, 0)
 
 
+def test_compacting_keeps_every_row_and_moves_only_months_that_are_out_of_order(spark, kept):
+    def contents():
+        store = SummaryStore(spark, kept.folder)
+        return [rows_of(store.read(table, range(1, 6))) for table in SUMMARY_TABLES]
+
+    def versions_opened_for(*wanted):
+        files = map(unquote, kept.store.read("ballots", wanted).inputFiles())
+        return {row.audit_id for row in spark.read.parquet(*files).collect()}
+
+    kept.update()
+    kept.flag(1, 0)
+    send_month(kept.service, JAN, "ur", replaces=(101, 1))
+    kept.service.submission(APR)
+    assert kept.update() == {4, 5}
+    before = contents()
+    assert versions_opened_for(3) == {1, 2, 3}
+    assert kept.compact() == {1, 2, 3, 4, 5}
+    assert contents() == before
+    assert versions_opened_for(3) == {3} and versions_opened_for(2, 3, 4, 5) == {2, 3, 4}
+    assert kept.compact() == set()
+
+    retired = kept.store.retired_folders()
+    assert sorted(Path(folder).name for folder in retired) == sorted(2 * SUMMARY_TABLES)
+    for folder in retired:
+        shutil.rmtree(folder)
+    kept.flag(1, 1)
+    kept.service.contact(("P", 3, 102, 2), "late", day(JAN, 2), "pl")
+    assert kept.update() == {2}
+    assert kept.compact() == {1, 4}
+    assert kept.history_of_p() == (1, 8, 4, 1)
+
+
+def test_a_compaction_that_another_run_overtakes_leaves_nothing_behind(kept):
+    kept.update()
+    overtaken = kept.store
+    send_month(kept.service, APR)
+    kept.update()
+    before = set(Path(kept.folder).rglob("*"))
+    with pytest.raises(CommitConflict):
+        overtaken.compact(kept.src.submissions)
+    assert set(Path(kept.folder).rglob("*")) == before
+
+
+def test_a_run_on_compacted_summaries_opens_only_its_own_months(spark, tangled_tables, tmp_path):
+    target = str(tmp_path)
+    assert compact_summaries(spark, tangled_tables, target).where("referral_rows > 0").count() > 2
+    with executed_steps(spark, "/referrals/part=") as steps:
+        refresh_reports(spark, tangled_tables, target)
+    assert set(scans(steps, "/referrals/part=", FILES)) == {2}
+    assert_matches_sql(stored_measures(spark, target), "report_measures", tangled_tables)
+
+
 def test_summaries_of_a_view_are_never_kept(spark, kept):
     source = kept.deliveries.deliver()
     spark.sql("CREATE DATABASE viewed")
