@@ -1,4 +1,4 @@
-"""Run or roll back the monthly refresh, or run any single job or streaming job."""
+"""Run, serve or roll back the monthly refresh, or run any single job or streaming job."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from linguapath.plans.refresh import REPORTS, refresh_reports
 from linguapath.plans.releases import Releases
 from linguapath.session import build_session
 from linguapath.sources.reader import SourceError
+from linguapath.summaries.store import SummaryStore, summaries_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,12 +40,21 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--afresh", action="store_true", help="summarise every version again")
     refresh.set_defaults(action=_refresh)
 
-    rollback = commands.add_parser("rollback", help="put the reports back as a release had them")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--target", required=True, help="report folder, or catalog:DATABASE")
+    stored.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
+    rollback = commands.add_parser("rollback", parents=[stored], help="go back to a release")
     rollback.add_argument("release", type=int, help="the number of a finished run, from 1")
-    rollback.add_argument("--target", required=True, help="report folder")
-    rollback.add_argument("--master", help="Spark master, unless spark-submit sets it")
     rollback.set_defaults(action=_rollback)
 
+    serve = commands.add_parser("serve", parents=[stored], help="show the newest release to SQL")
+    serve.add_argument("database", help="where dashboards look for the five tables")
+    serve.set_defaults(action=_serve)
+
+    retired = commands.add_parser("retired", parents=[stored], help="list unused summary folders")
+    retired.set_defaults(action=_retired)
+
     run = commands.add_parser("run", parents=[common], help="run one job")
     run.add_argument("job", choices=jobs(), metavar="JOB", help="a name from 'list'")
     run.add_argument("--target", help="folder of the tables that the job keeps, if it keeps any")
@@ -79,6 +89,19 @@ def _rollback(options: argparse.Namespace) -> None:
     print(f"Release {releases.roll_back(options.release)} now repeats release {options.release}")
 
 
+def _serve(options: argparse.Namespace) -> None:
+    releases = Releases(build_session(options.master), options.target, REPORTS)
+    if not releases.latest():
+        raise SystemExit(f"{options.target} has no release yet")
+    print(f"{options.database} now shows release {releases.serve(options.database)}")
+
+
+def _retired(options: argparse.Namespace) -> None:
+    spark = build_session(options.master)
+    for folder in SummaryStore(spark, summaries_folder(spark, options.target)).retired_folders():
+        print(folder)
+
+
 def _run(options: argparse.Namespace) -> None:
     job, parameters = jobs()[options.job], dict(options.set)
     if options.target:

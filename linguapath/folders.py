@@ -130,9 +130,13 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def same_location(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths name the same place, however each is spelt."""
-    located = [_locate(spark, location) for location in (first, second)]
-    one, other = (file_system.makeQualified(path).toString() for file_system, path in located)
-    return one == other
+    return qualified(spark, first) == qualified(spark, second)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute path with its file system, which means the same to any application."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
 
 
 def _unused_folder(spark: SparkSession, purpose: str) -> str:

@@ -35,7 +35,7 @@ from linguapath.sinks.commits import CommitLog
 from linguapath.sinks.monthly import target_folder
 from linguapath.sinks.tables import materialize_table, scratch_database
 from linguapath.sources.loading import store_sources
-from linguapath.sources.reader import CATALOG_PREFIX, Sources, in_catalog
+from linguapath.sources.reader import CATALOG_PREFIX, Sources
 from linguapath.sources.schemas import REPORT_SOURCES
 from linguapath.summaries.inputs import SummaryInputs
 from linguapath.summaries.store import summaries_folder, updated_store
@@ -115,8 +115,7 @@ def refresh_reports(
                 publish()
                 run.mark(name)
     if due == owed:
-        if not in_catalog(target):
-            Releases(spark, target, reports).add()
+        Releases(spark, target, reports).add()
         run.mark(RunRecord.FINISHED)
     return names
 

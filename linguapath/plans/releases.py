@@ -2,51 +2,81 @@
 
 A run publishes its tables one after another. A reader who needs them to agree with each other goes
 by a release, which names one snapshot of each and is added only once the run has stored them all.
+A release can be served under names in the catalog, to dashboards that know nothing of snapshots.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linguapath.folders import qualified
 from linguapath.operators.rows import union_all
 from linguapath.plans.report import Report
+from linguapath.session import side_by_side
 from linguapath.sinks.commits import CommitLog
-from linguapath.sources.reader import in_catalog
+from linguapath.sinks.monthly import target_folder
+from linguapath.sinks.served import ServedTable
+from linguapath.sinks.tables import materialize_table
 
 
 class Releases:
-    """The releases of the ``reports`` in a target folder, counted from 1."""
+    """The releases of the ``reports`` in a folder or in ``catalog:DATABASE``, counted from 1."""
 
     def __init__(self, spark: SparkSession, target: str, reports: Sequence[Report]):
-        if in_catalog(target):
-            raise ValueError("named tables keep no snapshots; releases need a target folder")
-        self._reports = reports
-        self._tables = {report.name: report.table(spark, target).snapshots for report in reports}
-        self._log = CommitLog(spark, f"{target}/_runs")
+        self._spark, self._reports = spark, reports
+        self._tables = {report.name: report.table(spark, target) for report in reports}
+        self._folder = target_folder(spark, target)
+        self._log = CommitLog(spark, f"{self._folder}/_runs")
 
     def latest(self) -> int:
         """The number of the newest release; 0 before the first run has finished."""
         return self._log.latest()
 
     def add(self) -> int:
-        """Release the newest snapshot of each report. Any other table stays as last released."""
-        number = self.latest()
-        newest = {name: table.log.latest() for name, table in self._tables.items()}
-        return self._log.commit(number, self._snapshots(number) | newest)
+        """Release each report as it stands now. Any other table stays as last released."""
+        number, names = self.latest(), list(self._tables)
+        frozen = side_by_side(self._spark, lambda name: self._tables[name].freeze(), names)
+        return self._log.commit(number, self._snapshots(number) | dict(zip(names, frozen)))
 
     def read(self, number: int | None = None) -> dict[str, DataFrame]:
         """Each table by name as it was in that release, by default the newest."""
-        snapshots = self._snapshots(self.latest() if number is None else number)
-        return {name: table.read(snapshots.get(name, 0)) for name, table in self._tables.items()}
+        own = self._snapshots(self.latest() if number is None else number)
+        return {name: one.snapshots.read(own.get(name, 0)) for name, one in self._tables.items()}
+
+    def serve(self, database: str) -> int:
+        """Show the newest release as tables of ``database``, and return its number.
+
+        Each table changes in one step, and none does before all are written. Their last column,
+        ``release``, lets a query on several of them make sure that they agree.
+        """
+        number = self.latest()
+        if not number:
+            raise ValueError(f"no run has finished in {self._folder}")
+        served = {name: ServedTable(self._spark, database, name) for name in self._tables}
+        folder = qualified(self._spark, f"{self._folder}/_served/{number:06d}_{uuid.uuid4().hex}")
+        tables = self.read(number)
+
+        def copy(name: str) -> DataFrame:
+            rows = tables[name].withColumn("release", F.lit(number).cast("long"))
+            return materialize_table(rows.hint("rebalance"), f"{folder}/{name}")
+
+        for name, rows in zip(served, side_by_side(self._spark, copy, list(served))):
+            served[name].point_at(f"{folder}/{name}", like=rows)
+        return number
 
     def roll_back(self, number: int) -> int:
-        """Put every table back as it was in that release, and return the new release this makes."""
+        """Put every table back as it was in that release, and return the new release this makes.
+
+        A table of which that release knows nothing is left as it is.
+        """
         snapshots = self._snapshots(number)
         for name, table in self._tables.items():
-            table.restore(snapshots.get(name, 0))
+            if name in snapshots:
+                table.restore(snapshots[name])
         return self.add()
 
     def measures(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +55,26 @@ class MonthlyTable:
 
             yield prepare
 
+    def freeze(self) -> int:
+        """The number of a snapshot that holds what the table holds now."""
+        return self.snapshots.log.latest()
+
+    def restore(self, number: int) -> None:
+        """Put the table back as that snapshot has it."""
+        self.snapshots.restore(number)
+
 
 class NamedMonthlyTable:
     """An ordinary table of the session's catalog, created with its database if they are absent.
 
-    It has no snapshots: its months are swapped by the catalog's own overwrite.
+    Its months are swapped by the catalog's own overwrite. Its ``snapshots`` are whole copies beside
+    it, since any SQL client may have changed it from one to the next.
     """
 
     def __init__(self, spark: SparkSession, database: str, name: str, schema: StructType):
         self.spark = spark
         self.name = f"{database}.{name}"
+        self._database, self._own_name = database, name
         self.schema = schema
         if not spark.catalog.tableExists(self.name):
             spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
@@ -72,13 +82,28 @@ class NamedMonthlyTable:
         details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [self.name])
         self.folder = details.where("col_name = 'Location'").first().data_type
 
+    @cached_property
+    def snapshots(self) -> SnapshotTable:
+        """The copies that ``freeze`` has made."""
+        parent = target_folder(self.spark, CATALOG_PREFIX + self._database)
+        return SnapshotTable(self.spark, f"{parent}/_frozen/{self._own_name}", self.schema, "month")
+
+    def freeze(self) -> int:
+        """The number of a snapshot that holds what the table holds now."""
+        return self.snapshots.overwrite(self.read().to(self.schema))
+
+    def restore(self, number: int) -> None:
+        """Put the table back as that snapshot has it."""
+        rows = self.snapshots.read(number)
+        self._overwrite(rows, _months_of(self.read()) - _months_of(rows))
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.spark.table(self.name).select(*self.schema.names)
 
     def widen(self, window: ReportingWindow) -> ReportingWindow:
         """``window`` extended to all that the table holds of its first and its last month."""
-        return _widened(window, _marked_windows(self), _months_of(self.read(), window))
+        return _widened(window, _marked_windows(self), _months_of(_in_months(self.read(), window)))
 
     @contextmanager
     def replacing(self, window: ReportingWindow) -> Iterator[Prepare]:
@@ -87,8 +112,12 @@ class NamedMonthlyTable:
             yield lambda rows: partial(self._publish, stage(_in_months(rows, window)), window)
 
     def _publish(self, rows: DataFrame, window: ReportingWindow) -> None:
+        self._overwrite(rows, _months_of(_in_months(self.read(), window)) - _months_of(rows))
+        if window.months:
+            create_marker(self.spark, f"{self.folder}/_windows/{window}")
+
+    def _overwrite(self, rows: DataFrame, emptied: Iterable[str]) -> None:
         """One write for all months that have rows, and one for each that has lost its rows."""
-        emptied = _months_of(self.read(), window) - _months_of(rows, window)
         in_table_order = rows.select(*self.spark.table(self.name).columns)
         with session_settings(self.spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             in_table_order.write.insertInto(self.name, overwrite=True)
@@ -96,8 +125,6 @@ class NamedMonthlyTable:
         for month in emptied:
             nothing = in_table_order.drop("month").limit(0)
             self.spark.sql(clear, {"name": self.name}, month=month, rows=nothing)
-        if window.months:
-            create_marker(self.spark, f"{self.folder}/_windows/{window}")
 
 
 PublishedTable = MonthlyTable | NamedMonthlyTable
@@ -141,5 +168,5 @@ def _in_months(rows: DataFrame, window: ReportingWindow) -> DataFrame:
     return rows.where(F.col("month").isin(*window.months))
 
 
-def _months_of(rows: DataFrame, window: ReportingWindow) -> set[str]:
-    return {str(row.month) for row in _in_months(rows, window).select("month").distinct().collect()}
+def _months_of(rows: DataFrame) -> set[str]:
+    return {str(month) for (month,) in rows.select("month").distinct().collect() if month}

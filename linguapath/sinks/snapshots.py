@@ -58,6 +58,13 @@ class SnapshotTable:
             self.write(draft, rows)
             return self.commit(draft, values)
 
+    def overwrite(self, rows: DataFrame) -> int:
+        """Replace all partitions by ``rows``, and return the new snapshot's number."""
+        with self.log.draft() as draft:
+            self.write(draft, rows)
+            whole = Snapshot(dict(sorted(self._found_in(draft).items())), [])
+            return self.log.commit(self.log.latest(), whole._asdict(), draft)
+
     def write(self, draft: str, rows: DataFrame) -> None:
         """Store ``rows`` in a draft of the log, where no reader sees them yet."""
         rows.write.mode("append").partitionBy(self._column).parquet(f"{self._folder}/{draft}")

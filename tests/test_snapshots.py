@@ -12,8 +12,9 @@ from linguapath.plans.releases import Releases
 from linguapath.sinks import commits
 from linguapath.sinks.commits import CommitConflict, CommitLog
 from linguapath.sinks.monthly import NamedMonthlyTable
+from linguapath.sinks.served import ServedTable
 from linguapath.sinks.snapshots import SnapshotTable
-from linguapath.sinks.tables import append_report, scratch_database
+from linguapath.sinks.tables import append_report, materialize_table, scratch_database
 from tests.support import APR, FEB, JAN, MAR, MAY, assert_rows, data_files, frame
 from tests.test_refresh import COUNTING, EDITIONS, new, old, service_of
 from tests.watching import executed_steps
@@ -111,11 +112,19 @@ def test_plain_partitions_are_taken_over_and_can_be_restored(spark, restated, tm
     assert data_files(tmp_path) == files
 
 
-def test_a_release_never_mixes_two_runs_and_can_be_rolled_back(spark, tmp_path):
-    def counts(tables):
-        return [rows.first()["count"] for rows in tables]
+@pytest.fixture
+def database(spark):
+    with scratch_database(spark) as name:
+        yield name
 
-    target = str(tmp_path / "out")
+
+def counts(tables):
+    return [rows.first()["count"] for rows in tables]
+
+
+@pytest.mark.parametrize("named", [False, True])
+def test_a_release_never_mixes_two_runs_and_can_be_rolled_back(spark, database, named, tmp_path):
+    target = f"catalog:{database}" if named else str(tmp_path / "out")
     releases = Releases(spark, target, COUNTING)
     assert releases.measures().collect() == []
     refresh_reports(spark, service_of(MAR).write(tmp_path / "first"), target, reports=COUNTING)
@@ -134,6 +143,51 @@ def test_a_release_never_mixes_two_runs_and_can_be_rolled_back(spark, tmp_path):
     assert counts(releases.read(2).values()) == [2, 2, 2]
 
 
+def test_a_named_table_is_restored_whatever_sql_has_done_to_it(spark, database):
+    table = NamedMonthlyTable(spark, database, "editions", EDITIONS)
+    empty, stored_order = table.freeze(), spark.table(table.name).columns
+    frame(spark, BEFORE, EDITIONS).select(*stored_order).write.insertInto(table.name)
+    filled = table.freeze()
+    frame(spark, AFTER, EDITIONS).select(*stored_order).write.insertInto(table.name, overwrite=True)
+    for number, rows in ((filled, BEFORE), (empty, [])):
+        table.restore(number)
+        assert_rows(table.read(), rows)
+
+
+def test_served_tables_change_whole_and_only_once_all_are_written(spark, database, tmp_path):
+    def served():
+        return [spark.table(f"{database}.{report.name}") for report in COUNTING]
+
+    def full_disk(rows, path):
+        if path.endswith("/c"):
+            raise InterruptedError
+        return materialize_table(rows, path)
+
+    target = str(tmp_path / "team's reports")
+    releases = Releases(spark, target, COUNTING)
+    with pytest.raises(ValueError, match="no run has finished"):
+        releases.serve(database)
+    refresh_reports(spark, service_of(MAR).write(tmp_path / "first"), target, reports=COUNTING)
+    assert releases.serve(database) == 1
+    begun = served()
+
+    refresh_reports(spark, service_of(MAR, MAR).write(tmp_path / "next"), target, reports=COUNTING)
+    with patch("linguapath.plans.releases.materialize_table", full_disk):
+        with pytest.raises(InterruptedError):
+            releases.serve(database)
+    assert counts(served()) == [1, 1, 1]
+    with patch("linguapath.cli.REPORTS", COUNTING):
+        main(["serve", database, "--target", target])
+    assert counts(served()) == [rows.first().release for rows in served()] == [2, 2, 2]
+    assert counts(begun) == [1, 1, 1]
+
+
+def test_a_table_that_was_made_otherwise_is_never_pointed_elsewhere(spark, database):
+    NamedMonthlyTable(spark, database, "editions", EDITIONS)
+    with pytest.raises(FileExistsError, match="not a served table"):
+        ServedTable(spark, database, "editions")
+
+
 def test_a_run_that_was_stopped_and_rolled_back_starts_over(spark, tmp_path):
     target = str(tmp_path / "out")
     refresh_reports(spark, service_of(MAR).write(tmp_path / "first"), target, reports=COUNTING)
