@@ -1,8 +1,7 @@
 """Counts of every byte in every context, as a table whose shards grow in number with the text.
 
-A key is a route, a 36-bit hash of the context, and the byte that followed. All contexts of three
-bytes or more are routed by their last three, so one shard holds all that predict any given byte.
-The shorter contexts are bounded by the alphabet. They are summed in shards below 0, and broadcast.
+A key is a route of ``context_routes``, a 36-bit hash of the context, and the byte that followed.
+Contexts that are too short to have a route are summed in shards below 0, and broadcast.
 
 Rows hold compressed columns of many keys or bytes each, as one row for each would swamp a shuffle.
 """
@@ -21,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.llm import buffers
+from linguapath.llm.context_routes import HISTORY_BYTES, ROUTE_BYTES, Router
 
 ORDERS = (1, 2, 3, 5)
 PREDICTORS = len(ORDERS) + 1
-ROUTE_BYTES, ROUTE_BITS, ROUTE_SHIFT = 3, 19, 44
+ROUTE_SHIFT = 44
 BUFFERED_KEYS = 1 << 19
 PARCELS = "shard long, kind long, size long, data binary"
 # The kinds of parcel, in the order in which a shard reads them, and the types of their columns.
@@ -44,15 +44,17 @@ class Tally(NamedTuple):
 NOTHING = Tally(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def context_keys(data: np.ndarray, history: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+def context_keys(
+    router: Router, data: np.ndarray, history: np.ndarray, in_word: np.ndarray
+) -> np.ndarray:
     """The key of each predictor and byte, given the eight bytes before each byte.
 
     The last predictor's context is the current word so far, with the space before it.
     """
-    return _keys(range(PREDICTORS), data, history, in_word)
+    return _keys(router, range(PREDICTORS), data, history, in_word)
 
 
-def context_tallies(windows: Iterable[list[np.ndarray]]) -> Iterator[Tally]:
+def context_tallies(router: Router, windows: Iterable[list[np.ndarray]]) -> Iterator[Tally]:
     """Count the ``context_keys`` of some windows of bytes.
 
     The orders up to three follow from a count of 4-grams, which repeat often and sort quickly.
@@ -61,21 +63,22 @@ def context_tallies(windows: Iterable[list[np.ndarray]]) -> Iterator[Tally]:
     parts = [
         (
             (history >> 40).astype(np.uint32) << 8 | data,
-            *_keys(high, data, history, in_word),
+            *_keys(router, high, data, history, in_word),
         )
         for data, history, in_word in windows
     ]
     counted = (Tally(*np.unique(np.concatenate(own), return_counts=True)) for own in zip(*parts))
     grams, counts = next(counted)
-    keys = _keys(low, grams & 255, (grams >> 8).astype(np.uint64) << 40, np.zeros_like(grams))
+    history = (grams >> 8).astype(np.uint64) << 40
+    keys = _keys(router, low, grams & 255, history, np.zeros_like(grams))
     yield _merged([Tally(own, counts) for own in keys])
     yield from counted
 
 
-def count_parcels(tallies: Iterable[Tally], n_shards: int) -> Iterator[pa.RecordBatch]:
+def count_parcels(tallies: Iterable[Tally], router: Router) -> Iterator[pa.RecordBatch]:
     """Add up ``tallies`` in bounded memory and address the sums to their shards."""
     for tally in _running_sums(tallies, 2 * BUFFERED_KEYS):
-        shards, n_short = _shards(tally.keys >> ROUTE_SHIFT, n_shards), short_shards(n_shards)
+        shards, n_short = router.shards(tally.keys >> ROUTE_SHIFT), short_shards(router.n_shards)
         short = slice(tally.keys.searchsorted(1 << ROUTE_SHIFT))
         shards[short] = (tally.keys[short] * n_short >> ROUTE_SHIFT) - n_short
         yield parcels(COUNTS, shards, *tally)
@@ -86,14 +89,18 @@ def short_shards(n_shards: int) -> int:
     return math.isqrt(n_shards)
 
 
-def byte_parcels(parts: Iterable[list[np.ndarray]], n_shards: int) -> Iterator[pa.RecordBatch]:
+def byte_parcels(parts: Iterable[list[np.ndarray]], router: Router) -> Iterator[pa.RecordBatch]:
     """Address bytes, given as owner, byte, history and place in the word, to their shards."""
     for group in _gathered(parts):
         owner, data, history, in_word = map(np.concatenate, zip(*group))
         in_word = np.minimum(in_word, 7)
+        longest = np.maximum(in_word + 1, max(ORDERS))
         # What no predictor reads is blanked, so that it compresses.
-        history &= ~buffers.LOW_BYTES[8 - np.maximum(in_word + 1, max(ORDERS))]
-        yield parcels(BYTES, _shards(_routes(history), n_shards), owner, data, history, in_word)
+        history &= ~buffers.LOW_BYTES[8 - longest]
+        routes, lengths = router.routes(history)
+        # Any shard can predict a byte all of whose contexts are broadcast.
+        shards = np.where(lengths <= longest, router.shards(routes), owner % router.n_shards)
+        yield parcels(BYTES, shards, owner, data, history, in_word)
 
 
 def total_parcels(parts: Iterable[list[np.ndarray]], n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -177,16 +184,6 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.diff(starts, append=len(values))
 
 
-def _routes(history: np.ndarray) -> np.ndarray:
-    # Odd, since route 0 is that of the short contexts.
-    hashed = (history >> (64 - 8 * ROUTE_BYTES)) * buffers.GOLDEN
-    return (hashed >> (64 - ROUTE_BITS)).view(np.int64) | 1
-
-
-def _shards(routes: np.ndarray, n_shards: int) -> np.ndarray:
-    return routes * n_shards >> ROUTE_BITS
-
-
 def _gathered(parts: Iterable) -> Iterator[list]:
     """Groups of consecutive sets of columns with about ``BUFFERED_KEYS`` rows; none is empty."""
     group, size = [], 0
@@ -217,21 +214,22 @@ def _merged(tallies: list[Tally]) -> Tally:
 
 
 def _keys(
-    predictors: range, data: np.ndarray, history: np.ndarray, in_word: np.ndarray
+    router: Router, predictors: range, data: np.ndarray, history: np.ndarray, in_word: np.ndarray
 ) -> np.ndarray:
     unrouted = data.astype(np.uint64)
-    routed = _routes(history).view(np.uint64) << ROUTE_SHIFT | unrouted
+    routes, route_lengths = router.routes(history)
+    routed = routes.view(np.uint64) << ROUTE_SHIFT | unrouted
     keys = np.empty((len(predictors), len(data)), np.uint64)
     for own, number in zip(keys, predictors):
         if number < len(ORDERS):
             np.right_shift(history, 64 - 8 * ORDERS[number], out=own)
-            ends = routed if ORDERS[number] >= ROUTE_BYTES else unrouted
+            length = ORDERS[number]
         else:
             np.right_shift(history, _WORD_SHIFTS.take(in_word, mode="clip"), out=own)
-            ends = np.where(in_word >= ROUTE_BYTES - 1, routed, unrouted)
+            length = np.minimum(in_word + 1, HISTORY_BYTES)
         own ^= _SALTS[number]
         own *= buffers.GOLDEN
         own >>= 72 - ROUTE_SHIFT
         own <<= 8
-        own |= ends
+        own |= np.where(route_lengths <= length, routed, unrouted)
     return keys.view(np.int64)

@@ -49,6 +49,7 @@ from linguapath.llm.context_counts import (
     summed_totals,
     total_parcels,
 )
+from linguapath.llm.context_routes import Router, balanced_router
 from linguapath.llm.frames import packed, unpacked, use_small_batches, workspace
 from linguapath.sinks.tables import checkpointed
 
@@ -106,7 +107,7 @@ class MixingModel:
     """
 
     counts: DataFrame
-    n_shards: int
+    router: Router
     short: Tally
     common: np.ndarray
     weights: np.ndarray
@@ -127,21 +128,22 @@ def train_context_mixer(
     use_small_batches(spark)
     texts = training.select("text")
     tunes = F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)) == 0
-    n_shards = _shards_for(texts)
+    n_bytes = _text_bytes(texts)
+    router = balanced_router(texts, n_bytes, _shards_for(n_bytes), byte_histories)
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[Tally]:
         for chunk in buffers.chunks(batches):
-            yield from context_tallies(_windows(*_stream(chunk["text"])[1:]))
+            yield from context_tallies(router, _windows(*_stream(chunk["text"])[1:]))
 
     def counted(some: DataFrame) -> DataFrame:
-        return some.mapInArrow(lambda batches: count_parcels(tallies(batches), n_shards), PARCELS)
+        return some.mapInArrow(lambda batches: count_parcels(tallies(batches), router), PARCELS)
 
     with workspace(spark) as stage:
         known = stage(summed_counts(counted(texts.where(~tunes))))
-        weights, costs = _tuned(texts.where(tunes), known, n_shards)
+        weights, costs = _tuned(texts.where(tunes), known, router)
         counts = checkpointed(stage(summed_counts(known.union(counted(texts.where(tunes))))))
-    common = _common_entries(counts, n_shards, table_bits)
-    return MixingModel(counts, n_shards, _short_counts(counts), common, weights, costs)
+    common = _common_entries(counts, router.n_shards, table_bits)
+    return MixingModel(counts, router, _short_counts(counts), common, weights, costs)
 
 
 def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
@@ -155,8 +157,8 @@ def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
     spark = documents.sparkSession
     use_small_batches(spark)
     common, short = map(spark.sparkContext.broadcast, (model.common, tuple(model.short)))
-    n_shards, weights, costs = model.n_shards, model.weights, model.costs
-    n_owner_shards = _shards_for(documents)
+    router, weights, costs = model.router, model.weights, model.costs
+    n_owner_shards = _shards_for(_text_bytes(documents))
 
     def units_of(log_odds: np.ndarray, confidence: np.ndarray) -> np.ndarray:
         bits = byte_costs(weights, costs, log_odds, confidence)
@@ -170,19 +172,21 @@ def score_texts(documents: DataFrame, model: MixingModel) -> DataFrame:
                 sizes, *columns = _stream(chunk["text"])
                 units, found = np.empty(sizes.sum(), np.int64), np.empty(sizes.sum(), bool)
                 for spent, known, *window in _windows(units, found, *columns):
-                    known[:], *predictions = _look_up_common(common.value, context_keys(*window))
+                    keys = context_keys(router, *window)
+                    known[:], *predictions = _look_up_common(common.value, keys)
                     spent[:] = units_of(*predictions) * known
                 owners, rare = chunk["owner"].to_numpy().copy(), np.flatnonzero(~found)
                 totals.append((owners, buffers.run_sums(units, sizes), sizes, np.ones_like(sizes)))
                 yield [column[rare] for column in (owners.repeat(sizes), *columns)]
 
-        yield from byte_parcels(rare_bytes(), n_shards)
-        yield from total_parcels(totals, n_shards)
+        yield from byte_parcels(rare_bytes(), router)
+        yield from total_parcels(totals, router.n_shards)
 
     def score_rare(own: Iterator[dict]) -> Iterator[list[np.ndarray]]:
         for table, (owners, *columns) in _with_counts(own, Tally(*short.value)):
             if table is not None:
-                units = [units_of(*table.look_up(context_keys(*one))) for one in _windows(*columns)]
+                keys = (context_keys(router, *window) for window in _windows(*columns))
+                units = [units_of(*table.look_up(some)) for some in keys]
                 owners, sizes = runs(owners)
                 zeros = np.zeros_like(sizes)
                 columns = [buffers.run_sums(np.concatenate(units), sizes), zeros, zeros]
@@ -226,6 +230,12 @@ def byte_costs(
     return bits[:, 0] + bits[:, 1] + bits[:, 2] + bits[:, 3]
 
 
+def byte_histories(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each text as the model reads it, and the eight bytes before each of its bytes."""
+    sizes, _, history, _ = _stream(texts)
+    return sizes, history
+
+
 class _OnlineMixer:
     """Gated weights and a probability map that are corrected after every few predictions."""
 
@@ -290,8 +300,11 @@ def _windows(*columns: np.ndarray) -> Iterator[list[np.ndarray]]:
         yield [column[start : start + WINDOW_BYTES] for column in columns]
 
 
-def _shards_for(texts: DataFrame) -> int:
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _shards_for(n_bytes: int) -> int:
     return max(MIN_SHARDS, math.ceil(n_bytes / TEXT_BYTES_PER_SHARD))
 
 
@@ -315,7 +328,7 @@ def _with_counts(
             yield None, opened(parcel)
 
 
-def _tuned(texts: DataFrame, counts: DataFrame, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+def _tuned(texts: DataFrame, counts: DataFrame, router: Router) -> tuple[np.ndarray, np.ndarray]:
     """The mixer's weights and the map's costs, learnt from predicting distinct ``texts``."""
     short = texts.sparkSession.sparkContext.broadcast(tuple(_short_counts(counts)))
 
@@ -325,7 +338,7 @@ def _tuned(texts: DataFrame, counts: DataFrame, n_shards: int) -> tuple[np.ndarr
             yield [chunk["owner"].to_numpy().repeat(sizes), *columns]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return byte_parcels(streams(batches), n_shards)
+        return byte_parcels(streams(batches), router)
 
     def learn(shard: int, own: Iterator[dict]) -> Iterator[pa.RecordBatch]:
         learner = _OnlineMixer()
@@ -335,7 +348,7 @@ def _tuned(texts: DataFrame, counts: DataFrame, n_shards: int) -> tuple[np.ndarr
             # Online steps depend on their order, so texts go by their hash, not by their arrival.
             order = np.argsort(owners, kind="stable")
             for window in _windows(*(column[order] for column in columns)):
-                inputs, gate = _mixer_inputs(*table.look_up(context_keys(*window)))
+                inputs, gate = _mixer_inputs(*table.look_up(context_keys(router, *window)))
                 for start in range(0, gate.shape[1], UPDATE_BYTES):
                     step = slice(start, start + UPDATE_BYTES)
                     learner.update(inputs[:, :, step], gate[:, step])

@@ -1,0 +1,97 @@
+"""Deal contexts to shards so that one shard can predict any byte, and no ending swamps a shard.
+
+Every context of a byte is an ending of its history, the eight bytes before it. The byte's route is
+the shortest ending of three bytes or more that is not heavy. Contexts at least that long lie in the
+route's shard. The shorter ones are bounded by the alphabet and by ``MAX_PARTS``, and are broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linguapath.llm import buffers
+
+ROUTE_BYTES, HISTORY_BYTES, ROUTE_BITS = 3, 8, 19
+LENGTHS = range(ROUTE_BYTES, HISTORY_BYTES + 1)
+# An ending is heavy if it precedes more than one of so many equal parts of all bytes.
+PARTS_PER_SHARD, MAX_PARTS = 2, 8192
+DRAWS_PER_PART = 100
+
+# Gives the number of bytes in each of some texts, and the history of each byte.
+Histories = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+class Router:
+    """Routes into ``n_shards``, given each ``heavy`` ending as its length and a signed long."""
+
+    def __init__(self, n_shards: int, heavy: Iterable[tuple[int, int]] = ()):
+        self.n_shards = n_shards
+        heavy = sorted(heavy)
+        self._heavy = [np.array([end for n, end in heavy if n == own], np.int64) for own in LENGTHS]
+        self._may_be_heavy = np.zeros(1 << ROUTE_BITS, bool)
+        self._may_be_heavy[_route_of(self._heavy[0])] = True
+
+    def routes(self, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each history's route and its length, which is 9 if the whole history is heavy."""
+        routes = _route_of(_endings(history, ROUTE_BYTES))
+        lengths = np.full(len(history), ROUTE_BYTES, np.uint8)
+        deeper = np.flatnonzero(self._may_be_heavy.take(routes))
+        for length, heavy in zip(LENGTHS, self._heavy):
+            if not (len(deeper) and len(heavy)):
+                break
+            endings = _endings(history[deeper], length)
+            deeper = deeper[heavy.take(heavy.searchsorted(endings), mode="clip") == endings]
+            lengths[deeper] = length + 1
+            routes[deeper] = _route_of(_endings(history[deeper], min(length + 1, HISTORY_BYTES)))
+        return routes, lengths
+
+    def shards(self, routes: np.ndarray) -> np.ndarray:
+        """The shard of each route."""
+        return routes * self.n_shards >> ROUTE_BITS
+
+
+def balanced_router(texts: DataFrame, n_bytes: int, n_shards: int, histories: Histories) -> Router:
+    """Find the heavy endings of ``texts``, which have ``n_bytes``, from a draw of their bytes.
+
+    The draw goes by content alone and decides only where counts are kept, never which are.
+    """
+    parts = min(PARTS_PER_SHARD * n_shards, MAX_PARTS)
+    one_byte_in = max(n_bytes // (n_shards * parts * DRAWS_PER_PART), 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in buffers.chunks(batches):
+            sizes, history = histories(chunk["text"])
+            lots = chunk["lot"].to_numpy().repeat(sizes) + buffers.places(sizes)
+            history = history[buffers.scramble(lots.view(np.uint64)) % one_byte_in == 0]
+            yield pa.record_batch({"length": [0], "ending": [0], "seen": [len(history)]})
+            for length in LENGTHS:
+                endings, seen = np.unique(_endings(history, length), return_counts=True)
+                lengths = np.full(len(seen), length)
+                yield pa.record_batch({"length": lengths, "ending": endings, "seen": seen})
+
+    drawn = texts.where(F.pmod(F.hash("text"), F.lit(n_shards)) == 0).distinct()
+    commonest = (
+        drawn.withColumn("lot", F.xxhash64("text"))
+        .mapInArrow(count, "length long, ending long, seen long")
+        .groupBy("length", "ending")
+        .agg(F.sum("seen").alias("seen"))
+        .orderBy(F.desc("seen"), "length", "ending")
+        .take(1 + parts * len(LENGTHS))
+    )
+    # The empty ending comes first, and precedes every byte.
+    heavy = (row[:2] for row in commonest[1:] if row.seen * parts > commonest[0].seen)
+    return Router(n_shards, heavy)
+
+
+def _endings(history: np.ndarray, length: int) -> np.ndarray:
+    return (history >> (64 - 8 * length)).view(np.int64)
+
+
+def _route_of(endings: np.ndarray) -> np.ndarray:
+    # Odd, since route 0 is that of the short contexts.
+    return (endings.view(np.uint64) * buffers.GOLDEN >> (64 - ROUTE_BITS)).view(np.int64) | 1

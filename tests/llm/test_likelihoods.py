@@ -6,12 +6,14 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linguapath.llm import context_counts
+from linguapath.llm import context_counts, context_routes
 from linguapath.llm.context_counts import (
     ORDERS,
     Tally,
+    byte_parcels,
     context_keys,
     context_tallies,
     count_parcels,
@@ -20,9 +22,11 @@ from linguapath.llm.context_counts import (
 from linguapath.llm.context_mixing import (
     CountTable,
     byte_costs,
+    byte_histories,
     score_texts,
     train_context_mixer,
 )
+from linguapath.llm.context_routes import LENGTHS, Router, balanced_router
 from linguapath.llm.frames import row_key
 from linguapath.llm.unigram import score_unigrams
 from tests.llm.corpus import DOCUMENTS, prose, with_clashes, words_of
@@ -95,19 +99,52 @@ def test_neither_the_size_of_the_broadcast_nor_the_layout_changes_a_score(spark)
     assert len(found) == 23 and all(row.score == expected[row.doc_id] for row in found)
 
 
-def test_training_counts_the_keys_that_scoring_looks_up():
+def test_splitting_heavy_endings_changes_no_prediction(spark, mixer, monkeypatch):
+    monkeypatch.setattr(context_routes, "PARTS_PER_SHARD", 200)
+    training = documents_of(spark, [*map(phrases, range(1200)), None, ""])
+    split = train_context_mixer(training, table_bits=6, tuning_one_in=4)
+    assert len(split.short.keys) > len(mixer.short.keys) + 1000
+    split = replace(split, weights=mixer.weights, costs=mixer.costs)
+    documents = documents_of(spark, [phrases(-1, 300), prose(-1, 300), "a", None])
+    found, expected = (sorted(score_texts(documents, model).collect()) for model in (split, mixer))
+    assert found == expected
+
+
+def test_no_shard_is_swamped_by_a_frequent_word_or_a_run_of_one_byte(spark):
+    texts = [prose(seed, 30).replace(" ", " the ") + " " + "-" * 200 for seed in range(2000)]
+    sizes, history = byte_histories(pa.array(texts))
+    sent = [np.arange(len(texts)).repeat(sizes), history % 256, history, np.full(len(history), 7)]
+
+    def heaviest_share(router):
+        loads = pa.Table.from_batches(byte_parcels([sent], router)).to_pandas().groupby("shard")
+        return loads["size"].sum().max() / len(history)
+
+    documents = documents_of(spark, texts).select("text")
+    routers = [
+        balanced_router(laid_out, len(history), 64, byte_histories)
+        for laid_out in (documents.coalesce(1), documents.repartition(7))
+    ]
+    assert heaviest_share(Router(64)) > 1 / 3 and heaviest_share(routers[0]) < 2 / 64
+    assert np.array_equal(*(router.routes(history) for router in routers))
+
+
+@pytest.mark.parametrize("n_heavy", [0, 20])
+def test_training_counts_the_keys_that_scoring_looks_up(n_heavy):
     draw, found = np.random.default_rng(0), Counter()
     data, history = (draw.choice(np.uint8([0, 97, 255]), size) for size in (900, 7200))
     window = [data, history.view(np.uint64), draw.integers(0, 12, 900)]
-    for tally in context_tallies([window]):
+    endings = {n: (window[1][:n_heavy] >> 64 - 8 * n).view(np.int64) for n in LENGTHS}
+    router = Router(8, {(n, ending) for n, own in endings.items() for ending in own})
+    for tally in context_tallies(router, [window]):
         found.update(dict(zip(*tally)))
-    assert found == Counter(context_keys(*window).ravel())
+    assert found == Counter(context_keys(router, *window).ravel())
 
 
 def test_no_count_is_lost_when_a_task_hands_on_its_buffer(monkeypatch):
     monkeypatch.setattr(context_counts, "BUFFERED_KEYS", 100)
     keys, found = np.random.default_rng(0).integers(0, 500, (40, 70)) << 50, Counter()
-    batches = list(count_parcels((Tally(*np.unique(own, return_counts=True)) for own in keys), 50))
+    counted = (Tally(*np.unique(own, return_counts=True)) for own in keys)
+    batches = list(count_parcels(counted, Router(50)))
     for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
         found.update(dict(zip(*opened(parcel))))
     assert len(batches) > 1 and found == Counter(keys.ravel())
@@ -118,7 +155,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(mixer):
     for before in (phrases(-1)[:8], phrases(-2)[3:11], "unheard!"):
         history = np.full(256, int.from_bytes(before.encode(), "little"), np.uint64)
         in_word = np.full(256, len(before.rpartition(" ")[2]))
-        keys = context_keys(np.arange(256, dtype=np.uint8), history, in_word)
+        keys = context_keys(mixer.router, np.arange(256, dtype=np.uint8), history, in_word)
         costs = byte_costs(mixer.weights, mixer.costs, *table.look_up(keys))
         assert (0.5**costs).sum() == pytest.approx(1, abs=1e-4)
 
