@@ -10,6 +10,7 @@ from urllib.parse import unquote
 import pyarrow.parquet as pq
 import pytest
 
+from linguapath.cli import main
 from linguapath.history.editions import replay_monthly_runs
 from linguapath.operators import populations
 from linguapath.operators.filters import latest_submissions
@@ -240,9 +241,11 @@ def test_a_compaction_that_another_run_overtakes_leaves_nothing_behind(kept):
     assert set(Path(kept.folder).rglob("*")) == before
 
 
-def test_a_run_on_compacted_summaries_opens_only_its_own_months(spark, tangled_tables, tmp_path):
+def test_a_run_after_compacting_opens_only_its_own_months(spark, tangled_tables, tmp_path, capsys):
     target = str(tmp_path)
     assert compact_summaries(spark, tangled_tables, target).where("referral_rows > 0").count() > 2
+    main(["retired", "--target", target])
+    assert {Path(line).name for line in capsys.readouterr().out.splitlines()} == {*SUMMARY_TABLES}
     with executed_steps(spark, "/referrals/part=") as steps:
         refresh_reports(spark, tangled_tables, target)
     assert set(scans(steps, "/referrals/part=", FILES)) == {2}
