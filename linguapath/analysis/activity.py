@@ -26,6 +26,7 @@ from linguapath.operators.populations import (
 from linguapath.operators.ranking import first_rows, group_total, running_total, share_of_group
 from linguapath.operators.rows import having_values
 from linguapath.operators.sequences import fill_months
+from linguapath.operators.skew import task_count
 from linguapath.sinks.tables import checkpointed, materialize_table
 from linguapath.sources.reader import Sources
 
@@ -46,9 +47,12 @@ def activity_by_level(spark: SparkSession, source: str) -> DataFrame:
     cohort = F.coalesce(language_cohort(PREFERRED_CODE), F.lit("Unknown"))
     # A row without any mark only shows that its cell exists, which needs no pathway id.
     pathway = F.when(F.greatest(*flags) == 1, F.col("pathway_id"))
+    marked = activity_flags(pathway_rows(src)).select(
+        "month", pathway.alias("pathway_id"), "provider_id", "record_number", *flags
+    )
     finest = (
-        activity_flags(with_patient(pathway_rows(src), src, "left"))
-        .groupBy("month", pathway.alias("pathway_id"), "provider_id", cohort.alias("cohort"))
+        with_patient(marked, src, "left")
+        .groupBy("month", "pathway_id", "provider_id", cohort.alias("cohort"))
         .agg(*any_flag)
     )
     areas = F.create_map(
@@ -60,7 +64,7 @@ def activity_by_level(spark: SparkSession, source: str) -> DataFrame:
     # With a pathway's few rows in one partition, their six copies each are merged with no shuffle.
     return (
         join_region(finest, src.providers)
-        .repartition("month", "pathway_id")
+        .repartition(task_count(src.referrals, copies=6), "month", "pathway_id")
         .select("*", F.explode(areas).alias("level", "area"))
         .withColumn("cohort", F.explode(F.array("cohort", F.lit("All"))))
         .groupBy(*cell, "pathway_id")

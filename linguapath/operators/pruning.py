@@ -92,6 +92,26 @@ def bloom_filtered(table: DataFrame, wanted: DataFrame, key: Column) -> DataFram
     """
     if is_small(table):
         return table
+    return table.join(*_bloom_filter(wanted, key), "left_semi")
+
+
+def bloom_split(table: DataFrame, *wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``table``, without a shuffle, into rows that may have a wanted key and the others.
+
+    Each of ``wanted`` holds keys under the names that they have in ``table``, nulls being equal.
+    A small table is left whole, as the first part.
+    """
+    if is_small(table):
+        return table, table.limit(0)
+    marked, likely = table.withColumn("_likely", F.lit(False)), F.col("_likely")
+    for keys in wanted:
+        joined = marked.join(*_bloom_filter(keys, F.struct(*keys.columns)), "left")
+        marked = joined.select(*table.columns, (likely | F.isnotnull("_word")).alias("_likely"))
+    return marked.where(likely).drop("_likely"), marked.where(~likely).drop("_likely")
+
+
+def _bloom_filter(wanted: DataFrame, key: Column) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which a row that may be wanted joins one."""
     hashed = F.xxhash64(key)
     word = F.shiftrightunsigned(hashed, 64 - FILTER_WORD_BITS)
     places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
@@ -99,7 +119,7 @@ def bloom_filtered(table: DataFrame, wanted: DataFrame, key: Column) -> DataFram
     mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     may_hold = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return table.join(F.broadcast(words), may_hold, "left_semi")
+    return F.broadcast(words), may_hold
 
 
 def needed_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -23,8 +23,9 @@ from linguapath.columns import (
 )
 from linguapath.functions.conditions import attended, completed_course, includes_treatment
 from linguapath.operators.joins import join_contacts
+from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.ranking import first_rows
-from linguapath.operators.rows import distinct_rows, having_values
+from linguapath.operators.rows import distinct_rows, having_values, union_all
 from linguapath.operators.skew import join_salted
 
 OPENING_REFERRAL = (*REFERRAL_KEY, RECEIVED_ON, PERIOD_START, PERIOD_END)
@@ -42,9 +43,15 @@ def countable_contacts(marked: DataFrame, referrals: DataFrame, probe: DataFrame
     """The few contacts that the interpreter or the outcomes report can count.
 
     Those are the treatments held outside some preferred code of their pathway, and all contacts of
-    a course that someone who prefers another language than English has completed.
+    a course that someone who prefers another language than English has completed. A pathway that
+    names no language but English has neither, so its rows are dropped before they are shuffled.
     """
     code, held_in = F.col(PREFERRED_CODE), F.col(TREATMENT_CODE)
+    not_english = (referrals.where(code != codes.ENGLISH), marked.where(held_in != codes.ENGLISH))
+    wanted = union_all(rows.select("pathway_id") for rows in not_english)
+    marked, referrals = (
+        bloom_filtered(rows, wanted, F.col("pathway_id")) for rows in (marked, referrals)
+    )
     pathways = referrals.groupBy(*REFERRAL_KEY).agg(
         F.min(code).alias("least"),
         F.max(code).alias("greatest"),

@@ -7,8 +7,9 @@ shuffle partitions Spark keeps only average block sizes, and a hot key can go un
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -16,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linguapath.operators.rows import among, having_values
+from linguapath.operators.rows import among, having_values, union_all
 
 ROWS_PER_SLICE_SETTING = "spark.linguapath.skew.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
 PROBED_ROWS_PER_SLICE = 100
 MAX_SALTED_KEYS = 10_000
 MAX_DIMENSION_BYTES = 16 * 1024 * 1024
+# Rows that are being sorted or grouped take tens of times the room that they take in Parquet.
+STORED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 _SLICE = "_slice"
 _SLICES = "_slices"
@@ -44,6 +47,50 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def task_count(*tables: DataFrame, copies: int = 1) -> int:
+    """How many tasks, in whole waves, hold ``copies`` of these tables in shares of bounded size.
+
+    Spark sizes tasks by the bytes that they fetch, however much their rows multiply afterwards.
+    Tables of unknown size get the session's number of shuffle partitions.
+    """
+    spark, size = tables[0].sparkSession, sum(map(input_bytes, tables))
+    if size >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(copies * size / (cores * STORED_BYTES_PER_TASK)))
+
+
+def within_keys(
+    step: Callable[..., DataFrame],
+    on: Sequence[str],
+    tables: Sequence[DataFrame],
+    probes: Sequence[DataFrame],
+    lookups: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """``step(*tables, *lookups)``, for a step that never combines rows of different keys.
+
+    Rows are dealt by key once, into tasks of bounded size, and none of the step's joins, groupings
+    and windows shuffles them again. Keys that are hot in one of the stored ``probes`` take the step
+    apart and undealt, so their rows are reduced ahead of each shuffle; for those keys the
+    ``lookups``, which have few rows per key, are broadcast. Null keys are not spread.
+    """
+    if all(map(is_small, probes)):
+        return step(*tables, *lookups)
+    on, tasks = list(on), task_count(*probes)
+    found = [keys for probe in probes if (keys := _probed(probe, on).drop_null()).num_rows]
+    if not found:
+        return step(*(rows.repartition(tasks, *on) for rows in (*tables, *lookups)))
+    hot = F.broadcast(union_all(map(probes[0].sparkSession.createDataFrame, found)))
+    ordinary = step(
+        *(rows.join(hot, on, "left_anti").repartition(tasks, *on) for rows in (*tables, *lookups))
+    )
+    crowded = step(
+        *(rows.join(hot, on, "left_semi") for rows in tables),
+        *(F.broadcast(rows.join(hot, on, "left_semi")) for rows in lookups),
+    )
+    return ordinary.unionByName(crowded)
+
+
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

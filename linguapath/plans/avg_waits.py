@@ -35,11 +35,15 @@ def opening_contacts(inputs: ReportInputs) -> DataFrame:
     cohort has a first contact in both. A contact that was sent in two periods, or whose referral
     rows disagree, is more than one row and can be both the first and the second.
     """
-    key = (*inputs.by, "pathway_id", "cohort")
+    return inputs.openings(lambda rows: _first_two(rows, inputs.src.languages, *inputs.by))
+
+
+def _first_two(candidates: DataFrame, languages: DataFrame, *by: str) -> DataFrame:
+    key = (*by, "pathway_id", "cohort")
     # Equal rows, which two current versions of a period give, share a rank and are merged after.
     in_order = Window.partitionBy(*key).orderBy(*CONTACT_ORDER)
     numbered = (
-        lookup_language(inputs.openings(), inputs.src.languages, PREFERRED_CODE, "preferred_lang")
+        lookup_language(candidates, languages, PREFERRED_CODE, "preferred_lang")
         .withColumn("cohort", language_cohort(PREFERRED_CODE))
         .transform(distinct_rows, *key, "audit_id", *CONTACT_ORDER)
         .withColumn("contact_number", F.dense_rank().over(in_order))

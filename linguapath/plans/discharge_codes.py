@@ -64,8 +64,11 @@ def majority_language(votes: DataFrame) -> DataFrame:
 
 def pathway_majorities(inputs: ReportInputs, pathways: DataFrame | None = None) -> DataFrame:
     """The votes and the ``majority`` of at least these pathways, or of all."""
-    contacts = inputs.contact_context(pathways)
-    return majority_language(contacts_by_language_match(contacts, inputs.src.languages, *inputs.by))
+
+    def votes(contacts: DataFrame) -> DataFrame:
+        return contacts_by_language_match(contacts, inputs.src.languages, *inputs.by)
+
+    return majority_language(inputs.contact_context(pathways, votes))
 
 
 def reported_discharges(inputs: ReportInputs) -> DataFrame:

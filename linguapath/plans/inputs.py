@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,14 @@ from linguapath.sources.reader import Sources
 # A longer window holds so many of all pathways that picking them out costs more than it saves.
 SHORT_WINDOW_MONTHS = 6
 
+# Works on each pathway's rows apart from all others, so it may be given the pathways in parts.
+PathwayStep = Callable[[DataFrame], DataFrame]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The ``PathwayStep`` that does nothing."""
+    return rows
+
 
 class ReportInputs:
     """The rows that a run's reports start from, taken straight from the sources.
@@ -69,20 +77,23 @@ class ReportInputs:
         """The ``marked_contacts`` of the window's versions, or at least the countable ones."""
         return marked_contacts(referral_contacts(self._window_of("care_contacts")))
 
-    def openings(self) -> DataFrame:
-        """The ``opening_candidates`` of all months, for at least the window's pathways."""
+    def openings(self, step: PathwayStep = unchanged) -> DataFrame:
+        """``step`` on all months' ``opening_candidates``, for at least the window's pathways."""
         src, pathways = self.src, self.usable if self.is_short else None
         referrals = self._with_patients(pathway_rows(src), OPENING_REFERRAL, pathways)
         treatments = attended_treatment_contacts(referral_contacts(src))
-        return opening_candidates(referrals, of_pathways(treatments, src, pathways))
+        return step(opening_candidates(referrals, of_pathways(treatments, src, pathways)))
 
-    def contact_context(self, pathways: DataFrame | None = None) -> DataFrame:
+    def contact_context(
+        self, pathways: DataFrame | None = None, step: PathwayStep = unchanged
+    ) -> DataFrame:
         """Attended treatments with their own submission and patient, for at least ``pathways``.
 
         Referrals are not consulted, so contacts of any date count, even those after the discharge.
+        The rows are passed through ``step``.
         """
         contacts = having_values(treatment_contacts(self.src), "pathway_id")
-        return self._with_patients(contacts, VOTING_CONTACT, pathways)
+        return step(self._with_patients(contacts, VOTING_CONTACT, pathways))
 
     def within_window(self, rows: DataFrame) -> DataFrame:
         """Those rows of all months whose period starts in the window."""

@@ -20,6 +20,7 @@ from linguapath.functions.classifiers import decode_interpreter
 from linguapath.functions.dates import in_period, month_start
 from linguapath.operators.filters import language_mismatch, reportable_codes
 from linguapath.operators.joins import lookup_language
+from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_salted
 from linguapath.plans.inputs import ReportInputs
@@ -37,13 +38,16 @@ def held_treatments(inputs: ReportInputs) -> DataFrame:
     return named.withColumn("month", month_start(PERIOD_START))
 
 
-def preferred_languages(inputs: ReportInputs) -> DataFrame:
+def preferred_languages(inputs: ReportInputs, pathways: DataFrame | None = None) -> DataFrame:
     """The preferred languages of each pathway in each version, at most two codes to a name.
 
     A treatment code differs from some code of a name exactly if it differs from the least or the
     greatest. Keeping only those bounds a pathway's rows by the size of the language lookup.
+    Given ``pathways``, most others are dropped before the shuffle.
     """
     coded = having_values(inputs.referrals(), "pathway_id", PREFERRED_CODE)
+    if pathways is not None:
+        coded = bloom_filtered(coded, pathways, F.col("pathway_id"))
     extremes = F.array_distinct(F.array(F.min(PREFERRED_CODE), F.max(PREFERRED_CODE)))
     return (
         lookup_language(coded, inputs.src.languages, PREFERRED_CODE, "preferred_lang")
@@ -71,7 +75,7 @@ def contacts_by_interpreter(held: DataFrame, inputs: ReportInputs) -> DataFrame:
         .agg(F.count(CONTACT_ID).alias("contacts"))
     )
     sent = alike.select("*", F.inline("sent_as"))
-    preferred = preferred_languages(inputs)
+    preferred = preferred_languages(inputs, held)
     paired = join_salted(sent, preferred, REFERRAL_KEY, probe=inputs.stored_contacts)
     return (
         distinct_rows(language_mismatch(paired), *alike.columns, "preferred_lang")

@@ -28,9 +28,10 @@ from linguapath.columns import (
 )
 from linguapath.folders import table_path
 from linguapath.operators.joins import join_patient, join_submission
+from linguapath.operators.pruning import bloom_split
 from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_salted
-from linguapath.sinks.tables import materialize_table
+from linguapath.sinks.tables import materialize_table, unsorted_writes
 from linguapath.sources.cleaning import cleaned, flag_text
 from linguapath.sources.reader import Sources
 
@@ -76,7 +77,7 @@ def quarantine_referrals(spark: SparkSession, source: str, target: str | None =
     src = Sources(spark, source)
     sent = src.as_sent("referrals")
     reasons = F.concat_ws(",", *_names_where(referral_faults()))
-    checked = _linked(sent, sent, src).select(*sent.columns, reasons.alias("reasons"))
+    checked = _linked(sent, src).select(*sent.columns, reasons.alias("reasons"))
     stored = _store(checked, F.col("reasons") == "", table_path(spark, target, "checked_referrals"))
     return stored.where(F.col("status") == QUARANTINED).select(
         "pathway_id", "record_number", *SUBMISSION_KEY, "reasons"
@@ -91,8 +92,7 @@ def quarantine_contacts(spark: SparkSession, source: str, target: str | None = N
     src = Sources(spark, source)
     sent = src.as_sent("care_contacts")
     referred = distinct_rows(having_values(src.referrals, *REFERRAL_KEY), *REFERRAL_KEY)
-    rows = join_salted(sent, referred.withColumn("has_referral", F.lit(True)), REFERRAL_KEY, "left")
-    checked = _linked(rows, sent, src).select(
+    checked = _linked(sent, src, referred).select(
         *sent.columns,
         F.coalesce("provider_id", F.lit("")).alias("provider_id"),
         F.coalesce(*_names_where(contact_faults()), F.lit(VALID)).alias("verdict"),
@@ -102,10 +102,25 @@ def quarantine_contacts(spark: SparkSession, source: str, target: str | None = N
     return stored.groupBy("provider_id", "verdict").agg(F.count("*").alias("contact_rows"))
 
 
-def _linked(rows: DataFrame, sent: DataFrame, src: Sources) -> DataFrame:
-    """``rows`` with their submission and ``has_patient``, both null where a link leads nowhere."""
-    patients = src.patients.select("record_number", F.lit(True).alias("has_patient"))
-    return join_submission(join_patient(rows, patients, "left", sent), src.submissions, "left")
+def _linked(sent: DataFrame, src: Sources, referred: DataFrame | None = None) -> DataFrame:
+    """Add the submission, ``has_patient`` and, given the ``referred`` keys, ``has_referral``.
+
+    Each is null where its link leads nowhere. Links are first followed by their distinct keys
+    alone, so whole rows are shuffled only if one of their links may be broken.
+    """
+
+    def broken(targets: DataFrame) -> DataFrame:
+        return distinct_rows(sent, *targets.columns).join(targets, targets.columns, "left_anti")
+
+    records, found = src.patients.select("record_number"), F.lit(True)
+    links = {"has_patient": records} | ({} if referred is None else {"has_referral": referred})
+    doubtful, sound = bloom_split(sent, *map(broken, links.values()))
+    if referred is not None:
+        referrals = referred.withColumn("has_referral", found)
+        doubtful = join_salted(doubtful, referrals, REFERRAL_KEY, "left", sent)
+    doubtful = join_patient(doubtful, records.withColumn("has_patient", found), "left", sent)
+    rows = doubtful.unionByName(sound.withColumns(dict.fromkeys(links, found)))
+    return join_submission(rows, src.submissions, "left")
 
 
 def _names_where(faults: dict[str, Column]) -> list[Column]:
@@ -114,4 +129,5 @@ def _names_where(faults: dict[str, Column]) -> list[Column]:
 
 def _store(checked: DataFrame, valid: Column, path: str) -> DataFrame:
     status = F.when(valid, VALID).otherwise(QUARANTINED)
-    return materialize_table(checked.withColumn("status", status), path, ["status"])
+    with unsorted_writes(checked.sparkSession):
+        return materialize_table(checked.withColumn("status", status), path, ["status"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -19,11 +19,14 @@ from pyspark.sql.types import StructType
 
 from linguapath.folders import entries, exists, scratch_folder, shared_folder
 from linguapath.operators.skew import input_bytes, is_small
+from linguapath.session import session_settings
 from linguapath.sources.reader import CATALOG_PREFIX, in_catalog
 
 Stage = Callable[[DataFrame], DataFrame]
 
-MAX_REDEALT_BYTES = 1024**3
+MAX_OPEN_FILES = 32
+# By default Spark gives every core a part of a scan once each part is this large.
+MIN_SPLIT_BYTES = 4 * 1024**2
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -90,6 +93,15 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """In the ``with`` block a task keeps a file open for each partition, and need not sort rows.
+
+    It sorts only what is left once it has ``MAX_OPEN_FILES`` open.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
+    return session_settings(spark, settings)
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay out rows for a write partitioned by ``columns``.
 
@@ -97,10 +109,12 @@ def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     tasks for that and is dealt out to all cores. Only a really small one is gathered into one file
     per partition, so a hot partition never weighs on one task.
     """
-    if input_bytes(rows) > MAX_REDEALT_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if is_small(rows):
+        return rows.repartition(cores, *columns)
+    if input_bytes(rows) > cores * MIN_SPLIT_BYTES:
         return rows
-    keys = columns if is_small(rows) else (*columns, F.spark_partition_id())
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    return rows.repartition(cores, *columns, F.spark_partition_id())
 
 
 @contextmanager

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from linguapath.folders import entries
+from linguapath.operators.pruning import bloom_split
 from linguapath.sinks.tables import clustered, overwrite_partitions, read_table
 from linguapath.sources.schemas import BIGINT
 
@@ -45,19 +46,31 @@ class BatchTable:
         ``scope`` names non-null columns with few values, such as the month. Only stored rows that
         share the batch's values in them are read for the comparison.
         """
-        arrived = rows.select(*self.schema.names).distinct().persist()
+        arrived = rows.select(*self.schema.names).persist()
         try:
             touched = arrived.agg(*map(F.collect_set, scope)).first()
             earlier = self.read().where(F.col(BATCH_ID) < batch_id)
             for column, values in zip(scope, touched):
                 earlier = earlier.where(F.col(column).isin(values))
-            same_row = [arrived[name].eqNullSafe(earlier[name]) for name in self.schema.names]
-            self.write(arrived.join(earlier, same_row, "left_anti"), batch_id)
+            self.write(_unseen(arrived, earlier.drop(BATCH_ID)), batch_id)
         finally:
             arrived.unpersist()
         return self.read().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
 
+def _unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each row that has ``arrived`` and is not among the ``earlier`` ones, once.
+
+    A row whose hash occurs only once is new. Only the others are shuffled and compared in full.
+    """
+    hashed = F.xxhash64(*arrived.columns)
+    arrived, earlier = (rows.withColumn("_hash", hashed) for rows in (arrived, earlier))
+    counts = arrived.union(earlier).groupBy("_hash").count()
+    repeated = counts.where(F.col("count") > 1).select("_hash")
+    (doubtful, new), (rivals, _) = (bloom_split(rows, repeated) for rows in (arrived, earlier))
+    return doubtful.distinct().subtract(rivals).union(new).drop("_hash")
+
+
 class UpdatedTable:
     """A table that batches update by storing only their changes.
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from linguapath.folders import parquet_columns, scratch_folder, table_path
 from linguapath.operators.filters import latest_submissions
 from linguapath.session import session_settings
+from linguapath.sinks.tables import unsorted_writes
 from linguapath.sources.reader import Sources, as_declared, checked_schema, scan_source
 from linguapath.sources.schemas import SOURCE_SCHEMAS
 from linguapath.streaming.admission import Gate
@@ -108,9 +109,10 @@ class StreamJob(ABC):
 
     def _drain(self, writer: DataStreamWriter, checkpoint: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/{checkpoint}")
-        with session_settings(self.spark, STATE_SETTINGS):
-            query = writer.trigger(availableNow=True).start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with unsorted_writes(self.spark):
+            with session_settings(self.spark, STATE_SETTINGS):
+                query = writer.trigger(availableNow=True).start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()

@@ -17,7 +17,11 @@ from linguapath.sources.schemas import FACT_SOURCES, OPTIONAL_COLUMNS
 def version_checksums(src: Sources, in_files: Column) -> DataFrame:
     """A row ``(file, audit_id, checksum)`` for each version in each of these fact files."""
     rows = union_all(_row_checksums(src, name, "audit_id", in_files) for name in FACT_SOURCES)
-    return rows.groupBy("file", "audit_id").agg(_total("checksum").alias("checksum"))
+    # The halves add up as plain integers, which is several times quicker than in decimals.
+    halves = (F.shiftright("checksum", 32), F.col("checksum").bitwiseAND(2**32 - 1))
+    high, low = (F.sum(half).cast("decimal(20, 0)") for half in halves)
+    total = (high * 2**32 + low).cast("decimal(38, 0)")
+    return rows.groupBy("file", "audit_id").agg(total.alias("checksum"))
 
 
 def record_checksums(src: Sources, in_files: Column) -> DataFrame:
@@ -28,7 +32,7 @@ def record_checksums(src: Sources, in_files: Column) -> DataFrame:
 def differing(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """The keys whose checksums do not add up to the same in both states."""
     signed = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
-    change = _total("checksum", F.col("sign")).alias("change")
+    change = F.sum(F.col("checksum").cast("decimal(34, 0)") * F.col("sign")).alias("change")
     return signed.groupBy(key).agg(change).where(F.col("change") != 0).select(key)
 
 
@@ -38,7 +42,3 @@ def _row_checksums(src: Sources, name: str, key: str, in_files: Column) -> DataF
     # The hash skips nulls, so a value could otherwise move to a neighbouring column unnoticed.
     checksum = f"xxhash64({', '.join(f'{column}, isnull({column})' for column in used)})"
     return rows.selectExpr(f"{FILE_ID} AS file", key, f"{checksum} AS checksum")
-
-
-def _total(checksum: str, sign: Column | int = 1) -> Column:
-    return F.sum(F.col(checksum).cast("decimal(34, 0)") * sign)

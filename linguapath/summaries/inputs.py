@@ -13,8 +13,8 @@ from linguapath.operators.filters import latest_submissions
 from linguapath.operators.periods import ReportingWindow
 from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.rows import distinct_rows
-from linguapath.operators.skew import join_dimension, join_salted
-from linguapath.plans.inputs import ReportInputs
+from linguapath.operators.skew import join_dimension, within_keys
+from linguapath.plans.inputs import PathwayStep, ReportInputs, unchanged
 from linguapath.sinks.commits import CommitLog
 from linguapath.sinks.tables import staging
 from linguapath.sources.reader import Sources
@@ -49,12 +49,14 @@ class SummaryInputs(ReportInputs):
     def contacts(self) -> DataFrame:
         return self._for_windows(self._contacts)
 
-    def openings(self) -> DataFrame:
+    def openings(self, step: PathwayStep = unchanged) -> DataFrame:
         treated = self._for_windows(self._store.read("openings", self._recent))
-        return self._history("openings", treated)
+        return self._history("openings", treated, step)
 
-    def contact_context(self, pathways: DataFrame | None = None) -> DataFrame:
-        return self._history("ballots", pathways)
+    def contact_context(
+        self, pathways: DataFrame | None = None, step: PathwayStep = unchanged
+    ) -> DataFrame:
+        return self._history("ballots", pathways, step)
 
     def _used_versions(self) -> DataFrame:
         """The id of each version that counts, and whether it lies in a window."""
@@ -64,13 +66,21 @@ class SummaryInputs(ReportInputs):
     def _for_windows(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _history(self, table: str, pathways: DataFrame | None) -> DataFrame:
-        rows = self._store.read(table, self._in_window)
+    def _for_all_months(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _history(self, table: str, pathways: DataFrame | None, step: PathwayStep) -> DataFrame:
+        """``step`` on a summary of all months, whose rows are dealt out before runs copy them."""
+
+        def stepped(rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+            return step(self._for_all_months(rows if wanted is None else rows.join(wanted, key)))
+
+        stored, key = self._store.read(table, self._in_window), ["pathway_id"]
         if pathways is None or not self.is_short:
-            return rows
-        wanted = distinct_rows(pathways, *self.by, "pathway_id")
-        likely = bloom_filtered(rows, pathways, F.col("pathway_id"))
-        return join_salted(likely, wanted, ["pathway_id"], probe=rows)
+            return within_keys(stepped, key, [stored], [stored])
+        wanted = distinct_rows(pathways, *self.by, *key)
+        likely = bloom_filtered(stored, pathways, F.col("pathway_id"))
+        return within_keys(stepped, key, [likely], [stored], [wanted])
 
 
 class EditionInputs(SummaryInputs):
@@ -98,8 +108,8 @@ class EditionInputs(SummaryInputs):
     def _for_windows(self, rows: DataFrame) -> DataFrame:
         return self._for_editions(rows, self._editions.where("in_window"))
 
-    def _history(self, table: str, pathways: DataFrame | None) -> DataFrame:
-        return self._for_editions(super()._history(table, pathways), self._editions)
+    def _for_all_months(self, rows: DataFrame) -> DataFrame:
+        return self._for_editions(rows, self._editions)
 
     def _for_editions(self, rows: DataFrame, versions: DataFrame) -> DataFrame:
         key = (*self.by, "audit_id")

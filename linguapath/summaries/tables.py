@@ -31,6 +31,7 @@ from linguapath.operators.reductions import (
     opening_candidates,
 )
 from linguapath.operators.rows import having_values
+from linguapath.operators.skew import within_keys
 from linguapath.session import side_by_side
 from linguapath.sources.reader import Sources
 
@@ -67,8 +68,10 @@ def summarise(src: Sources, keep: Keep, few: bool) -> None:
     def referrals_and_their_contacts() -> None:
         usable, marked = usable_referrals(src), marked_contacts(referral_contacts(src))
         referrals = keep("referrals", with_code(usable, *REFERRAL_COLUMNS, "has_patient"))
+        paired = [having_values(referrals, "pathway_id"), marked.where("is_treatment")]
+        probes = [referrals, src.contacts]
         reduced = {
-            "openings": opening_candidates(referrals, marked.where("is_treatment")),
+            "openings": within_keys(opening_candidates, columns.REFERRAL_KEY, paired, probes),
             "contacts": countable_contacts(marked, referrals, src.contacts),
         }
         side_by_side(src.spark, lambda table: keep(*table), list(reduced.items()))
