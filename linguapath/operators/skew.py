@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from threading import Lock
 from weakref import WeakKeyDictionary
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath.operators.rows import among, having_values, union_all
+from linguapath.session import session_settings
 
 ROWS_PER_SLICE_SETTING = "spark.linguapath.skew.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -60,23 +62,45 @@ def task_count(*tables: DataFrame, copies: int = 1) -> int:
     return cores * max(1, math.ceil(copies * size / (cores * STORED_BYTES_PER_TASK)))
 
 
+def bounded_tasks(*tables: DataFrame) -> AbstractContextManager[None]:
+    """In the ``with`` block, jobs on these tables get more tasks as they grow, not larger ones.
+
+    Left alone, Spark shuffles into a fixed number of partitions and fills tasks with up to 128 MB
+    of compressed rows, which spill once they are sorted or grouped. Small shuffles are still merged
+    into few tasks, and a session that asks for smaller tasks keeps them.
+    """
+    spark = tables[0].sparkSession
+    own = spark._jsparkSession.sessionState().conf()
+    partitions = max(own.numShufflePartitions(), task_count(*tables))
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    for key in ("spark.sql.files.maxPartitionBytes", advisory):
+        size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+            spark.conf.get(key, None) or str(STORED_BYTES_PER_TASK)
+        )
+        settings[key] = str(min(size, STORED_BYTES_PER_TASK))
+    return session_settings(spark, settings)
+
+
 def within_keys(
     step: Callable[..., DataFrame],
     on: Sequence[str],
     tables: Sequence[DataFrame],
     probes: Sequence[DataFrame],
     lookups: Sequence[DataFrame] = (),
+    copies: int = 1,
 ) -> DataFrame:
     """``step(*tables, *lookups)``, for a step that never combines rows of different keys.
 
     Rows are dealt by key once, into tasks of bounded size, and none of the step's joins, groupings
     and windows shuffles them again. Keys that are hot in one of the stored ``probes`` take the step
     apart and undealt, so their rows are reduced ahead of each shuffle; for those keys the
-    ``lookups``, which have few rows per key, are broadcast. Null keys are not spread.
+    ``lookups``, which have few rows per key, are broadcast. Null keys are not spread. Tasks leave
+    room for the step to make so many ``copies`` of each row.
     """
     if all(map(is_small, probes)):
         return step(*tables, *lookups)
-    on, tasks = list(on), task_count(*probes)
+    on, tasks = list(on), task_count(*probes, copies=copies)
     found = [keys for probe in probes if (keys := _probed(probe, on).drop_null()).num_rows]
     if not found:
         return step(*(rows.repartition(tasks, *on) for rows in (*tables, *lookups)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -29,7 +30,7 @@ class SummaryInputs(ReportInputs):
 
     def __init__(self, src: Sources, window: ReportingWindow | None, store: SummaryStore):
         super().__init__(src, window)
-        self._store = store
+        self._store, self._copies = store, 1
         self._in_window = dict(self._used_versions().collect())
         self._recent = [version for version, in_window in self._in_window.items() if in_window]
         self._referrals = store.read("referrals", self._recent)
@@ -77,10 +78,10 @@ class SummaryInputs(ReportInputs):
 
         stored, key = self._store.read(table, self._in_window), ["pathway_id"]
         if pathways is None or not self.is_short:
-            return within_keys(stepped, key, [stored], [stored])
+            return within_keys(stepped, key, [stored], [stored], copies=self._copies)
         wanted = distinct_rows(pathways, *self.by, *key)
         likely = bloom_filtered(stored, pathways, F.col("pathway_id"))
-        return within_keys(stepped, key, [likely], [stored], [wanted])
+        return within_keys(stepped, key, [likely], [stored], [wanted], self._copies)
 
 
 class EditionInputs(SummaryInputs):
@@ -97,6 +98,8 @@ class EditionInputs(SummaryInputs):
         self._editions = versions
         super().__init__(src, None, store)
         self.by, self.is_short = (edition,), is_short
+        # A version's rows are copied to each edition in which it is current.
+        self._copies = math.ceil(versions.count() / max(len(self._in_window), 1))
 
     def within_window(self, rows: DataFrame) -> DataFrame:
         periods = self._editions.where("in_window")

@@ -30,6 +30,7 @@ from linguapath.folders import exists, scratch_folder
 from linguapath.functions.dates import month_start
 from linguapath.operators.pruning import is_one_of, needed_rows
 from linguapath.operators.rows import among, union_all
+from linguapath.operators.skew import bounded_tasks
 from linguapath.session import side_by_side
 from linguapath.sinks.commits import CommitLog
 from linguapath.sinks.monthly import target_folder
@@ -174,7 +175,8 @@ def updated_store(
     """The store in ``folder``, brought up to date for these submissions.
 
     Without a folder the summaries last only for the ``with`` block. So they do if a source is a
-    view or the like, since nothing then shows when its rows change.
+    view or the like, since nothing then shows when its rows change. The update, and all that is
+    computed in the block, runs in ``bounded_tasks``.
     """
     unseen = [name for name in SUMMARISED_SOURCES if not src.shows_files(name)]
     with scratch_folder(src.spark) as scratch:
@@ -182,8 +184,9 @@ def updated_store(
             copies = {n: materialize_table(src.as_sent(n), f"{scratch}/{n}") for n in unseen}
             src, folder = src.replace(**copies), None
         store = SummaryStore(src.spark, folder or scratch, afresh)
-        store.update(src, versions)
-        yield store
+        with bounded_tasks(*map(src.as_sent, SUMMARISED_SOURCES)):
+            store.update(src, versions)
+            yield store
 
 
 def _cut_to(ledger: Ledger, src: Sources, versions: DataFrame, due: set[int]) -> Sources:
