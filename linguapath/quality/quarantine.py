@@ -30,7 +30,7 @@ from linguapath.folders import table_path
 from linguapath.operators.joins import join_patient, join_submission
 from linguapath.operators.pruning import bloom_split
 from linguapath.operators.rows import distinct_rows, having_values
-from linguapath.operators.skew import join_salted
+from linguapath.operators.skew import bounded_tasks, join_salted
 from linguapath.sinks.tables import materialize_table, unsorted_writes
 from linguapath.sources.cleaning import cleaned, flag_text
 from linguapath.sources.reader import Sources
@@ -77,8 +77,10 @@ def quarantine_referrals(spark: SparkSession, source: str, target: str | None =
     src = Sources(spark, source)
     sent = src.as_sent("referrals")
     reasons = F.concat_ws(",", *_names_where(referral_faults()))
-    checked = _linked(sent, src).select(*sent.columns, reasons.alias("reasons"))
-    stored = _store(checked, F.col("reasons") == "", table_path(spark, target, "checked_referrals"))
+    path = table_path(spark, target, "checked_referrals")
+    with bounded_tasks(sent, src.patients):
+        checked = _linked(sent, src).select(*sent.columns, reasons.alias("reasons"))
+        stored = _store(checked, F.col("reasons") == "", path)
     return stored.where(F.col("status") == QUARANTINED).select(
         "pathway_id", "record_number", *SUBMISSION_KEY, "reasons"
     )
@@ -92,13 +94,14 @@ def quarantine_contacts(spark: SparkSession, source: str, target: str | None = N
     src = Sources(spark, source)
     sent = src.as_sent("care_contacts")
     referred = distinct_rows(having_values(src.referrals, *REFERRAL_KEY), *REFERRAL_KEY)
-    checked = _linked(sent, src, referred).select(
-        *sent.columns,
-        F.coalesce("provider_id", F.lit("")).alias("provider_id"),
-        F.coalesce(*_names_where(contact_faults()), F.lit(VALID)).alias("verdict"),
-    )
     path = table_path(spark, target, "checked_contacts")
-    stored = _store(checked, F.col("verdict") == VALID, path)
+    with bounded_tasks(sent, src.referrals, src.patients):
+        checked = _linked(sent, src, referred).select(
+            *sent.columns,
+            F.coalesce("provider_id", F.lit("")).alias("provider_id"),
+            F.coalesce(*_names_where(contact_faults()), F.lit(VALID)).alias("verdict"),
+        )
+        stored = _store(checked, F.col("verdict") == VALID, path)
     return stored.groupBy("provider_id", "verdict").agg(F.count("*").alias("contact_rows"))
 
 

@@ -6,10 +6,11 @@ from pathlib import Path
 import pytest
 
 from linguapath.operators import skew
+from linguapath.quality.quarantine import quarantine_contacts, quarantine_referrals
 from linguapath.session import session_settings
 from linguapath.sources.reader import Sources, source_path
 from linguapath.summaries.inputs import edition_inputs
-from tests.support import frame
+from tests.support import assert_matches_sql, frame
 from tests.watching import executed_steps
 
 ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -54,3 +55,10 @@ def test_histories_get_more_tasks_the_more_editions_copy_them(spark, outgrown):
         with executed_steps(spark, "REPARTITION_BY_NUM") as steps:
             openings.write.format("noop").mode("overwrite").save()
     assert min(partition_counts(steps)) > once
+
+
+@pytest.mark.parametrize("job", [quarantine_contacts, quarantine_referrals])
+def test_links_are_followed_in_as_many_tasks_as_the_tables_need(spark, outgrown, job):
+    with executed_steps(spark, "hashpartitioning(record_number") as steps:
+        assert_matches_sql(job(spark, outgrown), job.__name__, outgrown)
+    assert min(partition_counts(steps)) > 2
