@@ -73,12 +73,15 @@ def bounded_tasks(*tables: DataFrame) -> AbstractContextManager[None]:
     own = spark._jsparkSession.sessionState().conf()
     partitions = max(own.numShufflePartitions(), task_count(*tables))
     settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
-    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-    for key in ("spark.sql.files.maxPartitionBytes", advisory):
-        size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-            spark.conf.get(key, None) or str(STORED_BYTES_PER_TASK)
-        )
-        settings[key] = str(min(size, STORED_BYTES_PER_TASK))
+    limits = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": STORED_BYTES_PER_TASK,
+        "spark.sql.files.maxPartitionBytes": STORED_BYTES_PER_TASK,
+        # At its default, a task of this size would read only two files, however small they are.
+        "spark.sql.files.openCostInBytes": STORED_BYTES_PER_TASK // 8,
+    }
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for key, limit in limits.items():
+        settings[key] = str(min(limit, as_bytes(spark.conf.get(key, None) or str(limit))))
     return session_settings(spark, settings)
 
 

@@ -102,6 +102,15 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
+def compact_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """In the ``with`` block Parquet is compressed with Zstandard, unless the session names a codec.
+
+    Source rows then take markedly less room than with Spark's default.
+    """
+    key = "spark.sql.parquet.compression.codec"
+    return session_settings(spark, {key: spark.conf.get(key, None) or "zstd"})
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay out rows for a write partitioned by ``columns``.
 

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from linguapath.folders import parquet_columns, scratch_folder, table_path
 from linguapath.operators.filters import latest_submissions
+from linguapath.operators.skew import bounded_tasks
 from linguapath.session import session_settings
-from linguapath.sinks.tables import unsorted_writes
+from linguapath.sinks.tables import compact_writes, read_table, unsorted_writes
 from linguapath.sources.reader import Sources, as_declared, checked_schema, scan_source
 from linguapath.sources.schemas import SOURCE_SCHEMAS
 from linguapath.streaming.admission import Gate
@@ -88,7 +89,7 @@ class StreamJob(ABC):
         """
         place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
         tables = {name: scan_source(self.spark, self.source, name) for name in self.streamed_tables}
-        with scratch_folder(self.spark) as inbox:
+        with scratch_folder(self.spark) as inbox, compact_writes(self.spark):
             for delivery in range(deliveries):
                 for name, rows in tables.items():
                     dealt = as_declared(rows.where(F.pmod(place, deliveries) == delivery), name)
@@ -99,7 +100,10 @@ class StreamJob(ABC):
     def _process(self, folders: dict[str, str]) -> None:
         streams = {table: self._arriving(table, folder) for table, folder in folders.items()}
         writer = self.transform(self.src.replace(**streams)).writeStream
-        self._drain(writer.outputMode(self.output_mode).foreachBatch(self.store), "checkpoint")
+        # A batch is compared with all that came before it, so all arrivals decide the tasks.
+        arrived = (read_table(self.spark, folders[name], streams[name].schema) for name in streams)
+        with bounded_tasks(*arrived):
+            self._drain(writer.outputMode(self.output_mode).foreachBatch(self.store), "checkpoint")
 
     def _arriving(self, table: str, folder: str) -> DataFrame:
         schema = SOURCE_SCHEMAS[table]
@@ -109,7 +113,7 @@ class StreamJob(ABC):
 
     def _drain(self, writer: DataStreamWriter, checkpoint: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.folder}/{checkpoint}")
-        with unsorted_writes(self.spark):
+        with unsorted_writes(self.spark), compact_writes(self.spark):
             with session_settings(self.spark, STATE_SETTINGS):
                 query = writer.trigger(availableNow=True).start()
             try:

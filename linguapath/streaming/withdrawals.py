@@ -100,15 +100,13 @@ class WithdrawnSubmissions(StreamJob):
             self._restate_alerts(mentioned, current, batch_id)
 
     def result(self) -> DataFrame:
-        contacts = self.landed().select("pathway_id", "audit_id")
+        # Grouping the alerts' text together with the contacts would have Spark sort every contact.
         return (
-            contacts.unionByName(self.alerts.read(), allowMissingColumns=True)
+            self.landed()
             .groupBy("pathway_id")
-            .agg(
-                F.count("audit_id").alias("stored_rows"),
-                F.max("audit_id").alias("last_audit_id"),
-                *(F.max(name).alias(name) for name in ALERTS.names[1:]),
-            )
+            .agg(F.count("audit_id").alias("stored_rows"), F.max("audit_id").alias("last_audit_id"))
+            .join(self.alerts.read(), "pathway_id", "full")
+            .fillna(0, "stored_rows")
         )
 
     def _restate_contacts(self, mentioned: DataFrame, current: DataFrame) -> None:
@@ -121,8 +119,8 @@ class WithdrawnSubmissions(StreamJob):
     def _restate_alerts(self, mentioned: DataFrame, current: DataFrame, batch_id: int) -> None:
         marks = self._marks.read()
         touched = distinct_rows(_of_versions(marks, mentioned), "pathway_id")
-        counted = touched.join(_of_versions(marks, current), "pathway_id", "left")
-        self.alerts.update(alerts_of(counted), batch_id)
+        standing = merge_wait_marks(_of_versions(marks, current), "pathway_id")
+        self.alerts.update(alerts_of(touched.join(standing, "pathway_id", "left")), batch_id)
 
 
 def _of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:

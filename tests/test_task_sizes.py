@@ -9,8 +9,9 @@ from linguapath.operators import skew
 from linguapath.quality.quarantine import quarantine_contacts, quarantine_referrals
 from linguapath.session import session_settings
 from linguapath.sources.reader import Sources, source_path
+from linguapath.streaming.withdrawals import stream_withdrawn_submission
 from linguapath.summaries.inputs import edition_inputs
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, data_files, frame
 from tests.watching import executed_steps
 
 ADVISORY = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -62,3 +63,13 @@ def test_links_are_followed_in_as_many_tasks_as_the_tables_need(spark, outgrown,
     with executed_steps(spark, "hashpartitioning(record_number") as steps:
         assert_matches_sql(job(spark, outgrown), job.__name__, outgrown)
     assert min(partition_counts(steps)) > 2
+
+
+def test_a_stream_compares_in_enough_tasks_and_stores_compactly(spark, outgrown, tmp_path):
+    with executed_steps(spark, "hashpartitioning(_hash") as steps:
+        result = stream_withdrawn_submission(spark, outgrown, str(tmp_path))
+    assert min(partition_counts(steps)) > 2
+    assert {path.name.split(".")[-2] for path in data_files(tmp_path)} == {"zstd"}
+    with executed_steps(spark, "SortAggregate") as sorting:
+        assert_matches_sql(result, "stream_withdrawn_submission", outgrown)
+    assert not sorting
