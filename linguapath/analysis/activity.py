@@ -26,7 +26,7 @@ from linguapath.operators.populations import (
 from linguapath.operators.ranking import first_rows, group_total, running_total, share_of_group
 from linguapath.operators.rows import having_values
 from linguapath.operators.sequences import fill_months
-from linguapath.operators.skew import task_count
+from linguapath.operators.skew import bounded_tasks, task_count
 from linguapath.sinks.tables import checkpointed, materialize_table
 from linguapath.sources.reader import Sources
 
@@ -42,6 +42,11 @@ def activity_by_level(spark: SparkSession, source: str) -> DataFrame:
     of its parts.
     """
     src = Sources(spark, source)
+    with bounded_tasks(src.referrals, src.patients):
+        return checkpointed(_activity_cells(src))
+
+
+def _activity_cells(src: Sources) -> DataFrame:
     flags = ("referred", "accessed", "finished", "recovered")
     any_flag = [F.max(flag).alias(flag) for flag in flags]
     cohort = F.coalesce(language_cohort(PREFERRED_CODE), F.lit("Unknown"))

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from linguapath.analysis.activity import activity_by_level
 from linguapath.operators import skew
 from linguapath.quality.quarantine import quarantine_contacts, quarantine_referrals
 from linguapath.session import session_settings
@@ -73,3 +74,9 @@ def test_a_stream_compares_in_enough_tasks_and_stores_compactly(spark, outgrown,
     with executed_steps(spark, "SortAggregate") as sorting:
         assert_matches_sql(result, "stream_withdrawn_submission", outgrown)
     assert not sorting
+
+
+def test_activity_meets_its_patients_in_as_many_tasks_as_the_tables_need(spark, outgrown):
+    with executed_steps(spark, "hashpartitioning(record_number") as steps:
+        assert_matches_sql(activity_by_level(spark, outgrown), "activity_by_level", outgrown)
+    assert min(partition_counts(steps)) > 2
