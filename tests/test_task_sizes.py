@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from linguapath.analysis.activity import activity_by_level
+from linguapath.history.revisions import report_revisions
 from linguapath.operators import skew
 from linguapath.quality.quarantine import quarantine_contacts, quarantine_referrals
 from linguapath.session import session_settings
@@ -80,3 +81,10 @@ def test_activity_meets_its_patients_in_as_many_tasks_as_the_tables_need(spark,
     with executed_steps(spark, "hashpartitioning(record_number") as steps:
         assert_matches_sql(activity_by_level(spark, outgrown), "activity_by_level", outgrown)
     assert min(partition_counts(steps)) > 2
+
+
+def test_revised_reports_are_computed_in_as_many_tasks_as_the_tables_need(spark, outgrown):
+    with executed_steps(spark, "hashpartitioning(record_number") as steps:
+        revised = report_revisions(spark, outgrown)
+    assert_matches_sql(revised, "report_revisions", outgrown)
+    assert min(partition_counts(steps)) > 2
