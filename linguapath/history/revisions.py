@@ -1,6 +1,6 @@
 """How resubmissions moved the monthly figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linguapath.columns import DISCHARGED_ON, FIRST_THERAPY_ON, PERIOD_START, RECEIVED_ON
@@ -79,24 +79,25 @@ def pathway_revisions(spark: SparkSession, source: str, target: str | None = Non
     side that lacks them. Both sides come from the target's summaries of the versions.
     """
     src, target = Sources(spark, source), output_folder(spark, target)
-    editions, key = ("first_value", "current_value"), ["edition", "pathway_id"]
-    versions, waits = _first_and_current(src, *editions), ["first_wait_days", "second_wait_days"]
+    editions, key = ("first_value", "current_value"), ["pathway_id", "cohort"]
+    versions = _first_and_current(src, *editions)
     first, now = map(F.col, editions)
 
+    def compared(rows: DataFrame, *figures: str) -> DataFrame:
+        # Both sides of all figures share one row until after the shuffle.
+        def sides(figure: str) -> Column:
+            values = (F.max(F.when(F.col("edition") == one, F.col(figure))) for one in editions)
+            texts = (value.cast("string").alias(one) for one, value in zip(editions, values))
+            return F.struct(F.lit(figure).alias("figure"), *texts)
+
+        paired = rows.groupBy(*key).agg(F.array(*map(sides, figures)).alias("figures"))
+        return paired.select(*key, F.inline("figures")).where(~first.eqNullSafe(now))
+
     with edition_inputs(src, versions, "edition", summaries_folder(spark, target)) as inputs:
-        waited = pathway_waits(inputs).unpivot([*key, "cohort"], waits, "figure", "value")
-        decided = pathway_majorities(inputs).selectExpr(
-            *key, "'majority' AS figure", "coalesce(majority, 'Unnamed') AS value"
-        )
-        changed = (
-            waited.withColumn("value", F.col("value").cast("string"))
-            .unionByName(decided, allowMissingColumns=True)
-            .groupBy("pathway_id", "cohort", "figure")
-            .pivot("edition", list(editions))
-            .agg(F.max("value"))
-            .where(~first.eqNullSafe(now))
-        )
-        return materialize_table(changed, f"{target}/pathway_revisions")
+        waits = compared(pathway_waits(inputs), "first_wait_days", "second_wait_days")
+        decided = pathway_majorities(inputs).fillna("Unnamed", "majority")
+        majorities = compared(decided.withColumn("cohort", F.lit(None).cast("string")), "majority")
+        return materialize_table(waits.unionByName(majorities), f"{target}/pathway_revisions")
 
 
 def _first_and_current(src: Sources, *names: str) -> DataFrame:

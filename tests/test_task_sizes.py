@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from linguapath.analysis.activity import activity_by_level
-from linguapath.history.revisions import report_revisions
+from linguapath.history.revisions import pathway_revisions, report_revisions
 from linguapath.operators import skew
 from linguapath.quality.quarantine import quarantine_contacts, quarantine_referrals
 from linguapath.session import session_settings
@@ -88,3 +88,11 @@ def test_revised_reports_are_computed_in_as_many_tasks_as_the_tables_need(spark,
         revised = report_revisions(spark, outgrown)
     assert_matches_sql(revised, "report_revisions", outgrown)
     assert min(partition_counts(steps)) > 2
+
+
+def test_a_pathway_is_not_shuffled_once_for_each_figure(spark, outgrown):
+    with executed_steps(spark, "hashpartitioning(pathway_id") as steps:
+        revised = pathway_revisions(spark, outgrown)
+    assert_matches_sql(revised, "pathway_revisions", outgrown)
+    assert min(partition_counts(steps)) > 2
+    assert not any("figure#" in step.description for step in steps)
