@@ -92,7 +92,10 @@ def bloom_filtered(table: DataFrame, wanted: DataFrame, key: Column) -> DataFram
     """
     if is_small(table):
         return table
-    return table.join(*_bloom_filter(wanted, key), "left_semi")
+    # A semi join would be moved below the hash, and work it out anew for each of the key's bits.
+    hashed = table.withColumn("_key_hash", F.xxhash64(key))
+    words, may_hold = _bloom_filter(wanted, key, F.col("_key_hash"))
+    return hashed.join(words, may_hold).drop("_key_hash", *words.columns)
 
 
 def bloom_split(table: DataFrame, *wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,23 +108,28 @@ def bloom_split(table: DataFrame, *wanted: DataFrame) -> tuple[DataFrame, DataFr
         return table, table.limit(0)
     marked, likely = table.withColumn("_likely", F.lit(False)), F.col("_likely")
     for keys in wanted:
-        joined = marked.join(*_bloom_filter(keys, F.struct(*keys.columns)), "left")
+        key = F.struct(*keys.columns)
+        joined = marked.join(*_bloom_filter(keys, key, F.xxhash64(key)), "left")
         marked = joined.select(*table.columns, (likely | F.isnotnull("_word")).alias("_likely"))
     return marked.where(likely).drop("_likely"), marked.where(~likely).drop("_likely")
 
 
-def _bloom_filter(wanted: DataFrame, key: Column) -> tuple[DataFrame, Column]:
-    """The words of the filter, and the condition on which a row that may be wanted joins one."""
-    hashed = F.xxhash64(key)
-    word = F.shiftrightunsigned(hashed, 64 - FILTER_WORD_BITS)
-    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+def _bloom_filter(wanted: DataFrame, key: Column, hashed: Column) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition on which a row's ``hashed`` key joins one."""
+    word, mask = _word_and_mask(F.xxhash64(key))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    word, mask = _word_and_mask(hashed)
     may_hold = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
     return F.broadcast(words), may_hold
 
 
+def _word_and_mask(hashed: Column) -> tuple[Column, Column]:
+    word = F.shiftrightunsigned(hashed, 64 - FILTER_WORD_BITS)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return word, reduce(lambda one, other: one.bitwiseOR(other), bits)
+
+
 def needed_rows(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Cut ``table`` by the ranges and by a Bloom filter of a whole-number ``key`` of ``wanted``.
 

@@ -37,8 +37,8 @@ from linguapath.sinks.tables import materialize_table, scratch_database
 from linguapath.sources.loading import store_sources
 from linguapath.sources.reader import CATALOG_PREFIX, Sources
 from linguapath.sources.schemas import REPORT_SOURCES
-from linguapath.summaries.inputs import SummaryInputs
-from linguapath.summaries.store import summaries_folder, updated_store
+from linguapath.summaries.inputs import run_inputs
+from linguapath.summaries.store import summaries_folder
 
 REPORTS = (TOP_LANGUAGES, AVG_WAITS, INTERPRETER_PRESENT, DISCHARGE_CODES, OUTCOMES)
 
@@ -100,9 +100,8 @@ def refresh_reports(
     due = owed[:stop_after]
 
     with ExitStack() as held:
-        current, folder = latest_submissions(src.submissions), summaries_folder(spark, target)
-        store = held.enter_context(updated_store(src, current, folder, afresh))
-        inputs = {own: SummaryInputs(src, own, store) for own in set(windows.values())}
+        folder = summaries_folder(spark, target)
+        inputs = held.enter_context(run_inputs(src, windows.values(), folder, afresh))
         names = [report.name for report in due]
         prepare = {n: held.enter_context(tables[n].replacing(windows[n])) for n in names}
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,11 @@ from linguapath.operators.filters import latest_submissions
 from linguapath.operators.periods import ReportingWindow
 from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.rows import distinct_rows
-from linguapath.operators.skew import join_dimension, within_keys
+from linguapath.operators.skew import bounded_tasks, is_small, join_dimension, within_keys
 from linguapath.plans.inputs import PathwayStep, ReportInputs, unchanged
+from linguapath.session import side_by_side
 from linguapath.sinks.commits import CommitLog
-from linguapath.sinks.tables import staging
+from linguapath.sinks.tables import Stage, staging
 from linguapath.sources.reader import Sources
 from linguapath.summaries.store import SummaryStore, updated_store
 
@@ -25,16 +26,25 @@ from linguapath.summaries.store import SummaryStore, updated_store
 class SummaryInputs(ReportInputs):
     """One run's inputs from a store that is up to date for the current versions.
 
-    Of the sources, only the submissions and the language lookup are read.
+    Of the sources, only the submissions and the language lookup are read. With a ``stage``, a
+    window that fills little of its batches is picked out of them once for all reports.
     """
 
-    def __init__(self, src: Sources, window: ReportingWindow | None, store: SummaryStore):
+    def __init__(
+        self,
+        src: Sources,
+        window: ReportingWindow | None,
+        store: SummaryStore,
+        stage: Stage | None = None,
+    ):
         super().__init__(src, window)
         self._store, self._copies = store, 1
         self._in_window = dict(self._used_versions().collect())
         self._recent = [version for version, in_window in self._in_window.items() if in_window]
-        self._referrals = store.read("referrals", self._recent)
-        self._contacts = store.read("contacts", self._recent)
+        tables = [store.read(table, self._recent) for table in ("referrals", "contacts")]
+        if stage and store.is_mixed(self._recent) and not all(map(is_small, tables)):
+            tables = side_by_side(src.spark, stage, [rows.drop("record_number") for rows in tables])
+        self._referrals, self._contacts = tables
 
     @property
     def usable(self) -> DataFrame:
@@ -79,9 +89,10 @@ class SummaryInputs(ReportInputs):
         stored, key = self._store.read(table, self._in_window), ["pathway_id"]
         if pathways is None or not self.is_short:
             return within_keys(stepped, key, [stored], [stored], copies=self._copies)
-        wanted = distinct_rows(pathways, *self.by, *key)
+        # The few others that pass the filter cost less than a join, unless every run copies them.
+        wanted = [distinct_rows(pathways, *self.by, *key)] if self.by else []
         likely = bloom_filtered(stored, pathways, F.col("pathway_id"))
-        return within_keys(stepped, key, [likely], [stored], [wanted], self._copies)
+        return within_keys(stepped, key, [likely], [stored], wanted, self._copies)
 
 
 class EditionInputs(SummaryInputs):
@@ -120,6 +131,26 @@ class EditionInputs(SummaryInputs):
         return join_dimension(rows, versions.select(*key), known)
 
 
+@contextmanager
+def run_inputs(
+    src: Sources, windows: Iterable[ReportingWindow], folder: str, afresh: bool = False
+) -> Iterator[dict[ReportingWindow, SummaryInputs]]:
+    """Each window's inputs on the ``updated_store`` in ``folder``, for use in the ``with`` block.
+
+    The block's shuffles are sized by the windows' rows, so a short run on a long history does not
+    cut its few rows into as many pieces as a backfill needs.
+    """
+    current = latest_submissions(src.submissions)
+    with (
+        updated_store(src, current, folder, afresh, bound_block=False) as store,
+        staging(src.spark) as stage,
+    ):
+        inputs = {window: SummaryInputs(src, window, store, stage) for window in set(windows)}
+        recent = (rows for own in inputs.values() for rows in (own.usable, own.stored_contacts))
+        with bounded_tasks(current, *recent):
+            yield inputs
+
+
 @contextmanager
 def cheapest_inputs(src: Sources, window: ReportingWindow, folder: str) -> Iterator[ReportInputs]:
     """Inputs for a single report: on the store in ``folder`` if there is one, else on the sources.

@@ -16,8 +16,8 @@ Compacting regroups them by month, from the summaries alone.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from functools import partial
 from typing import Any
@@ -127,6 +127,12 @@ class SummaryStore:
         held = {version: self._ledger.versions[version] for version in versions}
         return self._ledger.rows_of(table, "audit_id", held)
 
+    def is_mixed(self, versions: Collection[int]) -> bool:
+        """Whether the batches of these versions consist mostly of other versions."""
+        held = self._ledger.versions
+        opened = {held[version].batch for version in versions}
+        return sum(at.batch in opened for at in held.values()) > 2 * len(versions)
+
     def _follow_files(self, src: Sources, ledger: Ledger, batch: int, keep: Keep) -> None:
         """Enter new and altered files in the ``ledger``, and strike out what they outdate."""
         files = src.files(SUMMARISED_SOURCES)
@@ -170,13 +176,17 @@ def summaries_folder(spark: SparkSession, target: str) -> str:
 
 @contextmanager
 def updated_store(
-    src: Sources, versions: DataFrame, folder: str | None, afresh: bool = False
+    src: Sources,
+    versions: DataFrame,
+    folder: str | None,
+    afresh: bool = False,
+    bound_block: bool = True,
 ) -> Iterator[SummaryStore]:
     """The store in ``folder``, brought up to date for these submissions.
 
     Without a folder the summaries last only for the ``with`` block. So they do if a source is a
-    view or the like, since nothing then shows when its rows change. The update, and all that is
-    computed in the block, runs in ``bounded_tasks``.
+    view or the like, since nothing then shows when its rows change. The update runs in the sources'
+    ``bounded_tasks``, and with ``bound_block`` so does all that is computed in the block.
     """
     unseen = [name for name in SUMMARISED_SOURCES if not src.shows_files(name)]
     with scratch_folder(src.spark) as scratch:
@@ -184,8 +194,11 @@ def updated_store(
             copies = {n: materialize_table(src.as_sent(n), f"{scratch}/{n}") for n in unseen}
             src, folder = src.replace(**copies), None
         store = SummaryStore(src.spark, folder or scratch, afresh)
-        with bounded_tasks(*map(src.as_sent, SUMMARISED_SOURCES)):
+        with ExitStack() as bounds:
+            bounds.enter_context(bounded_tasks(*map(src.as_sent, SUMMARISED_SOURCES)))
             store.update(src, versions)
+            if not bound_block:
+                bounds.close()
             yield store
 
 
