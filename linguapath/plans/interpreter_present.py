@@ -43,11 +43,11 @@ def preferred_languages(inputs: ReportInputs, pathways: DataFrame | None = None)
 
     A treatment code differs from some code of a name exactly if it differs from the least or the
     greatest. Keeping only those bounds a pathway's rows by the size of the language lookup.
-    Given ``pathways``, most others are dropped before the shuffle.
+    Given ``pathways`` with their versions, most others are dropped before the shuffle.
     """
     coded = having_values(inputs.referrals(), "pathway_id", PREFERRED_CODE)
     if pathways is not None:
-        coded = bloom_filtered(coded, pathways, F.col("pathway_id"))
+        coded = bloom_filtered(coded, pathways, F.struct(*REFERRAL_KEY))
     extremes = F.array_distinct(F.array(F.min(PREFERRED_CODE), F.max(PREFERRED_CODE)))
     return (
         lookup_language(coded, inputs.src.languages, PREFERRED_CODE, "preferred_lang")

@@ -62,7 +62,7 @@ class SummaryInputs(ReportInputs):
 
     def openings(self, step: PathwayStep = unchanged) -> DataFrame:
         treated = self._for_windows(self._store.read("openings", self._recent))
-        return self._history("openings", treated, step)
+        return self._history("openings", treated if self.is_short else None, step)
 
     def contact_context(
         self, pathways: DataFrame | None = None, step: PathwayStep = unchanged
@@ -87,10 +87,10 @@ class SummaryInputs(ReportInputs):
             return step(self._for_all_months(rows if wanted is None else rows.join(wanted, key)))
 
         stored, key = self._store.read(table, self._in_window), ["pathway_id"]
-        if pathways is None or not self.is_short:
+        if pathways is None:
             return within_keys(stepped, key, [stored], [stored], copies=self._copies)
         # The few others that pass the filter cost less than a join, unless every run copies them.
-        wanted = [distinct_rows(pathways, *self.by, *key)] if self.by else []
+        wanted = [distinct_rows(pathways, *self.by, *key)] if self.by and self.is_short else []
         likely = bloom_filtered(stored, pathways, F.col("pathway_id"))
         return within_keys(stepped, key, [likely], [stored], wanted, self._copies)
 

@@ -34,7 +34,7 @@ from linguapath.operators.skew import bounded_tasks
 from linguapath.session import side_by_side
 from linguapath.sinks.commits import CommitLog
 from linguapath.sinks.monthly import target_folder
-from linguapath.sinks.tables import materialize_table, staging
+from linguapath.sinks.tables import compact_writes, materialize_table, staging
 from linguapath.sources.reader import FILE_ID, Sources
 from linguapath.sources.schemas import FACT_SOURCES
 from linguapath.summaries.changes import differing, record_checksums, version_checksums
@@ -89,6 +89,22 @@ class SummaryStore:
         self._ledger = ledger
         return {version for version, at in ledger.versions.items() if at.batch == batch}
 
+    def fill(self, src: Sources, versions: DataFrame) -> None:
+        """Summarise these submissions for this object alone, without a commit.
+
+        No later update builds on them, so checksums and record numbers are not kept.
+        """
+        wanted, ledger = _by_version(versions, F.lit(0)), Ledger(self._spark, self._folder, {})
+        batch = ledger.next_batch
+
+        def keep(table: str, rows: DataFrame) -> DataFrame:
+            return ledger.add(batch, "_passing", table, rows.drop("record_number"))
+
+        with compact_writes(self._spark):
+            summarise(_cut_to(ledger, src, versions, set(wanted)), keep, few=False)
+        ledger.versions = {version: Held(batch, stamp) for version, stamp in wanted.items()}
+        self._ledger = ledger
+
     def compact(self, current: DataFrame) -> set[int]:
         """Give each month of the ``current`` submissions a batch of its own; return the ids moved.
 
@@ -196,7 +212,7 @@ def updated_store(
         store = SummaryStore(src.spark, folder or scratch, afresh)
         with ExitStack() as bounds:
             bounds.enter_context(bounded_tasks(*map(src.as_sent, SUMMARISED_SOURCES)))
-            store.update(src, versions)
+            (store.update if folder else store.fill)(src, versions)
             if not bound_block:
                 bounds.close()
             yield store

@@ -17,12 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath import columns
-from linguapath.operators.populations import (
-    referral_contacts,
-    treatment_contacts,
-    usable_referrals,
-    with_patient,
-)
+from linguapath.operators.filters import latest_submissions, usable_pathways
+from linguapath.operators.joins import join_submission
+from linguapath.operators.populations import referral_contacts, treatment_contacts, with_patient
 from linguapath.operators.reductions import (
     OPENING_REFERRAL,
     VOTING_CONTACT,
@@ -56,18 +53,19 @@ def summarise(src: Sources, keep: Keep, few: bool) -> None:
     ``few`` says that these versions need only a small part of the patients.
     """
     src = src.replace(patients=src.as_sent("patients").withColumn("has_patient", F.lit(True)))
-
-    def with_code(rows: DataFrame, *kept: str) -> DataFrame:
-        joined = with_patient(rows, src, "left", few)
-        return joined.select(*kept, "record_number", columns.PREFERRED_CODE)
+    current = latest_submissions(src.submissions)
+    patient = ("record_number", columns.PREFERRED_CODE)
 
     def ballots() -> None:
         voting = having_values(treatment_contacts(src), "pathway_id")
-        keep("ballots", with_code(voting, *VOTING_CONTACT))
+        keep("ballots", with_patient(voting, src, "left", few).select(*VOTING_CONTACT, *patient))
 
     def referrals_and_their_contacts() -> None:
-        usable, marked = usable_referrals(src), marked_contacts(referral_contacts(src))
-        referrals = keep("referrals", with_code(usable, *REFERRAL_COLUMNS, "has_patient"))
+        usable = usable_pathways(join_submission(src.referrals, current, "left_semi"))
+        # Periods are attached after the patients, so that they are not shuffled with every row.
+        dated = join_submission(with_patient(usable, src, "left", few), current)
+        referrals = keep("referrals", dated.select(*REFERRAL_COLUMNS, "has_patient", *patient))
+        marked = marked_contacts(referral_contacts(src))
         paired = [having_values(referrals, "pathway_id"), marked.where("is_treatment")]
         probes = [referrals, src.contacts]
         reduced = {

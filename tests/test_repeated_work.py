@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from linguapath.history.revisions import report_revisions
 from linguapath.operators import skew
 from linguapath.operators.pruning import bloom_filtered
 from linguapath.plans.refresh import refresh_reports, stored_measures
@@ -50,3 +51,12 @@ def test_a_bloom_filter_hashes_each_row_once(spark, as_if_large):
         kept = bloom_filtered(spark.range(1000), spark.range(3), F.col("id")).collect()
     assert sorted(kept) == [(0,), (1,), (2,)]
     assert steps and not any("xxhash64" in step.description for step in steps)
+
+
+def test_revised_reports_store_nothing_that_only_a_later_run_would_need(spark, year):
+    with executed_steps(spark, "InsertIntoHadoopFsRelationCommand") as writes:
+        revised = report_revisions(spark, year)
+    assert any("/ballots" in step.description for step in writes)
+    for unneeded in ("checksum", "record_number"):
+        assert not any(unneeded in step.description for step in writes)
+    assert_matches_sql(revised, "report_revisions", year)
