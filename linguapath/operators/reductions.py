@@ -21,7 +21,7 @@ from linguapath.columns import (
     REFERRAL_KEY,
     TREATMENT_CODE,
 )
-from linguapath.functions.conditions import attended, completed_course, includes_treatment
+from linguapath.functions.conditions import attended, completed_course, holds, includes_treatment
 from linguapath.operators.joins import join_contacts
 from linguapath.operators.pruning import bloom_filtered
 from linguapath.operators.ranking import first_rows
@@ -39,23 +39,37 @@ def marked_contacts(contacts: DataFrame) -> DataFrame:
     return contacts.select(*VOTING_CONTACT, *period, INTERPRETER_CODE, is_treatment)
 
 
-def countable_contacts(marked: DataFrame, referrals: DataFrame, probe: DataFrame) -> DataFrame:
+def countable_contacts(
+    marked: DataFrame, referrals: DataFrame, treatments: DataFrame, probe: DataFrame
+) -> DataFrame:
     """The few contacts that the interpreter or the outcomes report can count.
 
     Those are the treatments held outside some preferred code of their pathway, and all contacts of
-    a course that someone who prefers another language than English has completed. A pathway that
-    names no language but English has neither, so its rows are dropped before they are shuffled.
+    a course that someone who prefers another language than English has completed. Most rows that can
+    be neither are dropped before they are shuffled: all of a pathway in a version where it names no
+    language but English, and all but its treatments where it has no such course. ``treatments`` are
+    those of ``marked``, from wherever they are cheapest to read.
     """
     code, held_in = F.col(PREFERRED_CODE), F.col(TREATMENT_CODE)
-    not_english = (referrals.where(code != codes.ENGLISH), marked.where(held_in != codes.ENGLISH))
-    wanted = union_all(rows.select("pathway_id") for rows in not_english)
-    marked, referrals = (
-        bloom_filtered(rows, wanted, F.col("pathway_id")) for rows in (marked, referrals)
+    has_outcome = completed_course() & (code != codes.ENGLISH)
+
+    def keys(rows: DataFrame, is_treatment: bool) -> DataFrame:
+        return rows.select(*REFERRAL_KEY, F.lit(is_treatment).alias("is_treatment"))
+
+    wanted = union_all(
+        [
+            keys(referrals.where(code != codes.ENGLISH), True),
+            keys(treatments.where(held_in != codes.ENGLISH), True),
+            keys(referrals.where(has_outcome), False),
+        ]
     )
+    key = F.struct(*REFERRAL_KEY, holds("is_treatment"))
+    marked = bloom_filtered(marked, wanted, key)
+    referrals = bloom_filtered(referrals.withColumn("is_treatment", F.lit(True)), wanted, key)
     pathways = referrals.groupBy(*REFERRAL_KEY).agg(
         F.min(code).alias("least"),
         F.max(code).alias("greatest"),
-        F.bool_or(completed_course() & (code != codes.ENGLISH)).alias("has_outcome"),
+        F.bool_or(has_outcome).alias("has_outcome"),
     )
     mismatches = (held_in != F.col("least")) | (held_in != F.col("greatest"))
     return (

@@ -18,7 +18,6 @@ from linguapath.functions.classifiers import language_cohort
 from linguapath.functions.dates import in_period, month_start, wait_days
 from linguapath.functions.rates import round_days, wait_gap
 from linguapath.operators.joins import lookup_language
-from linguapath.operators.rows import distinct_rows
 from linguapath.plans.inputs import ReportInputs
 from linguapath.plans.report import Report
 from linguapath.sources.reader import Sources
@@ -40,16 +39,17 @@ def opening_contacts(inputs: ReportInputs) -> DataFrame:
 
 def _first_two(candidates: DataFrame, languages: DataFrame, *by: str) -> DataFrame:
     key = (*by, "pathway_id", "cohort")
-    # Equal rows, which two current versions of a period give, share a rank and are merged after.
     in_order = Window.partitionBy(*key).orderBy(*CONTACT_ORDER)
-    numbered = (
+    number = F.dense_rank().over(in_order).alias("contact_number")
+    # Equal rows, which two current versions of a period give, share a rank; the first is kept.
+    is_repeat = (F.row_number().over(in_order) > F.rank().over(in_order)).alias("is_repeat")
+    opening = (
         lookup_language(candidates, languages, PREFERRED_CODE, "preferred_lang")
         .withColumn("cohort", language_cohort(PREFERRED_CODE))
-        .transform(distinct_rows, *key, "audit_id", *CONTACT_ORDER)
-        .withColumn("contact_number", F.dense_rank().over(in_order))
-        .where(F.col("contact_number") <= 2)
+        .select(*key, number, *CONTACT_ORDER, is_repeat)
+        .where((F.col("contact_number") <= 2) & ~F.col("is_repeat"))
+        .drop("is_repeat")
     )
-    opening = distinct_rows(numbered, *key, "contact_number", *CONTACT_ORDER)
     return opening.withColumn("wait", wait_days(RECEIVED_ON, CONTACT_DATE))
 
 

@@ -62,12 +62,14 @@ class SummaryInputs(ReportInputs):
 
     def openings(self, step: PathwayStep = unchanged) -> DataFrame:
         treated = self._for_windows(self._store.read("openings", self._recent))
-        return self._history("openings", treated if self.is_short else None, step)
+        stored = self._store.read("openings", self._in_window)
+        return self._history(stored, treated if self.is_short else None, step)
 
     def contact_context(
         self, pathways: DataFrame | None = None, step: PathwayStep = unchanged
     ) -> DataFrame:
-        return self._history("ballots", pathways, step)
+        ballots = self._store.read("ballots", self._in_window)
+        return self._history(ballots.where("votes").drop("votes"), pathways, step)
 
     def _used_versions(self) -> DataFrame:
         """The id of each version that counts, and whether it lies in a window."""
@@ -80,13 +82,15 @@ class SummaryInputs(ReportInputs):
     def _for_all_months(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _history(self, table: str, pathways: DataFrame | None, step: PathwayStep) -> DataFrame:
+    def _history(
+        self, stored: DataFrame, pathways: DataFrame | None, step: PathwayStep
+    ) -> DataFrame:
         """``step`` on a summary of all months, whose rows are dealt out before runs copy them."""
 
         def stepped(rows: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
             return step(self._for_all_months(rows if wanted is None else rows.join(wanted, key)))
 
-        stored, key = self._store.read(table, self._in_window), ["pathway_id"]
+        key = ["pathway_id"]
         if pathways is None:
             return within_keys(stepped, key, [stored], [stored], copies=self._copies)
         # The few others that pass the filter cost less than a join, unless every run copies them.

@@ -15,7 +15,7 @@ from linguapath.operators.rows import among
 from linguapath.sinks.tables import materialize_table, no_rows
 
 # Raise this when the tables or the rules behind them change, and every store starts afresh.
-FORMAT = 1
+FORMAT = 2
 
 
 class Held(NamedTuple):

@@ -3,7 +3,8 @@
 - ``referrals``: its usable referral rows, each with the preferred code and ``has_patient``.
 - ``contacts``: those that the interpreter report or the outcomes report can count.
 - ``openings``: each pathway's candidates for its first and second treatment.
-- ``ballots``: the treatments that vote on a pathway's majority language.
+- ``ballots``: its attended treatments. One that has both ids of the version ``votes`` on its
+  pathway's majority language.
 
 Languages are kept as codes, so a change to the language lookup outdates nothing. A row whose
 patient is missing is kept with its record number, so that the record is noticed if it comes later.
@@ -12,14 +13,20 @@ patient is missing is kept with its record number, so that the record is noticed
 from __future__ import annotations
 
 from collections.abc import Callable
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linguapath import columns
-from linguapath.operators.filters import latest_submissions, usable_pathways
+from linguapath.functions.conditions import holds
+from linguapath.operators.filters import (
+    attended_treatment_contacts,
+    latest_submissions,
+    usable_pathways,
+)
 from linguapath.operators.joins import join_submission
-from linguapath.operators.populations import referral_contacts, treatment_contacts, with_patient
+from linguapath.operators.populations import referral_contacts, with_patient
 from linguapath.operators.reductions import (
     OPENING_REFERRAL,
     VOTING_CONTACT,
@@ -28,7 +35,7 @@ from linguapath.operators.reductions import (
     opening_candidates,
 )
 from linguapath.operators.rows import having_values
-from linguapath.operators.skew import within_keys
+from linguapath.operators.skew import join_dimension, within_keys
 from linguapath.session import side_by_side
 from linguapath.sources.reader import Sources
 
@@ -56,22 +63,28 @@ def summarise(src: Sources, keep: Keep, few: bool) -> None:
     current = latest_submissions(src.submissions)
     patient = ("record_number", columns.PREFERRED_CODE)
 
-    def ballots() -> None:
-        voting = having_values(treatment_contacts(src), "pathway_id")
-        keep("ballots", with_patient(voting, src, "left", few).select(*VOTING_CONTACT, *patient))
-
-    def referrals_and_their_contacts() -> None:
+    def coded_referrals() -> DataFrame:
         usable = usable_pathways(join_submission(src.referrals, current, "left_semi"))
         # Periods are attached after the patients, so that they are not shuffled with every row.
         dated = join_submission(with_patient(usable, src, "left", few), current)
-        referrals = keep("referrals", dated.select(*REFERRAL_COLUMNS, "has_patient", *patient))
-        marked = marked_contacts(referral_contacts(src))
-        paired = [having_values(referrals, "pathway_id"), marked.where("is_treatment")]
+        return keep("referrals", dated.select(*REFERRAL_COLUMNS, "has_patient", *patient))
+
+    def coded_treatments() -> DataFrame:
+        ids = current.select("audit_id", F.col("unique_submission_id").alias("own_id"))
+        sent = join_dimension(having_values(src.contacts, "pathway_id"), ids, ["audit_id"])
+        votes = holds(F.col("unique_submission_id") == F.col("own_id"))
+        held = attended_treatment_contacts(sent).withColumn("votes", votes)
+        coded = with_patient(held, src, "left", few)
+        return keep("ballots", coded.select(*VOTING_CONTACT, "votes", *patient))
+
+    def openings() -> None:
+        paired = [having_values(referrals, "pathway_id"), ballots]
         probes = [referrals, src.contacts]
-        reduced = {
-            "openings": within_keys(opening_candidates, columns.REFERRAL_KEY, paired, probes),
-            "contacts": countable_contacts(marked, referrals, src.contacts),
-        }
-        side_by_side(src.spark, lambda table: keep(*table), list(reduced.items()))
+        keep("openings", within_keys(opening_candidates, columns.REFERRAL_KEY, paired, probes))
+
+    def contacts() -> None:
+        marked = marked_contacts(referral_contacts(src))
+        keep("contacts", countable_contacts(marked, referrals, ballots, src.contacts))
 
-    side_by_side(src.spark, lambda step: step(), [referrals_and_their_contacts, ballots])
+    referrals, ballots = side_by_side(src.spark, call, [coded_referrals, coded_treatments])
+    side_by_side(src.spark, call, [openings, contacts])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linguapath.history.revisions import report_revisions
 from linguapath.operators import skew
 from linguapath.operators.pruning import bloom_filtered
-from linguapath.plans.refresh import refresh_reports, stored_measures
+from linguapath.plans.refresh import backfill_all_reports, refresh_reports, stored_measures
 from linguapath.session import session_settings
 from linguapath.sources.reader import Sources
 from tests.support import JAN, Service, assert_matches_sql, day
@@ -60,3 +60,11 @@ def test_revised_reports_store_nothing_that_only_a_later_run_would_need(spark, y
     for unneeded in ("checksum", "record_number"):
         assert not any(unneeded in step.description for step in writes)
     assert_matches_sql(revised, "report_revisions", year)
+
+
+def test_a_backfill_finds_treatments_once_and_lets_only_well_filed_ones_vote(spark, year):
+    with executed_steps(spark, "care_contacts.parquet") as steps:
+        stored = backfill_all_reports(spark, year)
+    # The checksums, the probes for two hot keys, the treatments and the countable contacts.
+    assert len(scans(steps, "care_contacts.parquet")) == 5
+    assert_matches_sql(stored, "backfill_all_reports", year)
