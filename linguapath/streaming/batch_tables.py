stream_withdrawn_submission: stop rereading within a micro-batch

Symptom: Every micro-batch read its own rows, the held contacts and the wait marks several times over.
Evidence: In the event log the staged batch was scanned whole four times, the count of repeated contact hashes ran three times, and the wait marks were scanned and shuffled twice.
Fix: Stage the batch by kind of row, store the repeated hashes once, find the months to restate without a scan, and get touched and standing pathways from one grouping.
Effect: at 1 GB of input CPU 2752 -> 1538 s, shuffle 4.32 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 19.76 -> 14.97 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 13093 -> 7468 s, shuffle 26.70 -> 14.09 GB, spill 0.00 -> 0.00 GB, read 117.71 -> 89.23 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 772 MB; with hot keys, at 1 GB of input CPU 2173 -> 1777 s, shuffle 3.34 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 16.66 -> 12.81 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 243 -> 201 MB.

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from linguapath.folders import entries
+from linguapath.folders import entries, exists
 from linguapath.operators.pruning import bloom_split
-from linguapath.sinks.tables import clustered, overwrite_partitions, read_table
+from linguapath.sinks.tables import Stage, clustered, overwrite_partitions, read_table, staging
 from linguapath.sources.schemas import BIGINT
 
 BATCH_ID = "batch_id"
@@ -39,6 +39,11 @@ class BatchTable:
             stamped = clustered(stamped, *self.partition_by)
         overwrite_partitions(stamped, self.path, *self.partition_by, BATCH_ID)
 
+    def has_partition(self, batch_id: int, *values: object) -> bool:
+        """Whether a batch stored rows under these values of ``partition_by``. No row is read."""
+        names = map("{}={}".format, (*self.partition_by, BATCH_ID), (*values, batch_id))
+        return exists(self.spark, "/".join([self.path, *names]))
+
     def append_unseen(self, rows: DataFrame, batch_id: int, scope: Sequence[str]) -> DataFrame:
         """Store each of ``rows`` that no earlier batch stored, once, and return those.
 
@@ -52,13 +57,14 @@ class BatchTable:
             earlier = self.read().where(F.col(BATCH_ID) < batch_id)
             for column, values in zip(scope, touched):
                 earlier = earlier.where(F.col(column).isin(values))
-            self.write(_unseen(arrived, earlier.drop(BATCH_ID)), batch_id)
+            with staging(self.spark) as stage:
+                self.write(_unseen(arrived, earlier.drop(BATCH_ID), stage), batch_id)
         finally:
             arrived.unpersist()
         return self.read().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
 
-def _unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+def _unseen(arrived: DataFrame, earlier: DataFrame, stage: Stage) -> DataFrame:
     """Each row that has ``arrived`` and is not among the ``earlier`` ones, once.
 
     A row whose hash occurs only once is new. Only the others are shuffled and compared in full.
@@ -66,7 +72,8 @@ def _unseen(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     hashed = F.xxhash64(*arrived.columns)
     arrived, earlier = (rows.withColumn("_hash", hashed) for rows in (arrived, earlier))
     counts = arrived.union(earlier).groupBy("_hash").count()
-    repeated = counts.where(F.col("count") > 1).select("_hash")
+    # Three branches filter by these hashes, and each would otherwise count all rows again.
+    repeated = stage(counts.where(F.col("count") > 1).select("_hash"))
     (doubtful, new), (rivals, _) = (bloom_split(rows, repeated) for rows in (arrived, earlier))
     return doubtful.distinct().subtract(rivals).union(new).drop("_hash")
 

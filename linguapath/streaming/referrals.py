@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,11 +106,15 @@ def wait_marks(referrals: DataFrame) -> DataFrame:
     )
 
 
-def merge_wait_marks(marks: DataFrame, *group: str) -> DataFrame:
-    """One row of ``wait_marks`` for each group. The result can be merged again."""
+def merge_wait_marks(marks: DataFrame, *group: str, flags: Sequence[str] = ()) -> DataFrame:
+    """One row of ``wait_marks`` for each group. The result can be merged again.
+
+    Each of the further ``flags`` holds for a group if it holds for any of its rows.
+    """
+    greatest = ("longest_wait_days", "treated", "discharged", *flags)
     return marks.groupBy(*group).agg(
         F.min("first_breach").alias("first_breach"),
-        *(F.max(mark).alias(mark) for mark in ("longest_wait_days", "treated", "discharged")),
+        *(F.max(mark).alias(mark) for mark in greatest),
     )
 
 

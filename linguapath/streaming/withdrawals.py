@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linguapath.columns import PERIOD_START, REFERRAL_KEY
+from linguapath.folders import scratch_folder
 from linguapath.functions.dates import month_start
 from linguapath.operators.filters import latest_submissions, usable_pathways
 from linguapath.operators.joins import join_submission
@@ -14,7 +15,13 @@ from linguapath.operators.rows import distinct_rows, having_values
 from linguapath.operators.skew import join_dimension
 from linguapath.operators.versions import last_flag_changes
 from linguapath.session import side_by_side
-from linguapath.sinks.tables import clustered, read_table, replace_partitions, staging
+from linguapath.sinks.tables import (
+    clustered,
+    materialize_table,
+    read_table,
+    replace_partitions,
+    staging,
+)
 from linguapath.sources.reader import Sources
 from linguapath.sources.schemas import (
     BIGINT,
@@ -26,7 +33,7 @@ from linguapath.sources.schemas import (
     TIMESTAMP,
     schema_of,
 )
-from linguapath.streaming.batch_tables import BatchTable, UpdatedTable, newest_per_pathway
+from linguapath.streaming.batch_tables import BATCH_ID, BatchTable, UpdatedTable, newest_per_pathway
 from linguapath.streaming.job import StreamJob
 from linguapath.streaming.referrals import ALERTS, alerts_of, merge_wait_marks, wait_marks
 
@@ -46,8 +53,8 @@ class WithdrawnSubmissions(StreamJob):
     """Keeps the landed ``care_contacts`` and the long-wait ``alerts`` to the versions now current.
 
     What every version sent is held whatever its flag: its distinct contacts, and a few marks for
-    each pathway. A batch restates from those only the months and pathways of the versions that it
-    mentions, so a withdrawal, a reinstatement and a late row are all handled alike.
+    each pathway. A batch restates from those only the months and pathways to which it adds a row or
+    a change of flag, so a withdrawal, a reinstatement and a late row are all handled alike.
     """
 
     name = "withdrawn_submissions"
@@ -70,21 +77,23 @@ class WithdrawnSubmissions(StreamJob):
     def transform(self, arriving: Sources) -> DataFrame:
         versions = arriving.submissions
         referrals = having_values(usable_pathways(arriving.referrals), "pathway_id")
+        contacts = join_submission(arriving.as_sent("care_contacts"), versions)
         kinds = {
             "change": arriving.flag_changes,
-            "contact": join_submission(arriving.as_sent("care_contacts"), versions),
+            "contact": contacts.select(*CONTACTS.names),
             "marks": wait_marks(join_submission(referrals, versions)),
         }
         changes, contacts, marks = (
-            rows.select("audit_id", F.struct("*").alias(kind)) for kind, rows in kinds.items()
+            rows.select(F.lit(kind).alias("kind"), F.struct("*").alias(kind))
+            for kind, rows in kinds.items()
         )
         return changes.unionByName(contacts, True).unionByName(marks, True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with staging(self.spark) as stage:
-            batch = stage(batch)
+        with scratch_folder(self.spark) as folder, staging(self.spark) as stage:
+            batch = materialize_table(batch, f"{folder}/arrived", ["kind"])
             changes, contacts, marks = (
-                having_values(batch, kind).select(f"{kind}.*")
+                batch.where(F.col("kind") == kind).select(f"{kind}.*")
                 for kind in ("change", "contact", "marks")
             )
             holding = (
@@ -94,10 +103,10 @@ class WithdrawnSubmissions(StreamJob):
             )
             side_by_side(self.spark, lambda hold: hold(), holding)
 
-            mentioned = stage(distinct_rows(batch, "audit_id"))
-            current = latest_submissions(self._flags.read())
-            self._restate_contacts(mentioned, current)
-            self._restate_alerts(mentioned, current, batch_id)
+            changed = distinct_rows(changes, "audit_id").withColumn("changed", F.lit(True))
+            flags = stage(self._flags.read().join(changed, "audit_id", "left"))
+            self._restate_contacts(flags, batch_id)
+            self._restate_alerts(flags, batch_id)
 
     def result(self) -> DataFrame:
         # Grouping the alerts' text together with the contacts would have Spark sort every contact.
@@ -109,18 +118,31 @@ class WithdrawnSubmissions(StreamJob):
             .fillna(0, "stored_rows")
         )
 
-    def _restate_contacts(self, mentioned: DataFrame, current: DataFrame) -> None:
-        versions = _of_versions(self.src.submissions, mentioned)
-        months = versions.agg(F.collect_set(month_start(PERIOD_START))).first()[0]
+    def _restate_contacts(self, flags: DataFrame, batch_id: int) -> None:
+        periods = self.src.submissions.select("audit_id", month_start(PERIOD_START).alias("month"))
+        known, changed = (
+            join_dimension(periods, flags, ["audit_id"], "left")
+            .agg(F.collect_set("month"), F.collect_set(F.when(F.col("changed"), F.col("month"))))
+            .first()
+        )
+        months = [m for m in known if m in changed or self._held.has_partition(batch_id, m)]
+        current = latest_submissions(flags)
         held = self._held.read().where(F.col("month").isin(months))
         rows = clustered(_of_versions(held, current).select(*CONTACTS.names), "month")
         replace_partitions(rows, f"{self.folder}/care_contacts", "month", months)
 
-    def _restate_alerts(self, mentioned: DataFrame, current: DataFrame, batch_id: int) -> None:
-        marks = self._marks.read()
-        touched = distinct_rows(_of_versions(marks, mentioned), "pathway_id")
-        standing = merge_wait_marks(_of_versions(marks, current), "pathway_id")
-        self.alerts.update(alerts_of(touched.join(standing, "pathway_id", "left")), batch_id)
+    def _restate_alerts(self, flags: DataFrame, batch_id: int) -> None:
+        marks = join_dimension(self._marks.read(), flags, ["audit_id"], "left")
+        current, touched = F.col("is_latest"), F.col("changed") | (F.col(BATCH_ID) == batch_id)
+        # A version that is not current names its pathways but adds nothing to their alerts.
+        shown = (name for name in WAIT_MARKS.names if name not in REFERRAL_KEY)
+        standing = marks.where(current | F.col("changed")).select(
+            "pathway_id",
+            touched.alias("touched"),
+            *(F.when(current, F.col(name)).alias(name) for name in shown),
+        )
+        merged = merge_wait_marks(standing, "pathway_id", flags=["touched"])
+        self.alerts.update(alerts_of(merged.where("touched")), batch_id)
 
 
 def _of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Runs on large tables read, hash, shuffle and store each row no more often than they need to."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from linguapath.operators.pruning import bloom_filtered
 from linguapath.plans.refresh import backfill_all_reports, refresh_reports, stored_measures
 from linguapath.session import session_settings
 from linguapath.sources.reader import Sources
+from linguapath.streaming.withdrawals import stream_withdrawn_submission
 from tests.support import JAN, Service, assert_matches_sql, day
 from tests.watching import executed_steps, scans
 
@@ -26,6 +27,9 @@ def year(spark, tmp_path):
             service.contact(link, f"{pathway} {month}", day(month, 9), "ur", "1")
             service.contact(link, f"missed {month}", day(month, 5), attendance="3")
             service.contact((*link[:2], 999, link[3]), f"misfiled {month}", day(month, 2), code)
+    service.tables["submission_flag_changes"] = [
+        (audit_id, audit_id, datetime(2023, 1, 1, tzinfo=UTC), 1) for audit_id in range(1, 13)
+    ]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield service.write(tmp_path / "in")
 
@@ -68,3 +72,12 @@ def test_a_backfill_finds_treatments_once_and_lets_only_well_filed_ones_vote(spa
     # The checksums, the probes for two hot keys, the treatments and the countable contacts.
     assert len(scans(steps, "care_contacts.parquet")) == 5
     assert_matches_sql(stored, "backfill_all_reports", year)
+
+
+def test_a_batch_counts_repeats_once_and_reads_the_wait_marks_once(spark, year):
+    with executed_steps(spark, "/held_contacts", "/wait_marks") as steps:
+        stored = stream_withdrawn_submission(spark, year)
+    # Each of three batches lands them; the last two also hash them and pick out the rivals.
+    assert len(scans(steps, "/held_contacts")) <= 3 + 2 * 2
+    assert len(scans(steps, "/wait_marks")) == 3
+    assert_matches_sql(stored, "stream_withdrawn_submission", year)

@@ -101,6 +101,30 @@ def test_withdrawing_and_reinstating_a_version(spark, tmp_path):
     assert_rows(feed.deliver(submission_flag_changes=[3, 4, 5]), [("P", 1, 2, None, None, None)])
 
 
+def test_only_new_rows_and_changed_flags_have_a_month_landed_again(spark, tmp_path):
+    service = Service()
+    february, march = service.submission(FEB), service.submission(MAR)
+    waiting = service.referral(february, "P", received=MAR - timedelta(128))
+    treated = service.referral(march, "P", treated=MAR)
+    service.referral(february, None, received=MAR - timedelta(128))
+    service.contact((None, *waiting[1:]), None, None)
+    service.contact(treated, "a", MAR)
+    service.contact((*treated[:3], None), "of no version", MAR)
+    service.tables["submission_flag_changes"] = [
+        (audit_id, audit_id, datetime(2023, 5, 1, tzinfo=UTC), 1) for audit_id in (1, 2, 99)
+    ]
+    feed = Feed(spark, WithdrawnSubmissions, service, tmp_path)
+    breach, unnamed = (day(FEB, 28), 127), (None, 1, 1, None, None, None)
+
+    first = feed.deliver(submission_flag_changes=[0, 1, 2], care_contacts=[0], referrals=[0])
+    assert_rows(first, [("P", 0, None, *breach, "waiting"), unnamed])
+    landed = Path(feed.new_job().folder, "care_contacts", f"month={FEB}")
+    files = data_files(landed)
+    later = feed.deliver(care_contacts=[0, 1, 1, 2], referrals=[0, 1, 2])
+    assert_rows(later, [("P", 1, 2, *breach, "treated"), unnamed])
+    assert files and data_files(landed) == files
+
+
 def test_an_appointment_counts_once_across_batches_and_periods(spark, tmp_path):
     service = Service()
     sunday, monday_before = date(2023, 1, 1), date(2022, 12, 26)
